@@ -7,8 +7,6 @@ depths is two nodes. The leaves are the children at depth 1.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +26,7 @@ class Forest:
         self.links = steps.where("parent IS NOT NULL").selectExpr("tree", "depth", "child", "parent")
         self.n_trees = n_trees
         self.max_depth = max_depth
+        self._paths: DataFrame | None = None
 
     @classmethod
     def from_links(cls, links: DataFrame) -> Forest:
@@ -41,13 +40,16 @@ class Forest:
         """The vertices that start a walker, in the column `node`."""
         return self.links.where("depth = 1").selectExpr("child AS node").distinct()
 
-    @cached_property
-    def paths(self) -> DataFrame:
-        """`(tree, leaf, path)`: the vertices each leaf's walker holds at depths 1, 2, ...
+    def traced(self) -> Forest:
+        """Compute and store the paths now, so that narrowed forests and parallel jobs share them."""
+        if self._paths is None:
+            self._paths = stage(self._stretch(1, self.max_depth).withColumnRenamed("start", "leaf"))
+        return self
 
-        Every score is read off these, so they are computed once and stored.
-        """
-        return stage(self._stretch(1, self.max_depth).withColumnRenamed("start", "leaf"))
+    @property
+    def paths(self) -> DataFrame:
+        """`(tree, leaf, path)`: the vertices each leaf's walker holds at depths 1, 2, ..."""
+        return self.traced()._paths
 
     def paths_of(self, nodes: DataFrame | None) -> DataFrame:
         """The paths of the leaves in the column `node` of `nodes`; all of them for None."""
@@ -55,6 +57,26 @@ class Forest:
             return self.paths
         return self.paths.join(nodes.selectExpr("node AS leaf"), "leaf", "left_semi")
 
+    def only(self, nodes: DataFrame) -> Forest:
+        """The forest without the leaves that are not in `nodes`, whose paths are then never traced."""
+        starts = self.links.where("depth = 1").join(nodes.selectExpr("node AS child"), "child", "left_semi")
+        narrowed = Forest(self.links.where("depth > 1").unionByName(starts), self.n_trees, self.max_depth)
+        if self._paths is not None:
+            narrowed._paths = self.paths_of(nodes)
+        return narrowed
+
+    def tree_numbers(self) -> list[int]:
+        """The numbers of the `n_trees` trees, in order."""
+        return sorted(row.tree for row in self.links.select("tree").distinct().take(self.n_trees))
+
+    def with_trees(self, trees: list[int]) -> Forest:
+        """The forest of only these trees."""
+        wanted = F.col("tree").isin(trees)
+        narrowed = Forest(self.steps.where(wanted), len(trees), self.max_depth)
+        if self._paths is not None:
+            narrowed._paths = self._paths.where(wanted)
+        return narrowed
+
     def _stretch(self, first: int, last: int) -> DataFrame:
         """Paths over a range of depths. Halving the range keeps the chain of joins short."""
         if first == last:

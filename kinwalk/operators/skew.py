@@ -68,12 +68,12 @@ def running_total(
     )
     slices = (
         sliced.groupBy(key, "slice")
-        .agg(F.sum(weight).alias("length"), F.min("row_id").alias("row_id"))
+        .agg(F.expr(f"sum({weight}) AS slice_length"), F.expr("min(row_id) AS row_id"))
         .selectExpr(
             key,
             "slice",
-            f"sum(length) OVER (PARTITION BY {key} ORDER BY slice) - length AS slice_start",
-            f"sum(length) OVER (PARTITION BY {key}) AS {key}_total",
+            f"sum(slice_length) OVER (PARTITION BY {key} ORDER BY slice) - slice_length AS slice_start",
+            f"sum(slice_length) OVER (PARTITION BY {key}) AS {key}_total",
             f"min(row_id) OVER (PARTITION BY {key}) AS {key}_id",
         )
     )
@@ -86,6 +86,13 @@ def running_total(
     )
 
 
+def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number all rows from 0, without gaps, by the unique column `order`."""
+    counted = Staged(rows.selectExpr("*", "0 AS everything"))
+    numbered = running_total(counted.rows, "everything", order, "1L", counted.count)
+    return numbered.selectExpr(*rows.columns, f"everything_start AS {name}")
+
+
 def repeat_rows(rows: DataFrame, count: str, name: str, largest: int | None = None) -> DataFrame:
     """Each row `count` times, numbered from 0 in column `name`.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,3 +63,14 @@ class Staged:
 def stage(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from shared storage."""
     return Staged(rows).rows
+
+
+def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, n_steps: int) -> DataFrame:
+    """Apply `step` repeatedly, storing each state and freeing the one before it."""
+    previous = None
+    for _ in range(n_steps):
+        current = Staged(step(state))
+        if previous:
+            previous.discard()
+        previous, state = current, current.rows
+    return state
