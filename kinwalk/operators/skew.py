@@ -16,12 +16,18 @@ TILE_SIDE = 512
 PAIRS_PER_TASK = 4_000_000
 
 
-def task_count(rows: DataFrame, n_units: int = 0, units_per_task: int = 1) -> int:
+def task_count(rows: DataFrame, n_units: int, units_per_task: int) -> int:
     """Enough tasks for `n_units` of work, and never fewer than the cluster has cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(cores, math.ceil(n_units / units_per_task))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, in a way that adaptive execution does not merge."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(task_count(rows, configured, 1), *keys)
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare per-key totals for a join back onto rows with hot keys.
 
@@ -103,7 +109,7 @@ def repeat_rows(rows: DataFrame, count: str, name: str, largest: int | None = No
         pieces = rows.where(f"{count} > {GROUP_LIMIT}").selectExpr(
             "*", f"explode(sequence(0L, {count} - 1, {GROUP_LIMIT}L)) AS run_start"
         )
-        runs = runs.union(pieces.repartition(task_count(rows), "run_start"))
+        runs = runs.union(spread(pieces, "run_start"))
     run_end = f"least(run_start + {GROUP_LIMIT}, {count}) - 1"
     return runs.selectExpr("* EXCEPT (run_start)", f"explode(sequence(run_start, {run_end})) AS {name}")
 

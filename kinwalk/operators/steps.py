@@ -12,6 +12,8 @@ Two row shapes pass between steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +33,18 @@ _BARRED_POSITIONS = """
 """
 
 
-def seed_walkers(nodes: DataFrame, n_trees: int) -> DataFrame:
-    """One walker on every node in every tree, about to enter depth 1."""
-    trees = f"explode(sequence(0, {n_trees - 1})) AS tree"
-    return nodes.repartition(skew.task_count(nodes), "node").selectExpr(trees, "1 AS depth", "*")
+def seed_walkers(nodes: DataFrame, trees: Iterable[int]) -> DataFrame:
+    """One walker on every row of `nodes` in every tree, about to enter depth 1."""
+    numbers = f"cast(array({', '.join(map(str, trees))}) AS array<int>)"
+    return skew.spread(nodes, "node").selectExpr(
+        f"explode({numbers}) AS tree", "1 AS depth", "*", "cast(array() AS array<bigint>) AS history"
+    )
 
 
 def random_step(walkers: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
     """Move seeded walkers with nothing barred, so a walker may stay where it is."""
     aimed = _take_exit(walkers, index, seed).withColumn("pos", pick(seed, NODE_HOP, "via_degree"))
-    return _land(aimed.selectExpr("*", "array(node_id) AS history", "true AS is_link"), index)
+    return _land(aimed.selectExpr("* EXCEPT (history)", "array(node_id) AS history", "true AS is_link"), index)
 
 
 def avoiding_step(

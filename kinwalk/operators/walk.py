@@ -42,23 +42,24 @@ def build_forest(graph: DataFrame, settings: WalkSettings = WalkSettings(), repe
 
 def grow_forest(index: WalkIndex, settings: WalkSettings) -> Forest:
     """Like `build_forest`, on an index that several forests can share."""
-    walkers = steps.seed_walkers(index.nodes, settings.n_trees)
-    return assemble(walk_levels(walkers, index, settings), settings)
+    walkers = steps.seed_walkers(index.nodes, range(settings.n_trees))
+    levels = walk_levels(walkers, index, settings.seed, range(1, settings.max_depth + 1))
+    return assemble(levels, settings.n_trees, settings.max_depth)
 
 
 def walk_levels(
     arrivals: DataFrame,
     index: WalkIndex,
-    settings: WalkSettings,
-    first_depth: int = 1,
+    seed: int,
+    depths: range,
     goes_on: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield each depth with its attempted steps, until the depth limit or the last walker.
 
     `goes_on(moves, depth)` may narrow the moves whose walkers take another step.
     """
-    for depth in range(first_depth, settings.max_depth + 1):
-        moves = Staged(take_step(arrivals, index, settings.seed, depth), n_alive="count(parent)")
+    for depth in depths:
+        moves = Staged(take_step(arrivals, index, seed, depth), n_alive="count(parent)")
         yield depth, steps.recorded_steps(moves.rows)
         if not moves.measures["n_alive"]:
             return
@@ -73,10 +74,10 @@ def take_step(arrivals: DataFrame, index: WalkIndex, seed: int, depth: int) -> D
     return steps.avoiding_step(arrivals, index, seed, longest_history=index.n_nodes * depth)
 
 
-def assemble(levels: Iterable[tuple[int, DataFrame]], settings: WalkSettings) -> Forest:
+def assemble(levels: Iterable[tuple[int, DataFrame]], n_trees: int, max_depth: int) -> Forest:
     """Stack the levels. With the depth as a constant, a filter on it reads only its own level."""
     stacked = (rows.selectExpr("tree", f"{depth} AS depth", "* EXCEPT (tree, depth)") for depth, rows in levels)
-    return Forest(reduce(DataFrame.union, stacked), settings.n_trees, settings.max_depth)
+    return Forest(reduce(DataFrame.union, stacked), n_trees, max_depth)
 
 
 def root_visits(forest: Forest) -> DataFrame:

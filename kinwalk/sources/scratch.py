@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from kinwalk.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Staged] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -53,6 +57,12 @@ class Staged:
         self.rows = spark.read.schema(rows.schema).parquet(folder)
         self.measures = dict(observation.get)
         self.count = self.measures.pop("n_rows")
+        if (made := _made_in_scope.get()) is not None:
+            made.append(self)
+
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The rows in another session. A stream's own session runs without adaptive execution."""
+        return spark.read.schema(self.rows.schema).parquet(self._folder.toString())
 
     def discard(self) -> None:
         """Free the space early, once nothing will read these rows again."""
@@ -65,6 +75,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return Staged(rows).rows
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard on exit all that was staged inside, so that a long-lived process does not pile it up."""
+    made: list[Staged] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for staged in made:
+            staged.discard()
+
+
 def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, n_steps: int) -> DataFrame:
     """Apply `step` repeatedly, storing each state and freeing the one before it."""
     previous = None
