@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +48,10 @@ def predict_relevance(training: DataFrame, asked: DataFrame, sets: DataFrame, pe
         return asked.where(both).withColumn("probability", F.lit(0.5 if share is None else share))
 
     pairs = verdicts.select("src", "dst").union(questions.select("src", "dst")).distinct()
+    features = stage(pair_features(pairs, sets))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    features = assembler.transform(stage(pair_features(pairs, sets)))
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(verdicts.join(features, ["src", "dst"]))
-    chances = model.transform(features).select("src", "dst", vector_to_array("probability")[1].alias("probability"))
-    return questions.join(chances, ["src", "dst"]).select(*asked.columns, "probability")
+    examples = assembler.transform(verdicts.join(features, ["src", "dst"]))
+    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(examples)
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return questions.join(features, ["src", "dst"]).select(*asked.columns, probability.alias("probability"))

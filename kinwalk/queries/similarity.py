@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from kinwalk.functions.weights import EVERY_MEETING, Scoring
-from kinwalk.operators import graph, matrix, neighbors, scores, serving
+from kinwalk.operators import connectivity, graph, matrix, neighbors, scores, serving
 from kinwalk.queries import inputs
 from kinwalk.sources import text
 from kinwalk.sources.scratch import new_folder, stage
@@ -81,3 +81,8 @@ def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listener, the 10 albums most similar to all those they have tagged."""
     return serving.recommend(inputs.stored_forest(spark, data_dir), inputs.taggings(spark, data_dir))
+
+
+def similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each album's family: all albums connected to it by scores of 0.2 or more."""
+    return connectivity.similarity_clusters(inputs.stored_forest(spark, data_dir))
