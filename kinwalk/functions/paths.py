@@ -11,3 +11,9 @@ def meeting_depth(path_a: str, path_b: str, max_depth: int) -> str:
     """
     cases = (f"WHEN get({path_a}, {i}) = get({path_b}, {i}) THEN {i + 1}" for i in range(max_depth))
     return f"CASE {' '.join(cases)} END"
+
+
+def shared_prefix(a: str, b: str, max_length: int) -> str:
+    """SQL for the number of leading entries in which two equally long arrays agree."""
+    cases = (f"WHEN get({a}, {i}) <> get({b}, {i}) THEN {i}" for i in range(max_length))
+    return f"CASE {' '.join(cases)} ELSE size({a}) END"

@@ -7,6 +7,7 @@ is worth p^d * q^(L-d) units of q^-L. Sums and rankings use these; only the outp
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -58,8 +59,18 @@ class Weights:
         for i in reversed(range(max_depth)):
             self.by_depth[i] = max(self.by_depth[i], self.by_depth[i + 1] + 1)
 
-    def credit(self, depth: str, height: str) -> str:
+    @property
+    def divisor(self) -> float:
+        """What a total of credits is divided by to give a score."""
+        return float(self.unit * self.n_trees)
+
+    def value(self, depth: int, height: int) -> int:
         """The credit of walkers that merge at `depth` and stop at `height`; 0 beyond the height."""
+        earned = self.by_depth[depth - 1 : height]
+        return sum(earned[:1] if self.scoring.meeting == FIRST_MEETING else earned)
+
+    def credit(self, depth: str, height: str) -> str:
+        """SQL for `value`."""
         if self.scoring.meeting == FIRST_MEETING:
             return f"if({depth} <= {height}, {lookup(self.by_depth, f'{depth} - 1')}, 0L)"
         so_far = [0, *accumulate(self.by_depth)]
@@ -77,11 +88,11 @@ class Weights:
 
     def score(self, weight: str) -> str:
         """The average over trees that a total of credits stands for."""
-        return f"double({weight}) / {float(self.unit * self.n_trees)!r}D"
+        return f"double({weight}) / {self.divisor!r}D"
 
-    def weight_of(self, score: float) -> Fraction:
-        """The exact total of credits that a score stands for."""
-        return Fraction(str(score)) * self.unit * self.n_trees
+    def least_weight(self, score: float) -> int:
+        """The smallest total of credits that reaches a score."""
+        return math.ceil(Fraction(str(score)) * self.unit * self.n_trees)
 
 
 def lookup(values: list[int], position: str) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from kinwalk.functions.local_components import local_leaders
 from kinwalk.functions.weights import Scoring
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.graph import SIDES, degrees_by_side
-from kinwalk.operators.scores import similarity_scores, weights_for
+from kinwalk.operators.scores import similarity_scores
 from kinwalk.operators.skew import splittable
 from kinwalk.sources.scratch import Staged, stage
 
@@ -61,9 +59,7 @@ def graph_components(edges: DataFrame) -> DataFrame:
 
 def similarity_clusters(forest: Forest, min_score: float = 0.2, decay: float = 0.8) -> DataFrame:
     """`(album, first_album, n_albums)`: the leaves grouped by chains of scores of `min_score` or more."""
-    scoring = Scoring(decay)
-    least_weight = math.ceil(weights_for(forest, scoring).weight_of(min_score))
-    strong = similarity_scores(forest, scoring).where(f"src < dst AND weight >= {least_weight}")
+    strong = similarity_scores(forest, Scoring(decay), min_score=min_score).where("src < dst")
     leaders = connected_components(strong.selectExpr("src AS a", "dst AS b"))
     members = stage(
         forest.leaves.toDF("vertex")

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinwalk.functions.weights import Scoring
-from kinwalk.operators import skew
 from kinwalk.operators.forest import Forest
-from kinwalk.operators.scores import Meetings, weights_for
+from kinwalk.operators.root_groups import RootGroups
+from kinwalk.operators.scores import weights_for
 from kinwalk.operators.wide_nodes import WideSearch
 
-# Up to this many meetings per walker, listing them all is the fastest exact method.
-DIRECT_MEETINGS = 256
-
 
 def top_k_similar(
     forest: Forest,
@@ -22,55 +18,51 @@ def top_k_similar(
     sources: DataFrame | None = None,
     targets: DataFrame | None = None,
     tolerance: float = 0.0,
-    width: int = DIRECT_MEETINGS,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """`(src, rank, dst, score, weight)`: the `k` best leaves that each leaf meets.
 
-    Ranks follow the exact score, then the id. `sources` and `targets` (column `node`) narrow who
-    gets a list and who may be on one. Leaves that meet nobody have no rows.
+    Ranks follow the exact score, then the id. `sources` and `targets` (column `node`) narrow which
+    leaves get a list and which may be on one. A leaf that meets nobody has no row or, with
+    `keep_empty`, one that is null except for `src`.
 
-    The pairs made never average more than `width` per walker: beyond that, the search switches
-    to a method that does not pair up wide subtrees. `width` changes the cost and never the
-    result. With a `tolerance`, that method may stop once a list provably holds 1 - `tolerance` of
-    the best possible total score. The scores listed are true ones either way.
+    Below very wide subtrees, a `tolerance` lets the search stop once a list provably holds
+    1 - `tolerance` of the best possible total score. The scores listed are true ones either way.
     """
-    if k < 1 or not 0 <= tolerance < 1:
-        raise ValueError("k must be at least 1, and tolerance from 0 to below 1")
-    weights = weights_for(forest, scoring)
-    meetings = Meetings(forest, sources, targets)
-    if meetings.per_walker > width:
-        ranked = WideSearch(forest, weights, k, width, targets).best(sources, tolerance)
-    else:
-        # One shuffle by source serves both the sum over trees and the ranking.
-        totals = (
-            meetings.rows(scoring.pairs_with_self)
-            .selectExpr("src", "dst", f"{weights.credit('depth', 'height')} AS credit")
-            .repartition(meetings.n_tasks, "src")
-            .groupBy("src", "dst")
-            .agg(F.expr("sum(credit) AS weight"))
-        )
-        ranked = skew.top_n(totals, ["src"], "weight DESC, dst", k)
-    return ranked.selectExpr("src", "rank", "dst", f"{weights.score('weight')} AS score", "weight")
-
-
-def with_empty_lists(neighbors: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add a row that is null except for `src` for each source without neighbours."""
-    return sources.selectExpr("node AS src").distinct().join(neighbors.hint("merge"), "src", "left")
-
-
-def as_lists(neighbors: DataFrame, sources: DataFrame) -> DataFrame:
-    """One row `(src, neighbors, scores)` per source, in rank order; the arrays may be empty."""
-    entry = "if(dst IS NULL, NULL, struct(rank, dst, score))"
-    return (
-        with_empty_lists(neighbors, sources)
-        .groupBy("src")
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-        .selectExpr("src", "entries.dst AS neighbors", "entries.score AS scores")
+    ranked = _best_partners(forest, k, scoring, sources, targets, tolerance)
+    unnest = "posexplode_outer" if keep_empty else "posexplode"
+    return ranked.selectExpr("src", f"{unnest}(partners) AS (before, partner)").selectExpr(
+        "src", "before + 1 AS rank", "partner.dst", "partner.score", "partner.weight"
     )
 
 
 def neighbor_lists(
-    forest: Forest, k: int = 50, scoring: Scoring = Scoring(), sources: DataFrame | None = None
+    forest: Forest,
+    k: int = 50,
+    scoring: Scoring = Scoring(),
+    sources: DataFrame | None = None,
+    targets: DataFrame | None = None,
+) -> DataFrame:
+    """`top_k_similar` as one row `(src, neighbors, scores)` per leaf; the arrays may be empty."""
+    ranked = _best_partners(forest, k, scoring, sources, targets)
+    return ranked.selectExpr("src", "partners.dst AS neighbors", "partners.score AS scores")
+
+
+def _best_partners(
+    forest: Forest,
+    k: int,
+    scoring: Scoring,
+    sources: DataFrame | None,
+    targets: DataFrame | None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
-    """`top_k_similar` as one row `(src, neighbors, scores)` for every source."""
-    return as_lists(top_k_similar(forest, k, scoring, sources), forest.leaves if sources is None else sources)
+    """Scan the roots of most sources; search, without scanning, for those below very wide ones."""
+    if k < 1 or not 0 <= tolerance < 1:
+        raise ValueError("k must be at least 1, and tolerance from 0 to below 1")
+    weights = weights_for(forest, scoring)
+    groups = RootGroups(forest, sources, targets)
+    ranked = groups.partners(weights, k)
+    if groups.crowded is None:
+        return ranked
+    searched = WideSearch(forest, weights, k, targets).partners(groups.crowded, tolerance)
+    return ranked.unionByName(searched, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinwalk.functions.paths import meeting_depth
 from kinwalk.functions.weights import Scoring, Weights
 from kinwalk.operators.forest import Forest
+from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.skew import Pairing, splittable
 
 
@@ -16,23 +17,22 @@ def weights_for(forest: Forest, scoring: Scoring = Scoring()) -> Weights:
 
 
 class Meetings:
-    """The meetings of the leaves in `sources` with those in `targets` (column `node`; None for all).
+    """Every meeting of the leaves in `sources` (column `node`; None for all), as a row.
 
     Two leaves meet in a tree exactly if they share its root, so the join on the root makes each
-    meeting once and no other pair. `per_walker` tells how many there are before any is made.
+    meeting once and no other pair. A wide root is shared out in tiles.
     """
 
-    def __init__(self, forest: Forest, sources: DataFrame | None = None, targets: DataFrame | None = None):
+    def __init__(self, forest: Forest, sources: DataFrame | None = None):
         root = ["tree", "size(path) AS height", "element_at(path, -1) AS root"]
         self._max_depth = forest.max_depth
         self._pairing = Pairing(
             forest.paths_of(sources).selectExpr(*root, "leaf AS src", "path AS src_path"),
-            forest.paths_of(targets).selectExpr(*root, "leaf AS dst", "path AS dst_path"),
+            forest.paths.selectExpr(*root, "leaf AS dst", "path AS dst_path"),
             keys=["root", "tree", "height"],
             ids=("src", "dst"),
         )
         self.n_tasks = self._pairing.n_tasks
-        self.per_walker = self._pairing.n_pairs / max(self._pairing.n_left, 1)
 
     def rows(self, with_self: bool = False) -> DataFrame:
         """`(tree, src, dst, depth, node, height)`: where a pair merges, and where it stops."""
@@ -50,27 +50,35 @@ def first_meetings(forest: Forest, sources: DataFrame | None = None) -> DataFram
     return Meetings(forest, sources).rows().drop("height")
 
 
+def pair_totals(forest: Forest, weights: Weights, sources: DataFrame | None = None, min_weight: int = 0) -> DataFrame:
+    """`(src, dst, weight, trees_met)` for every pair whose credits add up to `min_weight` or more."""
+    groups = RootGroups(forest, sources)
+    totals = groups.partners(weights, min_weight=min_weight).selectExpr("src", "inline(partners)").drop("score")
+    if groups.crowded is None:
+        return totals
+    meetings = Meetings(forest, groups.crowded)
+    return totals.union(
+        meetings.rows(weights.scoring.pairs_with_self)
+        .selectExpr("src", "dst", f"{weights.credit('depth', 'height')} AS credit")
+        .repartition(meetings.n_tasks, "src", "dst")
+        .groupBy("src", "dst")
+        .agg(F.expr("sum(credit) AS weight"), F.expr("int(count(1)) AS trees_met"))
+        .where(f"weight >= {min_weight}")
+    )
+
+
 def similarity_scores(
-    forest: Forest,
-    scoring: Scoring = Scoring(),
-    sources: DataFrame | None = None,
-    targets: DataFrame | None = None,
+    forest: Forest, scoring: Scoring = Scoring(), sources: DataFrame | None = None, min_score: float = 0.0
 ) -> DataFrame:
-    """The sparse table `(src, dst, weight, raw, score)` of all pairs that meet.
+    """The sparse table `(src, dst, weight, raw, score)` of all pairs that meet and reach `min_score`.
 
     `raw` sums the credits over the trees and `score` averages them; `weight` is `raw` as an exact
     whole number. The table is as large as the number of such pairs. For each leaf's best few, use
     `top_k_similar`, which does not need it.
     """
     weights = weights_for(forest, scoring)
-    meetings = Meetings(forest, sources, targets)
-    return (
-        meetings.rows(scoring.pairs_with_self)
-        .selectExpr("src", "dst", f"{weights.credit('depth', 'height')} AS credit")
-        .repartition(meetings.n_tasks, "src", "dst")
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(credit) AS weight"))
-        .selectExpr("*", f"{weights.raw('weight')} AS raw", f"{weights.score('weight')} AS score")
+    return pair_totals(forest, weights, sources, weights.least_weight(min_score)).selectExpr(
+        "src", "dst", "weight", f"{weights.raw('weight')} AS raw", f"{weights.score('weight')} AS score"
     )
 
 

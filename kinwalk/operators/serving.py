@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.operators.forest import Forest
-from kinwalk.operators.neighbors import DIRECT_MEETINGS, neighbor_lists, top_k_similar
+from kinwalk.operators.neighbors import neighbor_lists, top_k_similar
 from kinwalk.operators.scores import similarity_scores, weights_for
 from kinwalk.operators.skew import Pairing, splittable, top_n
 from kinwalk.sources.scratch import Staged, stage
 
 DEFAULT_LIST_SIZE = 50
+LONG_LIST = 256
 
 
 def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
@@ -23,12 +24,9 @@ def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
     """
     asked = requests.selectExpr("request_id", "album", f"coalesce(list_size, {DEFAULT_LIST_SIZE}) AS size")
     wanted = Staged(
-        asked.where("size >= 1")
-        .groupBy(F.col("album").alias("node"))
-        .agg(F.expr("max(size) AS size"))
-        .join(forest.leaves, "node", "left_semi"),
-        usual=f"max(if(size <= {DIRECT_MEETINGS}, size, NULL))",
-        long=f"max(if(size > {DIRECT_MEETINGS}, size, NULL))",
+        asked.where("size >= 1").groupBy(F.expr("album AS node")).agg(F.expr("max(size) AS size")),
+        usual=f"max(if(size <= {LONG_LIST}, size, NULL))",
+        long=f"max(if(size > {LONG_LIST}, size, NULL))",
     )
     usual, long = wanted.measures["usual"] or 1, wanted.measures["long"]
     lists = neighbor_lists(forest, usual, sources=wanted.rows.where(f"size <= {usual}"))

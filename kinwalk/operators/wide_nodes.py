@@ -27,15 +27,16 @@ from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths
 from kinwalk.operators.scores import meetings_of_pairs
 from kinwalk.sources.scratch import Staged, stage
 
+NARROW_NODE = 64
 SIGNATURES_PER_TILE = 2048
 # Shipping a signature to a tile costs about as much as this many comparisons in it.
 SHIPPING_COST = 2000
 
 
 class WideSearch:
-    """A search among the leaves in `targets`, where nodes with more than `width` of them are wide."""
+    """A search for the `k` best among the leaves in `targets` (column `node`; None for all)."""
 
-    def __init__(self, forest: Forest, weights: Weights, k: int, width: int, targets: DataFrame | None):
+    def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None):
         self.forest, self.weights, self.k, self.targets = forest, weights, k, targets
         depths = range(1, forest.max_depth + 1)
         self.gains = [weights.gain(depth, is_root) for depth in depths for is_root in (False, True)]
@@ -44,7 +45,7 @@ class WideSearch:
             ancestor_paths(forest, targets)
             .groupBy(*TREE_NODE, "is_root")
             .count()
-            .where(f"count > {max(width, k)}")
+            .where(f"count > {max(NARROW_NODE, k)}")
             .selectExpr(*TREE_NODE, f"monotonically_increasing_id() * {len(self.gains)} + {kind} AS code")
         )
         passed = forest.paths.selectExpr(
@@ -62,8 +63,8 @@ class WideSearch:
             .selectExpr("*", "sha2(to_json(signature), 256) AS twins")
         )
 
-    def best(self, sources: DataFrame | None, tolerance: float = 0.0) -> DataFrame:
-        """`(src, dst, weight, rank)`; each list holds at least 1 - `tolerance` of the best total."""
+    def partners(self, sources: DataFrame, tolerance: float = 0.0) -> DataFrame:
+        """`(src, partners)`; each ranked list holds at least 1 - `tolerance` of the best total."""
         found = stage(self._rank(self._narrow_partners(sources).unionByName(self._smallest_below(sources))))
         unsettled = Staged(self._unsettled(found, tolerance))
         if unsettled.count:
@@ -73,7 +74,9 @@ class WideSearch:
             credit = self.weights.credit("depth", "height")
             met = meetings_of_pairs(self.forest, found.select("src", "dst"))
             found = self._rank(met.groupBy("src", "dst").agg(F.expr(f"sum({credit}) AS weight")))
-        return found
+        partner = f"if(dst IS NULL, NULL, struct(rank, struct(dst, weight, {self.weights.score('weight')} AS score) AS it))"
+        listed = sources.selectExpr("node AS src").join(found, "src", "left")
+        return listed.groupBy("src").agg(F.expr(f"sort_array(collect_list({partner})).it AS partners"))
 
     def _rank(self, candidates: DataFrame) -> DataFrame:
         """Keep the best k. No route overrates a pair, so its highest weight is the one to trust."""
@@ -86,7 +89,7 @@ class WideSearch:
         gain = lookup(self.gains, f"code % {len(self.gains)}")
         return f"coalesce(aggregate({codes}, 0L, (total, code) -> total + {gain}), 0)"
 
-    def _narrow_partners(self, sources: DataFrame | None) -> DataFrame:
+    def _narrow_partners(self, sources: DataFrame) -> DataFrame:
         def members(nodes: DataFrame | None, name: str) -> DataFrame:
             n_wide = "greatest(size(filter(trees, wide_in -> wide_in = tree)), 0)"
             return (
@@ -122,7 +125,7 @@ class WideSearch:
         )
         return skew.top_n(partners, ["src"], "weight DESC, dst", self.k + 1).drop("rank")
 
-    def _smallest_below(self, sources: DataFrame | None) -> DataFrame:
+    def _smallest_below(self, sources: DataFrame) -> DataFrame:
         """The smallest ids below each source's most valuable wide nodes, which alone fill a list."""
         below = _only(self.visits, self.targets).selectExpr("code", "leaf AS dst")
         smallest = skew.top_n(below, ["code"], "dst", self.k + 1)
@@ -157,7 +160,7 @@ class WideSearch:
         found = left.cogroup(right).applyInArrow(
             lambda down, across: best_in_tile(down, across, gains, n_best), BEST_SCHEMA
         )
-        best = stage(skew.top_n(found.distinct(), ["twins"], "weight DESC, dst", n_best))
+        best = stage(skew.top_n(found.repartition("twins").distinct(), ["twins"], "weight DESC, dst", n_best))
         return unsettled.join(best, "twins").selectExpr("leaf AS src", "dst", "weight")
 
     def _cheapest_pairing(self, sources: DataFrame, targets: DataFrame) -> skew.Pairing:

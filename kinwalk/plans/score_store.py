@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kinwalk.functions.weights import Scoring, Weights
 from kinwalk.operators.forest import Forest
-from kinwalk.operators.neighbors import as_lists, neighbor_lists, top_k_similar
-from kinwalk.operators.scores import Meetings
+from kinwalk.operators.neighbors import neighbor_lists
+from kinwalk.operators.scores import pair_totals
 from kinwalk.sources import files
 from kinwalk.sources.merge_table import MergeTable
 from kinwalk.sources.scratch import stage
@@ -39,9 +39,7 @@ class ScoreTable:
             return False
         if forest.max_depth > self._max_depth:
             raise ValueError(f"the table was set up for trees of depth {self._max_depth} at most")
-        meetings = Meetings(forest.with_trees(new)).rows().where("src < dst")
-        credit = self._weights.credit("depth", "height")
-        credits = meetings.selectExpr("src", "dst", "1 AS trees_met", f"{credit} AS weight")
+        credits = pair_totals(forest.with_trees(new), self._weights).where("src < dst")
         return self._table.upsert(f"from-tree-{new[0]}", credits, trees=sorted(known.union(new)))
 
     def read(self) -> DataFrame:
@@ -77,9 +75,8 @@ class ListTable:
             .select("node")
             .distinct()
         )
-        best = top_k_similar(forest, self._k, sources=affected, targets=remaining.select("node"))
         changes = (
-            as_lists(best, affected)
+            neighbor_lists(forest, self._k, sources=affected, targets=remaining.select("node"))
             .selectExpr("src", "false AS withdrawn", "neighbors")
             .union(albums.selectExpr("node", "true", "array()"))
             .withColumn("revision", F.lit(len(self._table.batches())))

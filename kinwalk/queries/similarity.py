@@ -32,14 +32,12 @@ def cumulative_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album's 50 most similar albums; one row of nulls for an album that meets nobody."""
-    forest = inputs.stored_forest(spark, data_dir)
-    return neighbors.with_empty_lists(neighbors.top_k_similar(forest, 50), forest.leaves).drop("weight")
+    return neighbors.top_k_similar(inputs.stored_forest(spark, data_dir), 50, keep_empty=True).drop("weight")
 
 
 def approx_top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-10 lists with at least 95% of the best total each, pairing no subtree of over 64 leaves."""
-    forest = inputs.stored_forest(spark, data_dir)
-    return neighbors.top_k_similar(forest, 10, tolerance=0.05, width=64).drop("weight")
+    """Top-10 lists that may settle for 95% of the best total where subtrees are very wide."""
+    return neighbors.top_k_similar(inputs.stored_forest(spark, data_dir), 10, tolerance=0.05).drop("weight")
 
 
 def answer_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
