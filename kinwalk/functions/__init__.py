@@ -1,0 +1 @@
+"""Column expressions, and the few array routines that run inside tasks."""

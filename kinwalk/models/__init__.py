@@ -1,0 +1 @@
+"""Models learned from the album-tag graph."""

@@ -1,0 +1 @@
+"""Transformations from DataFrames to DataFrames."""

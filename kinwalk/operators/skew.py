@@ -22,10 +22,13 @@ def task_count(rows: DataFrame, n_units: int, units_per_task: int) -> int:
     return max(cores, math.ceil(n_units / units_per_task))
 
 
+def _shuffle_width(rows: DataFrame) -> int:
+    return task_count(rows, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, in a way that adaptive execution does not merge."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(task_count(rows, configured, 1), *keys)
+    return rows.repartition(_shuffle_width(rows), *keys)
 
 
 def splittable(totals: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def running_total(
         return placed.selectExpr("* EXCEPT (place)", f"monotonically_increasing_id() - place AS {key}_id")
 
     sliced = stage(
-        rows.repartitionByRange(key, order).selectExpr(
+        rows.repartitionByRange(_shuffle_width(rows), key, order).selectExpr(
             "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS row_id"
         )
     )
@@ -84,7 +87,8 @@ def running_total(
         )
     )
     within = f"PARTITION BY {key}, slice ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    return sliced.join(slices, [key, "slice"]).selectExpr(
+    # A shuffle join leaves the rows partitioned by slice, which is what the window below needs.
+    return sliced.join(slices.hint("merge"), [key, "slice"]).selectExpr(
         *rows.columns,
         f"slice_start + sum({weight}) OVER ({within}) - {weight} AS {key}_start",
         f"{key}_total",

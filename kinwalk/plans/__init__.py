@@ -1,0 +1 @@
+"""Jobs that combine operators with storage."""

@@ -1,0 +1,22 @@
+"""Ready-made queries on the site's tables. Each takes a session and the folder that holds them."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kinwalk.queries import edge_log, graph, hierarchy, jobs, models, quality, similarity, streams, tags, upkeep, walks
+
+TOPICS = (jobs, graph, edge_log, walks, hierarchy, similarity, quality, upkeep, tags, streams, models)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the topic modules, under its own name."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in vars(topic).items()
+        if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
+    }

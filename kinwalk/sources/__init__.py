@@ -1,0 +1 @@
+"""Reading and writing: text, Parquet, stored forests, upserted tables and scratch space."""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -21,6 +22,18 @@ SPARK_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply settings that the session does not otherwise set, for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of the folder."""
     database = duckdb.connect()
