@@ -11,36 +11,44 @@ from kinwalk.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 BEST_SCHEMA = "twins string, dst string, weight bigint"
+# Sources are taken a few at a time, so that their weights stay in the processor's cache.
+CELLS_AT_ONCE = 1 << 19
 
 
-def best_in_tile(sources: pa.Table, targets: pa.Table, gains: list[int], n_best: int) -> pa.Table:
+def best_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, n_best: int) -> pa.Table:
     """Each source's `n_best` targets by the total gain of the wide nodes they share.
 
-    A node's kind, its code modulo `len(gains)`, is twice its depth less one, plus 1 for a root.
+    A node's gain is `gains[code % len(gains)]`, and half of that index is its depth less one.
     """
     targets = targets.sort_by("dst")
-    kind_gains = np.array(gains, dtype=np.int64)
-    source_chains, target_chains = _chains(sources, len(gains)), _chains(targets, len(gains))
-    weights = np.zeros((len(sources), len(targets)), dtype=np.int64)
-    for tree in source_chains.keys() & target_chains.keys():
-        # Few different chains occur in a tile: compare those, then look the result up per pair.
-        down, down_of = np.unique(source_chains[tree], axis=0, return_inverse=True)
-        across, across_of = np.unique(target_chains[tree], axis=0, return_inverse=True)
-        shared = np.zeros((len(down), len(across)), dtype=np.int64)
-        for own, other in zip(down.T, across.T):
-            gain = np.where(own < 0, 0, kind_gains[own % len(gains)])
-            shared += (own[:, None] == other) * gain[:, None]
-        weights += shared[:, across_of][down_of]
-
-    cutoff = np.ones((len(sources), 1), dtype=np.int64)
-    if len(targets) > n_best:
-        cutoff = np.maximum(cutoff, np.partition(weights, -n_best, axis=1)[:, [-n_best]])
-    above, tied = weights > cutoff, weights == cutoff
-    room = n_best - above.sum(axis=1, keepdims=True)
-    rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
-    return pa.table(
-        {"twins": sources["twins"].take(rows), "dst": targets["dst"].take(columns), "weight": weights[rows, columns]}
-    )
+    own_chains, their_chains = _chains(sources, len(gains)), _chains(targets, len(gains))
+    # Few different chains occur in a tile: compare with those, then look the result up per target.
+    trees = [
+        (own_chains[tree], *np.unique(their_chains[tree], axis=0, return_inverse=True))
+        for tree in own_chains.keys() & their_chains.keys()
+    ]
+    found = [np.empty((3, 0), dtype=np.int64)]
+    n_at_once = max(CELLS_AT_ONCE // max(len(targets), 1), 1)
+    for first in range(0, len(sources) if trees else 0, n_at_once):
+        weights = 0
+        for own, distinct, chain_of in trees:
+            own = own[first : first + n_at_once]
+            worth = np.where(own < 0, 0, gains[own % len(gains)])
+            weights += np.einsum("tsd,sd->ts", distinct[:, None] == own, worth).take(chain_of, axis=0)
+        rows, columns, best = _best_cells(np.ascontiguousarray(weights.T), n_best)
+        found.append(np.stack([first + rows, columns, best]))
+    rows, columns, best = np.hstack(found)
+    return pa.table({"twins": sources["twins"].take(rows), "dst": targets["dst"].take(columns), "weight": best})
+
+
+def _best_cells(weights: np.ndarray, n_best: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of each row's `n_best` positive cells; ties go to the earlier column."""
+    n_best = min(n_best, weights.shape[1])
+    cutoffs = np.maximum(np.partition(weights, -n_best, axis=1)[:, [-n_best]], 1)
+    rows, columns = np.divmod(np.flatnonzero(weights >= cutoffs), weights.shape[1])
+    values = weights[rows, columns]
+    kept = np.lexsort((-values, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < n_best]
+    return rows[kept], columns[kept], values[kept]
 
 
 def _chains(members: pa.Table, n_kinds: int) -> dict[int, np.ndarray]:

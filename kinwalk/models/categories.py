@@ -35,7 +35,7 @@ def predict_categories(sets: DataFrame, labels: DataFrame, smoothing: float = 4.
     fallback = F.lit(categories.measures["most_frequent"]).cast("string")
     total = f"weight + bigint({UNIT} * ln(n_albums))"
     return (
-        sets.join(splittable(evidence), "tag")
+        sets.join(splittable(evidence, "tag"), "tag")
         .select("album", "category", "weight")
         .union(sets.select("album", fallback, F.lit(0)))
         .groupBy("album", "category")

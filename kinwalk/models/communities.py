@@ -28,7 +28,7 @@ def tag_communities(
     group of a tag it shares an album with, so unconnected tags are never grouped. The tags of an
     album with more than `wide_album` are not paired up: it is counted per group instead.
     """
-    sized = Staged(sets.join(splittable(set_sizes(sets)), "album"), total="sum(n_tags - 1)", widest="max(n_tags)")
+    sized = Staged(sets.join(splittable(set_sizes(sets), "album"), "album"), total="sum(n_tags - 1)", widest="max(n_tags)")
     total = float(sized.measures["total"] or 1)
     links = stage(shared_album_counts(sized.rows.where(f"n_tags <= {wide_album}")).where("src <> dst"))
     wide = sized.rows.where(f"n_tags > {wide_album}") if (sized.measures["widest"] or 0) > wide_album else None
@@ -47,7 +47,7 @@ def tag_communities(
         modularity = groups.measures["modularity"]
 
     names = groups.rows.groupBy("own").agg(F.expr("min(tag) AS community"))
-    return groups.rows.join(splittable(names), "own").select("tag", "n_albums", "community")
+    return groups.rows.join(splittable(names, "own"), "own").select("tag", "n_albums", "community")
 
 
 def _ties(groups: DataFrame, links: DataFrame, wide: DataFrame | None) -> DataFrame:
@@ -62,7 +62,7 @@ def _ties(groups: DataFrame, links: DataFrame, wide: DataFrame | None) -> DataFr
         present = wide.join(members, "tag")
         counts = stage(present.groupBy("album", "group").count())
         largest = counts.groupBy("album").agg(F.expr("max_by(group, struct(count, group)) AS group"))
-        options = ties.select("tag", "group").union(wide.join(splittable(largest), "album").select("tag", "group"))
+        options = ties.select("tag", "group").union(wide.join(splittable(largest, "album"), "album").select("tag", "group"))
         through_wide = options.distinct().join(wide, "tag").join(counts, ["album", "group"])
         not_itself = present.selectExpr("tag", "group", "-1L")
         ties = ties.union(through_wide.select("tag", "group", "count")).union(not_itself)
@@ -74,7 +74,7 @@ def _best_groups(groups: DataFrame, ties: DataFrame, total: float) -> DataFrame:
     volumes = groups.groupBy(F.col("own").alias("group")).agg(F.expr("sum(strength) AS volume"))
     gain = f"weight - strength / {total}D * (volume - if(group = own, strength, 0))"
     return (
-        ties.join(splittable(volumes), "group")
+        ties.join(splittable(volumes, "group"), "group")
         .join(groups, "tag")
         .groupBy("tag", "n_albums", "strength", "own")
         .agg(

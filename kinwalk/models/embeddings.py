@@ -23,7 +23,7 @@ def tag_vectors(sets: DataFrame, dimensions: int = 32, n_steps: int = 1, seed: i
     tags = _normalized(gather(start, dimensions))
     to_tags = sets.selectExpr("album AS origin", "tag AS vertex", "1D AS share")
     for _ in range(n_steps):
-        albums = splittable(album_vectors(sets, stage(tags), dimensions))
+        albums = splittable(album_vectors(sets, stage(tags), dimensions), "vertex")
         tags = _normalized(gather(flows(albums, to_tags), dimensions))
     return tags
 

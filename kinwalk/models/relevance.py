@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.models.embeddings import album_vectors, tag_vectors
-from kinwalk.operators.skew import splittable
 from kinwalk.operators.tag_sets import shared_tags, with_set_sizes
 from kinwalk.sources.scratch import stage
 
@@ -26,7 +25,7 @@ def pair_features(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sets = stage(sets)
     sized = stage(with_set_sizes(pairs, sets))
     shared = shared_tags(sized, sets).groupBy("src", "dst").agg(F.expr("count(1) AS n_shared"))
-    vectors = stage(album_vectors(sets, splittable(tag_vectors(sets))).drop("band"))
+    vectors = stage(album_vectors(sets, stage(tag_vectors(sets))).drop("band"))
     described = sized.join(shared, ["src", "dst"], "left")
     for end in ("src", "dst"):
         described = described.join(vectors.toDF(end, f"{end}_mass"), end, "left")

@@ -54,7 +54,7 @@ def graph_components(edges: DataFrame) -> DataFrame:
         F.expr("count_if(side = 'album') AS n_albums"),
         F.expr("count_if(side = 'tag') AS n_tags"),
     )
-    return members.join(splittable(components), "leader").drop("leader")
+    return members.join(splittable(components, "leader"), "leader").drop("leader")
 
 
 def similarity_clusters(forest: Forest, min_score: float = 0.2, decay: float = 0.8) -> DataFrame:
@@ -67,7 +67,7 @@ def similarity_clusters(forest: Forest, min_score: float = 0.2, decay: float = 0
         .selectExpr("vertex AS album", "coalesce(leader, vertex) AS leader")
     )
     clusters = members.groupBy("leader").agg(F.expr("min(album) AS first_album"), F.expr("count(1) AS n_albums"))
-    return members.join(splittable(clusters), "leader").drop("leader")
+    return members.join(splittable(clusters, "leader"), "leader").drop("leader")
 
 
 def dense_core(sets: DataFrame, min_degree: int = 3) -> DataFrame:
@@ -80,7 +80,7 @@ def dense_core(sets: DataFrame, min_degree: int = 3) -> DataFrame:
         kept = core.rows
         for side in SIDES:
             thin = kept.groupBy(side).count().where(f"count < {min_degree}").drop("count")
-            kept = kept.join(splittable(thin), side, "left_anti")
+            kept = kept.join(splittable(thin, side), side, "left_anti")
         previous, core = core, Staged(kept)
         previous.discard()
         if core.count == previous.count:
@@ -93,7 +93,7 @@ def within_reach(graph: DataFrame, sources: DataFrame, n_steps: int) -> DataFram
     reached = Staged(sources.select("node"))
     for _ in range(n_steps):
         vias = graph.join(reached.rows, "node", "left_semi").select("via").distinct()
-        previous, reached = reached, Staged(graph.join(splittable(vias), "via", "left_semi").select("node").distinct())
+        previous, reached = reached, Staged(graph.join(splittable(vias, "via"), "via", "left_semi").select("node").distinct())
         previous.discard()
         if reached.count == previous.count:
             break

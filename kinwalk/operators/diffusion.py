@@ -1,4 +1,4 @@
-"""Spreading many masses over the graph at once, without sampling and without pairing tags.
+"""Spreading many masses over the graph at once, exactly and in time linear in the edges.
 
 A *mass table* has rows `(vertex, band, mass)`, where `mass` is an array of `BAND` channels. One
 row per band, not per channel, cuts the shuffled rows by that factor and keeps the sums in
@@ -7,15 +7,19 @@ generated code, however many channels there are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.operators.cooccurrence import hop_chances
 from kinwalk.operators.graph import orient
-from kinwalk.operators.skew import number_rows, splittable
+from kinwalk.operators.skew import Pairing, number_rows, splittable
 from kinwalk.sources.scratch import Staged, iterate, stage
 
 BAND = 20
+# Two hops are folded into one only if that makes at most this many pairs per edge.
+FOLD_LIMIT = 8
 
 
 def unit_masses(rows: DataFrame, width: int = BAND) -> DataFrame:
@@ -42,6 +46,20 @@ def gather(inflows: DataFrame, width: int = BAND) -> DataFrame:
     return inflows.groupBy("vertex", "band").agg(F.expr(f"array({sums}) AS mass"))
 
 
+def two_hops(first: DataFrame, second: DataFrame, width: int = BAND) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the `flows` of a mass table along one table of links and then another."""
+    pairing = Pairing(
+        first.selectExpr("vertex AS via", "origin", "share AS before"),
+        second.selectExpr("origin AS via", "vertex", "share AS after"),
+        keys=["via"],
+        ids=("origin", "vertex"),
+    )
+    if pairing.n_pairs > FOLD_LIMIT * pairing.n_left:
+        return lambda masses: flows(splittable(gather(flows(masses, first), width), "vertex"), second)
+    folded = stage(pairing.rows().groupBy("origin", "vertex").agg(F.expr("sum(before * after) AS share")))
+    return lambda masses: flows(masses, folded)
+
+
 def walk_with_restart(
     hops: DataFrame, sources: DataFrame, decay: float = 0.8, n_steps: int = 10, min_mass: float = 0.001
 ) -> DataFrame:
@@ -54,12 +72,8 @@ def walk_with_restart(
     to_vias = hops.selectExpr("node AS origin", "via AS vertex", "to_via AS share")
     to_nodes = hops.selectExpr("via AS origin", "node AS vertex", f"{decay}D * to_node AS share")
     restarts = unit_masses(sources).selectExpr("*", f"1 - {decay}D AS share")
-
-    def step(masses: DataFrame) -> DataFrame:
-        at_vias = splittable(gather(flows(masses, to_vias)))
-        return gather(flows(at_vias, to_nodes).unionByName(restarts))
-
-    final = iterate(step, unit_masses(sources), n_steps)
+    step = two_hops(to_vias, to_nodes)
+    final = iterate(lambda masses: gather(step(masses).unionByName(restarts)), unit_masses(sources), n_steps)
     return (
         channels(final)
         .where(f"mass >= {min_mass}D AND mass > 0")
@@ -79,22 +93,18 @@ def propagate_categories(sets: DataFrame, labels: DataFrame, n_steps: int = 10)
     labels = labels.where("category IS NOT NULL")
     categories = Staged(number_rows(labels.select("category").distinct(), "category", "channel"))
     width = max(min(categories.count, BAND), 1)
-    fixed = stage(unit_masses(labels.join(categories.rows, "category").withColumnRenamed("album", "vertex"), width))
-    open_hops = stage(hops.join(labels.selectExpr("album AS node"), "node", "left_anti"))
+    fixed = unit_masses(labels.join(categories.rows, "category").withColumnRenamed("album", "vertex"), width)
+    to_tags = ["node AS origin", "via AS vertex", "to_node AS share"]
+    from_labels = stage(gather(flows(fixed, hops.selectExpr(*to_tags)), width))
 
-    from_labels = gather(flows(fixed, hops.selectExpr("node AS origin", "via AS vertex", "to_node AS share")), width)
-    from_labels = stage(from_labels)
-    to_tags = open_hops.selectExpr("node AS origin", "via AS vertex", "to_node AS share")
+    # The state is the tags' weights: a constant part from the labels, plus what open albums pass on.
+    open_hops = stage(hops.join(labels.selectExpr("album AS node"), "node", "left_anti"))
     to_albums = open_hops.selectExpr("via AS origin", "node AS vertex", "to_via AS share")
+    step = two_hops(to_albums, open_hops.selectExpr(*to_tags), width)
+    constant = from_labels.selectExpr("*", "1D AS share")
+    final = iterate(lambda tags: gather(step(tags).unionByName(constant), width), from_labels, n_steps - 1)
 
-    def albums_of(tags: DataFrame) -> DataFrame:
-        return gather(flows(tags, to_albums), width)
-
-    def step(tags: DataFrame) -> DataFrame:
-        from_open = flows(splittable(albums_of(tags)), to_tags)
-        return gather(from_open.unionByName(from_labels.selectExpr("*", "1D AS share")), width)
-
-    weights = channels(albums_of(iterate(step, from_labels, n_steps - 1))).where("mass > 0")
+    weights = channels(gather(flows(final, to_albums), width)).where("mass > 0")
     best = (
         weights.selectExpr("*", "max(mass) OVER (PARTITION BY vertex) AS weight")
         .where("mass >= weight * (1 - 1e-9)")

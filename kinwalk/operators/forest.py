@@ -43,7 +43,7 @@ class Forest:
     def traced(self) -> Forest:
         """Compute and store the paths now, so that narrowed forests and parallel jobs share them."""
         if self._paths is None:
-            self._paths = stage(self._stretch(1, self.max_depth).withColumnRenamed("start", "leaf"))
+            self._paths = stage(self.climb().selectExpr("tree", "start AS leaf", "above AS path"))
         return self
 
     @property
@@ -77,18 +77,28 @@ class Forest:
             narrowed._paths = self._paths.where(wanted)
         return narrowed
 
-    def _stretch(self, first: int, last: int) -> DataFrame:
-        """Paths over a range of depths. Halving the range keeps the chain of joins short."""
-        if first == last:
-            level = self.links.where(f"depth = {first}")
-            return level.selectExpr("tree", "child AS start", "array(parent) AS path")
-        middle = (first + last - 1) // 2
-        lower = self._stretch(first, middle).selectExpr("*", "element_at(path, -1) AS joint")
-        upper = self._stretch(middle + 1, last).selectExpr("tree", "start AS joint", "path AS rest")
-        continues = f"size(path) = {middle - first + 1} AND rest IS NOT NULL"
-        return lower.join(upper, ["tree", "joint"], "left").selectExpr(
-            "tree", "start", f"if({continues}, concat(path, rest), path) AS path"
-        )
+    def climb(self, from_every_link: bool = False) -> DataFrame:
+        """Follow links upward from the leaves, or from the child of every link: one join per depth.
+
+        Returns `(tree, start, start_depth, above)`, where `above` lists the vertices up to the root.
+        """
+
+        def level(depth: int, *columns: str) -> DataFrame:
+            return self.links.where(f"depth = {depth}").selectExpr(*columns, f"parent AS at{depth}")
+
+        def starts(depth: int) -> DataFrame:
+            return level(depth, "tree", "child AS start", f"{depth - 1} AS start_depth")
+
+        climbed = starts(1)
+        for depth in range(2, self.max_depth + 1):
+            # Those that have stopped look up their start in vain, rather than all pile up on null.
+            goes_on = f"tree = of_tree AND coalesce(at{depth - 1}, start) = child AND at{depth - 1} IS NOT NULL"
+            climbed = climbed.join(level(depth, "tree AS of_tree", "child"), F.expr(goes_on), "left")
+            climbed = climbed.selectExpr("* EXCEPT (of_tree, child)")
+            if from_every_link:
+                climbed = climbed.unionByName(starts(depth), allowMissingColumns=True)
+        above = ", ".join(f"at{depth}" for depth in range(1, self.max_depth + 1))
+        return climbed.selectExpr("tree", "start", "start_depth", f"array_compact(array({above})) AS above")
 
 
 def merge_walkers(links: DataFrame) -> DataFrame:
@@ -108,25 +118,21 @@ def merge_walkers(links: DataFrame) -> DataFrame:
 
 
 def tree_nodes(links: DataFrame) -> DataFrame:
-    """Every node that a link names, as `(tree, depth, node, next_node)`."""
-    ends = links.selectExpr(
-        "tree", "stack(2, depth - 1, child, parent, depth, parent, NULL) AS (depth, node, next_node)"
-    )
-    return ends.groupBy(*TREE_NODE).agg(F.expr("max(next_node) AS next_node"))
+    """Every node that a link names, as `(tree, depth, node, is_root)`."""
+    ends = links.selectExpr("tree", "stack(2, depth - 1, child, false, depth, parent, true) AS (depth, node, is_top)")
+    return ends.groupBy(*TREE_NODE).agg(F.expr("bool_and(is_top) AS is_root"))
 
 
 def forest_sizes(links: DataFrame) -> DataFrame:
     """Per tree, the numbers of nodes (leaves included), leaves, roots and links, and the height."""
-    ends = links.selectExpr("tree", "stack(2, depth - 1, child, 1, depth, parent, 0) AS (depth, node, links)")
     return (
-        ends.groupBy(*TREE_NODE)
-        .agg(F.expr("sum(links) AS links"))
+        tree_nodes(links)
         .groupBy("tree")
         .agg(
             F.expr("count(1) AS n_nodes"),
             F.expr("count_if(depth = 0) AS n_leaves"),
-            F.expr("count_if(links = 0) AS n_roots"),
-            F.expr("sum(links) AS n_links"),
+            F.expr("count_if(is_root) AS n_roots"),
+            F.expr("count_if(NOT is_root) AS n_links"),
             F.expr("max(depth) AS height"),
         )
     )
@@ -161,26 +167,10 @@ def subtree_leaves(forest: Forest, roots: DataFrame | None = None) -> DataFrame:
 
 
 def ancestries(forest: Forest) -> DataFrame:
-    """Every tree node as `(tree, depth, node, line)`; `line` runs from it up to its root.
-
-    Each pass appends to a line the line of its last entry, which doubles its reach.
-    """
-    lines = tree_nodes(forest.links).selectExpr(*TREE_NODE, "array_compact(array(node, next_node)) AS line")
-    reach = 1
-    while reach < forest.max_depth:
-        lines = stage(lines)
-        onward = lines.where(f"depth >= {reach}").selectExpr(
-            "tree", "depth AS top_depth", "node AS top", f"slice(line, 2, {reach}) AS rest"
-        )
-        extended = (
-            lines.where(f"size(line) > {reach}")
-            .selectExpr("*", f"depth + {reach} AS top_depth", "element_at(line, -1) AS top")
-            .join(onward, ["tree", "top_depth", "top"])
-            .selectExpr(*TREE_NODE, "concat(line, rest) AS line")
-        )
-        lines = lines.where(f"size(line) <= {reach}").union(extended)
-        reach *= 2
-    return lines
+    """Every tree node as `(tree, depth, node, line)`; `line` runs from it up to its root."""
+    roots = tree_nodes(forest.links).where("is_root").selectExpr(*TREE_NODE, "array(node) AS line")
+    others = forest.climb(from_every_link=True)
+    return roots.union(others.selectExpr("tree", "start_depth", "start", "concat(array(start), above)"))
 
 
 def visited_sets(forest: Forest) -> DataFrame:

@@ -8,6 +8,8 @@ source in it, and a task adds up and ranks its sources' meetings as arrays. Only
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +52,9 @@ class RootGroups:
             members = _flag(members.join(wide, _ROOT, "left_anti"), self.crowded, "is_crowded")
             members = members.withColumn("is_source", F.expr("is_source AND NOT is_crowded"))
         self._members, self._max_depth = members, forest.max_depth
-        self._n_buckets = skew.task_count(members, n_meetings or 0, MEETINGS_PER_BUCKET)
+        n_buckets = skew.task_count(members, n_meetings or 0, MEETINGS_PER_BUCKET)
+        self._n_tasks = skew.task_count(members, n_buckets, BUCKETS_PER_TASK)
+        self._n_buckets = self._n_tasks * math.ceil(n_buckets / self._n_tasks)
 
     def partners(self, weights: Weights, k: int | None = None, min_weight: int = 0) -> DataFrame:
         """One row per source: `src` and its `partners`, each `(dst, weight, score, trees_met)`.
@@ -78,7 +82,7 @@ class RootGroups:
         credits = np.array([[weights.value(depth, height) for height in depths] for depth in depths])
         divisor, with_self = weights.divisor, weights.scoring.pairs_with_self
         return (
-            roots.repartitionById(skew.task_count(roots, self._n_buckets, BUCKETS_PER_TASK), "bucket")
+            roots.repartitionById(self._n_tasks, "bucket")
             .groupBy("bucket")
             .applyInArrow(lambda rows: best_partners(rows, credits, divisor, with_self, k, min_weight), PARTNERS_SCHEMA)
         )

@@ -107,7 +107,7 @@ def score_pairs(forest: Forest, pairs: DataFrame, decay: float = 0.8) -> DataFra
     weights = weights_for(forest, Scoring(decay))
     known = pairs.select("src", "dst").distinct()
     for end in ("src", "dst"):
-        known = known.join(splittable(forest.leaves).selectExpr(f"node AS {end}"), end, "left_semi")
+        known = known.join(splittable(forest.leaves, "node").selectExpr(f"node AS {end}"), end, "left_semi")
     credits = meetings_of_pairs(forest, known.where("src <> dst")).selectExpr(
         "src", "dst", f"{weights.credit('depth', 'height')} AS credit"
     )
@@ -116,4 +116,4 @@ def score_pairs(forest: Forest, pairs: DataFrame, decay: float = 0.8) -> DataFra
         .groupBy("src", "dst")
         .agg(F.expr(f"{weights.score('sum(credit)')} AS score"), F.expr("int(count(1) - 1) AS trees_met"))
     )
-    return pairs.join(splittable(scored), ["src", "dst"], "left")
+    return pairs.join(splittable(scored, "src"), ["src", "dst"], "left")

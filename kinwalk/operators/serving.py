@@ -34,7 +34,7 @@ def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
         lists = lists.union(neighbor_lists(forest, long, sources=wanted.rows.where(f"size > {usual}")))
     status = "CASE WHEN album IS NULL OR size < 1 THEN 'invalid' WHEN neighbors IS NULL THEN 'unknown' ELSE 'ok' END"
     length = "greatest(least(size, size(neighbors)), 0)"
-    return asked.join(splittable(lists).withColumnRenamed("src", "album"), "album", "left").selectExpr(
+    return asked.join(splittable(lists, "src").withColumnRenamed("src", "album"), "album", "left").selectExpr(
         "request_id",
         f"{status} AS status",
         f"coalesce(slice(neighbors, 1, {length}), array()) AS neighbors",
@@ -69,7 +69,7 @@ def recommend(forest: Forest, taggings: DataFrame, k: int = 10) -> DataFrame:
         taggings.where("listener_id IS NOT NULL")
         .selectExpr("listener_id", "album AS src")
         .distinct()
-        .join(splittable(forest.leaves).toDF("src"), "src", "left_semi")
+        .join(splittable(forest.leaves, "node").toDF("src"), "src", "left_semi")
     )
     scores = similarity_scores(forest, sources=history.selectExpr("src AS node"))
     offers = Pairing(history, stage(scores.select("src", "dst", "weight")), ["src"], ("listener_id", "dst"))

@@ -31,13 +31,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_width(rows), *keys)
 
 
-def splittable(totals: DataFrame) -> DataFrame:
-    """Prepare per-key totals for a join back onto rows with hot keys.
+def splittable(totals: DataFrame, key: str) -> DataFrame:
+    """Prepare per-key totals for a join back onto rows in which `key` may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which the output of an aggregation on the join key does not.
+    Adaptive execution splits a skewed join only if it has shuffled both sides itself, and it does
+    not shuffle the output of an aggregation on the join key. Restating the key makes it do so.
     """
-    return totals.hint("rebalance")
+    return totals.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
 def top_n(rows: DataFrame, keys: list[str], order: str, n: int) -> DataFrame:
@@ -142,17 +142,17 @@ class Pairing:
         """The joined rows."""
         left, right, keys = self._left, self._right, self._keys
         if self._largest > TILE_SIDE**2:
-            left, right, keys = self.tiles(TILE_SIDE)
+            left, right, keys = self.tiles(TILE_SIDE, TILE_SIDE)
         left, right = (side.repartition(self.n_tasks, *keys) for side in (left, right))
         return left.join(right.hint("merge"), keys).drop("tile_down", "tile_across")
 
-    def tiles(self, side: int) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both inputs, and the keys under which each pair meets in exactly one bounded tile."""
+    def tiles(self, height: int, width: int) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both inputs, and the keys under which each pair meets in exactly one tile of about this size."""
         grids = stage(
-            self._sizes.where(f"greatest(n_left, n_right) > {side}").selectExpr(
+            self._sizes.where(f"n_left > {height} OR n_right > {width}").selectExpr(
                 *self._keys,
-                f"greatest(ceil(n_left / {side}), 1) AS n_down",
-                f"greatest(ceil(n_right / {side}), 1) AS n_across",
+                f"greatest(ceil(n_left / {height}), 1) AS n_down",
+                f"greatest(ceil(n_right / {width}), 1) AS n_across",
             )
         )
         left = self._place(self._left, grids, self._ids[0], own="down", other="across")

@@ -16,6 +16,9 @@ a leaf is of one of three kinds, and only the first is listed pair by pair.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +30,20 @@ from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths
 from kinwalk.operators.scores import meetings_of_pairs
 from kinwalk.sources.scratch import Staged, stage
 
+# A node with more leaves than this (and than k) is wide.
 NARROW_NODE = 64
-SIGNATURES_PER_TILE = 2048
+SOURCES_PER_TILE = 8192
+TARGETS_PER_TILE = 32768
 # Shipping a signature to a tile costs about as much as this many comparisons in it.
 SHIPPING_COST = 2000
+LONGEST_ARRAY = 2**30
 
 
 class WideSearch:
     """A search for the `k` best among the leaves in `targets` (column `node`; None for all)."""
 
     def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None):
-        self.forest, self.weights, self.k, self.targets = forest, weights, k, targets
+        self.forest, self.weights, self.k, self.targets = forest, weights, min(k, LONGEST_ARRAY), targets
         depths = range(1, forest.max_depth + 1)
         self.gains = [weights.gain(depth, is_root) for depth in depths for is_root in (False, True)]
         kind = "2 * (depth - 1) + int(is_root)"
@@ -134,8 +140,10 @@ class WideSearch:
         return (
             _only(self.visits, sources)
             .join(best_credits, ["leaf", "credit"], "left_semi")
-            .join(skew.splittable(heads), "code")
-            .selectExpr("leaf AS src", "explode(heads) AS dst", "credit AS weight")
+            .join(skew.splittable(heads, "code"), "code")
+            .groupBy("leaf", "credit")
+            .agg(F.expr("sort_array(array_distinct(flatten(collect_list(heads)))) AS heads"))
+            .selectExpr("leaf AS src", f"explode(slice(heads, 1, {self.k + 1})) AS dst", "credit AS weight")
         )
 
     def _unsettled(self, found: DataFrame, tolerance: float) -> DataFrame:
@@ -149,14 +157,18 @@ class WideSearch:
         return _only(in_several_trees, verdicts.where("is_open").selectExpr("src AS node"))
 
     def _far_partners(self, unsettled: DataFrame) -> DataFrame:
-        columns = ["signature", "trees"]
-        sources = skew.top_n(unsettled, ["twins"], "leaf", 1).select("twins", *columns)
+        columns = ["signature", "trees", "0 AS everyone"]
+        sources = skew.top_n(unsettled, ["twins"], "leaf", 1).selectExpr("twins", *columns)
         targets = _only(self.signatures, self.targets).where("array_min(trees) < array_max(trees)")
         targets = skew.top_n(targets, ["twins"], "leaf", self.k + 1).selectExpr("leaf AS dst", *columns)
-        pairing = self._cheapest_pairing(stage(sources), stage(targets))
-        left, right, keys = pairing.tiles(SIGNATURES_PER_TILE)
-        left, right = (side.repartition(pairing.n_tasks, *keys).groupBy(*keys) for side in (left, right))
-        gains, n_best = self.gains, self.k + 1
+        sources = Staged(sources)
+        pairing = self._cheapest_pairing(sources.rows, stage(targets))
+        n_bands = skew.task_count(targets, sources.count, SOURCES_PER_TILE)
+        left, right, keys = pairing.tiles(math.ceil(sources.count / n_bands), TARGETS_PER_TILE)
+        n_tasks = 4 * skew.task_count(targets, _cost(pairing), SOURCES_PER_TILE * TARGETS_PER_TILE)
+        left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
+        highest = self.weights.n_trees * self.weights.value(1, self.forest.max_depth)
+        gains, n_best = np.array(self.gains, dtype=np.int32 if highest < 2**31 else np.int64), self.k + 1
         found = left.cogroup(right).applyInArrow(
             lambda down, across: best_in_tile(down, across, gains, n_best), BEST_SCHEMA
         )
@@ -168,11 +180,14 @@ class WideSearch:
         roots = "filter(signature, code -> code % 2 = 1) AS roots"
         two_roots = """inline(flatten(transform(roots, (a, i) ->
             transform(slice(roots, i + 2, size(roots)), b -> struct(a AS root_a, b AS root_b)))))"""
-        sides = (sources, targets)
-        by_roots = [side.selectExpr("*", roots).selectExpr("* EXCEPT (roots)", two_roots) for side in sides]
-        at_once = [side.selectExpr("*", "0L AS root_a", "0L AS root_b") for side in sides]
-        options = [skew.Pairing(*keyed, ["root_a", "root_b"], ("twins", "dst")) for keyed in (by_roots, at_once)]
-        return min(options, key=lambda option: option.n_pairs + SHIPPING_COST * (option.n_left + option.n_right))
+        sides = (side.selectExpr("*", roots).selectExpr("* EXCEPT (roots)", two_roots) for side in (sources, targets))
+        by_roots = skew.Pairing(*sides, ["root_a", "root_b"], ("twins", "dst"))
+        at_once = skew.Pairing(sources, targets, ["everyone"], ("twins", "dst"))
+        return min(by_roots, at_once, key=_cost)
+
+
+def _cost(pairing: skew.Pairing) -> int:
+    return pairing.n_pairs + SHIPPING_COST * (pairing.n_left + pairing.n_right)
 
 
 def _only(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:

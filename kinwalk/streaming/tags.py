@@ -62,7 +62,7 @@ class TagCooccurrence(StreamJob):
         return complete_edges(source).select("album", "tag")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        earlier = self.edges.read().join(splittable(batch.select("album").distinct()), "album", "left_semi")
+        earlier = self.edges.read().join(splittable(batch.select("album").distinct(), "album"), "album", "left_semi")
         edges = stage(
             earlier.selectExpr("*", "false AS is_new")
             .unionByName(batch.selectExpr("*", "true AS is_new"))

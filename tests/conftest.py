@@ -47,4 +47,5 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(root_groups, "WIDEST_ROOT", 12)
     monkeypatch.setattr(root_groups, "MEETINGS_PER_BUCKET", 100)
     monkeypatch.setattr(wide_nodes, "NARROW_NODE", 4)
-    monkeypatch.setattr(wide_nodes, "SIGNATURES_PER_TILE", 16)
+    monkeypatch.setattr(wide_nodes, "SOURCES_PER_TILE", 12)
+    monkeypatch.setattr(wide_nodes, "TARGETS_PER_TILE", 16)
