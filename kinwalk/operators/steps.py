@@ -143,7 +143,8 @@ def _find_barred(walkers: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
         probes.join(index.runs, ["via_id", "seen"])
         .groupBy(*WALKER, "part", "via_id")
         .agg(
-            F.expr("first(walker, true) AS walker"),
+            # Unlike first(), this does not copy the history once more for every row of the group.
+            F.expr("collect_list(walker)[0] AS walker"),
             F.expr("sort_array(collect_list(if(walker IS NULL, run, NULL))) AS runs"),
         )
         .selectExpr(*WALKER, "via_id", "walker.*", f"{_BARRED_POSITIONS} AS barred")
