@@ -39,7 +39,7 @@ def explain_neighbors(forest: Forest, sets: DataFrame, k: int = 10) -> DataFrame
 def score_standard_errors(forest: Forest, k: int = 10) -> DataFrame:
     """The top-k rows with `std_error`, the standard error of the score over trees (null for one)."""
     weights, n = weights_for(forest), forest.n_trees
-    listed = top_k_similar(forest, k).drop("weight")
+    listed = stage(top_k_similar(forest, k).drop("weight"))
     values = meetings_of_pairs(forest, listed).selectExpr(
         *listed.columns, f"{weights.raw(weights.credit('depth', 'height'))} AS value"
     )
@@ -140,8 +140,9 @@ def judged_list_quality(forest: Forest, judgments: DataFrame, sizes: Sequence[in
         .join(leaves.toDF("b"), "b", "left_semi")
     )
     listed = top_k_similar(forest, max(sizes), sources=verdicts.selectExpr("explode(array(a, b)) AS node"))
+    listed = listed.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", "rank")
     placed = (
-        verdicts.join(listed.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", "rank"), ["a", "b"], "left")
+        verdicts.join(listed.hint("merge"), ["a", "b"], "left")
         .groupBy("a", "b", "is_similar")
         .agg(F.expr("min(rank) AS rank"))
     )

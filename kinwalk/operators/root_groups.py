@@ -60,6 +60,7 @@ class RootGroups:
         """One row per source: `src` and its `partners`, each `(dst, weight, score, trees_met)`.
 
         With `k`, these are the best `k` by weight and then id; without, all of `min_weight` or more.
+        Spark underestimates the size of this result, so stage it or ask for a merge before a join.
         """
         bucket = f"if(is_source, pmod(hash(leaf), {self._n_buckets}), -1) AS bucket"
         # Read from the root down, two paths agree until the walkers part.

@@ -34,7 +34,7 @@ def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
         lists = lists.union(neighbor_lists(forest, long, sources=wanted.rows.where(f"size > {usual}")))
     status = "CASE WHEN album IS NULL OR size < 1 THEN 'invalid' WHEN neighbors IS NULL THEN 'unknown' ELSE 'ok' END"
     length = "greatest(least(size, size(neighbors)), 0)"
-    return asked.join(splittable(lists, "src").withColumnRenamed("src", "album"), "album", "left").selectExpr(
+    return asked.join(stage(lists).withColumnRenamed("src", "album"), "album", "left").selectExpr(
         "request_id",
         f"{status} AS status",
         f"coalesce(slice(neighbors, 1, {length}), array()) AS neighbors",
@@ -53,6 +53,7 @@ def suggest_tags(forest: Forest, sets: DataFrame, n_neighbors: int = 10, n_tags:
     sets = stage(sets)
     supported = (
         top_k_similar(forest, n_neighbors)
+        .hint("merge")
         .join(sets.toDF("dst", "tag"), "dst")
         .groupBy(F.col("src").alias("album"), "tag")
         .agg(F.expr("sum(weight) AS weight"))
