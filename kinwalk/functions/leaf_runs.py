@@ -1,4 +1,4 @@
-"""Task-side scoring of one bounded bucket of sources (see `operators.root_groups`)."""
+"""Task-side scoring of one bounded bucket of packed roots (see `operators.root_groups`)."""
 
 from __future__ import annotations
 
@@ -10,65 +10,109 @@ from kinwalk.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PARTNERS_SCHEMA = "src string, partners array<struct<dst string, weight bigint, score double, trees_met int>>"
+# The columns that follow `src`. `n_met` counts the partners before the cut to the best k.
+PARTNER_COLUMNS = "n_met bigint, partners array<struct<dst string, weight bigint, score double, trees_met int>>"
 
 
-def best_partners(
-    roots: pa.Table, credits: np.ndarray, divisor: float, with_self: bool, k: int | None, min_weight: int
-) -> pa.Table:
-    """One row per source of the bucket: its `k` best partners in rank order, or all in id order.
+class BucketScorer:
+    """Gives each source of a bucket its `k` best partners in rank order, or all of them for None.
 
     `credits[depth, height]` is what a meeting is worth, and a score is a weight over `divisor`.
     """
-    names = pc.list_flatten(roots["leaves"]).combine_chunks().dictionary_encode()
-    by_name = pc.sort_indices(names.dictionary).to_numpy()
-    ids, names = np.argsort(by_name)[names.indices.to_numpy()], names.dictionary.take(by_name)
-    splits, buckets, is_target = (
-        pc.list_flatten(roots[column]).to_numpy() for column in ("splits", "buckets", "is_target")
-    )
-    sizes = pc.list_value_length(roots["leaves"]).to_numpy()
-    places = np.flatnonzero(buckets == roots["bucket"][0].as_py())
-    root_of = np.searchsorted(sizes.cumsum(), places, side="right")
-    n_after = sizes.cumsum()[root_of] - places - 1
-    heights = roots["height"].to_numpy()[root_of]
-
-    # A meeting is packed into one number, (source, partner, depth, height), so one sort groups pairs.
-    stems = ids[places] * len(names) * credits.size + heights
-    meetings = []
-    if with_self:
-        meetings.append((stems + ids[places] * credits.size + len(credits))[is_target[places]])
-    for direction, counts in ((1, n_after), (-1, sizes[root_of] - n_after - 1)):
-        owner, step = _runs(counts)
-        others = places[owner] + direction * (step + 1)
-        # Lifting each source's run above the one before restarts the running maximum.
-        lift = owner * len(credits)
-        depths = np.maximum.accumulate(splits[others + (direction < 0)] + lift) - lift
-        meetings.append((stems[owner] + ids[others] * credits.size + depths * len(credits))[is_target[others]])
-
-    pairs, kinds = np.divmod(np.sort(np.concatenate(meetings)), credits.size)
-    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    weights, trees_met = np.add.reduceat(credits.ravel()[kinds], starts), np.diff(starts, append=len(pairs))
-    strong = weights >= min_weight
-    (src, dst), weights, trees_met = np.divmod(pairs[starts[strong]], len(names)), weights[strong], trees_met[strong]
-
-    sources = np.unique(ids[places])
-    firsts = np.searchsorted(src, sources)
-    lengths, chosen = np.diff(firsts, append=len(src)), slice(None)
-    if k is not None:
-        levels = np.unique(weights)
-        ranked = np.argsort(src * len(levels) - np.searchsorted(levels, weights), kind="stable")
-        lengths = np.minimum(lengths, k)
-        owner, step = _runs(lengths)
-        chosen = ranked[firsts[owner] + step]
-    partners = pa.StructArray.from_arrays(
-        [names.take(dst[chosen]), weights[chosen], weights[chosen] / divisor, trees_met[chosen].astype(np.int32)],
-        ["dst", "weight", "score", "trees_met"],
-    )
-    offsets = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
-    return pa.table({"src": names.take(sources), "partners": pa.ListArray.from_arrays(offsets, partners)})
+
+    def __init__(self, credits: np.ndarray, divisor: float, with_self: bool, k: int | None, min_weight: int):
+        self._credits, self._divisor, self._with_self = credits, divisor, with_self
+        self._k, self._min_weight = k, min_weight
+
+    def score_leaves(self, rows: pa.Table) -> pa.Table:
+        """The sources are the leaves whose entry in `buckets` names this bucket."""
+        roots = _Roots(rows)
+        places = np.flatnonzero(_flat(rows, "buckets").to_numpy() == rows["bucket"][0].as_py())
+        return self._score(roots, places, roots.ids[places], roots.names)
+
+    def score_bags(self, rows: pa.Table) -> pa.Table:
+        """The sources are the owners in each root's `asks`, which are pairs `(owner, leaf)`."""
+        roots, asks = _Roots(rows), _flat(rows, "asks")
+        root_of = pc.list_parent_indices(rows["asks"].combine_chunks()).to_numpy()
+        owners = asks.field("owner").dictionary_encode()
+        places = roots.places_of(root_of, asks.field("leaf"))
+        return self._score(roots, places, owners.indices.to_numpy().astype(np.int64), owners.dictionary)
+
+    def _score(self, roots: _Roots, places: np.ndarray, owners: np.ndarray, owner_names: pa.Array) -> pa.Table:
+        src, dst, weights, trees_met = self._add_up(roots, places, owners)
+        sources = np.unique(owners)
+        firsts = np.searchsorted(src, sources)
+        n_met = np.diff(firsts, append=len(src))
+        lengths, chosen = n_met, slice(None)
+        if self._k is not None:
+            # The pairs are in id order, so a stable sort by source and weight also settles the ties.
+            levels = np.unique(weights)
+            ranked = np.argsort(src * len(levels) - np.searchsorted(levels, weights), kind="stable")
+            lengths = np.minimum(n_met, self._k)
+            run, step = _runs(lengths)
+            chosen = ranked[firsts[run] + step]
+        partners = pa.StructArray.from_arrays(
+            [roots.names.take(dst[chosen]), weights[chosen], weights[chosen] / self._divisor, trees_met[chosen]],
+            ["dst", "weight", "score", "trees_met"],
+        )
+        lists = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), partners)
+        return pa.table({"src": owner_names.take(sources), "n_met": n_met, "partners": lists})
+
+    def _add_up(self, roots: _Roots, places: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Source, partner, weight and number of meetings of each pair, in order of the two ids."""
+        # A meeting is packed into one number, (source, partner, depth, height), so one sort groups
+        # the pairs. A meeting at depth 0 sorts first, and marks a source's own leaf as no partner.
+        n_names, n_kinds, n_heights = len(roots.names), self._credits.size, len(self._credits)
+        stems = owners * n_names * n_kinds + roots.heights[roots.root_of[places]]
+        meetings = [
+            (stems[asker] + roots.ids[other] * n_kinds + depth * n_heights)[roots.is_target[other]]
+            for asker, other, depth in (
+                (slice(None), places, int(self._with_self)),
+                roots.look(places, direction=1),
+                roots.look(places, direction=-1),
+            )
+        ]
+        pairs, kinds = np.divmod(np.sort(np.concatenate(meetings)), n_kinds)
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        weights = np.add.reduceat(self._credits.ravel()[kinds], starts)
+        n_meetings = np.diff(starts, append=len(pairs)).astype(np.int32)
+        kept = (kinds[starts] >= n_heights) & (weights >= self._min_weight)
+        return *np.divmod(pairs[starts[kept]], n_names), weights[kept], n_meetings[kept]
+
+
+class _Roots:
+    """The leaves of several roots end to end. A *place* is an index into them; ids follow name order."""
+
+    def __init__(self, rows: pa.Table):
+        leaves = _flat(rows, "leaves").dictionary_encode()
+        by_name = pc.sort_indices(leaves.dictionary).to_numpy()
+        self.names, self.ids = leaves.dictionary.take(by_name), np.argsort(by_name)[leaves.indices.to_numpy()]
+        self.splits = _flat(rows, "splits").to_numpy()
+        self.is_target = _flat(rows, "is_target").to_numpy(zero_copy_only=False)
+        self.heights, self.sizes = rows["height"].to_numpy(), pc.list_value_length(rows["leaves"]).to_numpy()
+        self.root_of, self.n_before = _runs(self.sizes)
+
+    def look(self, places: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From each place to one end of its root: who looks, the place seen, and where the two meet."""
+        n_before = self.n_before[places]
+        asker, step = _runs(n_before if direction < 0 else self.sizes[self.root_of[places]] - n_before - 1)
+        other = places[asker] + direction * (step + 1)
+        # Lifting each run above the one before restarts the running maximum.
+        lift = asker << 16
+        return asker, other, np.maximum.accumulate(self.splits[other + (direction < 0)] + lift) - lift
+
+    def places_of(self, root_of: np.ndarray, leaves: pa.Array) -> np.ndarray:
+        known = self.root_of * len(self.names) + self.ids
+        wanted = root_of * len(self.names) + pc.index_in(leaves, self.names).to_numpy()
+        order = np.argsort(known)
+        return order[np.searchsorted(known, wanted, sorter=order)]
+
+
+def _flat(rows: pa.Table, column: str) -> pa.Array:
+    return pc.list_flatten(rows[column]).combine_chunks()
 
 
 def _runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For runs of these lengths laid end to end: each element's run, and its place in that run."""
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    return owner, np.arange(len(owner)) - (lengths.cumsum() - lengths)[owner]
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    return run, np.arange(len(run)) - (lengths.cumsum() - lengths)[run]

@@ -24,13 +24,13 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         held.append(batch)
         n_bytes += batch.nbytes
         if n_bytes >= BATCH_BYTES:
-            yield _contract(pa.concat_batches(held))
+            yield _leaders_of(pa.concat_batches(held))
             held, n_bytes = [], 0
     if held:
-        yield _contract(pa.concat_batches(held))
+        yield _leaders_of(pa.concat_batches(held))
 
 
-def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+def _leaders_of(edges: pa.RecordBatch) -> pa.RecordBatch:
     ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
     codes = ends.indices.to_numpy()
     priorities = np.empty(len(ends.dictionary), dtype=np.int64)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,35 +12,57 @@ from kinwalk.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BEST_SCHEMA = "twins string, dst string, weight bigint"
+BEST_SCHEMA = "src string, dst string, weight bigint"
+LINK_SCHEMA = "src string, dst string"
 # Sources are taken a few at a time, so that their weights stay in the processor's cache.
 CELLS_AT_ONCE = 1 << 19
 
 
 def best_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, n_best: int) -> pa.Table:
-    """Each source's `n_best` targets by the total gain of the wide nodes they share.
+    """Each source's `n_best` targets by weight, then id."""
+    targets = targets.sort_by("leaf")
+    found = [np.empty((3, 0), dtype=np.int64)]
+    for first, weights in _weights(sources, targets, gains):
+        rows, columns, best = _best_cells(weights, n_best)
+        found.append(np.stack([first + rows, columns, best]))
+    rows, columns, best = np.hstack(found)
+    return pa.table({"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(columns), "weight": best})
+
+
+def links_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, min_weight: int) -> pa.Table:
+    """A few links that connect the same leaves as all pairs of `min_weight` or more do."""
+    leader, links = np.arange(len(targets)), []
+    for first, weights in _weights(sources, targets, gains):
+        for row, is_strong in enumerate(weights >= min_weight, first):
+            joined = np.unique(leader[is_strong])
+            links += [(row, column) for column in joined]
+            if len(joined) > 1:
+                leader[np.isin(leader, joined)] = joined[0]
+    rows, columns = np.array(links, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(columns)})
+
+
+def _weights(sources: pa.Table, targets: pa.Table, gains: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For a few sources at a time: the first one's row, and the total gain they share with each target.
 
     A node's gain is `gains[code % len(gains)]`, and half of that index is its depth less one.
     """
-    targets = targets.sort_by("dst")
     own_chains, their_chains = _chains(sources, len(gains)), _chains(targets, len(gains))
     # Few different chains occur in a tile: compare with those, then look the result up per target.
     trees = [
         (own_chains[tree], *np.unique(their_chains[tree], axis=0, return_inverse=True))
         for tree in own_chains.keys() & their_chains.keys()
     ]
-    found = [np.empty((3, 0), dtype=np.int64)]
-    n_at_once = max(CELLS_AT_ONCE // max(len(targets), 1), 1)
-    for first in range(0, len(sources) if trees else 0, n_at_once):
+    if not trees:
+        return
+    n_at_once = max(CELLS_AT_ONCE // len(targets), 1)
+    for first in range(0, len(sources), n_at_once):
         weights = 0
-        for own, distinct, chain_of in trees:
-            own = own[first : first + n_at_once]
+        for chains, distinct, chain_of in trees:
+            own = chains[first : first + n_at_once]
             worth = np.where(own < 0, 0, gains[own % len(gains)])
             weights += np.einsum("tsd,sd->ts", distinct[:, None] == own, worth).take(chain_of, axis=0)
-        rows, columns, best = _best_cells(np.ascontiguousarray(weights.T), n_best)
-        found.append(np.stack([first + rows, columns, best]))
-    rows, columns, best = np.hstack(found)
-    return pa.table({"twins": sources["twins"].take(rows), "dst": targets["dst"].take(columns), "weight": best})
+        yield first, np.ascontiguousarray(weights.T)
 
 
 def _best_cells(weights: np.ndarray, n_best: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

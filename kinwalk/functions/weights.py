@@ -58,6 +58,7 @@ class Weights:
         self.by_depth = [round(decay**depth * self.unit) for depth in range(1, max_depth + 1)] + [0]
         for i in reversed(range(max_depth)):
             self.by_depth[i] = max(self.by_depth[i], self.by_depth[i + 1] + 1)
+        self.highest = self.n_trees * self.value(1, max_depth)
 
     @property
     def divisor(self) -> float:

@@ -28,7 +28,8 @@ def tag_communities(
     group of a tag it shares an album with, so unconnected tags are never grouped. The tags of an
     album with more than `wide_album` are not paired up: it is counted per group instead.
     """
-    sized = Staged(sets.join(splittable(set_sizes(sets), "album"), "album"), total="sum(n_tags - 1)", widest="max(n_tags)")
+    sizes = splittable(set_sizes(sets), "album")
+    sized = Staged(sets.join(sizes, "album"), total="sum(n_tags - 1)", widest="max(n_tags)")
     total = float(sized.measures["total"] or 1)
     links = stage(shared_album_counts(sized.rows.where(f"n_tags <= {wide_album}")).where("src <> dst"))
     wide = sized.rows.where(f"n_tags > {wide_album}") if (sized.measures["widest"] or 0) > wide_album else None
@@ -62,7 +63,8 @@ def _ties(groups: DataFrame, links: DataFrame, wide: DataFrame | None) -> DataFr
         present = wide.join(members, "tag")
         counts = stage(present.groupBy("album", "group").count())
         largest = counts.groupBy("album").agg(F.expr("max_by(group, struct(count, group)) AS group"))
-        options = ties.select("tag", "group").union(wide.join(splittable(largest, "album"), "album").select("tag", "group"))
+        offered = wide.join(splittable(largest, "album"), "album")
+        options = ties.select("tag", "group").union(offered.select("tag", "group"))
         through_wide = options.distinct().join(wide, "tag").join(counts, ["album", "group"])
         not_itself = present.selectExpr("tag", "group", "-1L")
         ties = ties.union(through_wide.select("tag", "group", "count")).union(not_itself)

@@ -9,8 +9,10 @@ from kinwalk.functions.local_components import local_leaders
 from kinwalk.functions.weights import Scoring
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.graph import SIDES, degrees_by_side
-from kinwalk.operators.scores import similarity_scores
+from kinwalk.operators.root_groups import RootGroups
+from kinwalk.operators.scores import weights_for
 from kinwalk.operators.skew import splittable
+from kinwalk.operators.wide_nodes import WideNodes
 from kinwalk.sources.scratch import Staged, stage
 
 
@@ -59,7 +61,11 @@ def graph_components(edges: DataFrame) -> DataFrame:
 
 def similarity_clusters(forest: Forest, min_score: float = 0.2, decay: float = 0.8) -> DataFrame:
     """`(album, first_album, n_albums)`: the leaves grouped by chains of scores of `min_score` or more."""
-    strong = similarity_scores(forest, Scoring(decay), min_score=min_score).where("src < dst")
+    weights, groups = weights_for(forest, Scoring(decay)), RootGroups(forest)
+    min_weight = max(weights.least_weight(min_score), 1)
+    strong = groups.partners(weights, min_weight=min_weight).selectExpr("src", "explode(partners.dst) AS dst")
+    if groups.crowded is not None:
+        strong = strong.union(WideNodes(forest, weights).strong_links(groups.crowded, min_weight))
     leaders = connected_components(strong.selectExpr("src AS a", "dst AS b"))
     members = stage(
         forest.leaves.toDF("vertex")
@@ -93,7 +99,8 @@ def within_reach(graph: DataFrame, sources: DataFrame, n_steps: int) -> DataFram
     reached = Staged(sources.select("node"))
     for _ in range(n_steps):
         vias = graph.join(reached.rows, "node", "left_semi").select("via").distinct()
-        previous, reached = reached, Staged(graph.join(splittable(vias, "via"), "via", "left_semi").select("node").distinct())
+        nodes = graph.join(splittable(vias, "via"), "via", "left_semi").select("node").distinct()
+        previous, reached = reached, Staged(nodes)
         previous.discard()
         if reached.count == previous.count:
             break

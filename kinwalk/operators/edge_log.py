@@ -28,6 +28,7 @@ def spelling_variants(log: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .join(vocabulary, "tag", "left_anti")
         .groupBy("tag")
         .agg(F.expr("count(1) AS n_edges"), F.expr("count(DISTINCT album) AS n_albums"))
+        # A key that cannot be null keeps the optimizer from calling Python again in a null filter.
         .withColumn("plain", F.coalesce(plain_form("tag"), F.lit("")))
         .join(spellings, "plain")
         .select("tag", "approved", "n_edges", "n_albums")

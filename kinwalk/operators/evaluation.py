@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from kinwalk.functions.weights import Scoring
 from kinwalk.operators.forest import Forest
-from kinwalk.operators.neighbors import top_k_similar
-from kinwalk.operators.scores import Meetings, meetings_of_pairs, weights_for
-from kinwalk.operators.skew import top_n
+from kinwalk.operators.neighbors import best_partners, neighbor_lists, top_k_similar
+from kinwalk.operators.root_groups import RootGroups
+from kinwalk.operators.scores import count_pairs, meetings_of_pairs, weights_for
 from kinwalk.operators.tag_sets import shared_tags, with_set_sizes
 from kinwalk.session import run_side_by_side
 from kinwalk.sources.scratch import Staged, stage
@@ -91,38 +91,28 @@ def budget_sweep(
 ) -> DataFrame:
     """What is left with only the first `n_trees` trees and the meetings up to `max_depth`.
 
-    Per setting: `n_pairs` that meet, `n_covered` leaves with a list, and the `recall` of the full
-    forest's lists. Counting the pairs needs all of them, so all settings share that one pass.
+    Per setting: the `n_pairs` that meet, the `n_covered` leaves with a list, and the `recall` of
+    the full forest's lists.
     """
-    settings = list(product(tree_counts, depths))
-    trees = forest.tree_numbers() or [0]
-    keeps = [f"tree <= {trees[:n_trees][-1]} AND depth <= {depth}" for n_trees, depth in settings] + ["true"]
-    full = len(settings)
-    meetings = Meetings(forest)
-    credit = weights_for(forest).credit("depth", "height")
-    totals = Staged(
-        meetings.rows()
-        .selectExpr("src", "dst", "tree", "depth", f"{credit} AS credit")
-        .repartition(meetings.n_tasks, "src")
-        .groupBy("src", "dst")
-        .agg(*(F.expr(f"sum(if({keep}, credit, 0)) AS w{i}") for i, keep in enumerate(keeps))),
-        **{f"pairs{i}": f"count_if(w{i} > 0)" for i in range(full)},
-    )
-    by_setting = f"posexplode(array({', '.join(f'w{i}' for i in range(full + 1))})) AS (setting, weight)"
-    candidates = totals.rows.selectExpr("src", "dst", by_setting).where("weight > 0")
-    found = (
-        top_n(candidates, ["src", "setting"], "weight DESC, dst", k)
-        .selectExpr("setting", "rank", f"max(setting) OVER (PARTITION BY src, dst) = {full} AS in_full")
-        .selectExpr(
-            *(f"count_if(setting = {i} AND rank = 1) AS covered{i}" for i in range(full)),
-            *(f"count_if(setting = {i} AND in_full) AS kept{i}" for i in range(full + 1)),
+    spark, trees = forest.links.sparkSession, forest.traced().tree_numbers()
+    full = Staged(neighbor_lists(forest, k).drop("scores"), n_listed="coalesce(sum(size(neighbors)), 0)")
+    is_scanned = RootGroups(forest).crowded is None
+
+    def measure(setting: tuple[int, int]) -> DataFrame:
+        n_trees, max_depth = setting
+        cheaper = forest.with_trees(trees[:n_trees]).up_to_depth(max_depth)
+        n_pairs = "coalesce(sum(n_met), 0)" if is_scanned else f"{count_pairs(cheaper)}L"
+        n_kept = "coalesce(sum(size(array_intersect(partners.dst, neighbors))), 0)"
+        lists = best_partners(cheaper, k).hint("merge").join(full.rows, "src")
+        return lists.selectExpr(
+            f"{n_trees} AS n_trees",
+            f"{max_depth} AS max_depth",
+            f"{n_pairs} AS n_pairs",
+            "count_if(size(partners) > 0) AS n_covered",
+            f"try_divide({n_kept}, {full.measures['n_listed']}) AS recall",
         )
-    )
-    rows = ", ".join(
-        f"{n_trees}, {depth}, {totals.measures[f'pairs{i}']}L, covered{i}, try_divide(kept{i}, kept{full})"
-        for i, (n_trees, depth) in enumerate(settings)
-    )
-    return found.selectExpr(f"stack({full}, {rows}) AS (n_trees, max_depth, n_pairs, n_covered, recall)")
+
+    return reduce(DataFrame.union, run_side_by_side(spark, measure, product(tree_counts, depths)))
 
 
 def judged_list_quality(forest: Forest, judgments: DataFrame, sizes: Sequence[int] = (1, 5, 10, 50)) -> DataFrame:

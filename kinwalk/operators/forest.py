@@ -51,18 +51,12 @@ class Forest:
         """`(tree, leaf, path)`: the vertices each leaf's walker holds at depths 1, 2, ..."""
         return self.traced()._paths
 
-    def paths_of(self, nodes: DataFrame | None) -> DataFrame:
-        """The paths of the leaves in the column `node` of `nodes`; all of them for None."""
-        if nodes is None:
-            return self.paths
-        return self.paths.join(nodes.selectExpr("node AS leaf"), "leaf", "left_semi")
-
     def only(self, nodes: DataFrame) -> Forest:
         """The forest without the leaves that are not in `nodes`, whose paths are then never traced."""
         starts = self.links.where("depth = 1").join(nodes.selectExpr("node AS child"), "child", "left_semi")
         narrowed = Forest(self.links.where("depth > 1").unionByName(starts), self.n_trees, self.max_depth)
         if self._paths is not None:
-            narrowed._paths = self.paths_of(nodes)
+            narrowed._paths = of_leaves(self._paths, nodes)
         return narrowed
 
     def tree_numbers(self) -> list[int]:
@@ -77,6 +71,13 @@ class Forest:
             narrowed._paths = self._paths.where(wanted)
         return narrowed
 
+    def up_to_depth(self, max_depth: int) -> Forest:
+        """The forest of the same walks, stopped after `max_depth` steps."""
+        narrowed = Forest(self.steps.where(f"depth <= {max_depth}"), self.n_trees, min(max_depth, self.max_depth))
+        if self._paths is not None:
+            narrowed._paths = self._paths.selectExpr("tree", "leaf", f"slice(path, 1, {max_depth}) AS path")
+        return narrowed
+
     def climb(self, from_every_link: bool = False) -> DataFrame:
         """Follow links upward from the leaves, or from the child of every link: one join per depth.
 
@@ -101,6 +102,11 @@ class Forest:
         return climbed.selectExpr("tree", "start", "start_depth", f"array_compact(array({above})) AS above")
 
 
+def of_leaves(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:
+    """The rows whose `leaf` is in the column `node` of `nodes`; all of them for None."""
+    return rows if nodes is None else rows.join(nodes.selectExpr("node AS leaf"), "leaf", "left_semi")
+
+
 def merge_walkers(links: DataFrame) -> DataFrame:
     """Group moves by destination into `(tree, depth, node, children, next_node)`.
 
@@ -141,7 +147,7 @@ def forest_sizes(links: DataFrame) -> DataFrame:
 def ancestor_paths(forest: Forest, sources: DataFrame | None = None) -> DataFrame:
     """Each leaf's way up to its root: `(tree, leaf, depth, node, child, is_root)`."""
     return (
-        forest.paths_of(sources)
+        of_leaves(forest.paths, sources)
         .selectExpr("*", "posexplode(path) AS (below, node)")
         .selectExpr(
             "tree",

@@ -8,7 +8,7 @@ from kinwalk.functions.weights import Scoring
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
-from kinwalk.operators.wide_nodes import WideSearch
+from kinwalk.operators.wide_search import WideSearch
 
 
 def top_k_similar(
@@ -29,7 +29,7 @@ def top_k_similar(
     Below very wide subtrees, a `tolerance` lets the search stop once a list provably holds
     1 - `tolerance` of the best possible total score. The scores listed are true ones either way.
     """
-    ranked = _best_partners(forest, k, scoring, sources, targets, tolerance)
+    ranked = best_partners(forest, k, scoring, sources, targets, tolerance)
     unnest = "posexplode_outer" if keep_empty else "posexplode"
     return ranked.selectExpr("src", f"{unnest}(partners) AS (before, partner)").selectExpr(
         "src", "before + 1 AS rank", "partner.dst", "partner.score", "partner.weight"
@@ -44,19 +44,23 @@ def neighbor_lists(
     targets: DataFrame | None = None,
 ) -> DataFrame:
     """`top_k_similar` as one row `(src, neighbors, scores)` per leaf; the arrays may be empty."""
-    ranked = _best_partners(forest, k, scoring, sources, targets)
+    ranked = best_partners(forest, k, scoring, sources, targets)
     return ranked.selectExpr("src", "partners.dst AS neighbors", "partners.score AS scores")
 
 
-def _best_partners(
+def best_partners(
     forest: Forest,
     k: int,
-    scoring: Scoring,
-    sources: DataFrame | None,
-    targets: DataFrame | None,
+    scoring: Scoring = Scoring(),
+    sources: DataFrame | None = None,
+    targets: DataFrame | None = None,
     tolerance: float = 0.0,
 ) -> DataFrame:
-    """Scan the roots of most sources; search, without scanning, for those below very wide ones."""
+    """One row `(src, n_met, partners)` per leaf, with its ranked `(dst, weight, score)` entries.
+
+    Most sources scan their roots. Those below very wide roots are served by a search that does not
+    see all the leaves they meet, so their count of those, `n_met`, is null.
+    """
     if k < 1 or not 0 <= tolerance < 1:
         raise ValueError("k must be at least 1, and tolerance from 0 to below 1")
     weights = weights_for(forest, scoring)

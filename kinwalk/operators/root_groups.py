@@ -9,17 +9,18 @@ source in it, and a task adds up and ranks its sources' meetings as arrays. Only
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwalk.functions.leaf_runs import PARTNERS_SCHEMA, best_partners
+from kinwalk.functions.leaf_runs import PARTNER_COLUMNS, BucketScorer
 from kinwalk.functions.paths import shared_prefix
-from kinwalk.functions.weights import Weights
+from kinwalk.functions.weights import LARGEST_WEIGHT, Weights
 from kinwalk.operators import skew
 from kinwalk.operators.forest import Forest
-from kinwalk.sources.scratch import stage
+from kinwalk.sources.scratch import Staged, stage
 
 # A root with more leaves than this is never packed into a row.
 WIDEST_ROOT = 8192
@@ -51,42 +52,88 @@ class RootGroups:
             self.crowded = stage(below_wide.selectExpr("leaf AS node").distinct())
             members = _flag(members.join(wide, _ROOT, "left_anti"), self.crowded, "is_crowded")
             members = members.withColumn("is_source", F.expr("is_source AND NOT is_crowded"))
-        self._members, self._max_depth = members, forest.max_depth
-        n_buckets = skew.task_count(members, n_meetings or 0, MEETINGS_PER_BUCKET)
-        self._n_tasks = skew.task_count(members, n_buckets, BUCKETS_PER_TASK)
-        self._n_buckets = self._n_tasks * math.ceil(n_buckets / self._n_tasks)
+        self._members, self._sizes = members, sizes
+        self._n_meetings, self._max_depth = n_meetings or 0, forest.max_depth
 
     def partners(self, weights: Weights, k: int | None = None, min_weight: int = 0) -> DataFrame:
-        """One row per source: `src` and its `partners`, each `(dst, weight, score, trees_met)`.
+        """One row per source: `src`, `n_met` and its `partners`, each `(dst, weight, score, trees_met)`.
 
         With `k`, these are the best `k` by weight and then id; without, all of `min_weight` or more.
         Spark underestimates the size of this result, so stage it or ask for a merge before a join.
         """
-        bucket = f"if(is_source, pmod(hash(leaf), {self._n_buckets}), -1) AS bucket"
+        n_tasks, n_buckets = self._layout(self._n_meetings)
+        roots = self._packed(f"if(is_source, pmod(hash(leaf), {n_buckets}), -1)").selectExpr(
+            "* EXCEPT (root, tree)", "explode(array_remove(array_distinct(buckets), -1)) AS bucket"
+        )
+        return _score_buckets(roots, n_tasks, self._scorer(weights, k, min_weight).score_leaves, "string")
+
+    def bag_partners(self, bags: DataFrame, weights: Weights, k: int) -> tuple[DataFrame, DataFrame | None]:
+        """Like `partners` for owners of several leaves, given as distinct rows `(owner, leaf)`.
+
+        A partner's weights with all of an owner's leaves add up, and those leaves are no partners.
+        Also returns the rows of the owners that are too much for one bucket, or None.
+        """
+        places = self._members.select("leaf", *_ROOT).join(skew.splittable(self._sizes, "root"), _ROOT)
+        loads = places.groupBy("leaf").agg(F.expr("sum(n_leaves) AS load"))
+        if self.crowded is not None:
+            loads = loads.union(self.crowded.selectExpr("node", f"{MEETINGS_PER_BUCKET + 1}L"))
+        most_leaves = LARGEST_WEIGHT // weights.highest
+        fits = f"(load <= {MEETINGS_PER_BUCKET} AND n_leaves <= {most_leaves})"
+        owners = Staged(
+            bags.join(skew.splittable(loads, "leaf"), "leaf")
+            .groupBy("owner")
+            .agg(F.expr("sum(load) AS load"), F.expr("count(1) AS n_leaves")),
+            n_meetings=f"coalesce(sum(if({fits}, load, 0)), 0)",
+            n_heavy=f"count_if(NOT {fits})",
+        )
+        heavy = owners.rows.where(f"NOT {fits}")
+        n_tasks, n_buckets = self._layout(owners.measures["n_meetings"])
+        asks = (
+            bags.join(heavy, "owner", "left_anti")
+            .selectExpr("*", f"pmod(hash(owner), {n_buckets}) AS bucket")
+            .repartitionById(n_tasks, "bucket")
+            .join(self._members, "leaf")
+            .groupBy(*_ROOT, "bucket")
+            .agg(F.expr("collect_list(struct(owner, leaf)) AS asks"))
+        )
+        roots = asks.join(self._packed("0").hint("merge"), _ROOT).drop("root", "tree", "buckets")
+        scored = _score_buckets(roots, n_tasks, self._scorer(weights, k, 0).score_bags, dict(bags.dtypes)["owner"])
+        return scored, bags.join(heavy, "owner", "left_semi") if owners.measures["n_heavy"] else None
+
+    def _layout(self, n_meetings: int) -> tuple[int, int]:
+        """The numbers of tasks and of buckets, with equally many buckets in each task."""
+        n_buckets = skew.task_count(self._members, n_meetings, MEETINGS_PER_BUCKET)
+        n_tasks = skew.task_count(self._members, n_buckets, BUCKETS_PER_TASK)
+        return n_tasks, n_tasks * math.ceil(n_buckets / n_tasks)
+
+    def _packed(self, bucket: str) -> DataFrame:
+        """One row per root that has a source; `bucket` is SQL for a leaf's bucket, -1 for no source."""
+        member = f"struct(reverse(path) AS down, leaf, {bucket} AS bucket, is_target)"
         # Read from the root down, two paths agree until the walkers part.
         n_shared = shared_prefix("down", "members[i - 1].down", self._max_depth)
-        roots = (
+        return (
             self._members.groupBy(*_ROOT)
-            .agg(F.expr(f"collect_list(struct(reverse(path) AS down, leaf, {bucket}, is_target)) AS members"))
+            .agg(F.expr(f"collect_list({member}) AS members"))
             .where("array_max(members.bucket) >= 0")
-            .selectExpr("height", "sort_array(members) AS members")
+            .selectExpr(*_ROOT, "sort_array(members) AS members")
             .selectExpr(
-                "height",
+                *_ROOT,
                 "members.leaf AS leaves",
                 f"transform(members.down, (down, i) -> smallint(if(i = 0, 0, height + 1 - {n_shared}))) AS splits",
                 "members.bucket AS buckets",
                 "members.is_target AS is_target",
             )
-            .selectExpr("*", "explode(array_remove(array_distinct(buckets), -1)) AS bucket")
         )
+
+    def _scorer(self, weights: Weights, k: int | None, min_weight: int) -> BucketScorer:
         depths = range(self._max_depth + 1)
-        credits = np.array([[weights.value(depth, height) for height in depths] for depth in depths])
-        divisor, with_self = weights.divisor, weights.scoring.pairs_with_self
-        return (
-            roots.repartitionById(self._n_tasks, "bucket")
-            .groupBy("bucket")
-            .applyInArrow(lambda rows: best_partners(rows, credits, divisor, with_self, k, min_weight), PARTNERS_SCHEMA)
-        )
+        credits = np.array([[weights.value(depth, height) if depth else 0 for height in depths] for depth in depths])
+        return BucketScorer(credits, weights.divisor, weights.scoring.pairs_with_self, k, min_weight)
+
+
+def _score_buckets(roots: DataFrame, n_tasks: int, score: Callable, source_type: str) -> DataFrame:
+    buckets = roots.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(lambda rows: score(rows), f"src {source_type}, {PARTNER_COLUMNS}")
 
 
 def _flag(members: DataFrame, nodes: DataFrame | None, name: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from kinwalk.functions.paths import meeting_depth
 from kinwalk.functions.weights import Scoring, Weights
-from kinwalk.operators.forest import Forest
+from kinwalk.operators.forest import Forest, of_leaves
 from kinwalk.operators.root_groups import RootGroups
-from kinwalk.operators.skew import Pairing, splittable
+from kinwalk.operators.skew import Pairing, splittable, spread
+
+MOST_TREES_TO_COMBINE = 12
 
 
 def weights_for(forest: Forest, scoring: Scoring = Scoring()) -> Weights:
@@ -27,7 +29,7 @@ class Meetings:
         root = ["tree", "size(path) AS height", "element_at(path, -1) AS root"]
         self._max_depth = forest.max_depth
         self._pairing = Pairing(
-            forest.paths_of(sources).selectExpr(*root, "leaf AS src", "path AS src_path"),
+            of_leaves(forest.paths, sources).selectExpr(*root, "leaf AS src", "path AS src_path"),
             forest.paths.selectExpr(*root, "leaf AS dst", "path AS dst_path"),
             keys=["root", "tree", "height"],
             ids=("src", "dst"),
@@ -82,6 +84,30 @@ def similarity_scores(
     )
 
 
+def count_pairs(forest: Forest) -> int:
+    """The number of ordered pairs of leaves that meet, in time linear in the number of leaves.
+
+    Leaves that share their roots in a set of trees are counted by grouping. Inclusion and exclusion
+    over all such sets then counts each pair once. With many trees, the pairs are listed instead.
+    """
+    if forest.n_trees > MOST_TREES_TO_COMBINE:
+        return pair_totals(forest, weights_for(forest)).count()
+    own_roots = "sort_array(collect_list(struct(tree, size(path), element_at(path, -1))))"
+    chosen = "filter(roots, (root, i) -> bit_get(subset, i) = 1)"
+    return int(
+        forest.paths.groupBy("leaf")
+        .agg(F.expr(f"transform({own_roots}, root -> substr(md5(to_json(root)), 1, 24)) AS roots"))
+        .groupBy("roots")
+        .agg(F.expr("count(1) AS n"))
+        .transform(spread, "roots")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(roots)) - 1)) AS subset")
+        .groupBy(F.expr(f"unhex(md5(concat_ws('', {chosen})))"), F.expr("bit_count(subset) % 2 AS is_odd"))
+        .agg(F.expr("cast(sum(n) AS decimal(18, 0)) AS n"))
+        .selectExpr("coalesce(sum(if(is_odd = 1, n, -n) * (n - 1)), 0)")
+        .first()[0]
+    )
+
+
 def meetings_of_pairs(forest: Forest, pairs: DataFrame) -> DataFrame:
     """For given rows with `src` and `dst`: one row per tree in which the two meet.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.neighbors import neighbor_lists, top_k_similar
+from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import similarity_scores, weights_for
 from kinwalk.operators.skew import Pairing, splittable, top_n
 from kinwalk.sources.scratch import Staged, stage
@@ -66,21 +67,31 @@ def suggest_tags(forest: Forest, sets: DataFrame, n_neighbors: int = 10, n_tags:
 
 def recommend(forest: Forest, taggings: DataFrame, k: int = 10) -> DataFrame:
     """`(listener_id, rank, album, affinity)`: new albums by their summed scores with those tagged."""
+    weights = weights_for(forest)
     history = stage(
         taggings.where("listener_id IS NOT NULL")
-        .selectExpr("listener_id", "album AS src")
+        .selectExpr("listener_id AS owner", "album AS leaf")
+        .join(splittable(forest.leaves, "node").toDF("leaf"), "leaf", "left_semi")
         .distinct()
-        .join(splittable(forest.leaves, "node").toDF("src"), "src", "left_semi")
     )
-    scores = similarity_scores(forest, sources=history.selectExpr("src AS node"))
-    offers = Pairing(history, stage(scores.select("src", "dst", "weight")), ["src"], ("listener_id", "dst"))
+    scored, heavy = RootGroups(forest).bag_partners(history, weights, k)
+    ranked = scored.selectExpr("src", "posexplode(partners) AS (before, partner)").selectExpr(
+        "src AS owner", "partner.dst", "partner.weight", "before + 1 AS rank"
+    )
+    if heavy is not None:
+        ranked = ranked.unionByName(_recommend_in_tiles(forest, heavy, k))
+    return ranked.selectExpr("owner AS listener_id", "rank", "dst AS album", f"{weights.score('weight')} AS affinity")
+
+
+def _recommend_in_tiles(forest: Forest, history: DataFrame, k: int) -> DataFrame:
+    """For listeners who meet too many albums for one task: their sums are spread by album."""
+    scores = similarity_scores(forest, sources=history.selectExpr("leaf AS node"))
+    offers = Pairing(history, stage(scores.selectExpr("src AS leaf", "dst", "weight")), ["leaf"], ("owner", "dst"))
     affinities = (
         offers.rows()
-        .repartition(offers.n_tasks, "listener_id", "dst")
-        .groupBy("listener_id", "dst")
-        .agg(F.expr("sum(weight) AS weight"))
-        .join(history.withColumnRenamed("src", "dst"), ["listener_id", "dst"], "left_anti")
-    )
-    return top_n(affinities, ["listener_id"], "weight DESC, dst", k).selectExpr(
-        "listener_id", "rank", "dst AS album", f"{weights_for(forest).score('weight')} AS affinity"
+        .repartition(offers.n_tasks, "owner", "dst")
+        .groupBy("owner", "dst")
+        .agg(F.expr("sum(cast(weight AS decimal(20, 0))) AS weight"))
+        .join(history.withColumnRenamed("leaf", "dst"), ["owner", "dst"], "left_anti")
     )
+    return top_n(affinities, ["owner"], "weight DESC, dst", k)

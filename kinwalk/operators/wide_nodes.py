@@ -1,194 +1,161 @@
-"""Exact top-k lists from a forest in which some subtrees are too wide to pair up.
-
-A score is the sum of the gains of all tree nodes that two paths share. A node is *wide* if many
-leaves lie below it, and a leaf's *signature* lists the wide nodes on its paths. Every partner of
-a leaf is of one of three kinds, and only the first is listed pair by pair.
-
-1. It shares a narrow node with the leaf. There are few of these, and the two signatures supply
-   the wide part of their score.
-2. It shares wide nodes in one tree only. All partners below a node earn the same there and ties
-   go to the smaller id, so only the node's k + 1 smallest ids can reach a list.
-3. It shares wide nodes in several trees. This matters only for leaves whose k-th score so far is
-   within reach of their signature. Leaves with equal signatures (*twins*) are interchangeable,
-   so one source and k + 1 targets stand for each set of them. These are compared in bounded
-   tiles, from which only each source's best k + 1 leave the task.
+"""Exact weights in a forest whose subtrees are too wide to pair up.
+
+A pair's weight is the sum of the gains of all tree nodes that its two paths share. A node is *wide*
+if many leaves lie below it, and a leaf's *signature* lists the wide nodes on its paths.
+
+- A leaf shares a narrow node with only a few others. Those pairs are listed, and the two signatures
+  supply the wide part of their weight.
+- For any other pair, the signatures alone give the weight. Leaves with equal signatures (*twins*)
+  are interchangeable, so a few stand for all. Those that share roots in several trees are compared
+  in bounded tiles, from which only a summary leaves the task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions.paths import meeting_depth
-from kinwalk.functions.signature_tiles import BEST_SCHEMA, best_in_tile
+from kinwalk.functions.signature_tiles import LINK_SCHEMA, links_in_tile
 from kinwalk.functions.weights import Weights, lookup
 from kinwalk.operators import skew
-from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths
-from kinwalk.operators.scores import meetings_of_pairs
+from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths, of_leaves
 from kinwalk.sources.scratch import Staged, stage
 
-# A node with more leaves than this (and than k) is wide.
+# A node with more leaves than this is wide.
 NARROW_NODE = 64
 SOURCES_PER_TILE = 8192
 TARGETS_PER_TILE = 32768
 # Shipping a signature to a tile costs about as much as this many comparisons in it.
 SHIPPING_COST = 2000
-LONGEST_ARRAY = 2**30
 
+IN_SEVERAL_TREES = "array_min(trees) < array_max(trees)"
+
+
+class WideNodes:
+    """The nodes with more than `NARROW_NODE`, and more than `min_width`, of `targets` below them.
 
-class WideSearch:
-    """A search for the `k` best among the leaves in `targets` (column `node`; None for all)."""
+    - `visits`: `(leaf, code, credit)` per wide node on a leaf's path; `credit` is what a first
+      meeting there earns. `code` is unique to the node and also tells its depth and if it is a root.
+    - `signatures`: per leaf that has any, the `signature` (its codes, with their `trees`), a digest
+      `twins`, its `best` credit, and its `reach`, the total gain of the signature.
+    """
 
-    def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None):
-        self.forest, self.weights, self.k, self.targets = forest, weights, min(k, LONGEST_ARRAY), targets
+    def __init__(self, forest: Forest, weights: Weights, targets: DataFrame | None = None, min_width: int = 0):
+        self._forest, self._weights, self._targets = forest, weights, targets
         depths = range(1, forest.max_depth + 1)
-        self.gains = [weights.gain(depth, is_root) for depth in depths for is_root in (False, True)]
-        kind = "2 * (depth - 1) + int(is_root)"
+        self._gains = [weights.gain(depth, is_root) for depth in depths for is_root in (False, True)]
+        code = f"monotonically_increasing_id() * {len(self._gains)} + 2 * (depth - 1) + int(is_root)"
         wide = stage(
             ancestor_paths(forest, targets)
             .groupBy(*TREE_NODE, "is_root")
             .count()
-            .where(f"count > {max(NARROW_NODE, k)}")
-            .selectExpr(*TREE_NODE, f"monotonically_increasing_id() * {len(self.gains)} + {kind} AS code")
-        )
-        passed = forest.paths.selectExpr(
-            "tree", "leaf", "size(path) AS height", "posexplode(path) AS (below, node)"
+            .where(f"count > {max(NARROW_NODE, min_width)}")
+            .selectExpr(*TREE_NODE, f"{code} AS code")
         )
         self.visits = stage(
-            passed.selectExpr("* EXCEPT (below)", "below + 1 AS depth")
+            forest.paths.selectExpr("tree", "leaf", "size(path) AS height", "posexplode(path) AS (below, node)")
+            .selectExpr("*", "below + 1 AS depth")
             .join(wide, TREE_NODE)
-            .selectExpr("leaf", "tree", "depth", "height", "code", f"{weights.credit('depth', 'height')} AS credit")
+            .selectExpr("leaf", "tree", "code", f"{weights.credit('depth', 'height')} AS credit")
         )
         self.signatures = stage(
             self.visits.groupBy("leaf")
             .agg(F.expr("sort_array(collect_list(struct(tree, code))) AS nodes"), F.expr("max(credit) AS best"))
             .selectExpr("leaf", "best", "nodes.code AS signature", "nodes.tree AS trees")
-            .selectExpr("*", "sha2(to_json(signature), 256) AS twins")
+            .selectExpr("*", "sha2(to_json(signature), 256) AS twins", f"{self._total_gain('signature')} AS reach")
         )
 
-    def partners(self, sources: DataFrame, tolerance: float = 0.0) -> DataFrame:
-        """`(src, partners)`; each ranked list holds at least 1 - `tolerance` of the best total."""
-        found = stage(self._rank(self._narrow_partners(sources).unionByName(self._smallest_below(sources))))
-        unsettled = Staged(self._unsettled(found, tolerance))
-        if unsettled.count:
-            found = self._rank(found.drop("rank").unionByName(self._far_partners(unsettled.rows)))
-        if tolerance:
-            # Where the search stopped early, a partner of the second kind may be worth more.
-            credit = self.weights.credit("depth", "height")
-            met = meetings_of_pairs(self.forest, found.select("src", "dst"))
-            found = self._rank(met.groupBy("src", "dst").agg(F.expr(f"sum({credit}) AS weight")))
-        partner = f"if(dst IS NULL, NULL, struct(rank, struct(dst, weight, {self.weights.score('weight')} AS score) AS it))"
-        listed = sources.selectExpr("node AS src").join(found, "src", "left")
-        return listed.groupBy("src").agg(F.expr(f"sort_array(collect_list({partner})).it AS partners"))
-
-    def _rank(self, candidates: DataFrame) -> DataFrame:
-        """Keep the best k. No route overrates a pair, so its highest weight is the one to trust."""
-        if not self.weights.scoring.pairs_with_self:
-            candidates = candidates.where("src <> dst")
-        merged = candidates.repartition("src").groupBy("src", "dst").agg(F.expr("max(weight) AS weight"))
-        return skew.top_n(merged, ["src"], "weight DESC, dst", self.k)
-
-    def _total_gain(self, codes: str) -> str:
-        gain = lookup(self.gains, f"code % {len(self.gains)}")
-        return f"coalesce(aggregate({codes}, 0L, (total, code) -> total + {gain}), 0)"
-
-    def _narrow_partners(self, sources: DataFrame) -> DataFrame:
-        def members(nodes: DataFrame | None, name: str) -> DataFrame:
-            n_wide = "greatest(size(filter(trees, wide_in -> wide_in = tree)), 0)"
-            return (
-                self.forest.paths_of(nodes)
-                .join(self.signatures, "leaf", "left")
-                .selectExpr("*", f"size(path) - {n_wide} AS top_depth")
-                .where("top_depth > 0")
-                .selectExpr(
-                    "get(path, top_depth - 1) AS top",
-                    "tree",
-                    "top_depth",
-                    f"leaf AS {name}",
-                    f"path AS {name}_path",
-                    f"signature AS {name}_signature",
-                )
-            )
-
-        keys = ["top", "tree", "top_depth"]
-        pairing = skew.Pairing(members(sources, "src"), members(self.targets, "dst"), keys, ("src", "dst"))
-        credit = self.weights.credit
-        partners = (
+    def narrow_pairs(self, sources: DataFrame) -> DataFrame:
+        """`(src, dst, weight)`, with the whole weight, for each pair that shares a narrow node."""
+        sides = (self._below_narrow_nodes(sources, "src"), self._below_narrow_nodes(self._targets, "dst"))
+        pairing = skew.Pairing(*sides, ["top", "tree", "top_depth"], ("src", "dst"))
+        whole, above = (self._weights.credit(depth, "size(src_path)") for depth in ("depth", "top_depth + 1"))
+        wide = self._total_gain("array_intersect(src_signature, dst_signature)")
+        return (
             pairing.rows()
-            .selectExpr("*", f"{meeting_depth('src_path', 'dst_path', self.forest.max_depth)} AS depth")
-            .selectExpr(
-                "src",
-                "dst",
-                f"{credit('depth', 'size(src_path)')} - {credit('top_depth + 1', 'size(src_path)')} AS narrow",
-                f"{self._total_gain('array_intersect(src_signature, dst_signature)')} AS wide",
-            )
+            .selectExpr("*", f"{meeting_depth('src_path', 'dst_path', self._forest.max_depth)} AS depth")
+            .selectExpr("src", "dst", f"{whole} - {above} AS narrow", f"{wide} AS wide")
             .repartition(pairing.n_tasks, "src")
             .groupBy("src", "dst")
             .agg(F.expr("sum(narrow) + max(wide) AS weight"))
         )
-        return skew.top_n(partners, ["src"], "weight DESC, dst", self.k + 1).drop("rank")
-
-    def _smallest_below(self, sources: DataFrame) -> DataFrame:
-        """The smallest ids below each source's most valuable wide nodes, which alone fill a list."""
-        below = _only(self.visits, self.targets).selectExpr("code", "leaf AS dst")
-        smallest = skew.top_n(below, ["code"], "dst", self.k + 1)
-        heads = smallest.groupBy("code").agg(F.expr("collect_list(dst) AS heads"))
-        best_credits = self.signatures.selectExpr("leaf", "best AS credit")
+
+    def compare(self, sources: DataFrame, targets: DataFrame, summarise: Callable, schema: str) -> DataFrame:
+        """Run `summarise(sources, targets, gains)` on tiles of two sets of signatures.
+
+        Every pair that shares a root in two or more trees is in at least one tile.
+        """
+        sources, targets = (
+            Staged(side.where(IN_SEVERAL_TREES).selectExpr("leaf", "signature", "trees", "0 AS everyone"))
+            for side in (sources, targets)
+        )
+        pairing = _cheapest_pairing(sources.rows, targets.rows)
+        n_bands = skew.task_count(sources.rows, sources.count, SOURCES_PER_TILE)
+        left, right, keys = pairing.tiles(max(math.ceil(sources.count / n_bands), 1), TARGETS_PER_TILE)
+        # Tiles reach tasks by hash, so spare tasks keep two large ones from queueing up in one.
+        n_tasks = 4 * skew.task_count(left, _cost(pairing), SOURCES_PER_TILE * TARGETS_PER_TILE)
+        left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
+        gains = np.array(self._gains, dtype=np.int32 if self._weights.highest < 2**31 else np.int64)
+        return left.cogroup(right).applyInArrow(lambda down, across: summarise(down, across, gains), schema)
+
+    def strong_links(self, sources: DataFrame, min_weight: int) -> DataFrame:
+        """Links `(src, dst)` that connect each source to all leaves with which it has `min_weight`.
+
+        They connect nothing that chains of such pairs do not, but are far fewer than the pairs: where
+        all leaves of a node or all twins reach the weight with each other, each links to the first.
+        """
+        able = self.signatures.where(f"reach >= {min_weight}")
+        cliques = self.visits.where(f"credit >= {min_weight}").selectExpr("string(code) AS clique", "leaf AS src")
+        cliques = cliques.union(able.select("twins", "leaf"))
+        firsts = cliques.groupBy("clique").agg(F.expr("min(src) AS dst"))
+        stand_ins = skew.top_n(able, ["twins"], "leaf", 1)
         return (
-            _only(self.visits, sources)
-            .join(best_credits, ["leaf", "credit"], "left_semi")
-            .join(skew.splittable(heads, "code"), "code")
-            .groupBy("leaf", "credit")
-            .agg(F.expr("sort_array(array_distinct(flatten(collect_list(heads)))) AS heads"))
-            .selectExpr("leaf AS src", f"explode(slice(heads, 1, {self.k + 1})) AS dst", "credit AS weight")
+            self.narrow_pairs(sources)
+            .where(f"weight >= {min_weight}")
+            .select("src", "dst")
+            .union(cliques.join(skew.splittable(firsts, "clique"), "clique").select("src", "dst"))
+            .union(self.compare(stand_ins, stand_ins, partial(links_in_tile, min_weight=min_weight), LINK_SCHEMA))
         )
 
-    def _unsettled(self, found: DataFrame, tolerance: float) -> DataFrame:
-        """The signatures of the sources whose list a partner of the third kind could improve."""
-        in_several_trees = self.signatures.where("array_min(trees) < array_max(trees)")
-        reach = in_several_trees.selectExpr("leaf AS src", f"{self._total_gain('signature')} AS reach")
-        could_improve = "min(weight) <= max(reach)"
-        if tolerance:
-            could_improve = f"sum(double(weight)) < {1 - tolerance}D * sum(double(greatest(weight, reach)))"
-        verdicts = found.join(reach, "src").groupBy("src").agg(F.expr(f"{could_improve} AS is_open"))
-        return _only(in_several_trees, verdicts.where("is_open").selectExpr("src AS node"))
-
-    def _far_partners(self, unsettled: DataFrame) -> DataFrame:
-        columns = ["signature", "trees", "0 AS everyone"]
-        sources = skew.top_n(unsettled, ["twins"], "leaf", 1).selectExpr("twins", *columns)
-        targets = _only(self.signatures, self.targets).where("array_min(trees) < array_max(trees)")
-        targets = skew.top_n(targets, ["twins"], "leaf", self.k + 1).selectExpr("leaf AS dst", *columns)
-        sources = Staged(sources)
-        pairing = self._cheapest_pairing(sources.rows, stage(targets))
-        n_bands = skew.task_count(targets, sources.count, SOURCES_PER_TILE)
-        left, right, keys = pairing.tiles(math.ceil(sources.count / n_bands), TARGETS_PER_TILE)
-        n_tasks = 4 * skew.task_count(targets, _cost(pairing), SOURCES_PER_TILE * TARGETS_PER_TILE)
-        left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
-        highest = self.weights.n_trees * self.weights.value(1, self.forest.max_depth)
-        gains, n_best = np.array(self.gains, dtype=np.int32 if highest < 2**31 else np.int64), self.k + 1
-        found = left.cogroup(right).applyInArrow(
-            lambda down, across: best_in_tile(down, across, gains, n_best), BEST_SCHEMA
+    def _total_gain(self, codes: str) -> str:
+        gain = lookup(self._gains, f"code % {len(self._gains)}")
+        return f"coalesce(aggregate({codes}, 0L, (total, code) -> total + {gain}), 0)"
+
+    def _below_narrow_nodes(self, leaves: DataFrame | None, end: str) -> DataFrame:
+        """Each path keyed by its highest narrow node, with the leaf's signature."""
+        n_wide = "greatest(size(filter(trees, wide_in -> wide_in = tree)), 0)"
+        return (
+            of_leaves(self._forest.paths, leaves)
+            .join(self.signatures, "leaf", "left")
+            .selectExpr("*", f"size(path) - {n_wide} AS top_depth")
+            .where("top_depth > 0")
+            .selectExpr(
+                "get(path, top_depth - 1) AS top",
+                "tree",
+                "top_depth",
+                f"leaf AS {end}",
+                f"path AS {end}_path",
+                f"signature AS {end}_signature",
+            )
         )
-        best = stage(skew.top_n(found.repartition("twins").distinct(), ["twins"], "weight DESC, dst", n_best))
-        return unsettled.join(best, "twins").selectExpr("leaf AS src", "dst", "weight")
 
-    def _cheapest_pairing(self, sources: DataFrame, targets: DataFrame) -> skew.Pairing:
-        """Match signatures on two shared roots, unless most share several and would meet again."""
-        roots = "filter(signature, code -> code % 2 = 1) AS roots"
-        two_roots = """inline(flatten(transform(roots, (a, i) ->
-            transform(slice(roots, i + 2, size(roots)), b -> struct(a AS root_a, b AS root_b)))))"""
-        sides = (side.selectExpr("*", roots).selectExpr("* EXCEPT (roots)", two_roots) for side in (sources, targets))
-        by_roots = skew.Pairing(*sides, ["root_a", "root_b"], ("twins", "dst"))
-        at_once = skew.Pairing(sources, targets, ["everyone"], ("twins", "dst"))
-        return min(by_roots, at_once, key=_cost)
+
+def _cheapest_pairing(sources: DataFrame, targets: DataFrame) -> skew.Pairing:
+    """Match signatures on two shared roots, unless so many share several that one pass is less work."""
+    roots = "filter(signature, code -> code % 2 = 1) AS roots"
+    two_roots = """inline(flatten(transform(roots, (a, i) ->
+        transform(slice(roots, i + 2, size(roots)), b -> struct(a AS root_a, b AS root_b)))))"""
+    sides = (side.selectExpr("*", roots).selectExpr("* EXCEPT (roots)", two_roots) for side in (sources, targets))
+    by_roots = skew.Pairing(*sides, ["root_a", "root_b"], ("leaf", "leaf"))
+    at_once = skew.Pairing(sources, targets, ["everyone"], ("leaf", "leaf"))
+    return min(by_roots, at_once, key=_cost)
 
 
 def _cost(pairing: skew.Pairing) -> int:
     return pairing.n_pairs + SHIPPING_COST * (pairing.n_left + pairing.n_right)
-
-
-def _only(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:
-    return rows if nodes is None else rows.join(nodes.selectExpr("node AS leaf"), "leaf", "left_semi")

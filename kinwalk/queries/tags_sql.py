@@ -23,7 +23,8 @@ EXPECTED_FIRST_STEP_MATRIX = f"""
 
 _SIMILARITY_STEPS = ", ".join(
     f"""half{i} AS MATERIALIZED (
-            SELECT p.src, s.dst, sum(probability * score) AS score FROM p JOIN s{i - 1} s ON s.src = p.dst GROUP BY ALL),
+            SELECT p.src, s.dst, sum(probability * score) AS score
+            FROM p JOIN s{i - 1} s ON s.src = p.dst GROUP BY ALL),
         s{i} AS MATERIALIZED (
             SELECT h.src, p.src AS dst, 0.8 * sum(probability * score) AS score
             FROM half{i} h JOIN p ON p.dst = h.dst AND p.src <> h.src GROUP BY h.src, p.src UNION ALL FROM s0)"""

@@ -29,7 +29,8 @@ def fetch(larger_data_dir):
 
 @pytest.fixture(scope="module")
 def tags_of(fetch) -> dict[str, frozenset]:
-    return {album: frozenset(tags) for album, tags in fetch(f"WITH {EXPORT} SELECT album, list(tag) FROM sets GROUP BY 1")}
+    albums = fetch(f"WITH {EXPORT} SELECT album, list(tag) FROM sets GROUP BY album")
+    return {album: frozenset(tags) for album, tags in albums}
 
 
 @pytest.fixture(scope="module")

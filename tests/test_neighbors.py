@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 from hypothesis import given, strategies
 
 from kinwalk.functions.weights import Scoring, Weights
-from kinwalk.operators import wide_nodes
+from kinwalk.operators import root_groups, wide_nodes
+from kinwalk.operators.connectivity import similarity_clusters
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.neighbors import top_k_similar
 from kinwalk.operators.root_groups import RootGroups
-from kinwalk.operators.scores import similarity_scores
-from kinwalk.operators.serving import answer_requests
+from kinwalk.operators.scores import count_pairs, similarity_scores
+from kinwalk.operators.serving import answer_requests, recommend
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
@@ -78,6 +79,32 @@ def test_score_table_is_whole_below_wide_roots(forest, everything_is_large):
     assert_rows(similarity_scores(forest, min_score=0.16).select("src", "dst", "score"), strong)
 
 
+def test_pairs_are_counted_without_being_listed(forest):
+    assert count_pairs(forest) == sum(map(len, brute_force.scores(LINKS).values()))
+
+
+@pytest.mark.parametrize("min_score", ["0.2", "0.47"])
+def test_clusters_below_wide_roots_equal_brute_force(forest, everything_is_large, min_score):
+    scores = brute_force.scores(LINKS)
+    cluster = {leaf: {leaf} for leaf in scores}
+    for src, met in scores.items():
+        joined = cluster[src].union(*(cluster[dst] for dst in met if met[dst] >= Fraction(min_score)))
+        cluster.update(dict.fromkeys(joined, joined))
+    expected = [(leaf, min(members), len(members)) for leaf, members in cluster.items()]
+    assert_rows(similarity_clusters(forest, float(min_score)), expected)
+
+
+def test_light_and_heavy_listeners_get_the_same_recommendations_as_by_hand(spark, forest, monkeypatch):
+    monkeypatch.setattr(root_groups, "MEETINGS_PER_BUCKET", 400)
+    histories = {1: ["End"], 2: ["7", "07", "7", "no leaf", None], 3: brute_force.ids(30), 4: ["alone"], None: ["9"]}
+    taggings = [(listener, album) for listener, albums in histories.items() for album in albums]
+    scores, affinities = brute_force.scores(LINKS), defaultdict(Counter)
+    for listener, album in set(taggings) - {(None, "9")}:
+        affinities[listener].update({a: s for a, s in scores.get(album, {}).items() if a not in histories[listener]})
+    found = recommend(forest, spark.createDataFrame(taggings, "listener_id bigint, album string"), k=4)
+    assert_rows(found, brute_force.ranked_rows(brute_force.top_k(affinities, 4)))
+
+
 def test_mathematically_equal_scores_tie_and_go_by_id(spark):
     # Four meetings at depth 1 are worth exactly five at depth 2, but not as doubles.
     links = [(tree, 1, leaf, "a") for tree in range(4) for leaf in ("a", "10")]

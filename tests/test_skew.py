@@ -56,7 +56,7 @@ def test_splittable_totals_let_a_skewed_join_be_split(spark, capsys):
     }
     with session_settings(spark, eager_splitting):
         rows = hot_rows(spark, 9000)
-        joined = rows.join(skew.splittable(rows.groupBy("key").count()), "key")
+        joined = rows.join(skew.splittable(rows.groupBy("key").count(), "key"), "key")
         assert len(joined.collect()) == 9000
         joined.explain()
     assert "skew=true" in capsys.readouterr().out
