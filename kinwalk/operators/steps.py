@@ -35,7 +35,10 @@ _BARRED_POSITIONS = """
 
 def seed_walkers(nodes: DataFrame, trees: Iterable[int]) -> DataFrame:
     """One walker on every row of `nodes` in every tree, about to enter depth 1."""
-    numbers = f"cast(array({', '.join(map(str, trees))}) AS array<int>)"
+    if isinstance(trees, range) and trees:
+        numbers = f"sequence({trees[0]}, {trees[-1]}, {trees.step})"
+    else:
+        numbers = f"cast(array({', '.join(map(str, trees))}) AS array<int>)"
     return skew.spread(nodes, "node").selectExpr(
         f"explode({numbers}) AS tree", "1 AS depth", "*", "cast(array() AS array<bigint>) AS history"
     )

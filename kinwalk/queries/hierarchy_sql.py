@@ -8,19 +8,23 @@ MERGE_WALKERS = """
     GROUP BY ALL
 """
 
-VISITED_SETS = """
-    WITH RECURSIVE below AS (
-        SELECT DISTINCT tree, depth, parent AS node, depth AS seen_depth, parent AS seen FROM walk_links
+_NODES = """
+    nodes AS (
+        SELECT tree, depth - 1 AS depth, child AS node FROM walk_links
+        UNION SELECT tree, depth, parent FROM walk_links)
+"""
+
+VISITED_SETS = f"""
+    WITH RECURSIVE {_NODES}, below AS (
+        SELECT *, depth AS seen_depth, node AS seen FROM nodes WHERE depth >= 1
         UNION ALL
         SELECT b.tree, b.depth, node, seen_depth - 1, child
         FROM below b JOIN walk_links l ON l.tree = b.tree AND l.depth = seen_depth AND l.parent = seen)
     SELECT tree, depth, node, seen, count(*) AS n FROM below GROUP BY ALL
 """
 
-FOREST_SIZES = """
-    WITH nodes AS (
-        SELECT tree, depth - 1 AS depth, child AS node FROM walk_links
-        UNION SELECT tree, depth, parent FROM walk_links)
+FOREST_SIZES = f"""
+    WITH {_NODES}
     SELECT n.tree, count(*) AS n_nodes, count(*) FILTER (n.depth = 0) AS n_leaves,
            count(*) FILTER (parent IS NULL) AS n_roots, count(parent) AS n_links, max(n.depth) AS height
     FROM nodes n LEFT JOIN walk_links up ON up.tree = n.tree AND up.depth = n.depth + 1 AND up.child = n.node

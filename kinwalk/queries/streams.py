@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinwalk.operators.skew import task_count
 from kinwalk.queries import inputs
 from kinwalk.sources.replay import Inbox
 from kinwalk.sources.scratch import new_folder
@@ -17,6 +18,7 @@ from kinwalk.streaming.requests import RequestAnswers
 from kinwalk.streaming.tags import DailyPopularTags, TagCooccurrence
 
 N_DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 10_000_000
 
 
 def stream_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,7 @@ def _backfill(job: Callable[[DataFrame, str], StreamJob], log: DataFrame, **layo
     """Run the job once per delivery. Each run starts afresh from the progress that the last one saved."""
     folder = new_folder(log.sparkSession, "backfill")
     inbox = Inbox(log, folder, **layout)
+    state_partitions = task_count(log, log.count(), ROWS_PER_STATE_PARTITION)
     for _ in inbox.deliveries(N_DELIVERIES):
-        job(inbox.stream(), folder).catch_up()
+        job(inbox.stream(), folder).catch_up(state_partitions)
     return job(inbox.stream(), folder).result()

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kinwalk.session import session_settings
 from kinwalk.sources.scratch import Staged, scratch_scope
 
 # State that grows with the stream belongs on disk, and only its changes need to be uploaded.
@@ -40,23 +41,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the batches stored so far amount to."""
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start the stream; `trigger` is as for `DataStreamWriter.trigger`."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the stream; `trigger` is as for `DataStreamWriter.trigger`.
+
+        The number of `state_partitions` is fixed by the first start on a path. It defaults to the
+        session's number of shuffle partitions.
+        """
         writer = self.prepare(self.source).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/progress")
-        # A query copies the session's settings as it starts, so the defaults need not outlast that.
-        unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, STATE_SETTINGS[key])
-        try:
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A query copies the session's settings as it starts, so they need not outlast that.
+        with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # Stateful operators must run exactly once per batch, however often `store` reads it.

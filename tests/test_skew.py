@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 from kinwalk.operators import skew
-from tests.compare import assert_rows, rows_of, session_settings
+from kinwalk.session import session_settings
+from tests.compare import assert_rows, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -14,9 +14,10 @@ from kinwalk.operators.graph import top_by_degree
 from kinwalk.operators.recursive import recursive_similarity
 from kinwalk.operators.tag_sets import near_duplicate_tag_sets
 from kinwalk.plans.precise_matrix import Accuracy, estimate_popular_matrix
+from kinwalk.session import session_settings
 from tests import brute_force
 from tests.brute_force import EDGES, GRAPH
-from tests.compare import assert_rows, rows_of, session_settings
+from tests.compare import assert_rows, rows_of
 
 
 def test_wide_albums_count_fully_without_being_paired(spark):
