@@ -1,10 +1,12 @@
-"""Task-side arithmetic on the dense blocks of a distributed square matrix.
+"""Task-side arithmetic for multiplying a distributed sparse matrix by a distributed dense one.
 
-A block row is `(i, j, cells)`, where `cells` holds the doubles of block (i, j) in row order.
+Both are tables of rows `(i, j, cells)`. The dense matrix is cut into square *blocks*. The sparse one
+is cut into *strips*, one block wide and several high, so that few products need each dense block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 
@@ -16,51 +18,70 @@ from kinwalk.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_SCHEMA = "i int, j int, cells binary"
+_ENTRY = np.dtype([("row", np.int32), ("col", np.int32), ("value", np.float64)])
 
 
 class BlockGrid:
-    """An n-by-n matrix cut into equal square blocks of at most `largest_side`, padded with zeros."""
-
-    def __init__(self, n: int, largest_side: int):
-        self.n_blocks = max(-(-n // largest_side), 1)
-        self.side = max(-(-n // self.n_blocks), 1)
-
-    def pack(self, entries: pa.Table) -> pa.Table:
-        """One block from its entries `(i, j, row, col, value)`, which are numbered matrix-wide."""
-        block = np.zeros((self.side, self.side))
-        rows, cols, values = (entries[name].to_numpy() for name in ("row", "col", "value"))
-        block[rows % self.side, cols % self.side] = values
-        return pa.table(self._row(entries["i"][0].as_py(), entries["j"][0].as_py(), block))
+    """The layout of n-by-n matrices in blocks of `side` and strips of `blocks_per_strip` blocks."""
+
+    def __init__(self, n: int, side: int, blocks_per_strip: int):
+        self.side = side
+        self.n_blocks = max(math.ceil(n / side), 1)
+        self._blocks_per_strip = min(blocks_per_strip, self.n_blocks)
+        self.n_strips = math.ceil(self.n_blocks / self._blocks_per_strip)
+        self.strip_height = side * self._blocks_per_strip
+
+    def identity(self, numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The diagonal blocks of the identity matrix with the numbers in the column `id`."""
+        for batch in numbers:
+            yield from (_row(i, i, np.eye(self.side)) for i in batch["id"].to_pylist())
+
+    def pack_strip(self, entries: pa.Table) -> pa.Table:
+        """One strip from its entries `(i, j, row, col, value)`, which are numbered matrix-wide."""
+        rows, cols, values = (entries[name].to_numpy() for name in _ENTRY.names)
+        cells = np.rec.fromarrays([rows % self.strip_height, cols % self.side, values], dtype=_ENTRY)
+        return pa.table(_row(entries["i"][0].as_py(), entries["j"][0].as_py(), cells))
 
     def sum_products(
         self, factors: Iterator[pa.RecordBatch], scale: float, unit_diagonal: bool
     ) -> Iterator[pa.RecordBatch]:
         """Blocks of `scale * A * B^T`, from factors `(i, j, turn, cells)` sorted by those numbers.
 
-        Turn 2k is A's block (i, k) and turn 2k + 1 is B's block (j, k); either may be missing.
+        Turn 2k is A's strip (i, k) and turn 2k + 1 is B's block (j, k); either may be missing.
         """
         rows = (row for batch in factors for row in zip(*batch.columns))
-        for (i, j), turns in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
-            block = np.zeros((self.side, self.side))
+        for (strip, j), turns in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
+            total = np.zeros((self.strip_height, self.side))
             for (*_, turn, a), (*_, next_turn, b) in pairwise(turns):
                 if turn.as_py() // 2 == next_turn.as_py() // 2:
-                    block += self._cells(a) @ self._cells(b).T
-            block *= scale
-            if unit_diagonal and i == j:
-                np.fill_diagonal(block, 1.0)
-            if block.any():
-                yield self._row(i, j, block)
+                    used_rows, values = self._strip(a)
+                    total[used_rows] += values @ self._block(b).T
+            blocks = np.split(scale * total, self._blocks_per_strip)
+            for i, block in zip(range(strip * self._blocks_per_strip, self.n_blocks), blocks):
+                if unit_diagonal and i == j:
+                    np.fill_diagonal(block, 1.0)
+                if block.any():
+                    yield _row(i, j, block)
 
     def read_cells(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """`(row, col, value)` for the crossings of each block's wanted `rows` and `cols`."""
         for batch in blocks:
             for cells, rows, cols in zip(batch["cells"], batch["rows"], batch["cols"]):
                 row, col = (axis.ravel() for axis in np.meshgrid(rows.as_py(), cols.as_py()))
-                values = self._cells(cells)[row % self.side, col % self.side]
+                values = self._block(cells)[row % self.side, col % self.side]
                 yield pa.record_batch({"row": row, "col": col, "value": values})
 
-    def _cells(self, cells: pa.BinaryScalar) -> np.ndarray:
+    def _block(self, cells: pa.BinaryScalar) -> np.ndarray:
         return np.frombuffer(cells.as_buffer()).reshape(self.side, self.side)
 
-    def _row(self, i: int, j: int, block: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"i": np.int32([i]), "j": np.int32([j]), "cells": [block.tobytes()]})
+    def _strip(self, cells: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a strip's rows that have entries, and those rows in full."""
+        entries = np.frombuffer(cells.as_buffer(), _ENTRY)
+        is_used = np.bincount(entries["row"]) > 0
+        values = np.zeros((is_used.sum(), self.side))
+        values[is_used.cumsum()[entries["row"]] - 1, entries["col"]] = entries["value"]
+        return np.flatnonzero(is_used), values
+
+
+def _row(i: int, j: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"i": np.int32([i]), "j": np.int32([j]), "cells": [cells.tobytes()]})

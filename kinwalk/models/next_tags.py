@@ -28,24 +28,27 @@ def predict_next_tags(sets: DataFrame, k: int = 10, n_companions: int = 30, shri
     albums = Staged(set_sizes(sets))
     tags = stage(tag_sizes(sets))
     pairs = shared_album_counts(sets).where("src <> dst")
-    companions = stage(
-        top_n(pairs, ["src"], "n_shared DESC, dst", n_companions)
-        .join(tags.toDF("src", "n_albums"), "src")
-        .selectExpr("src AS tag", "dst", f"bigint(n_shared / (n_albums + {shrinkage}) * {UNIT}) AS weight")
-    )
-    # Among the tags that are nobody's companion only popularity counts, so an album needs no more
-    # of them than fill its list after its own tags are struck out.
+    companions = top_n(pairs, ["src"], "n_shared DESC, dst", n_companions).join(tags.toDF("src", "n_albums"), "src")
     by_popularity = number_rows(tags.selectExpr("tag", "struct(-n_albums, tag) AS fame"), "fame", "place")
-    fillers = albums.rows.selectExpr("album", f"explode(sequence(0, n_tags + {k - 1})) AS place")
 
-    offers = spread(sets, "album").join(companions, "tag").selectExpr("album", "dst AS tag", "weight", "false AS has")
-    scored = (
-        offers.union(fillers.join(by_popularity, "place").selectExpr("album", "tag", "0L", "false"))
-        .union(sets.selectExpr("album", "tag", "0L", "true"))
-        .groupBy("album", "tag")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(has) AS has"))
-        .where("NOT has")
+    # A cue is a tag the album has, which offers its companions and strikes itself out, or a place
+    # in the order of popularity. Only popularity tells the remaining tags apart, so an album needs
+    # no more places than fill its list once its own tags are struck out.
+    share = f"bigint(n_shared / (n_albums + {shrinkage}) * {UNIT})"
+    offers = stage(
+        companions.selectExpr("'tag ' || src AS cue", "dst AS tag", f"{share} AS weight", "false AS is_own")
+        .union(tags.selectExpr("'tag ' || tag", "tag", "0L", "true"))
+        .union(by_popularity.selectExpr("'place ' || place", "tag", "0L", "false"))
         .join(tags, "tag")
+    )
+    places = albums.rows.selectExpr("album", f"explode(sequence(0, n_tags + {k - 1})) AS place")
+    cues = sets.selectExpr("album", "'tag ' || tag AS cue").union(places.selectExpr("album", "'place ' || place"))
+    scored = (
+        spread(cues, "album")
+        .join(offers, "cue")
+        .groupBy("album", "tag", "n_albums")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
+        .where("NOT is_own")
         .selectExpr("album", "tag", f"weight / {UNIT} + n_albums / {max(albums.count, 1)} AS score")
     )
     return top_n(scored, ["album"], "score DESC, tag", k).select("album", "rank", "tag", "score")

@@ -18,8 +18,8 @@ from kinwalk.operators.skew import Pairing, number_rows, splittable
 from kinwalk.sources.scratch import Staged, iterate, stage
 
 BAND = 20
-# Two hops are folded into one only if that makes at most this many pairs per edge.
-FOLD_LIMIT = 8
+# Folding two hops into one is tried only if it makes at most this many pairs per edge.
+FOLD_LIMIT = 32
 
 
 def unit_masses(rows: DataFrame, width: int = BAND) -> DataFrame:
@@ -54,10 +54,11 @@ def two_hops(first: DataFrame, second: DataFrame, width: int = BAND) -> Callable
         keys=["via"],
         ids=("origin", "vertex"),
     )
-    if pairing.n_pairs > FOLD_LIMIT * pairing.n_left:
-        return lambda masses: flows(splittable(gather(flows(masses, first), width), "vertex"), second)
-    folded = stage(pairing.rows().groupBy("origin", "vertex").agg(F.expr("sum(before * after) AS share")))
-    return lambda masses: flows(masses, folded)
+    if pairing.n_pairs <= FOLD_LIMIT * pairing.n_left:
+        folded = Staged(pairing.rows().groupBy("origin", "vertex").agg(F.expr("sum(before * after) AS share")))
+        if folded.count <= 2 * (pairing.n_left + pairing.n_right):
+            return lambda masses: flows(masses, folded.rows)
+    return lambda masses: flows(splittable(gather(flows(masses, first), width), "vertex"), second)
 
 
 def walk_with_restart(

@@ -8,35 +8,36 @@ serves as a yardstick for the walks, which are the way to go beyond that.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions.blocks import BLOCK_SCHEMA, BlockGrid
 from kinwalk.operators.connectivity import within_reach
 from kinwalk.operators.cooccurrence import step_probabilities
-from kinwalk.operators.skew import number_rows
+from kinwalk.operators.skew import number_rows, task_count
 from kinwalk.sources.scratch import Staged, iterate, stage
 
-BLOCK_SIDE = 1024
+BLOCK_SIDE = 512
+BLOCKS_PER_STRIP = 32
 
 
-def recursive_similarity(
-    hops: DataFrame, popular: DataFrame, decay: float = 0.8, n_steps: int = 10, block_side: int = BLOCK_SIDE
-) -> DataFrame:
+def recursive_similarity(hops: DataFrame, popular: DataFrame, decay: float = 0.8, n_steps: int = 10) -> DataFrame:
     """`(src, dst, score)` among `popular` after `n_steps` steps; a pair without a row scores 0."""
-    if n_steps < 1:
-        raise ValueError("n_steps must be at least 1")
     # Nodes further away than the number of steps cannot affect a popular pair.
     numbers = Staged(number_rows(within_reach(hops, popular, n_steps), "node", "number"))
-    grid = BlockGrid(numbers.count, block_side)
+    side = math.ceil(max(numbers.count, 1) / task_count(hops, numbers.count, BLOCK_SIDE))
+    grid = BlockGrid(numbers.count, side, BLOCKS_PER_STRIP)
     as_src, as_dst = numbers.rows.toDF("src", "row"), numbers.rows.toDF("dst", "col")
     entries = step_probabilities(hops, numbers.rows).join(as_src, "src").join(as_dst, "dst")
-    moves = stage(_to_blocks(entries.selectExpr("row", "col", "probability AS value"), grid))
+    moves = stage(_to_strips(entries.selectExpr("row", "col", "probability AS value"), grid))
 
     def step(similarity: DataFrame) -> DataFrame:
         return _times_transposed(moves, _times_transposed(moves, similarity, grid), grid, decay, True)
 
-    similarity = iterate(step, _times_transposed(moves, moves, grid, decay, True), n_steps - 1)
+    identity = hops.sparkSession.range(grid.n_blocks).mapInArrow(grid.identity, BLOCK_SCHEMA)
+    similarity = iterate(step, identity, n_steps)
 
     wanted = (
         numbers.rows.join(popular, "node", "left_semi")
@@ -60,22 +61,22 @@ def recursive_similarity(
     )
 
 
-def _to_blocks(entries: DataFrame, grid: BlockGrid) -> DataFrame:
-    placed = entries.selectExpr("*", f"int(row DIV {grid.side}) AS i", f"int(col DIV {grid.side}) AS j")
-    return placed.groupBy("i", "j").applyInArrow(lambda block: grid.pack(block), BLOCK_SCHEMA)
+def _to_strips(entries: DataFrame, grid: BlockGrid) -> DataFrame:
+    placed = entries.selectExpr("*", f"int(row DIV {grid.strip_height}) AS i", f"int(col DIV {grid.side}) AS j")
+    return placed.groupBy("i", "j").applyInArrow(lambda strip: grid.pack_strip(strip), BLOCK_SCHEMA)
 
 
 def _times_transposed(
     left: DataFrame, right: DataFrame, grid: BlockGrid, scale: float = 1.0, unit_diagonal: bool = False
 ) -> DataFrame:
-    """`scale * left * right^T`. Blocks that are all zero have no row and cost nothing."""
-    # Each block is copied straight to the products that need it, which takes a single shuffle.
-    every_block = f"explode(sequence(0, {grid.n_blocks - 1})) AS other"
-    a = left.selectExpr("*", every_block).selectExpr("i", "other AS j", "2 * j AS turn", "cells")
-    b = right.selectExpr("*", every_block).selectExpr("other", "i", "2 * j + 1", "cells")
+    """The blocks of `scale * left * right^T`, from strips and blocks. All-zero ones have no row."""
+    # Each factor is copied straight to the products that need it, which takes a single shuffle.
+    a = left.selectExpr("i", f"explode(sequence(0, {grid.n_blocks - 1})) AS other", "2 * j AS turn", "cells")
+    b = right.selectExpr(f"explode(sequence(0, {grid.n_strips - 1}))", "i", "2 * j + 1", "cells")
     return (
         a.union(b)
-        .repartitionById(grid.n_blocks**2, F.expr(f"i * {grid.n_blocks} + j"))
+        .withColumnRenamed("other", "j")
+        .repartitionById(grid.n_strips * grid.n_blocks, F.expr(f"i * {grid.n_blocks} + j"))
         .sortWithinPartitions("i", "j", "turn")
         .mapInArrow(lambda factors: grid.sum_products(factors, scale, unit_diagonal), BLOCK_SCHEMA)
     )

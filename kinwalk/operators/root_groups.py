@@ -40,6 +40,9 @@ class RootGroups:
     def __init__(self, forest: Forest, sources: DataFrame | None = None, targets: DataFrame | None = None):
         members = forest.paths.selectExpr("*", "size(path) AS height", "element_at(path, -1) AS root")
         members = _flag(_flag(members, sources, "is_source"), targets, "is_target").where("is_source OR is_target")
+        if sources is not None:
+            with_a_source = members.where("is_source").select(*_ROOT).distinct()
+            members = stage(members.join(skew.splittable(with_a_source, "root"), _ROOT, "left_semi"))
         sizes = members.groupBy(*_ROOT).agg(F.expr("count(1) AS n_leaves"), F.expr("count_if(is_source) AS n_sources"))
         n_meetings, widest = sizes.selectExpr(
             f"sum(if(n_leaves <= {WIDEST_ROOT}, n_sources * n_leaves, 0))", "max(n_leaves)"

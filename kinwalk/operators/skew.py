@@ -133,7 +133,7 @@ class Pairing:
             F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
         )
         totals = self._sizes.selectExpr(
-            "sum(double(n_left) * n_right)", "max(double(n_left) * n_right)", "sum(n_left)", "sum(n_right)"
+            "sum(double(n_left) * n_right)", "max((n_left + 1D) * (n_right + 1))", "sum(n_left)", "sum(n_right)"
         ).first()
         self.n_pairs, self._largest, self.n_left, self.n_right = (int(total or 0) for total in totals)
         self.n_tasks = task_count(left, self.n_pairs + self.n_left + self.n_right, PAIRS_PER_TASK)

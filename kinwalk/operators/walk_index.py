@@ -18,7 +18,7 @@ FIRST_HOP = "first_hop"
 
 # A table of at most this measured size is broadcast. A larger one is partitioned once and cached.
 BROADCAST_BYTES = 32 << 20
-BYTES_PER_TASK = 128 << 20
+BYTES_PER_TASK = 64 << 20
 
 
 class WalkIndex:
@@ -76,10 +76,11 @@ class WalkIndex:
         """Prepare a table for joins on its first two columns in which only walkers are shuffled."""
         if self._n_bytes <= BROADCAST_BYTES:
             return F.broadcast(table)
+        # The keys are unique, so the partitions are even, and each fits in a task's hash table.
         keys = table.columns[:2]
         n_tasks = skew.task_count(table, self._n_bytes, BYTES_PER_TASK)
-        self._cached.append(table.repartition(n_tasks, *keys).sortWithinPartitions(*keys).persist())
-        return self._cached[-1].hint("merge")
+        self._cached.append(table.repartition(n_tasks, *keys).persist())
+        return self._cached[-1].hint("shuffle_hash")
 
     def __enter__(self) -> WalkIndex:
         return self

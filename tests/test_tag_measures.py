@@ -9,9 +9,8 @@ from itertools import combinations
 import numpy as np
 
 from kinwalk.functions import local_components
-from kinwalk.operators import connectivity, cooccurrence
+from kinwalk.operators import connectivity, cooccurrence, recursive
 from kinwalk.operators.graph import top_by_degree
-from kinwalk.operators.recursive import recursive_similarity
 from kinwalk.operators.tag_sets import near_duplicate_tag_sets
 from kinwalk.plans.precise_matrix import Accuracy, estimate_popular_matrix
 from kinwalk.session import session_settings
@@ -62,7 +61,8 @@ def test_long_chains_are_joined_even_if_no_task_sees_much_of_them(spark, monkeyp
     assert_rows(summary, [("x000", 40, 41, 81), ("y000", 40, 41, 81), ("", 1, 1, 2)])
 
 
-def test_recursive_similarity_in_many_blocks_equals_dense_algebra(spark):
+def test_recursive_similarity_in_many_blocks_equals_dense_algebra(spark, monkeypatch):
+    monkeypatch.setattr(recursive, "BLOCKS_PER_STRIP", 2)
     chain = [(f"far {i + step}", f"link {i}") for i in range(8) for step in (0, 1)]
     edges = [*brute_force.skewed_graph(12), *chain, ("far 0", "")]
     nodes, vias = (sorted({edge[side] for edge in edges}) for side in (0, 1))
@@ -79,7 +79,7 @@ def test_recursive_similarity_in_many_blocks_equals_dense_algebra(spark):
     popular = top_by_degree(graph, 12)
     names = [node for _, node, _ in rows_of(popular)]
     expected = [(a, b, float(similarity[nodes.index(a), nodes.index(b)])) for a in names for b in names]
-    assert_rows(recursive_similarity(cooccurrence.hop_chances(graph), popular, n_steps=3, block_side=15), expected)
+    assert_rows(recursive.recursive_similarity(cooccurrence.hop_chances(graph), popular, n_steps=3), expected)
 
 
 def test_estimated_matrix_meets_its_accuracy(spark):
