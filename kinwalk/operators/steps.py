@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kinwalk.functions.draws import NODE_HOP, VIA_HOP, pick, skip_barred
 from kinwalk.operators import skew
-from kinwalk.operators.walk_index import WalkIndex
+from kinwalk.operators.walk_index import EXIT, WalkIndex
 from kinwalk.sources.scratch import Staged, stage
 
 WALKER = ["node_id", "tree", "depth"]
@@ -27,9 +27,11 @@ WALKER = ["node_id", "tree", "depth"]
 # Each visit to a node bars one of its parallel edges, while any is left. In the sorted `runs` a
 # node appears once per visit, at most `depth` times; the entries still to come say which edge.
 _BARRED_POSITIONS = """
-    sort_array(array_compact(transform(runs, (run, i) -> run.start + nullif(
+    CASE WHEN array_max(runs.length) = 1 THEN array_distinct(runs.start)
+    ELSE sort_array(array_compact(transform(runs, (run, i) -> run.start + nullif(
         size(filter(slice(runs, i + 2, least(run.length, depth)), next -> next.start = run.start)),
         run.length))))
+    END
 """
 
 
@@ -46,7 +48,8 @@ def seed_walkers(nodes: DataFrame, trees: Iterable[int]) -> DataFrame:
 
 def random_step(walkers: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
     """Move seeded walkers with nothing barred, so a walker may stay where it is."""
-    aimed = _take_exit(walkers, index, seed).withColumn("pos", pick(seed, NODE_HOP, "via_degree"))
+    at_via = _with_exit(walkers, seed).join(index.exits, EXIT)
+    aimed = at_via.withColumn("pos", pick(seed, NODE_HOP, "via_degree"))
     return _land(aimed.selectExpr("* EXCEPT (history)", "array(node_id) AS history", "true AS is_link"), index)
 
 
@@ -63,10 +66,10 @@ def avoiding_step(
     if longest_history is None or longest_history > skew.GROUP_LIMIT:
         crowded = _crowded_walkers(arrivals)
     if crowded is None:
-        return _land(_aim(_find_barred(_pool(arrivals), index, seed), seed), index)
+        return _land(_aim(_find_barred(_pool(arrivals, index, seed), index), seed), index)
 
-    whole = _find_barred(_pool(arrivals.join(crowded, WALKER, "left_anti")), index, seed)
-    parts = stage(_find_barred(_pool_in_parts(arrivals, crowded), index, seed))
+    whole = _find_barred(_pool(arrivals.join(crowded, WALKER, "left_anti"), index, seed), index)
+    parts = stage(_find_barred(_with_exit(_pool_in_parts(arrivals, crowded), seed), index))
     return _land(_aim(whole, seed).unionByName(_aim_parts(parts, seed)), index)
 
 
@@ -96,10 +99,12 @@ def _crowded_walkers(arrivals: DataFrame) -> DataFrame | None:
     return crowded.rows if crowded.count else None
 
 
-def _pool(arrivals: DataFrame) -> DataFrame:
-    """One row per walker, with the histories of all who merged into it and its own visit."""
+def _pool(arrivals: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
+    """One row per walker, with its exit, the histories of all who merged into it and its own visit."""
+    # All who merge draw the same exit, so one shuffle serves both the merge and the exit's lookup.
     return (
-        arrivals.groupBy(*WALKER)
+        index.by_exit(_with_exit(arrivals, seed))
+        .groupBy(*WALKER, "exit")
         .agg(
             F.expr("first(node) AS node"),
             F.expr("first(node_degree) AS node_degree"),
@@ -121,21 +126,21 @@ def _pool_in_parts(arrivals: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _take_exit(walkers: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
+def _with_exit(walkers: DataFrame, seed: int) -> DataFrame:
     # A key that cannot be null keeps the optimizer from repeating the hash in a null filter.
-    exit_position = F.coalesce(pick(seed, VIA_HOP, "node_degree"), F.lit(0))
-    return walkers.withColumn("exit", exit_position).join(index.exits, ["node_id", "exit"])
+    return walkers.withColumn("exit", F.coalesce(pick(seed, VIA_HOP, "node_degree"), F.lit(0)))
 
 
-def _find_barred(walkers: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
-    """Pick each walker's via and add the sorted positions in it that the row's visits bar."""
+def _find_barred(walkers: DataFrame, index: WalkIndex) -> DataFrame:
+    """Look up each walker's via and add the sorted positions in it that the row's visits bar."""
     # The walker's own node is always in the via's list, so an extra probe for it is sure to come
     # back from the join. That one carries the rest of the row; the others stay a few numbers wide.
     probes = (
-        _take_exit(walkers, index, seed)
+        walkers.join(index.exits, EXIT)
         .selectExpr("*", "posexplode(concat(array(node_id), history)) AS (probe, seen)")
         .selectExpr(
             *WALKER,
+            "exit",
             "part",
             "via_id",
             "seen",
@@ -144,7 +149,7 @@ def _find_barred(walkers: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
     )
     return (
         probes.join(index.runs, ["via_id", "seen"])
-        .groupBy(*WALKER, "part", "via_id")
+        .groupBy(*WALKER, "exit", "part", "via_id")
         .agg(
             # Unlike first(), this does not copy the history once more for every row of the group.
             F.expr("collect_list(walker)[0] AS walker"),

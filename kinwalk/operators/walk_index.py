@@ -16,6 +16,8 @@ from kinwalk.sources.scratch import Staged
 BOTH_HOPS = "both_hops"
 FIRST_HOP = "first_hop"
 
+EXIT = ["node_id", "exit"]
+
 # A table of at most this measured size is broadcast. A larger one is partitioned once and cached.
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_TASK = 64 << 20
@@ -50,7 +52,8 @@ class WalkIndex:
 
         placed = stored.rows
         self.n_nodes = stored.measures["n_nodes"]
-        self._n_bytes = pairs.measures["n_bytes"]
+        self._is_small = pairs.measures["n_bytes"] <= BROADCAST_BYTES
+        self._n_tasks = skew.task_count(placed, pairs.measures["n_bytes"], BYTES_PER_TASK)
         self._cached: list[DataFrame] = []
         heaviest = pairs.measures["heaviest"]
         self.nodes = placed.where("node_start = 0").selectExpr("node", "node_id", "node_total AS node_degree")
@@ -72,14 +75,16 @@ class WalkIndex:
             )
         )
 
+    def by_exit(self, walkers: DataFrame) -> DataFrame:
+        """Partition rows so that their join with `exits` needs no further shuffle."""
+        return walkers.repartition(*EXIT) if self._is_small else walkers.repartition(self._n_tasks, *EXIT)
+
     def _keyed(self, table: DataFrame) -> DataFrame:
         """Prepare a table for joins on its first two columns in which only walkers are shuffled."""
-        if self._n_bytes <= BROADCAST_BYTES:
+        if self._is_small:
             return F.broadcast(table)
         # The keys are unique, so the partitions are even, and each fits in a task's hash table.
-        keys = table.columns[:2]
-        n_tasks = skew.task_count(table, self._n_bytes, BYTES_PER_TASK)
-        self._cached.append(table.repartition(n_tasks, *keys).persist())
+        self._cached.append(table.repartition(self._n_tasks, *table.columns[:2]).persist())
         return self._cached[-1].hint("shuffle_hash")
 
     def __enter__(self) -> WalkIndex:

@@ -86,3 +86,9 @@ def test_degree_quantiles_are_close_in_rank(spark, larger_data_dir, log):
         degrees = sorted(Counter(row[side == "tag"] for row in log).values())
         place, slack = math.ceil(len(degrees) * per_mille / 1000) - 1, int(1 + 0.0005 * len(degrees))
         assert degree in degrees[place - slack : place + slack + 1]
+
+
+def test_degree_quantiles_count_repeats_and_skip_nulls(spark):
+    edges = [("", "x"), ("", "x"), ("", "7"), ("7", "x"), ("b", "x"), (None, "x"), ("c", None)]
+    found = edge_log.degree_quantiles(spark.createDataFrame(edges, EDGES), per_mille=(500, 999))
+    assert_rows(found, [("album", 500, 1), ("album", 999, 3), ("tag", 500, 1), ("tag", 999, 4)])

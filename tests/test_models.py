@@ -11,15 +11,25 @@ import pytest
 
 from kinwalk.models.categories import predict_categories
 from kinwalk.models.communities import tag_communities
+from kinwalk.models.embeddings import tag_embeddings
 from kinwalk.models.next_tags import predict_next_tags
 from kinwalk.models.relevance import predict_relevance
 from kinwalk.queries import models
 from kinwalk.queries.sql_parts import EXPORT
-from tests.brute_force import EDGES
+from tests.brute_force import EDGES, ODD_IDS
 from tests.compare import assert_rows, connect, rows_of
 
 EARLY = "< TIMESTAMPTZ '2025-04-16 00:00:00+00'"
 
+# Albums x0, x1, ... carry four of the first seven awkward ids each, and y0, y1, ... four of the rest.
+THEME_X, THEME_Y = ODD_IDS[:7], ODD_IDS[7:]
+TWO_THEMES = [
+    (f"{name}{album}", tags[(album + place) % 7])
+    for name, tags in (("x", THEME_X), ("y", THEME_Y))
+    for album in range(7)
+    for place in range(4)
+]
+
 
 @pytest.fixture(scope="module")
 def fetch(larger_data_dir):
@@ -54,6 +64,14 @@ def test_embeddings_put_a_tag_near_its_best_partner(spark, larger_data_dir, tags
     assert np.mean(is_near) > 0.9
 
 
+def test_embeddings_separate_themes_and_leave_out_rare_tags(spark):
+    rows = rows_of(tag_embeddings(spark.createDataFrame([*TWO_THEMES, ("x0", "rare")], EDGES), min_albums=2))
+    assert {row[0] for row in rows} == {tag for _, tag in TWO_THEMES}
+    for tag, _, vector in rows:
+        nearest = sorted(rows, key=lambda row: -np.dot(row[2], vector))[:7]
+        assert {row[0] in THEME_X for row in nearest} == {tag in THEME_X}
+
+
 def test_communities_have_high_modularity(spark, larger_data_dir, tags_of, shared):
     group = {tag: community for tag, _, community in rows_of(models.tag_communities(spark, larger_data_dir))}
     assert group.keys() == set().union(*tags_of.values())
@@ -115,6 +133,20 @@ def test_relevance_beats_a_constant_and_plain_overlap(spark, larger_data_dir, fe
     assert area_under_curve(predicted) > area_under_curve(overlaps)
 
 
+def test_relevance_ignores_the_order_of_a_pair_and_copes_with_unknown_albums(spark):
+    albums = sorted({album for album, _ in TWO_THEMES})
+    verdicts = [(a, b, a[0] == b[0]) for a, b in permutations(albums[1:], 2)] + [("x1", "x1", None), (None, "", True)]
+    asked = [("x0", "x4"), ("x4", "x0"), ("x0", "y4"), ("x0", "unknown"), ("x0", None)]
+    found = predict_relevance(
+        spark.createDataFrame(verdicts, "album_a string, album_b string, is_similar boolean"),
+        spark.createDataFrame(asked, "album_a string, album_b string"),
+        spark.createDataFrame(TWO_THEMES, EDGES),
+    )
+    probability = {row[:2]: row[2] for row in rows_of(found)}
+    assert probability.keys() == set(asked[:4]) and 0 < probability["x0", "unknown"] < 1
+    assert probability["x0", "x4"] == probability["x4", "x0"] > 0.5 > probability["x0", "y4"]
+
+
 def test_relevance_with_one_kind_of_verdict_gives_the_training_share(spark):
     rows = [("a", "b", True), ("a", "a", None), (None, "b", False)]
     judgments = spark.createDataFrame(rows, "album_a string, album_b string, is_similar boolean")

@@ -1,14 +1,21 @@
-"""Every ready-made query that SQL can state gives exactly what that SQL gives."""
+"""The ready-made queries on the smallest tables, against their SQL or else against brute force.
+
+The sketches and models are judged in `test_edge_log` and `test_models`.
+"""
 
 from __future__ import annotations
 
+import unicodedata
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from importlib import import_module, util
 
 import pytest
 
 from kinwalk import queries
-from tests.compare import assert_matches_sql
+from kinwalk.queries.sql_parts import EXPORT, LOG
+from tests import brute_force
+from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 
 
 def sql_of(query) -> str | None:
@@ -16,22 +23,65 @@ def sql_of(query) -> str | None:
     return getattr(import_module(module), query.__name__.upper(), None) if util.find_spec(module) else None
 
 
-WITH_SQL = {name: query for name, query in queries.by_name().items() if sql_of(query)}
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
+def check_spelling_variants(found, data_dir: str) -> None:
+    def plain(tag: str) -> str:
+        return unicodedata.normalize("NFKC", tag).lower().strip(" ")
+
+    listed = [tag for (tag,) in fetch("SELECT tag FROM tag_vocabulary ORDER BY tag DESC", data_dir)]
+    approved = {plain(tag): tag for tag in listed}
+    used = fetch(f"WITH {LOG} SELECT tag, count(*), count(DISTINCT album) FROM log GROUP BY tag", data_dir)
+    variants = [row for row in used if row[0] not in listed and plain(row[0]) in approved]
+    assert_rows(found, [(tag, approved[plain(tag)], *counts) for tag, *counts in variants])
+
+
+def check_nearly_best_lists(found, data_dir: str) -> None:
+    # No subtree is very wide here, so there is nothing to gain by settling for less than the best.
+    best = brute_force.top_k(brute_force.scores(fetch("FROM walk_links", data_dir)), 10)
+    assert_rows(found, brute_force.ranked_rows(best))
+
+
+def check_repaired_forest(found, data_dir: str) -> None:
+    steps, stored = rows_of(found), set(fetch("FROM walk_links", data_dir))
+    brute_force.assert_possible_walk(steps, fetch(f"WITH {EXPORT} FROM edges", data_dir), 10, 10)
+    kept = set(brute_force.links_of([step[:-1] for step in steps if not step[-1]]))
+    assert kept <= stored and len(kept) > len(stored) / 2
+
+
+def check_lists_of_new_albums(found, data_dir: str) -> None:
+    rows = rows_of(found)
+    new = f"WITH {EXPORT} SELECT album FROM sets EXCEPT SELECT child FROM walk_links WHERE depth = 1"
+    assert {row[:1] for row in rows} == set(fetch(new, data_dir))
+    assert all(dst is None or (src != dst and rank <= 10 and 0 < score <= 0.8) for src, rank, dst, score in rows)
+
+
+QUERIES = queries.by_name()
+CHECKS = {
+    "repair_forest": check_repaired_forest,
+    "similar_for_new_albums": check_lists_of_new_albums,
+    "approx_top_k_similar": check_nearly_best_lists,
+    "tag_spelling_variants": check_spelling_variants,
+    **{name: partial(assert_matches_sql, sql=sql_of(query)) for name, query in QUERIES.items() if sql_of(query)},
+}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir):
-    """Start all selected comparisons at once: on small tables one query leaves most cores idle."""
+def running_checks(request, spark, data_dir):
+    """Start all selected checks at once: on small tables one query leaves most cores idle."""
 
-    def compare(query) -> None:
-        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+    def check(name: str) -> None:
+        CHECKS[name](QUERIES[name](spark, data_dir), data_dir=data_dir)
 
-    names = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(compare, WITH_SQL[name]) for name in names}
+    names = [item.callspec.params["name"] for item in request.session.items if "running_checks" in item.fixturenames]
+    with ThreadPoolExecutor(7) as pool:
+        yield {name: pool.submit(check, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize("name", CHECKS)
+def test_query(running_checks, name):
+    running_checks[name].result()

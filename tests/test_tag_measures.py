@@ -19,6 +19,14 @@ from tests.brute_force import EDGES, GRAPH
 from tests.compare import assert_rows, rows_of
 
 
+def step_matrix(edges: list[tuple]) -> tuple[list[str], np.ndarray]:
+    nodes, vias = (sorted({edge[side] for edge in edges}) for side in (0, 1))
+    counts = np.zeros((len(nodes), len(vias)))
+    for node, via in edges:
+        counts[nodes.index(node), vias.index(via)] += 1
+    return nodes, (counts / counts.sum(axis=1, keepdims=True)) @ (counts / counts.sum(axis=0)).T
+
+
 def test_wide_albums_count_fully_without_being_paired(spark):
     sets = sorted(set(brute_force.skewed_graph(9, n_nodes=25, n_vias=70, n_edges=260)))
     albums = defaultdict(set)
@@ -65,11 +73,7 @@ def test_recursive_similarity_in_many_blocks_equals_dense_algebra(spark, monkeyp
     monkeypatch.setattr(recursive, "BLOCKS_PER_STRIP", 2)
     chain = [(f"far {i + step}", f"link {i}") for i in range(8) for step in (0, 1)]
     edges = [*brute_force.skewed_graph(12), *chain, ("far 0", "")]
-    nodes, vias = (sorted({edge[side] for edge in edges}) for side in (0, 1))
-    counts = np.zeros((len(nodes), len(vias)))
-    for node, via in edges:
-        counts[nodes.index(node), vias.index(via)] += 1
-    step = (counts / counts.sum(axis=1, keepdims=True)) @ (counts / counts.sum(axis=0)).T
+    nodes, step = step_matrix(edges)
     similarity = np.eye(len(nodes))
     for _ in range(3):
         similarity = 0.8 * step @ similarity @ step.T
@@ -82,6 +86,18 @@ def test_recursive_similarity_in_many_blocks_equals_dense_algebra(spark, monkeyp
     assert_rows(recursive.recursive_similarity(cooccurrence.hop_chances(graph), popular, n_steps=3), expected)
 
 
+def test_walk_with_restart_over_unfolded_hops_equals_dense_algebra(spark, monkeypatch):
+    monkeypatch.setattr(diffusion, "FOLD_LIMIT", 0)
+    edges = brute_force.skewed_graph(14)
+    nodes, step = step_matrix(edges)
+    masses = np.eye(len(nodes))
+    for _ in range(2):
+        masses = 0.8 * masses @ step + 0.2 * np.eye(len(nodes))
+    graph = spark.createDataFrame(edges, GRAPH)
+    found = diffusion.walk_with_restart(cooccurrence.hop_chances(graph), top_by_degree(graph), n_steps=2)
+    assert_rows(found, [(nodes[a], nodes[b], float(mass)) for (a, b), mass in np.ndenumerate(masses) if mass >= 0.001])
+
+
 def test_estimated_matrix_meets_its_accuracy(spark):
     edges = brute_force.skewed_graph(13, n_nodes=14, n_vias=12, n_edges=40)
     accuracy = Accuracy(per_cell=0.06, root_mean_square=0.015)
