@@ -108,11 +108,13 @@ def arrivals_of(visits: DataFrame, index: WalkIndex) -> DataFrame:
     )
 
 
-def advance_roots(forest: Forest, graph: DataFrame, seed: int = 42) -> DataFrame:
+def advance_roots(forest: Forest, graph: DataFrame, seed: int) -> DataFrame:
     """Move every finished walker one step further on `graph`, keeping it off its history.
 
     Returns `(tree, depth, node, via, target)` per root. `via` is null if the node has no edge,
-    and `target` also if the history bars all of the via's edges.
+    and `target` also if the history bars all of the via's edges. Under the forest's own `seed` the
+    walk simply continues, so walkers that had stopped would mostly stop again; another seed gives
+    every root a fresh draw.
     """
     visits = stage(root_visits(forest))
     with WalkIndex(graph) as index:

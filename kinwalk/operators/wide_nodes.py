@@ -31,6 +31,7 @@ from kinwalk.sources.scratch import Staged, stage
 NARROW_NODE = 64
 SOURCES_PER_TILE = 8192
 TARGETS_PER_TILE = 32768
+COMPARISONS_PER_TASK = 250_000_000
 # Shipping a signature to a tile costs about as much as this many comparisons in it.
 SHIPPING_COST = 2000
 
@@ -99,7 +100,7 @@ class WideNodes:
         n_bands = skew.task_count(sources.rows, sources.count, SOURCES_PER_TILE)
         left, right, keys = pairing.tiles(max(math.ceil(sources.count / n_bands), 1), TARGETS_PER_TILE)
         # Tiles reach tasks by hash, so spare tasks keep two large ones from queueing up in one.
-        n_tasks = 4 * skew.task_count(left, _cost(pairing), SOURCES_PER_TILE * TARGETS_PER_TILE)
+        n_tasks = 4 * skew.task_count(left, _cost(pairing), COMPARISONS_PER_TASK)
         left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
         gains = np.array(self._gains, dtype=np.int32 if self._weights.highest < 2**31 else np.int64)
         return left.cogroup(right).applyInArrow(lambda down, across: summarise(down, across, gains), schema)

@@ -11,6 +11,9 @@ from kinwalk.queries import inputs
 from kinwalk.sources.forest_store import save_forest
 from kinwalk.sources.scratch import new_folder
 
+# Not a seed that forests are built with, so a further step is independent of the stored ones.
+FRESH_SEED = 7
+
 
 def random_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first move of a walker on every album of the edge log, in each of 10 trees."""
@@ -21,7 +24,7 @@ def random_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def avoiding_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One more self-avoiding step, on today's export, for every root of the stored forest."""
     graph = orient(inputs.export_edges(spark, data_dir), "album")
-    return advance_roots(inputs.stored_forest(spark, data_dir), graph)
+    return advance_roots(inputs.stored_forest(spark, data_dir), graph, FRESH_SEED)
 
 
 def album_forest(spark: SparkSession, data_dir: str) -> DataFrame:

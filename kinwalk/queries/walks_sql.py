@@ -1,6 +1,7 @@
 """The queries of `walks` in plain SQL."""
 
 from kinwalk.queries.sql_parts import EXPORT, LOG, adjacency, draw, walk
+from kinwalk.queries.walks import FRESH_SEED
 
 RANDOM_STEP = f"""
     WITH {LOG}, {walk("SELECT album, tag FROM log", max_depth=1)} SELECT tree, child, via, parent FROM steps
@@ -17,13 +18,13 @@ AVOIDING_STEP = f"""
         FROM below b JOIN walk_links l ON l.tree = b.tree AND l.depth = seen_depth AND l.parent = seen),
     visits AS (SELECT tree, depth, node, seen, count(*) AS n FROM below GROUP BY ALL),
     picks AS (
-        SELECT tree, depth, node, vias[1 + {draw(42, "via", "tree", "depth + 1", "node")} % len(vias)] AS via
+        SELECT tree, depth, node, vias[1 + {draw(FRESH_SEED, "via", "tree", "depth + 1", "node")} % len(vias)] AS via
         FROM roots LEFT JOIN forward USING (node)),
     open AS (
         SELECT tree, depth, node, list(seen ORDER BY seen) AS targets
         FROM picks JOIN (SELECT via, node AS seen, copy FROM backward) USING (via)
         LEFT JOIN visits USING (tree, depth, node, seen) WHERE copy > coalesce(n, 0) GROUP BY ALL)
-    SELECT picks.*, targets[1 + {draw(42, "node", "tree", "depth + 1", "node")} % len(targets)] AS target
+    SELECT picks.*, targets[1 + {draw(FRESH_SEED, "node", "tree", "depth + 1", "node")} % len(targets)] AS target
     FROM picks LEFT JOIN open USING (tree, depth, node)
 """
 

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 
 from kinwalk.functions import local_components
-from kinwalk.operators import connectivity, cooccurrence, recursive
+from kinwalk.operators import connectivity, cooccurrence, diffusion, recursive
 from kinwalk.operators.graph import top_by_degree
 from kinwalk.operators.tag_sets import near_duplicate_tag_sets
 from kinwalk.plans.precise_matrix import Accuracy, estimate_popular_matrix
