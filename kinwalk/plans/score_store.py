@@ -79,7 +79,7 @@ class ListTable:
             neighbor_lists(forest, self._k, sources=affected, targets=remaining.select("node"))
             .selectExpr("src", "false AS withdrawn", "neighbors")
             .union(albums.selectExpr("node", "true", "array()"))
-            .withColumn("revision", F.lit(len(self._table.batches())))
+            .withColumn("revision", F.lit(self._table.n_batches()))
         )
         return self._table.upsert(f"withdrawal-{batch}", changes)
 

@@ -1,9 +1,10 @@
-"""Small marker files and folder listings on whatever file system a path names."""
+"""Small marker files and renames, on whatever file system a path names."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names in a folder, without hidden ones; empty if the folder is missing."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
-
-
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name in one rename. Nothing is ever replaced."""
     file_system, target = locate(spark, path)
@@ -75,3 +67,31 @@ def claim(spark: SparkSession, path: str, settings: dict) -> None:
         write_marker(spark, path, settings)
     elif recorded != settings:
         raise ValueError(f"{path} was started with {recorded}, not {settings}")
+
+
+class MarkerSeries:
+    """Marker files numbered from 1 without gaps. The last is found by bisection, never by listing."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def count(self) -> int:
+        beyond = 1
+        while self._exists(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._exists(number))
+
+    def latest(self) -> dict | None:
+        return self.read(self.count())
+
+    def read(self, number: int) -> dict | None:
+        return read_marker(self._spark, self._path(number))
+
+    def write(self, number: int, content: dict) -> None:
+        write_marker(self._spark, self._path(number), content)
+
+    def _exists(self, number: int) -> bool:
+        return exists(self._spark, self._path(number))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

@@ -20,6 +20,8 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
+        # Any join without keys fails.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -57,8 +57,8 @@ def test_a_write_without_its_commit_is_invisible_and_left_alone(spark, tmp_path,
 
     table = MergeTable(spark, str(tmp_path), COUNTS, summing("n"))
     assert_rows(table.read(), [("a", 1)])
-    assert table.upsert("second", rows) and table.upsert("third/with slash", rows)
-    assert table.batches() == ["first", "second", "third/with slash"]
+    assert table.upsert("second", rows) and table.upsert("third", rows) and not table.upsert("first", rows)
+    assert table.n_batches() == 3
     assert_rows(table.read(), [("a", 3)])
     assert from_earlier_runs < set((tmp_path / "data").iterdir())
 
