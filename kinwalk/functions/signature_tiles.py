@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,17 @@ def links_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, min_w
     return pa.table({"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(columns)})
 
 
+def summarise_runs(
+    summarise: Callable, gains: np.ndarray, length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Treat each run of up to `length` rows as a tile, whose sources are marked by `is_source`."""
+    for batch in batches:
+        for first in range(0, len(batch), length):
+            run = pa.table(batch.slice(first, length))
+            sources, targets = run.filter(run["is_source"]), run.filter(pc.invert(run["is_source"]))
+            yield from summarise(sources, targets, gains).to_batches()
+
+
 def _weights(sources: pa.Table, targets: pa.Table, gains: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For a few sources at a time: the first one's row, and the total gain they share with each target.
 
@@ -49,10 +60,7 @@ def _weights(sources: pa.Table, targets: pa.Table, gains: np.ndarray) -> Iterato
     """
     own_chains, their_chains = _chains(sources, len(gains)), _chains(targets, len(gains))
     # Few different chains occur in a tile: compare with those, then look the result up per target.
-    trees = [
-        (own_chains[tree], *np.unique(their_chains[tree], axis=0, return_inverse=True))
-        for tree in own_chains.keys() & their_chains.keys()
-    ]
+    trees = [(own_chains[tree], *_distinct(their_chains[tree])) for tree in own_chains.keys() & their_chains.keys()]
     if not trees:
         return
     n_at_once = max(CELLS_AT_ONCE // len(targets), 1)
@@ -65,6 +73,13 @@ def _weights(sources: pa.Table, targets: pa.Table, gains: np.ndarray) -> Iterato
         yield first, np.ascontiguousarray(weights.T)
 
 
+def _distinct(chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different chains, and which of them each row is. A chain's lowest node determines the rest."""
+    lowest = chains[np.arange(len(chains)), (chains >= 0).argmax(axis=1)]
+    _, examples, chain_of = np.unique(lowest, return_index=True, return_inverse=True)
+    return chains[examples], chain_of
+
+
 def _best_cells(weights: np.ndarray, n_best: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each row's `n_best` positive cells; ties go to the earlier column."""
     n_best = min(n_best, weights.shape[1])

@@ -8,7 +8,7 @@ from kinwalk.functions.weights import Scoring
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
-from kinwalk.operators.wide_search import WideSearch
+from kinwalk.operators.wide_search import NearlyBestSearch, WideSearch
 
 
 def top_k_similar(
@@ -26,8 +26,8 @@ def top_k_similar(
     leaves get a list and which may be on one. A leaf that meets nobody has no row or, with
     `keep_empty`, one that is null except for `src`.
 
-    Below very wide subtrees, a `tolerance` lets the search stop once a list provably holds
-    1 - `tolerance` of the best possible total score. The scores listed are true ones either way.
+    Below very wide subtrees, a `tolerance` buys linear time by letting the lists' total score fall
+    short of the best by that share (see `NearlyBestSearch`). Listed scores are true ones either way.
     """
     ranked = best_partners(forest, k, scoring, sources, targets, tolerance)
     unnest = "posexplode_outer" if keep_empty else "posexplode"
@@ -68,5 +68,6 @@ def best_partners(
     ranked = groups.partners(weights, k)
     if groups.crowded is None:
         return ranked
-    searched = WideSearch(forest, weights, k, targets).partners(groups.crowded, tolerance)
-    return ranked.unionByName(searched, allowMissingColumns=True)
+    wanted = (forest, weights, k, targets)
+    search = NearlyBestSearch(*wanted, tolerance) if tolerance else WideSearch(*wanted)
+    return ranked.unionByName(search.partners(groups.crowded), allowMissingColumns=True)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions.paths import meeting_depth
-from kinwalk.functions.signature_tiles import LINK_SCHEMA, links_in_tile
+from kinwalk.functions.signature_tiles import LINK_SCHEMA, links_in_tile, summarise_runs
 from kinwalk.functions.weights import Weights, lookup
 from kinwalk.operators import skew
 from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths, of_leaves
@@ -31,6 +31,7 @@ from kinwalk.sources.scratch import Staged, stage
 NARROW_NODE = 64
 SOURCES_PER_TILE = 8192
 TARGETS_PER_TILE = 32768
+SIGNATURES_PER_RUN = 10_000
 COMPARISONS_PER_TASK = 250_000_000
 # Shipping a signature to a tile costs about as much as this many comparisons in it.
 SHIPPING_COST = 2000
@@ -51,6 +52,7 @@ class WideNodes:
         self._forest, self._weights, self._targets = forest, weights, targets
         depths = range(1, forest.max_depth + 1)
         self._gains = [weights.gain(depth, is_root) for depth in depths for is_root in (False, True)]
+        self._gain_array = np.array(self._gains, dtype=np.int32 if weights.highest < 2**31 else np.int64)
         code = f"monotonically_increasing_id() * {len(self._gains)} + 2 * (depth - 1) + int(is_root)"
         wide = stage(
             ancestor_paths(forest, targets)
@@ -102,9 +104,35 @@ class WideNodes:
         # Tiles reach tasks by hash, so spare tasks keep two large ones from queueing up in one.
         n_tasks = 4 * skew.task_count(left, _cost(pairing), COMPARISONS_PER_TASK)
         left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
-        gains = np.array(self._gains, dtype=np.int32 if self._weights.highest < 2**31 else np.int64)
+        gains = self._gain_array
         return left.cogroup(right).applyInArrow(lambda down, across: summarise(down, across, gains), schema)
 
+    def compare_nearby(
+        self, sources: DataFrame, targets: DataFrame, summarise: Callable, schema: str, shuffle: int
+    ) -> DataFrame:
+        """Like `compare`, but only within short runs of the signatures in sorted order.
+
+        They are sorted tree by tree, each from its root down. `shuffle` picks the order of the trees.
+        """
+        node = f"(tree, code) -> struct(hash(tree, {shuffle}) AS turn, -(code % {len(self._gains)}) AS level, code)"
+        key = f"sort_array(zip_with(trees, signature, {node})).code AS key"
+        both = sources.selectExpr("leaf", "signature", "trees", "true AS is_source")
+        both = both.union(targets.selectExpr("leaf", "signature", "trees", "false"))
+        both = Staged(both.where(IN_SEVERAL_TREES).selectExpr("*", key))
+        n_tasks = skew.task_count(both.rows, both.count, skew.GROUP_LIMIT)
+        # The ranges are found from a sample, which the start of the key keeps small.
+        in_order = both.rows.repartitionByRange(n_tasks, F.slice("key", 1, 32), "leaf").sortWithinPartitions("key")
+        return in_order.drop("key").mapInArrow(
+            partial(summarise_runs, summarise, self._gain_array, SIGNATURES_PER_RUN), schema
+        )
+
+    def at_least_wide_weight(self, pairs: DataFrame) -> DataFrame:
+        """`(src, dst, weight)` with each weight raised to what the two signatures alone give."""
+        for end in ("src", "dst"):
+            pairs = pairs.join(self.signatures.selectExpr(f"leaf AS {end}", f"signature AS of_{end}"), end, "left")
+        wide = self._total_gain("array_intersect(of_src, of_dst)")
+        return pairs.selectExpr("src", "dst", f"greatest(weight, {wide}) AS weight")
+
     def strong_links(self, sources: DataFrame, min_weight: int) -> DataFrame:
         """Links `(src, dst)` that connect each source to all leaves with which it has `min_weight`.
 

@@ -1,4 +1,4 @@
-"""Exact top-k lists for leaves below roots that are too wide to scan.
+"""Top-k lists for leaves below roots that are too wide to scan.
 
 In the terms of `wide_nodes`, every partner of a leaf is of one of three kinds.
 
@@ -7,10 +7,13 @@ In the terms of `wide_nodes`, every partner of a leaf is of one of three kinds.
    go to the smaller id, so only the node's k + 1 smallest ids can reach a list.
 3. It shares wide nodes in several trees. This matters only for leaves whose k-th weight so far is
    within the reach of their signature, and only the k + 1 smallest of any twins can be listed.
+
+Only the third kind can cost more than linear time, and only there does `NearlyBestSearch` economise.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,33 +23,30 @@ from kinwalk.functions.signature_tiles import BEST_SCHEMA, best_in_tile
 from kinwalk.functions.weights import Weights
 from kinwalk.operators import skew
 from kinwalk.operators.forest import Forest, of_leaves
-from kinwalk.operators.scores import meetings_of_pairs
 from kinwalk.operators.wide_nodes import IN_SEVERAL_TREES, WideNodes
 from kinwalk.sources.scratch import Staged, stage
 
 LONGEST_ARRAY = 2**30
+AUDITED_SOURCES = 1000
+# One pass over sorted signatures costs about as much as comparing each with this many targets.
+PASS_COST = 16_000
 
 
 class WideSearch:
-    """A search for the `k` best among the leaves in `targets` (column `node`; None for all)."""
+    """An exact search for the `k` best among the leaves in `targets` (column `node`; None for all)."""
 
     def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None):
         self._forest, self._weights, self._targets = forest, weights, targets
         self._k = min(k, LONGEST_ARRAY)
         self._wide = WideNodes(forest, weights, targets, min_width=k)
 
-    def partners(self, sources: DataFrame, tolerance: float = 0.0) -> DataFrame:
-        """`(src, partners)`; each ranked list holds at least 1 - `tolerance` of the best total."""
+    def partners(self, sources: DataFrame) -> DataFrame:
+        """One row `(src, partners)` per source, with its `(dst, weight, score)` entries in rank order."""
         narrow = self._rank(self._wide.narrow_pairs(sources))
         found = stage(self._merge(narrow, self._smallest_below(sources)))
-        unsettled = Staged(self._unsettled(found, tolerance))
+        unsettled = Staged(self._unsettled(found))
         if unsettled.count:
-            found = self._merge(found, self._far_partners(unsettled.rows))
-        if tolerance:
-            # Where the search stopped early, a partner taken to be of the second kind may be worth more.
-            credit = self._weights.credit("depth", "height")
-            met = meetings_of_pairs(self._forest, found.select("src", "dst"))
-            found = self._rank(met.groupBy("src", "dst").agg(F.expr(f"sum({credit}) AS weight")))
+            found = self._complete(found, unsettled)
 
         partner = f"struct(dst, weight, {self._weights.score('weight')} AS score) AS partner"
         in_order = f"sort_array(collect_list(if(dst IS NULL, NULL, struct(rank, {partner}))))"
@@ -77,24 +77,59 @@ class WideSearch:
             .selectExpr("leaf AS src", f"explode(slice(heads, 1, {self._k + 1})) AS dst", "credit AS weight")
         )
 
-    def _unsettled(self, found: DataFrame, tolerance: float) -> DataFrame:
+    def _unsettled(self, found: DataFrame) -> DataFrame:
         """The signatures of the sources whose list a partner of the third kind could improve."""
-        signatures = self._wide.signatures.where(IN_SEVERAL_TREES)
-        could_improve = "min(weight) <= max(reach)"
-        if tolerance:
-            could_improve = f"sum(double(weight)) < {1 - tolerance}D * sum(double(greatest(weight, reach)))"
-        verdicts = (
-            found.join(signatures.selectExpr("leaf AS src", "reach"), "src")
-            .groupBy("src")
-            .agg(F.expr(f"{could_improve} AS is_open"))
-        )
-        return of_leaves(signatures, verdicts.where("is_open").selectExpr("src AS node"))
+        lowest = found.groupBy(F.expr("src AS leaf")).agg(F.expr("min(weight) AS lowest"))
+        return self._wide.signatures.where(IN_SEVERAL_TREES).join(lowest, "leaf").where("lowest <= reach")
+
+    def _complete(self, found: DataFrame, unsettled: Staged) -> DataFrame:
+        return self._merge(found, self._far_partners(unsettled.rows, self._wide.compare))
 
-    def _far_partners(self, unsettled: DataFrame) -> DataFrame:
+    def _far_partners(self, unsettled: DataFrame, compare: Callable[..., DataFrame]) -> DataFrame:
         n_best = self._k + 1
         stand_ins = stage(skew.top_n(unsettled, ["twins"], "leaf", 1))
         targets = skew.top_n(of_leaves(self._wide.signatures, self._targets), ["twins"], "leaf", n_best)
-        found = self._wide.compare(stand_ins, targets, partial(best_in_tile, n_best=n_best), BEST_SCHEMA)
+        found = compare(stand_ins, targets, partial(best_in_tile, n_best=n_best), BEST_SCHEMA)
         best = skew.top_n(found.repartition("src").distinct(), ["src"], "weight DESC, dst", n_best)
         shared = stage(best.hint("merge").join(stand_ins.selectExpr("leaf AS src", "twins"), "src").drop("src", "rank"))
         return unsettled.join(shared, "twins").selectExpr("leaf AS src", "dst", "weight")
+
+
+class NearlyBestSearch(WideSearch):
+    """A search that may fall short of the best total score by the share `tolerance`.
+
+    Each pass compares a signature only with those that sort next to it, which takes linear time. A
+    sample of the sources is also searched exactly, as an audit. The passes end when the sample meets
+    the tolerance with a fifth to spare, and hardly any of its lists falls four times as far short.
+    If that would cost more than the exact search, the exact search takes over.
+    """
+
+    def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None, tolerance: float):
+        super().__init__(forest, weights, k, targets)
+        self._tolerance = tolerance
+
+    def _complete(self, found: DataFrame, unsettled: Staged) -> DataFrame:
+        n_passes = unsettled.count // PASS_COST
+        if n_passes < 2:
+            return super()._complete(found, unsettled)
+        audited = Staged(unsettled.rows.orderBy(F.xxhash64("leaf"), "leaf").limit(AUDITED_SOURCES))
+        so_far = found.join(audited.rows.selectExpr("leaf AS src"), "src", "left_semi")
+        ideal = stage(_totals(super()._complete(so_far, audited), "ideal"))
+        for shuffle in range(n_passes):
+            nearby = self._far_partners(unsettled.rows, partial(self._wide.compare_nearby, shuffle=shuffle))
+            found = stage(self._merge(found, nearby))
+            if self._passes_audit(found, ideal):
+                # Without the exact search, a partner taken to be of the second kind may be worth more.
+                return self._rank(self._wide.at_least_wide_weight(found))
+        return super()._complete(found, unsettled)
+
+    def _passes_audit(self, found: DataFrame, ideal: DataFrame) -> bool:
+        totals = _totals(found.join(ideal, "src", "left_semi"), "reached").join(ideal, "src")
+        shortfall, share_far_short = totals.selectExpr(
+            "1 - sum(reached) / sum(ideal)", f"avg(int(reached < {1 - 4 * self._tolerance}D * ideal))"
+        ).first()
+        return shortfall <= 0.8 * self._tolerance and share_far_short <= self._tolerance / 2
+
+
+def _totals(lists: DataFrame, name: str) -> DataFrame:
+    return lists.groupBy("src").agg(F.expr(f"sum(double(weight)) AS {name}"))

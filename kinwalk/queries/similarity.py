@@ -36,7 +36,7 @@ def top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-10 lists that may settle for 95% of the best total where subtrees are very wide."""
+    """Top-10 lists that settle for 95% of the best total score where subtrees are too wide to scan."""
     return neighbors.top_k_similar(inputs.stored_forest(spark, data_dir), 10, tolerance=0.05).drop("weight")
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, strategies
 
 from kinwalk.functions.weights import Scoring, Weights
-from kinwalk.operators import root_groups, wide_nodes
+from kinwalk.operators import root_groups, wide_nodes, wide_search
 from kinwalk.operators.connectivity import similarity_clusters
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.neighbors import top_k_similar
@@ -61,16 +62,21 @@ def test_sources_and_targets_narrow_the_lists(spark, forest, request, wide):
     assert_rows(found.drop("weight"), [*expected, ("alone", None, None, None), ("pair a", None, None, None)])
 
 
-@pytest.mark.parametrize("tolerance", [0.05, 0.5])
-def test_tolerant_lists_are_full_truly_scored_and_nearly_best(forest, everything_is_large, tolerance):
+def test_tolerant_lists_are_full_truly_scored_and_nearly_best(forest, everything_is_large, monkeypatch):
+    monkeypatch.setattr(wide_nodes, "SIGNATURES_PER_RUN", 24)
+    monkeypatch.setattr(wide_search, "PASS_COST", 5)
     true_scores = brute_force.scores(LINKS)
     lists = defaultdict(list)
-    for src, _, dst, score, _ in sorted(rows_of(top_k_similar(forest, 5, tolerance=tolerance))):
+    for src, _, dst, score, _ in sorted(rows_of(top_k_similar(forest, 5, tolerance=0.05))):
         assert score == pytest.approx(float(true_scores[src][dst]))
         lists[src].append((-score, dst))
+    totals = []
     for src, best in brute_force.top_k(true_scores, 5).items():
         assert lists[src] == sorted(set(lists[src])) and len(lists[src]) == len(best)
-        assert -sum(score for score, _ in lists[src]) >= (1 - tolerance) * sum(score for _, score in best)
+        totals.append((-sum(score for score, _ in lists[src]), sum(score for _, score in best)))
+    reached, ideal = np.array(totals).T
+    assert 0.95 <= reached.sum() / ideal.sum() < 0.9999
+    assert np.mean(reached >= 0.8 * ideal) >= 0.95
 
 
 def test_score_table_is_whole_below_wide_roots(forest, everything_is_large):
