@@ -32,6 +32,7 @@ NARROW_NODE = 64
 SOURCES_PER_TILE = 8192
 TARGETS_PER_TILE = 32768
 SIGNATURES_PER_RUN = 10_000
+RUNS_PER_TASK = 50
 COMPARISONS_PER_TASK = 250_000_000
 # Shipping a signature to a tile costs about as much as this many comparisons in it.
 SHIPPING_COST = 2000
@@ -119,7 +120,8 @@ class WideNodes:
         both = sources.selectExpr("leaf", "signature", "trees", "true AS is_source")
         both = both.union(targets.selectExpr("leaf", "signature", "trees", "false"))
         both = Staged(both.where(IN_SEVERAL_TREES).selectExpr("*", key))
-        n_tasks = skew.task_count(both.rows, both.count, skew.GROUP_LIMIT)
+        n_runs = math.ceil(both.count / SIGNATURES_PER_RUN)
+        n_tasks = min(n_runs, skew.task_count(both.rows, n_runs, RUNS_PER_TASK))
         # The ranges are found from a sample, which the start of the key keeps small.
         in_order = both.rows.repartitionByRange(n_tasks, F.slice("key", 1, 32), "leaf").sortWithinPartitions("key")
         return in_order.drop("key").mapInArrow(
