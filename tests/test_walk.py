@@ -69,7 +69,8 @@ def test_advancing_a_stored_forest_continues_the_same_walk(spark):
     stored = [link for link in brute_force.links_of(steps) if link[1] <= 3] + [(0, 1, "gone", "gone")]
     forest = Forest.from_links(spark.createDataFrame(stored, LINKS))
     expected = [(t, d - 1, child, via, parent) for t, d, child, via, parent in steps if d == 4 or parent is None]
-    assert_rows(advance_roots(forest, spark.createDataFrame(edges, GRAPH)), [*expected, (0, 1, "gone", None, None)])
+    advanced = advance_roots(forest, spark.createDataFrame(edges, GRAPH), seed=42)
+    assert_rows(advanced, [*expected, (0, 1, "gone", None, None)])
 
 
 def test_graph_without_edges_gives_no_lists(spark):
