@@ -83,7 +83,8 @@ def _parser() -> argparse.ArgumentParser:
 
     summary = "merge updates into the catalogue, walk it and publish new lists"
     folders = {"catalog": "folder of the stored catalogue", "published": "folder of the published lists"}
-    sub = command("refresh", summary, _refresh, input=f"{export}; read on the first run only", **folders)
+    sub = command("refresh", summary, _refresh, **folders)
+    sub.add_argument("--input", help=f"{export}; a catalogue takes in only the first that it is given")
     sub.add_argument("--updates", nargs=2, action="append", default=[], metavar=("BATCH_NAME", "PARQUET"))
     _add_walk_options(sub)
 
@@ -133,7 +134,8 @@ def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     albums = Catalog(spark, options.catalog)
-    albums.load_export(read_lines(spark, options.input))
+    if options.input:
+        albums.load_export(read_lines(spark, options.input))
     for batch, path in options.updates:
         albums.apply_updates(batch, spark.read.parquet(path))
     job = similarity_job.SimilarityJob(sizes=((options.trees, options.depth),), seed=options.seed)
