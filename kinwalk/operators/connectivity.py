@@ -13,36 +13,46 @@ from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
 from kinwalk.operators.skew import splittable
 from kinwalk.operators.wide_nodes import WideNodes
-from kinwalk.sources.scratch import Staged, stage
+from kinwalk.sources.scratch import Staged, distil, stage
+
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`(vertex, leader)` for the ends of `links(a, b)`; connected vertices share their leader.
 
     Each pass gives the vertices fresh random priorities. Every task merges what is connected among
-    its own edges, each vertex joins the best leader that any task offers it, and the edges move to
-    the leaders. A constant share of the vertices disappears per pass, so even a long chain takes
-    a logarithmic number of passes.
+    its own edges, each vertex joins the best leader that any task offers it, and the offers, moved
+    to the leaders, are the next edges. A hub therefore leaves a task as one row. A constant share of
+    the vertices disappears per pass, so even a long chain takes a logarithmic number of passes.
     """
+    return distil(lambda: _contract(links))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    kind = links.schema["a"].dataType.simpleString()
     remaining = Staged(links)
     merges = []
     while remaining.count or not merges:
         priorities = [f"xxhash64({len(merges)}, {end}) AS {end}_priority" for end in "ab"]
-        offers = remaining.rows.selectExpr("a", "b", *priorities).mapInArrow(
-            local_leaders, "vertex string, priority bigint, leader string"
-        )
-        merges.append(stage(offers.groupBy("vertex").agg(F.expr("min_by(leader, priority) AS leader"))))
-        moved = remaining.rows
+        packed = remaining.rows.coalesce(remaining.count // LINKS_PER_TASK + 1).selectExpr("a", "b", *priorities)
+        offers = Staged(packed.mapInArrow(local_leaders, f"vertex {kind}, priority bigint, leader {kind}"))
+        remaining.discard()
+        chosen = Staged(offers.rows.groupBy("vertex").agg(F.expr("min_by(leader, priority) AS leader")))
+        merges.append(chosen.rows)
+        if chosen.count == offers.count:
+            break
+        moved = offers.rows.selectExpr("vertex AS a", "leader AS b")
         for end in "ab":
-            moved = moved.join(merges[-1].toDF(end, f"{end}_leader"), end)
+            moved = moved.join(chosen.rows.toDF(end, f"{end}_leader"), end)
         moved = moved.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
-        previous, remaining = remaining, Staged(moved.where("a <> b").distinct())
-        previous.discard()
+        remaining = Staged(moved.where("a <> b").distinct())
+        offers.discard()
 
     leaders = merges.pop()
     while merges:
         merged = merges.pop().join(leaders.toDF("leader", "final"), "leader", "left")
-        leaders = stage(merged.selectExpr("vertex", "coalesce(final, leader) AS leader"))
+        leaders = merged.selectExpr("vertex", "coalesce(final, leader) AS leader")
     return leaders
 
 

@@ -14,6 +14,8 @@ GROUP_LIMIT = 500_000
 # Pairs are made in square tiles of about this many members a side.
 TILE_SIDE = 512
 PAIRS_PER_TASK = 4_000_000
+# A key with no more rows than this is never salted.
+LEAST_SHARE = 256
 
 
 def task_count(rows: DataFrame, n_units: int, units_per_task: int) -> int:
@@ -40,6 +42,25 @@ def splittable(totals: DataFrame, key: str) -> DataFrame:
     return totals.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, member: str, how: str = "inner") -> DataFrame:
+    """Join rows, in which `key` may be hot, with `totals`: a row per key, with its `n_members` rows counted.
+
+    The rows of a hot key are salted by `member`, columns that vary among them, and its totals are
+    copied to every salt. A key is hot if it holds over a quarter of an even partition, so at most
+    four keys a partition are, and their list can be broadcast.
+    """
+    counted = Staged(totals, n_joined="sum(n_members)", largest="max(n_members)")
+    share = max(LEAST_SHARE, math.ceil((counted.measures["n_joined"] or 0) / (4 * _shuffle_width(rows))))
+    if (counted.measures["largest"] or 0) <= share:
+        return rows.join(counted.lookup(), key, how)
+
+    n_salts = f"greatest(ceil(n_members / {share}), 1)"
+    hot = F.broadcast(counted.rows.where(f"n_members > {share}").selectExpr(key, f"{n_salts} AS n_salts"))
+    salted = rows.join(hot, key, "left").withColumn("salt", F.expr(f"pmod(xxhash64({member}), coalesce(n_salts, 1))"))
+    copied = counted.lookup().withColumn("salt", F.expr(f"explode(sequence(0L, {n_salts} - 1))"))
+    return salted.join(copied, [key, "salt"], how).drop("n_salts", "salt")
+
+
 def top_n(rows: DataFrame, keys: list[str], order: str, n: int) -> DataFrame:
     """The first `n` rows of each group in the SQL ordering `order`, with `rank` from 1.
 

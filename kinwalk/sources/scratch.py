@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from kinwalk.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A stored table within both bounds may be broadcast.
+LOOKUP_ROWS = 1_000_000
+LOOKUP_BYTES = 8 << 20
 
 _made_in_scope: ContextVar[list[Staged] | None] = ContextVar("made_in_scope", default=None)
 
@@ -64,6 +67,11 @@ class Staged:
         """The rows in another session. A stream's own session runs without adaptive execution."""
         return spark.read.schema(self.rows.schema).parquet(self._folder.toString())
 
+    def lookup(self) -> DataFrame:
+        """The rows as the small side of a join: broadcast if their measured size allows, else shuffled."""
+        n_bytes = self._file_system.getContentSummary(self._folder).getLength()
+        return F.broadcast(self.rows) if self.count <= LOOKUP_ROWS and n_bytes <= LOOKUP_BYTES else self.rows
+
     def discard(self) -> None:
         """Free the space early, once nothing will read these rows again."""
         self._file_system.delete(self._folder, True)
@@ -88,6 +96,17 @@ def scratch_scope() -> Iterator[None]:
             staged.discard()
 
 
+def distil(work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of `work`, and free all that was staged on the way to it."""
+    outer = _made_in_scope.get()
+    with scratch_scope():
+        result = Staged(work())
+        _made_in_scope.get().remove(result)
+    if outer is not None:
+        outer.append(result)
+    return result.rows
+
+
 def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, n_steps: int) -> DataFrame:
     """Apply `step` repeatedly, storing each state and freeing the one before it."""
     previous = None
