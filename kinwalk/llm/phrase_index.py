@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count, pairwise
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -48,7 +48,7 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, path: str | None = None) -> PhraseIndex:
         """Index all words of `docs` into a new Parquet table at `path`, or else in scratch space."""
         texts = batches.texts_of(docs).selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-        postings = batches.map_slices(texts, partial(_invert, count()), _POSTINGS, SEGMENT_BYTES)
+        postings = batches.map_slices(texts, partial(_invert, iter(range(1 << 32))), _POSTINGS, SEGMENT_BYTES)
         return cls(write_table(postings, path) if path else stage(postings))
 
     @classmethod

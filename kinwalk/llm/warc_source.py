@@ -1,6 +1,6 @@
 """The Python data source `warc`, for reading and writing web archives.
 
-After `register(spark)`, use `spark.read.format("warc").load(path)` and `rows.write.format("warc")`.
+Use `read_warc`, or after `register(spark)` also `spark.read.format("warc")` and `rows.write.format("warc")`.
 Paths are opened with PyArrow, so they may be on any file system that it knows.
 
 Reading plans partitions of whole files. Predicates on the record type and the other header columns are
@@ -21,7 +21,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,9 +40,11 @@ FIELDS = {
     "content_type": "Content-Type",
 }
 HEADER_COLUMNS = {**dict.fromkeys(FIELDS, "string"), "content_length": "bigint", "file": "string", "offset": "bigint"}
-COLUMNS = {**HEADER_COLUMNS, "headers": "map<string, string>", "http_head": "string", "payload": "binary"}
+BLOCK_COLUMNS = {"http_head": "string", "payload": "binary"}
+COLUMNS = {**HEADER_COLUMNS, "headers": "map<string, string>", **BLOCK_COLUMNS}
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_OWN_FIELDS = {"content-length", *map(str.lower, FIELDS.values())}
 _BATCH_BYTES = 4 << 20
 _COMPARISONS = {
     source.EqualTo: operator.eq,
@@ -61,6 +63,21 @@ def register(spark: SparkSession) -> None:
     """Make the format known to a session, and switch on predicate push-down for Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # A writer looks for Python formats in its thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+
+
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", with_blocks: bool = True) -> DataFrame:
+    """The records below `path` that meet `where`; without blocks, only their headers are read.
+
+    Spark 4.1 keeps one planned reader for each `load`. A loaded frame that is used twice thus applies the
+    predicates pushed down by one use to the other too, and loses rows. The frame returned here is safe
+    to reuse: `where` is pushed down, and a filter that Spark cannot move keeps later predicates out.
+    """
+    register(spark)
+    columns = (f"{name} {kind}" for name, kind in COLUMNS.items() if with_blocks or name not in BLOCK_COLUMNS)
+    records = spark.read.format("warc").schema(", ".join(columns)).load(path)
+    return records.where(where).where("spark_partition_id() >= 0")
 
 
 class WarcDataSource(source.DataSource):
@@ -90,7 +107,7 @@ class WarcReader(source.DataSourceReader):
         if unknown := set(schema.names) - set(COLUMNS):
             raise ValueError(f"archives have no columns {sorted(unknown)}")
         self._path, self._schema, self._partition_bytes = path, to_arrow_schema(schema), partition_bytes
-        self._with_blocks = not {"payload", "http_head"}.isdisjoint(schema.names)
+        self._with_blocks = not BLOCK_COLUMNS.keys().isdisjoint(schema.names)
         self._filters: list[source.Filter] = []
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
@@ -198,9 +215,6 @@ class WarcWriter(source.DataSourceArrowWriter):
         return warc_records.gzip_member(record) if self._gzip else record
 
 
-_OWN_FIELDS = {"content-length", *map(str.lower, FIELDS.values())}
-
-
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
 

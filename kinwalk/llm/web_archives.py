@@ -44,8 +44,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     `refers_to` is a page id. A revisit has no `payload`, but the length and the digest of its original's.
     """
-    warc_source.register(spark)
-    records = spark.read.format("warc").load(path).where("record_type IN ('response', 'revisit')")
+    records = warc_source.read_warc(spark, path, "record_type IN ('response', 'revisit')")
     stated_length = r"try_cast(regexp_extract(http_head, r'(?im)^content-length: *(\d+)') AS bigint)"
     return records.selectExpr(
         "bigint(headers['page-id']) AS page_id",

@@ -74,7 +74,7 @@ def test_scores_equal_the_textbook_recursion(spark, monkeypatch):
         expected = [(*base, *own) for base, *own in zip(unigram_rows(rows, is_training), scores, per_byte)]
         found = rows_of(score_texts(docs, training, depth))
         for got, wanted in zip(sorted(found, key=repr), sorted(expected, key=repr), strict=True):
-            assert got == pytest.approx(wanted, rel=1e-6)
+            assert got[:5] == wanted[:5] and got[5:] == pytest.approx(wanted[5:], rel=1e-6)
 
     def check_training_bits():
         counts = term_sums.count_terms(docs.selectExpr("coalesce(text, '') AS text", "true AS training"), byte_grams(2))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kinwalk.llm import queries, queries_sql, warc_source
 from kinwalk.llm.warc_records import format_record, gzip_member, payload_digest, read_records
-from kinwalk.llm.warc_source import WarcReader, WarcWriter
+from kinwalk.llm.warc_source import WarcReader, WarcWriter, read_warc
 from kinwalk.llm.web_archives import read_pages, write_pages
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import at_once, prose
@@ -79,8 +79,9 @@ def test_pushed_predicates_mean_what_they_mean_in_sql(spark, archives):
 
 
 def test_one_frame_can_be_queried_with_and_without_predicates(spark, archives):
-    records = spark.read.format("warc").load(archives)
-    assert [records.where("record_type = 'request'").count(), records.count()] == [4, 16]
+    records = read_warc(spark, archives)
+    requests = records.where("record_type = 'request'")
+    assert [requests.count(), records.count(), records.union(requests).count()] == [4, 16, 20]
 
 
 def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
@@ -88,10 +89,9 @@ def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
     members = [bytearray(gzip_member(record)) for record in RECORDS]
     members[2][20_000:20_100] = bytes(100)
     (tmp_path / "damaged.warc.gz").write_bytes(b"".join(members))
-    warc_source.register(spark)
-    others = spark.read.format("warc").load(str(tmp_path)).where("record_type <> 'response'")
+    others = read_warc(spark, str(tmp_path), "record_type <> 'response'")
     assert_rows(others.select("payload"), [(block,) for block in BLOCKS if block != BLOCKS[2]])
-    assert spark.read.format("warc").schema("record_type string").load(str(tmp_path)).count() == 4
+    assert read_warc(spark, str(tmp_path), with_blocks=False).count() == 4
     with pytest.raises(ValueError):
         list(read_records(io.BytesIO(b"".join(members)), bool))
 
