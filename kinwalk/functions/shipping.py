@@ -10,6 +10,6 @@ from pyspark import cloudpickle
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, instead of by name.
 
-    Those functions may use NumPy, pandas and Arrow, but no other module of this package.
+    Those functions may use NumPy, pandas and Arrow, but of this package only modules that are shipped too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -11,7 +11,7 @@ from kinwalk.operators.forest import Forest
 from kinwalk.operators.graph import SIDES, degrees_by_side
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
-from kinwalk.operators.skew import splittable
+from kinwalk.operators.skew import join_totals, splittable
 from kinwalk.operators.wide_nodes import WideNodes
 from kinwalk.sources.scratch import Staged, distil, stage
 
@@ -65,8 +65,9 @@ def graph_components(edges: DataFrame) -> DataFrame:
         F.expr("min(node) FILTER (WHERE side = 'album') AS component"),
         F.expr("count_if(side = 'album') AS n_albums"),
         F.expr("count_if(side = 'tag') AS n_tags"),
+        F.expr("count(1) AS n_members"),
     )
-    return members.join(splittable(components, "leader"), "leader").drop("leader")
+    return join_totals(members, components, "leader", "node").drop("leader", "n_members")
 
 
 def similarity_clusters(forest: Forest, min_score: float = 0.2, decay: float = 0.8) -> DataFrame:
@@ -82,8 +83,8 @@ def similarity_clusters(forest: Forest, min_score: float = 0.2, decay: float = 0
         .join(leaders, "vertex", "left")
         .selectExpr("vertex AS album", "coalesce(leader, vertex) AS leader")
     )
-    clusters = members.groupBy("leader").agg(F.expr("min(album) AS first_album"), F.expr("count(1) AS n_albums"))
-    return members.join(splittable(clusters, "leader"), "leader").drop("leader")
+    clusters = members.groupBy("leader").agg(F.expr("min(album) AS first_album"), F.expr("count(1) AS n_members"))
+    return join_totals(members, clusters, "leader", "album").selectExpr("album", "first_album", "n_members AS n_albums")
 
 
 def dense_core(sets: DataFrame, min_degree: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinwalk.operators.skew import task_count
 from kinwalk.queries import inputs
 from kinwalk.sources.replay import Inbox
-from kinwalk.sources.scratch import new_folder
+from kinwalk.sources.scratch import Scratch, new_folder, scratch_scope
 from kinwalk.sources.tables import read_table
 from kinwalk.streaming.ingest import CatalogUpdates, EdgeCounts, LineIngest
 from kinwalk.streaming.job import StreamJob
@@ -55,8 +55,9 @@ def stream_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill(job: Callable[[DataFrame, str], StreamJob], log: DataFrame, **layout: str) -> DataFrame:
     """Run the job once per delivery. Each run starts afresh from the progress that the last one saved."""
     folder = new_folder(log.sparkSession, "backfill")
-    inbox = Inbox(log, folder, **layout)
     state_partitions = task_count(log, log.count(), ROWS_PER_STATE_PARTITION)
-    for _ in inbox.deliveries(N_DELIVERIES):
-        job(inbox.stream(), folder).catch_up(state_partitions)
-    return job(inbox.stream(), folder).result()
+    with scratch_scope():
+        inbox = Inbox(log, Scratch(log.sparkSession, "inbox").path, **layout)
+        for _ in inbox.deliveries(N_DELIVERIES):
+            job(inbox.stream(), folder).catch_up(state_partitions)
+        return job(inbox.stream(), folder).result()

@@ -10,7 +10,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOOKUP_ROWS = 1_000_000
 LOOKUP_BYTES = 8 << 20
 
-_made_in_scope: ContextVar[list[Staged] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[Scratch] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,41 +43,54 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/kinwalk-{label}-{uuid.uuid4().hex}"
 
 
-class Staged:
-    """Rows written to a new scratch folder, which is removed when the application ends.
+class Scratch:
+    """A new folder at `path` that is removed when its `scratch_scope`, or else the application, ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = new_folder(spark, label)
+        self._file_system, self._folder = files.locate(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+        if (made := _made_in_scope.get()) is not None:
+            made.append(self)
+
+    def discard(self) -> None:
+        """Free the space early, once nothing will read the folder again."""
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
+
+class Staged(Scratch):
+    """Rows written to a scratch folder.
 
     `measures` are SQL aggregates that are taken during the write, at no extra pass. They are
     in `self.measures`, and the number of rows is `self.count`.
     """
 
     def __init__(self, rows: DataFrame, **measures: str):
-        spark = rows.sparkSession
-        folder = new_folder(spark, "stage")
+        super().__init__(rows.sparkSession, "stage")
         observation = Observation()
         columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-        rows.observe(observation, F.expr("count(1) AS n_rows"), *columns).write.parquet(folder)
-        self._file_system, self._folder = files.locate(spark, folder)
-        self._file_system.deleteOnExit(self._folder)
-        self.rows = spark.read.schema(rows.schema).parquet(folder)
+        rows.observe(observation, F.expr("count(1) AS n_rows"), *columns).write.mode("append").parquet(self.path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
         self.measures = dict(observation.get)
         self.count = self.measures.pop("n_rows")
-        if (made := _made_in_scope.get()) is not None:
-            made.append(self)
 
     def rows_in(self, spark: SparkSession) -> DataFrame:
         """The rows in another session. A stream's own session runs without adaptive execution."""
-        return spark.read.schema(self.rows.schema).parquet(self._folder.toString())
+        return spark.read.schema(self.rows.schema).parquet(self.path)
 
     def lookup(self) -> DataFrame:
         """The rows as the small side of a join: broadcast if their measured size allows, else shuffled."""
         n_bytes = self._file_system.getContentSummary(self._folder).getLength()
         return F.broadcast(self.rows) if self.count <= LOOKUP_ROWS and n_bytes <= LOOKUP_BYTES else self.rows
 
-    def discard(self) -> None:
-        """Free the space early, once nothing will read these rows again."""
-        self._file_system.delete(self._folder, True)
-        self._file_system.cancelDeleteOnExit(self._folder)
-
 
 def stage(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from shared storage."""
@@ -84,27 +98,23 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard on exit all that was staged inside, so that a long-lived process does not pile it up."""
-    made: list[Staged] = []
+def scratch_scope() -> Iterator[Callable[..., Staged]]:
+    """Discard on exit all that was staged inside. Yields a stand-in for `Staged` whose rows outlast the scope."""
+    made: list[Scratch] = []
+    outside = copy_context()
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows, **measures: outside.copy().run(Staged, rows, **measures)
     finally:
         _made_in_scope.reset(token)
-        for staged in made:
-            staged.discard()
+        for scratch in made:
+            scratch.discard()
 
 
 def distil(work: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of `work`, and free all that was staged on the way to it."""
-    outer = _made_in_scope.get()
-    with scratch_scope():
-        result = Staged(work())
-        _made_in_scope.get().remove(result)
-    if outer is not None:
-        outer.append(result)
-    return result.rows
+    with scratch_scope() as keep:
+        return keep(work()).rows
 
 
 def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, n_steps: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text files: the ragged export that comes in, and the lists and matrices that go out.
 
-Ids are written verbatim and unquoted. No writer replaces an existing folder.
+Ids are written verbatim and unquoted, so one with a comma or a line break is refused. No writer
+replaces an existing folder.
 """
 
 from __future__ import annotations
@@ -27,9 +28,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("value AS line")
 
 
-def write_lines(rows: DataFrame, path: str) -> None:
-    """Write the column `line` as a folder of UTF-8 files without header."""
-    rows.select("line").write.text(path)
+def write_lines(rows: DataFrame, path: str, append: bool = False) -> None:
+    """Write the column `line` as a folder of UTF-8 files without header.
+
+    Readers drop U+FEFF at the start of a file as a byte order mark, so one that belongs to the line is doubled.
+    """
+    numbered = rows.selectExpr("line", "monotonically_increasing_id() % shiftleft(1L, 33) AS place")
+    lines = numbered.selectExpr("if(place = 0 AND startswith(line, '\ufeff'), '\ufeff' || line, line)")
+    lines.write.mode("append" if append else "error").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_tag_lists(
@@ -43,7 +49,7 @@ def format_neighbor_lists(lists: DataFrame, style: str = "csv") -> DataFrame:
     """Turn `(src, neighbors)` into `(src, line)`."""
     if style not in LINE_STYLES:
         raise ValueError(f"style must be one of {sorted(LINE_STYLES)}, not {style!r}")
-    return lists.selectExpr("src", f"{LINE_STYLES[style]} AS line")
+    return lists.selectExpr("src", _unambiguous(LINE_STYLES[style], ids="src, neighbors"))
 
 
 def write_neighbor_lists(lists: DataFrame, path: str, style: str = "csv") -> None:
@@ -55,11 +61,16 @@ def write_similarity_matrix(matrix: DataFrame, path: str) -> None:
     """Write `(src, dst, cell, score)` as lines `src,id,score,id,score,...` in cell order."""
     rows = matrix.groupBy("src").agg(F.expr("sort_array(collect_list(struct(cell, dst, score))) AS cells"))
     fields = "transform(cells, cell -> concat(cell.dst, ',', string(cell.score)))"
-    write_lines(rows.selectExpr(f"concat_ws(',', src, {fields}) AS line"), path)
+    write_lines(rows.selectExpr(_unambiguous(f"concat_ws(',', src, {fields})", ids="src, cells.dst")), path)
+
+
+def _unambiguous(line: str, ids: str) -> str:
+    refusal = "raise_error('an id in the line of ' || src || ' holds a comma or a line break; write a table instead')"
+    return rf"if(concat_ws('', {ids}) RLIKE r'[,\r\n]', {refusal}, {line}) AS line"
 
 
 def read_similarity_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written matrix back as `(src, dst, cell, score)`. Its ids must hold no comma."""
+    """Read a written matrix back as `(src, dst, cell, score)`."""
     return (
         read_lines(spark, path)
         .selectExpr("split(line, ',') AS fields")

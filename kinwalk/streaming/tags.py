@@ -16,10 +16,11 @@ from kinwalk.streaming.job import StreamJob
 
 
 class DailyPopularTags(StreamJob):
-    """From taggings, in order of arrival, to the `n` most used tags of each UTC day of event time.
+    """From taggings to the `n` most used tags of each UTC day of event time.
 
     An event that arrives more than `lateness` after it happened goes to the table `too_late`. That
     is decided from the event's own two times, so the cut into batches cannot change the result.
+    There is no watermark, which would drop a file that is delivered out of order; the ids seen are kept.
     """
 
     def __init__(self, taggings: DataFrame, path: str, n: int = 100, lateness: timedelta = timedelta(hours=24)):
@@ -31,10 +32,7 @@ class DailyPopularTags(StreamJob):
         self.too_late = MergeTable(self.spark, f"{path}/too_late", taggings.schema.toDDL())
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        # A copy keeps its original's time of arrival. Anything behind the watermark is therefore a
-        # copy, and the ids from before it can be forgotten.
-        events = complete_edges(source).where("tagged_at IS NOT NULL")
-        return events.withWatermark("received_at", "1 day").dropDuplicates(["tagging_id", "received_at"])
+        return complete_edges(source).where("tagged_at IS NOT NULL").dropDuplicates(["tagging_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.too_late.upsert(number, batch.where(self._is_late))

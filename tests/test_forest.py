@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from kinwalk.functions.weights import Scoring
 from kinwalk.operators import forest as hierarchy
@@ -40,6 +40,17 @@ def test_sizes(forest):
     assert_rows(hierarchy.forest_sizes(forest.links), [(0, 14, 6, 3, 11, 3), (1, 11, 6, 3, 8, 2)])
 
 
+def test_walkers_that_land_together_become_one_node(forest):
+    merged = hierarchy.merge_walkers(forest.links).where("tree = 1").drop("tree")
+    first = [(1, "2", ["2"], "4"), (1, "3", ["1", "3"], "4"), (1, "5", ["4", "5"], None), (1, "6", ["6"], None)]
+    assert_rows(merged, [*first, (2, "4", ["2", "3"], None)])
+
+
+def test_level_profile_counts_pairs_where_they_first_meet(forest):
+    first_tree = [(0, 1, 5, 2, 6, 2, 1), (0, 2, 2, 0, 4, 3, 2), (0, 3, 1, 1, 4, 4, 3)]
+    assert_rows(hierarchy.level_profile(forest), [*first_tree, (1, 1, 4, 2, 6, 2, 2), (1, 2, 1, 1, 3, 3, 2)])
+
+
 def test_ancestors_of_one_leaf(forest, first_leaf):
     path = hierarchy.ancestor_paths(forest, first_leaf).where("tree = 0").drop("tree", "leaf")
     assert_rows(path, [(1, "2", "1", False), (2, "5", "2", False), (3, "6", "5", True)])
@@ -102,6 +113,21 @@ def test_matrix_is_dense_in_popularity_order_and_never_overwritten(spark, forest
         text.write_similarity_matrix(matrix, folder)
 
 
+def test_a_leading_zero_width_space_survives_in_any_line(spark, tmp_path):
+    lines = [("\ufeffa,x",), ("\ufeffb,x",), ("c,x",), ("\ufeff",)]
+    text.write_lines(spark.createDataFrame(lines, "line string"), str(tmp_path / "lines"))
+    assert_rows(text.read_lines(spark, str(tmp_path / "lines")), lines)
+
+
+def test_ids_that_would_make_a_line_ambiguous_are_refused(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="comma or a line break"):
+        lists = spark.createDataFrame([("a", ["rock, pop"])], "src string, neighbors array<string>")
+        text.write_neighbor_lists(lists, str(tmp_path / "lists"))
+    with pytest.raises(SparkRuntimeException, match="comma or a line break"):
+        matrix = spark.createDataFrame([("two\nlines", "a", 1, 0.0)], "src string, dst string, cell int, score double")
+        text.write_similarity_matrix(matrix, str(tmp_path / "matrix"))
+
+
 def test_stored_forest_round_trip(spark, forest, tmp_path):
     path = str(tmp_path / "forest")
     with pytest.raises(FileNotFoundError):

@@ -15,6 +15,17 @@ def hot_rows(spark, n):
     return spark.range(n).selectExpr("if(id % 3 = 0, -1, id % 50) AS key", "id AS member", "1 + id % 4 AS weight")
 
 
+def test_totals_reach_a_hot_key_in_many_tasks(spark, everything_is_large):
+    rows = hot_rows(spark, 3000)
+    totals = rows.groupBy("key").count().toDF("key", "n_members").where("key <> 7")
+    with session_settings(spark, NO_COALESCING | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = skew.join_totals(rows, totals, "key", "member", "left")
+        joined = rows_of(salted.selectExpr("*", "spark_partition_id()"))
+    sizes = Counter(row[0] for row in joined)
+    assert len(joined) == 3000 and all(row[3] == (None if row[0] == 7 else sizes[row[0]]) for row in joined)
+    assert max(Counter(row[4] for row in joined if row[0] == -1).values()) < sizes[-1] / 2
+
+
 def test_running_total_shares_out_a_hot_key(spark):
     with session_settings(spark, NO_COALESCING):
         placed = skew.running_total(hot_rows(spark, 3000), "key", "member", "weight")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kinwalk.operators.forest import Forest
 from kinwalk.sources.merge_table import MergeTable
 from kinwalk.sources.replay import Inbox
-from kinwalk.streaming.ingest import EdgeCounts, LineIngest
+from kinwalk.streaming.ingest import CatalogUpdates, EdgeCounts, LineIngest
+from kinwalk.streaming.requests import RequestAnswers
 from kinwalk.streaming.tags import DailyPopularTags, TagCooccurrence
+from tests.brute_force import LINKS
 from tests.compare import assert_rows
 
 TAGGINGS = "delivery int, tagging_id bigint, album string, tag string, tagged_at timestamp, received_at timestamp"
@@ -68,6 +72,27 @@ def test_exactly_the_events_over_a_day_late_are_set_aside(spark, run_with_a_cras
     assert_rows(job.too_late.read().select("tagging_id"), [(4,)])
 
 
+def test_a_file_delivered_days_out_of_order_still_counts(spark, run_with_a_crash):
+    log = [(0, 1, "a", "x", hour(240), hour(241)), (1, 2, "a", "y", hour(1), hour(2))]
+    job = run_with_a_crash(DailyPopularTags, spark.createDataFrame(log, TAGGINGS))
+    assert_rows(job.result(), [(date(2025, 3, 11), 1, "x", 1), (date(2025, 3, 1), 1, "y", 1)])
+
+
+def test_the_latest_change_wins_whenever_it_arrives(spark, run_with_a_crash):
+    updates = [(0, 1, "a,new", hour(9)), (0, 2, "b,x", hour(1)), (1, 3, "a,old", hour(2)), (1, 4, "b,-1", hour(3))]
+    schema = "delivery int, update_id bigint, line string, changed_at timestamp"
+    job = run_with_a_crash(CatalogUpdates, spark.createDataFrame([*updates, (1, *updates[1][1:])], schema))
+    assert_rows(job.result(), [("a", 1, hour(9), False, ["new"]), ("b", 4, hour(3), True, [])])
+
+
+def test_each_request_is_answered_once(spark, run_with_a_crash):
+    forest = Forest(spark.createDataFrame([(0, 1, leaf, "a") for leaf in "abc"], LINKS), 1, 1)
+    requests = [(0, 1, "a", 1), (1, 1, "a", 1), (1, 2, "b", None), (1, 3, "z", 5), (1, 4, None, 5)]
+    log = spark.createDataFrame(requests, "delivery int, request_id bigint, album string, list_size int")
+    job = run_with_a_crash(partial(RequestAnswers, forest=forest), log)
+    assert_rows(job.result(), [(1, "ok", ["b"]), (2, "ok", ["a", "c"]), (3, "unknown", []), (4, "invalid", [])])
+
+
 def test_tags_pair_up_across_batches_once(spark, run_with_a_crash):
     edges = [(0, "a", "x"), (0, "a", "y"), (0, "b", "y"), (1, "a", "x"), (1, "a", ""), (1, "b", "x"), (1, "b", "z")]
     job = run_with_a_crash(TagCooccurrence, spark.createDataFrame(edges, "delivery int, album string, tag string"))
