@@ -11,7 +11,12 @@ from kinwalk.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 # The columns that follow `src`. `n_met` counts the partners before the cut to the best k.
-PARTNER_COLUMNS = "n_met bigint, partners array<struct<dst string, weight bigint, score double, trees_met int>>"
+PARTNER_COLUMNS = "n_met bigint, partners array<struct<dst string, weight {}, score double, trees_met int>>"
+
+
+def weight_column(weights: np.ndarray) -> pa.Array:
+    """Machine words as `bigint`, and Python's own integers as `decimal(38, 0)`."""
+    return pa.array(weights.tolist(), pa.decimal128(38)) if weights.dtype == object else pa.array(weights, pa.int64())
 
 
 class BucketScorer:
@@ -51,8 +56,9 @@ class BucketScorer:
             lengths = np.minimum(n_met, self._k)
             run, step = _runs(lengths)
             chosen = ranked[firsts[run] + step]
+        scores = weights[chosen].astype(np.float64) / self._divisor
         partners = pa.StructArray.from_arrays(
-            [roots.names.take(dst[chosen]), weights[chosen], weights[chosen] / self._divisor, trees_met[chosen]],
+            [roots.names.take(dst[chosen]), weight_column(weights[chosen]), scores, trees_met[chosen]],
             ["dst", "weight", "score", "trees_met"],
         )
         lists = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), partners)

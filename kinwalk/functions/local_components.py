@@ -30,6 +30,16 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _leaders_of(pa.concat_batches(held))
 
 
+def unite(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each vertex's smallest connected vertex so far, the same after the edges `(a, b)` are added."""
+    while (apart := leader[a] != leader[b]).any():
+        a, b = leader[a[apart]], leader[b[apart]]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := leader[leader], leader):
+            leader = jumped
+    return leader
+
+
 def _leaders_of(edges: pa.RecordBatch) -> pa.RecordBatch:
     ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
     codes = ends.indices.to_numpy()
@@ -38,12 +48,6 @@ def _leaders_of(edges: pa.RecordBatch) -> pa.RecordBatch:
     order = np.argsort(priorities)
     a, b = np.argsort(order)[codes].reshape(2, -1)
 
-    leader = np.arange(len(order))
-    while len(a):
-        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(jumped := leader[leader], leader):
-            leader = jumped
-        apart = leader[a] != leader[b]
-        a, b = leader[a[apart]], leader[b[apart]]
+    leader = unite(np.arange(len(order)), a, b)
     names = ends.dictionary.take(order)
     return pa.record_batch({"vertex": names, "priority": priorities[order][leader], "leader": names.take(leader)})

@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from kinwalk.functions.leaf_runs import weight_column
+from kinwalk.functions.local_components import unite
 from kinwalk.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BEST_SCHEMA = "src string, dst string, weight bigint"
+BEST_SCHEMA = "src string, dst string, weight {}"
 LINK_SCHEMA = "src string, dst string"
 # Sources are taken a few at a time, so that their weights stay in the processor's cache.
 CELLS_AT_ONCE = 1 << 19
@@ -21,25 +23,24 @@ CELLS_AT_ONCE = 1 << 19
 def best_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, n_best: int) -> pa.Table:
     """Each source's `n_best` targets by weight, then id."""
     targets = targets.sort_by("leaf")
-    found = [np.empty((3, 0), dtype=np.int64)]
+    found = [(np.arange(0), np.arange(0), gains[:0])]
     for first, weights in _weights(sources, targets, gains):
-        rows, columns, best = _best_cells(weights, n_best)
-        found.append(np.stack([first + rows, columns, best]))
-    rows, columns, best = np.hstack(found)
-    return pa.table({"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(columns), "weight": best})
+        rows, columns, best = best_cells(weights, n_best, least=1)
+        found.append((first + rows, columns, best))
+    rows, columns, best = map(np.concatenate, zip(*found))
+    ends = {"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(columns)}
+    return pa.table({**ends, "weight": weight_column(best)})
 
 
 def links_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, min_weight: int) -> pa.Table:
-    """A few links that connect the same leaves as all pairs of `min_weight` or more do."""
-    leader, links = np.arange(len(targets)), []
+    """At most a link per leaf, which connect the same leaves as all pairs of `min_weight` or more do."""
+    leaves = pa.chunked_array([*sources["leaf"].chunks, *targets["leaf"].chunks], pa.string())
+    leader = np.arange(len(leaves))
     for first, weights in _weights(sources, targets, gains):
-        for row, is_strong in enumerate(weights >= min_weight, first):
-            joined = np.unique(leader[is_strong])
-            links += [(row, column) for column in joined]
-            if len(joined) > 1:
-                leader[np.isin(leader, joined)] = joined[0]
-    rows, columns = np.array(links, dtype=np.int64).reshape(-1, 2).T
-    return pa.table({"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(columns)})
+        rows, columns = np.nonzero(weights >= min_weight)
+        leader = unite(leader, first + rows, len(sources) + columns)
+    led = np.flatnonzero(leader != np.arange(len(leaves)))
+    return pa.table({"src": leaves.take(led), "dst": leaves.take(leader[led])})
 
 
 def summarise_runs(
@@ -80,10 +81,10 @@ def _distinct(chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chains[examples], chain_of
 
 
-def _best_cells(weights: np.ndarray, n_best: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each row's `n_best` positive cells; ties go to the earlier column."""
+def best_cells(weights: np.ndarray, n_best: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of each row's `n_best` cells of `least` or more; ties go to the earlier column."""
     n_best = min(n_best, weights.shape[1])
-    cutoffs = np.maximum(np.partition(weights, -n_best, axis=1)[:, [-n_best]], 1)
+    cutoffs = np.maximum(np.partition(weights, -n_best, axis=1)[:, [-n_best]], least)
     rows, columns = np.divmod(np.flatnonzero(weights >= cutoffs), weights.shape[1])
     values = weights[rows, columns]
     kept = np.lexsort((-values, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < n_best]

@@ -12,9 +12,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
+
 FIRST_MEETING = "first"
 EVERY_MEETING = "all"
-LARGEST_WEIGHT = 2**63 - 1
+# Per SQL type of a weight, the largest value that it holds.
+CAPACITY = {"bigint": 2**63 - 1, "decimal(38, 0)": 10**38 - 1}
+# A type is chosen with room for the sum of this many of the highest weights.
+HEADROOM = 256
 
 
 @dataclass(frozen=True)
@@ -42,23 +47,21 @@ class Scoring:
 class Weights:
     """SQL expressions for a scoring rule on a forest of a given size.
 
-    Credits are exact as deep as 64 bits allow (beyond depth 20 for decay 0.8 and 1,000 trees).
-    Deeper ones are rounded to the unit, but kept strictly falling.
+    Credits are always exact. They are 64-bit numbers where those suffice, and otherwise have 38 digits.
+    A setting that needs even more, such as decay 0.9 beyond depth 33, is refused.
     """
 
     def __init__(self, scoring: Scoring, n_trees: int, max_depth: int):
         decay = Fraction(str(scoring.decay))
         self.scoring = scoring
         self.n_trees = max(n_trees, 1)
-        finest = LARGEST_WEIGHT // (self.n_trees * max_depth)
         self.unit = decay.denominator**max_depth
-        if self.unit > finest:
-            exact = max(u for d in range(max_depth) if (u := decay.denominator**d) <= finest)
-            self.unit = finest // exact * exact
-        self.by_depth = [round(decay**depth * self.unit) for depth in range(1, max_depth + 1)] + [0]
-        for i in reversed(range(max_depth)):
-            self.by_depth[i] = max(self.by_depth[i], self.by_depth[i + 1] + 1)
+        self.by_depth = [int(decay**depth * self.unit) for depth in range(1, max_depth + 1)] + [0]
         self.highest = self.n_trees * self.value(1, max_depth)
+        roomy = [sql_type for sql_type, capacity in CAPACITY.items() if self.highest * HEADROOM <= capacity]
+        if not roomy:
+            raise ValueError(f"decay {scoring.decay} has too many digits for exact scores at depth {max_depth}")
+        self.sql_type = roomy[0]
 
     @property
     def divisor(self) -> float:
@@ -73,9 +76,9 @@ class Weights:
     def credit(self, depth: str, height: str) -> str:
         """SQL for `value`."""
         if self.scoring.meeting == FIRST_MEETING:
-            return f"if({depth} <= {height}, {lookup(self.by_depth, f'{depth} - 1')}, 0L)"
+            return f"if({depth} <= {height}, {self.lookup(self.by_depth, f'{depth} - 1')}, 0L)"
         so_far = [0, *accumulate(self.by_depth)]
-        return f"({lookup(so_far, height)} - {lookup(so_far, f'{depth} - 1')})"
+        return f"({self.lookup(so_far, height)} - {self.lookup(so_far, f'{depth} - 1')})"
 
     def gain(self, depth: int, is_root: bool) -> int:
         """A tree node's share, such that a credit is the sum over the nodes two paths share."""
@@ -95,7 +98,10 @@ class Weights:
         """The smallest total of credits that reaches a score."""
         return math.ceil(Fraction(str(score)) * self.unit * self.n_trees)
 
+    def lookup(self, credits: list[int], position: str) -> str:
+        """SQL for the entry of a constant list at a zero-based position."""
+        return f"get(cast(array({', '.join(map(str, credits))}) AS array<{self.sql_type}>), int({position}))"
 
-def lookup(values: list[int], position: str) -> str:
-    """SQL for the entry of a constant list at a zero-based position."""
-    return f"get(array({', '.join(f'{value}L' for value in values)}), int({position}))"
+    def array(self, credits: list) -> np.ndarray:
+        """Credits for use inside a task, as machine words if their sums fit those."""
+        return np.array(credits, np.int64 if self.sql_type == "bigint" else object)

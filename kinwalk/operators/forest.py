@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwalk.sources.scratch import stage
+from kinwalk.sources.scratch import Staged, distil, stage
 
 TREE_NODE = ["tree", "depth", "node"]
 
@@ -59,6 +59,42 @@ class Forest:
             narrowed._paths = of_leaves(self._paths, nodes)
         return narrowed
 
+    def around(self, sources: DataFrame | None) -> Forest:
+        """The forest with `paths` for the leaves that one of `sources` meets, and for no other unless all are traced.
+
+        It climbs from the sources to their roots and descends from there. While the nodes reached are
+        few, each level of links is only scanned, not shuffled.
+        """
+        if sources is None or self._paths is not None:
+            return self
+        narrowed = Forest(self.steps, self.n_trees, self.max_depth)
+        narrowed._paths = distil(lambda: self._paths_below(self._roots_above(sources)))
+        return narrowed
+
+    def _level(self, depth: int) -> DataFrame:
+        return self.links.where(f"depth = {depth}").drop("depth")
+
+    def _roots_above(self, sources: DataFrame) -> list[DataFrame]:
+        """For each depth from 1, the roots `(tree, node)` at which walkers of the sources end."""
+        starts = Staged(sources.selectExpr("node AS child").distinct())
+        taken, roots = Staged(self._level(1).join(starts.lookup(), "child", "left_semi")), []
+        while taken.count and len(roots) + 1 < self.max_depth:
+            reached = taken.lookup().selectExpr("tree", "parent AS child")
+            onward = Staged(self._level(len(roots) + 2).join(reached, ["tree", "child"], "left_semi"))
+            going_on = onward.lookup().selectExpr("tree", "child AS parent")
+            roots.append(taken.rows.join(going_on, ["tree", "parent"], "left_anti"))
+            taken = onward
+        return [links.selectExpr("tree", "parent AS node").distinct() for links in [*roots, taken.rows]]
+
+    def _paths_below(self, roots: list[DataFrame]) -> DataFrame:
+        below = None
+        for depth in range(len(roots), 0, -1):
+            tops = roots[depth - 1].selectExpr("*", "cast(array() AS array<string>) AS path")
+            nodes = Staged(tops if below is None else below.union(tops)).lookup().withColumnRenamed("node", "parent")
+            below = self._level(depth).join(nodes, ["tree", "parent"])
+            below = below.selectExpr("tree", "child AS node", "array_prepend(path, parent) AS path")
+        return below.withColumnRenamed("node", "leaf")
+
     def tree_numbers(self) -> list[int]:
         """The numbers of the `n_trees` trees, in order."""
         return sorted(row.tree for row in self.links.select("tree").distinct().take(self.n_trees))
@@ -85,7 +121,7 @@ class Forest:
         """
 
         def level(depth: int, *columns: str) -> DataFrame:
-            return self.links.where(f"depth = {depth}").selectExpr(*columns, f"parent AS at{depth}")
+            return self._level(depth).selectExpr(*columns, f"parent AS at{depth}")
 
         def starts(depth: int) -> DataFrame:
             return level(depth, "tree", "child AS start", f"{depth - 1} AS start_depth")
@@ -145,10 +181,10 @@ def forest_sizes(links: DataFrame) -> DataFrame:
 
 
 def ancestor_paths(forest: Forest, sources: DataFrame | None = None) -> DataFrame:
-    """Each leaf's way up to its root: `(tree, leaf, depth, node, child, is_root)`."""
+    """Each leaf's way up to its root, or only that of `sources`: `(tree, leaf, depth, node, child, is_root)`."""
     return (
-        of_leaves(forest.paths, sources)
-        .selectExpr("*", "posexplode(path) AS (below, node)")
+        (forest if sources is None else forest.only(sources))
+        .paths.selectExpr("*", "posexplode(path) AS (below, node)")
         .selectExpr(
             "tree",
             "leaf",

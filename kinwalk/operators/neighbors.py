@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kinwalk.functions.weights import Scoring
-from kinwalk.operators.forest import Forest
+from kinwalk.operators.forest import Forest, of_leaves
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
-from kinwalk.operators.wide_search import NearlyBestSearch, WideSearch
+from kinwalk.operators.wide_search import WideSearch
+from kinwalk.sources.scratch import stage
 
 
 def top_k_similar(
@@ -26,8 +30,8 @@ def top_k_similar(
     leaves get a list and which may be on one. A leaf that meets nobody has no row or, with
     `keep_empty`, one that is null except for `src`.
 
-    Below very wide subtrees, a `tolerance` buys linear time by letting the lists' total score fall
-    short of the best by that share (see `NearlyBestSearch`). Listed scores are true ones either way.
+    With a `tolerance`, each entry may fall short of the exact list's by that share, which spares much
+    of the search below wide subtrees (see `WideSearch`). Listed scores are true ones either way.
     """
     ranked = best_partners(forest, k, scoring, sources, targets, tolerance)
     unnest = "posexplode_outer" if keep_empty else "posexplode"
@@ -58,16 +62,26 @@ def best_partners(
 ) -> DataFrame:
     """One row `(src, n_met, partners)` per leaf, with its ranked `(dst, weight, score)` entries.
 
-    Most sources scan their roots. Those below very wide roots are served by a search that does not
-    see all the leaves they meet, so their count of those, `n_met`, is null.
+    An exact list is the same whether its source scans its roots or, below very wide ones, is searched
+    for. A search does not see all the leaves that a source meets, so its count of those, `n_met`, is null.
+    Only the subtrees of the `sources` are traced.
     """
     if k < 1 or not 0 <= tolerance < 1:
         raise ValueError("k must be at least 1, and tolerance from 0 to below 1")
-    weights = weights_for(forest, scoring)
+    forest, weights = forest.around(sources), weights_for(forest, scoring)
+
+    def searched(leaves: DataFrame) -> DataFrame:
+        lists = WideSearch(forest, weights, k, targets, tolerance).partners(leaves)
+        return lists.selectExpr("src", "bigint(NULL) AS n_met", "partners")
+
+    if tolerance:
+        return searched(stage(of_leaves(forest.paths, sources).selectExpr("leaf AS node").distinct()))
     groups = RootGroups(forest, sources, targets)
     ranked = groups.partners(weights, k)
-    if groups.crowded is None:
-        return ranked
-    wanted = (forest, weights, k, targets)
-    search = NearlyBestSearch(*wanted, tolerance) if tolerance else WideSearch(*wanted)
-    return ranked.unionByName(search.partners(groups.crowded), allowMissingColumns=True)
+    return ranked if groups.crowded is None else ranked.unionByName(searched(groups.crowded), allowMissingColumns=True)
+
+
+def neighbors_of(forest: Forest, ids: Sequence[str], k: int = 10, scoring: Scoring = Scoring()) -> DataFrame:
+    """`(src, rank, dst, score)` for a few leaves, at the cost of their own subtrees; nulls if one meets nobody."""
+    sources = forest.links.sparkSession.createDataFrame(pa.table({"node": pa.array(ids, pa.string())}))
+    return top_k_similar(forest, k, scoring, sources, keep_empty=True).drop("weight")

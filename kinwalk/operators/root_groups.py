@@ -11,13 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions.leaf_runs import PARTNER_COLUMNS, BucketScorer
 from kinwalk.functions.paths import shared_prefix
-from kinwalk.functions.weights import LARGEST_WEIGHT, Weights
+from kinwalk.functions.weights import CAPACITY, Weights
 from kinwalk.operators import skew
 from kinwalk.operators.forest import Forest
 from kinwalk.sources.scratch import Staged, stage
@@ -26,6 +25,8 @@ from kinwalk.sources.scratch import Staged, stage
 WIDEST_ROOT = 8192
 MEETINGS_PER_BUCKET = 2_000_000
 BUCKETS_PER_TASK = 16
+# The copies that one row of a root is expanded into hold no more leaves than this.
+LEAVES_COPIED_AT_ONCE = 1 << 20
 
 _ROOT = ["root", "tree", "height"]
 
@@ -57,6 +58,7 @@ class RootGroups:
             members = members.withColumn("is_source", F.expr("is_source AND NOT is_crowded"))
         self._members, self._sizes = members, sizes
         self._n_meetings, self._max_depth = n_meetings or 0, forest.max_depth
+        self._widest = min(widest or 0, WIDEST_ROOT)
 
     def partners(self, weights: Weights, k: int | None = None, min_weight: int = 0) -> DataFrame:
         """One row per source: `src`, `n_met` and its `partners`, each `(dst, weight, score, trees_met)`.
@@ -65,10 +67,12 @@ class RootGroups:
         Spark underestimates the size of this result, so stage it or ask for a merge before a join.
         """
         n_tasks, n_buckets = self._layout(self._n_meetings)
-        roots = self._packed(f"if(is_source, pmod(hash(leaf), {n_buckets}), -1)").selectExpr(
-            "* EXCEPT (root, tree)", "explode(array_remove(array_distinct(buckets), -1)) AS bucket"
-        )
-        return _score_buckets(roots, n_tasks, self._scorer(weights, k, min_weight).score_leaves, "string")
+        roots = self._packed(f"if(is_source, pmod(hash(leaf), {n_buckets}), -1)")
+        roots = roots.selectExpr("*", "array_remove(array_distinct(buckets), -1) AS wanted_in")
+        if self._widest * min(self._widest, n_buckets) > LEAVES_COPIED_AT_ONCE:
+            roots = share_copying(roots, n_tasks)
+        copies = roots.selectExpr("* EXCEPT (root, tree, wanted_in)", "explode(wanted_in) AS bucket")
+        return _score_buckets(copies, n_tasks, self._scorer(weights, k, min_weight).score_leaves, "string", weights)
 
     def bag_partners(self, bags: DataFrame, weights: Weights, k: int) -> tuple[DataFrame, DataFrame | None]:
         """Like `partners` for owners of several leaves, given as distinct rows `(owner, leaf)`.
@@ -80,7 +84,7 @@ class RootGroups:
         loads = places.groupBy("leaf").agg(F.expr("sum(n_leaves) AS load"))
         if self.crowded is not None:
             loads = loads.union(self.crowded.selectExpr("node", f"{MEETINGS_PER_BUCKET + 1}L"))
-        most_leaves = LARGEST_WEIGHT // weights.highest
+        most_leaves = CAPACITY[weights.sql_type] // weights.highest
         fits = f"(load <= {MEETINGS_PER_BUCKET} AND n_leaves <= {most_leaves})"
         owners = Staged(
             bags.join(skew.splittable(loads, "leaf"), "leaf")
@@ -100,7 +104,8 @@ class RootGroups:
             .agg(F.expr("collect_list(struct(owner, leaf)) AS asks"))
         )
         roots = asks.join(self._packed("0").hint("merge"), _ROOT).drop("root", "tree", "buckets")
-        scored = _score_buckets(roots, n_tasks, self._scorer(weights, k, 0).score_bags, dict(bags.dtypes)["owner"])
+        score = self._scorer(weights, k, 0).score_bags
+        scored = _score_buckets(roots, n_tasks, score, dict(bags.dtypes)["owner"], weights)
         return scored, bags.join(heavy, "owner", "left_semi") if owners.measures["n_heavy"] else None
 
     def _layout(self, n_meetings: int) -> tuple[int, int]:
@@ -130,13 +135,24 @@ class RootGroups:
 
     def _scorer(self, weights: Weights, k: int | None, min_weight: int) -> BucketScorer:
         depths = range(self._max_depth + 1)
-        credits = np.array([[weights.value(depth, height) if depth else 0 for height in depths] for depth in depths])
-        return BucketScorer(credits, weights.divisor, weights.scoring.pairs_with_self, k, min_weight)
+        credits = [[weights.value(depth, height) if depth else 0 for height in depths] for depth in depths]
+        return BucketScorer(weights.array(credits), weights.divisor, weights.scoring.pairs_with_self, k, min_weight)
+
+
+def share_copying(roots: DataFrame, n_tasks: int) -> DataFrame:
+    """Cut each packed root's buckets, `wanted_in`, into chunks, and deal the chunks out to the tasks."""
+    length = f"int(greatest({LEAVES_COPIED_AT_ONCE} DIV size(leaves), 1))"
+    return (
+        roots.selectExpr("*", f"explode(sequence(1, size(wanted_in), {length})) AS start")
+        .withColumn("wanted_in", F.expr(f"slice(wanted_in, start, {length})"))
+        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(root, tree) + start DIV {length}, {n_tasks}))"))
+        .drop("start")
+    )
 
 
-def _score_buckets(roots: DataFrame, n_tasks: int, score: Callable, source_type: str) -> DataFrame:
-    buckets = roots.repartitionById(n_tasks, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(lambda rows: score(rows), f"src {source_type}, {PARTNER_COLUMNS}")
+def _score_buckets(roots: DataFrame, n_tasks: int, score: Callable, source_type: str, weights: Weights) -> DataFrame:
+    schema = f"src {source_type}, {PARTNER_COLUMNS.format(weights.sql_type)}"
+    return roots.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(lambda rows: score(rows), schema)
 
 
 def _flag(members: DataFrame, nodes: DataFrame | None, name: str) -> DataFrame:

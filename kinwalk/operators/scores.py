@@ -10,6 +10,7 @@ from kinwalk.functions.weights import Scoring, Weights
 from kinwalk.operators.forest import Forest, of_leaves
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.skew import Pairing, splittable, spread
+from kinwalk.sources.scratch import stage
 
 MOST_TREES_TO_COMBINE = 12
 
@@ -49,11 +50,12 @@ class Meetings:
 
 def first_meetings(forest: Forest, sources: DataFrame | None = None) -> DataFrame:
     """`(tree, src, dst, depth, node)` for each ordered pair of different leaves that merge."""
-    return Meetings(forest, sources).rows().drop("height")
+    return Meetings(forest.around(sources), sources).rows().drop("height")
 
 
 def pair_totals(forest: Forest, weights: Weights, sources: DataFrame | None = None, min_weight: int = 0) -> DataFrame:
     """`(src, dst, weight, trees_met)` for every pair whose credits add up to `min_weight` or more."""
+    forest = forest.around(sources)
     groups = RootGroups(forest, sources)
     totals = groups.partners(weights, min_weight=min_weight).selectExpr("src", "inline(partners)").drop("score")
     if groups.crowded is None:
@@ -128,13 +130,16 @@ def meetings_of_pairs(forest: Forest, pairs: DataFrame) -> DataFrame:
 def score_pairs(forest: Forest, pairs: DataFrame, decay: float = 0.8) -> DataFrame:
     """Add `score` and `trees_met` to rows with `src` and `dst`.
 
-    Both are null unless both ids are leaves, and 0 for leaves that never meet or are equal.
+    Both are null unless both ids are leaves, and 0 for leaves that never meet or are equal. Only the
+    paths of the leaves that are named are traced.
     """
     weights = weights_for(forest, Scoring(decay))
     known = pairs.select("src", "dst").distinct()
     for end in ("src", "dst"):
         known = known.join(splittable(forest.leaves, "node").selectExpr(f"node AS {end}"), end, "left_semi")
-    credits = meetings_of_pairs(forest, known.where("src <> dst")).selectExpr(
+    known = stage(known)
+    named = forest.only(known.selectExpr("explode(array(src, dst)) AS node").distinct())
+    credits = meetings_of_pairs(named, known.where("src <> dst")).selectExpr(
         "src", "dst", f"{weights.credit('depth', 'height')} AS credit"
     )
     scored = (

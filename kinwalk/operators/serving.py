@@ -9,7 +9,7 @@ from kinwalk.operators.forest import Forest
 from kinwalk.operators.neighbors import neighbor_lists, top_k_similar
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import similarity_scores, weights_for
-from kinwalk.operators.skew import Pairing, splittable, top_n
+from kinwalk.operators.skew import Pairing, join_totals, splittable, top_n
 from kinwalk.sources.scratch import Staged, stage
 
 DEFAULT_LIST_SIZE = 50
@@ -23,24 +23,29 @@ def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
     leaf, and otherwise "ok". Only the albums asked about are scored, each once however often it is
     asked about. Very long lists are made separately, so that they do not slow down the rest.
     """
-    asked = requests.selectExpr("request_id", "album", f"coalesce(list_size, {DEFAULT_LIST_SIZE}) AS size")
-    wanted = Staged(
-        asked.where("size >= 1").groupBy(F.expr("album AS node")).agg(F.expr("max(size) AS size")),
-        usual=f"max(if(size <= {LONG_LIST}, size, NULL))",
+    question = f"struct(album, coalesce(list_size, {DEFAULT_LIST_SIZE}) AS size) AS question"
+    asked = requests.selectExpr("request_id", question)
+    questions = Staged(
+        asked.groupBy("question").agg(F.expr("count(1) AS n_members")).select("*", "question.*"),
+        usual=f"max(if(size BETWEEN 1 AND {LONG_LIST}, size, NULL))",
         long=f"max(if(size > {LONG_LIST}, size, NULL))",
     )
-    usual, long = wanted.measures["usual"] or 1, wanted.measures["long"]
-    lists = neighbor_lists(forest, usual, sources=wanted.rows.where(f"size <= {usual}"))
+    usual, long = questions.measures["usual"] or 1, questions.measures["long"]
+    wanted = questions.rows.where("size >= 1").groupBy(F.expr("album AS node")).agg(F.expr("max(size) AS size"))
+    forest = forest.around(wanted)
+    lists = neighbor_lists(forest, usual, sources=wanted.where(f"size <= {usual}"))
     if long:
-        lists = lists.union(neighbor_lists(forest, long, sources=wanted.rows.where(f"size > {usual}")))
+        lists = lists.union(neighbor_lists(forest, long, sources=wanted.where(f"size > {usual}")))
     status = "CASE WHEN album IS NULL OR size < 1 THEN 'invalid' WHEN neighbors IS NULL THEN 'unknown' ELSE 'ok' END"
     length = "greatest(least(size, size(neighbors)), 0)"
-    return asked.join(stage(lists).withColumnRenamed("src", "album"), "album", "left").selectExpr(
-        "request_id",
+    answers = questions.rows.join(lists.withColumnRenamed("src", "album").hint("merge"), "album", "left").selectExpr(
+        "question",
+        "n_members",
         f"{status} AS status",
         f"coalesce(slice(neighbors, 1, {length}), array()) AS neighbors",
         f"coalesce(slice(scores, 1, {length}), array()) AS scores",
     )
+    return join_totals(asked, answers, "question", "request_id").drop("question", "n_members")
 
 
 def answer_rows(answers: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def _recommend_in_tiles(forest: Forest, history: DataFrame, k: int) -> DataFrame
         offers.rows()
         .repartition(offers.n_tasks, "owner", "dst")
         .groupBy("owner", "dst")
-        .agg(F.expr("sum(cast(weight AS decimal(20, 0))) AS weight"))
+        .agg(F.expr("sum(cast(weight AS decimal(38, 0))) AS weight"))
         .join(history.withColumnRenamed("leaf", "dst"), ["owner", "dst"], "left_anti")
     )
     return top_n(affinities, ["owner"], "weight DESC, dst", k)

@@ -6,8 +6,8 @@ if many leaves lie below it, and a leaf's *signature* lists the wide nodes on it
 - A leaf shares a narrow node with only a few others. Those pairs are listed, and the two signatures
   supply the wide part of their weight.
 - For any other pair, the signatures alone give the weight. Leaves with equal signatures (*twins*)
-  are interchangeable, so a few stand for all. Those that share roots in several trees are compared
-  in bounded tiles, from which only a summary leaves the task.
+  are interchangeable, so a few stand for all. Those that share roots in several trees are joined on a
+  wide node that they share and compared in bounded tiles, from which only a summary leaves the task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kinwalk.functions.paths import meeting_depth
 from kinwalk.functions.signature_tiles import LINK_SCHEMA, links_in_tile, summarise_runs
-from kinwalk.functions.weights import Weights, lookup
+from kinwalk.functions.weights import Weights
 from kinwalk.operators import skew
 from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths, of_leaves
 from kinwalk.sources.scratch import Staged, stage
@@ -43,8 +43,8 @@ IN_SEVERAL_TREES = "array_min(trees) < array_max(trees)"
 class WideNodes:
     """The nodes with more than `NARROW_NODE`, and more than `min_width`, of `targets` below them.
 
-    - `visits`: `(leaf, code, credit)` per wide node on a leaf's path; `credit` is what a first
-      meeting there earns. `code` is unique to the node and also tells its depth and if it is a root.
+    - `visits`: `(leaf, tree, code, width, credit)` per wide node on a leaf's path; `credit` is what a
+      first meeting there earns. `code` is unique to the node and also tells its depth and if it is a root.
     - `signatures`: per leaf that has any, the `signature` (its codes, with their `trees`), a digest
       `twins`, its `best` credit, and its `reach`, the total gain of the signature.
     """
@@ -53,20 +53,20 @@ class WideNodes:
         self._forest, self._weights, self._targets = forest, weights, targets
         depths = range(1, forest.max_depth + 1)
         self._gains = [weights.gain(depth, is_root) for depth in depths for is_root in (False, True)]
-        self._gain_array = np.array(self._gains, dtype=np.int32 if weights.highest < 2**31 else np.int64)
+        self._gain_array = np.array(self._gains, np.int32) if weights.highest < 2**31 else weights.array(self._gains)
         code = f"monotonically_increasing_id() * {len(self._gains)} + 2 * (depth - 1) + int(is_root)"
         wide = stage(
             ancestor_paths(forest, targets)
             .groupBy(*TREE_NODE, "is_root")
             .count()
             .where(f"count > {max(NARROW_NODE, min_width)}")
-            .selectExpr(*TREE_NODE, f"{code} AS code")
+            .selectExpr(*TREE_NODE, f"{code} AS code", "count AS width")
         )
         self.visits = stage(
             forest.paths.selectExpr("tree", "leaf", "size(path) AS height", "posexplode(path) AS (below, node)")
             .selectExpr("*", "below + 1 AS depth")
             .join(wide, TREE_NODE)
-            .selectExpr("leaf", "tree", "code", f"{weights.credit('depth', 'height')} AS credit")
+            .selectExpr("leaf", "tree", "code", "width", f"{weights.credit('depth', 'height')} AS credit")
         )
         self.signatures = stage(
             self.visits.groupBy("leaf")
@@ -93,29 +93,38 @@ class WideNodes:
     def compare(self, sources: DataFrame, targets: DataFrame, summarise: Callable, schema: str) -> DataFrame:
         """Run `summarise(sources, targets, gains)` on tiles of two sets of signatures.
 
-        Every pair that shares a root in two or more trees is in at least one tile.
+        Every pair that shares roots in several trees, and whose weight reaches the source's `floor`, is in
+        at least one tile. A source's widest nodes, as many as stay below the floor together, cannot make
+        such a pair on their own. So it is joined only on the highest other node that it has in each tree.
         """
-        sources, targets = (
-            Staged(side.where(IN_SEVERAL_TREES).selectExpr("leaf", "signature", "trees", "0 AS everyone"))
-            for side in (sources, targets)
+        members = ["leaf", "signature", "trees"]
+        sources = Staged(sources.where(IN_SEVERAL_TREES).select(*members, "floor"))
+        level = f"code % {len(self._gains)}"
+        so_far = f"sum({self._gain('code')}) OVER (PARTITION BY leaf ORDER BY width DESC, {level} DESC, code)"
+        asking = stage(
+            self.visits.join(sources.rows.select("leaf", "floor"), "leaf")
+            .withColumn("so_far", F.expr(so_far))
+            .where("so_far >= floor")
+            .groupBy("leaf", "tree")
+            .agg(F.expr(f"max_by(code, {level}) AS code"))
+            .join(sources.rows, "leaf")
+            .select("code", *members)
         )
-        pairing = _cheapest_pairing(sources.rows, targets.rows)
+        asked = self.visits.join(skew.splittable(asking.select("code").distinct(), "code"), "code", "left_semi")
+        asked = stage(asked.join(targets.where(IN_SEVERAL_TREES), "leaf").select("code", *members))
+        pairing = skew.Pairing(asking, asked, ["code"], ("leaf", "leaf"))
+        cost = pairing.n_pairs + SHIPPING_COST * (pairing.n_left + pairing.n_right)
         n_bands = skew.task_count(sources.rows, sources.count, SOURCES_PER_TILE)
         left, right, keys = pairing.tiles(max(math.ceil(sources.count / n_bands), 1), TARGETS_PER_TILE)
         # Tiles reach tasks by hash, so spare tasks keep two large ones from queueing up in one.
-        n_tasks = 4 * skew.task_count(left, _cost(pairing), COMPARISONS_PER_TASK)
+        n_tasks = 4 * skew.task_count(left, cost, COMPARISONS_PER_TASK)
         left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
         gains = self._gain_array
         return left.cogroup(right).applyInArrow(lambda down, across: summarise(down, across, gains), schema)
 
-    def compare_nearby(
-        self, sources: DataFrame, targets: DataFrame, summarise: Callable, schema: str, shuffle: int
-    ) -> DataFrame:
-        """Like `compare`, but only within short runs of the signatures in sorted order.
-
-        They are sorted tree by tree, each from its root down. `shuffle` picks the order of the trees.
-        """
-        node = f"(tree, code) -> struct(hash(tree, {shuffle}) AS turn, -(code % {len(self._gains)}) AS level, code)"
+    def compare_nearby(self, sources: DataFrame, targets: DataFrame, summarise: Callable, schema: str) -> DataFrame:
+        """Like `compare`, but only within short runs of the signatures, sorted tree by tree from the root down."""
+        node = f"(tree, code) -> struct(tree, -(code % {len(self._gains)}) AS level, code)"
         key = f"sort_array(zip_with(trees, signature, {node})).code AS key"
         both = sources.selectExpr("leaf", "signature", "trees", "true AS is_source")
         both = both.union(targets.selectExpr("leaf", "signature", "trees", "false"))
@@ -145,7 +154,7 @@ class WideNodes:
         cliques = self.visits.where(f"credit >= {min_weight}").selectExpr("string(code) AS clique", "leaf AS src")
         cliques = cliques.union(able.select("twins", "leaf"))
         firsts = cliques.groupBy("clique").agg(F.expr("min(src) AS dst"))
-        stand_ins = skew.top_n(able, ["twins"], "leaf", 1)
+        stand_ins = skew.top_n(able, ["twins"], "leaf", 1).selectExpr("*", f"{min_weight} AS floor")
         return (
             self.narrow_pairs(sources)
             .where(f"weight >= {min_weight}")
@@ -154,9 +163,12 @@ class WideNodes:
             .union(self.compare(stand_ins, stand_ins, partial(links_in_tile, min_weight=min_weight), LINK_SCHEMA))
         )
 
+    def _gain(self, code: str) -> str:
+        return self._weights.lookup(self._gains, f"{code} % {len(self._gains)}")
+
     def _total_gain(self, codes: str) -> str:
-        gain = lookup(self._gains, f"code % {len(self._gains)}")
-        return f"coalesce(aggregate({codes}, 0L, (total, code) -> total + {gain}), 0)"
+        zero = f"cast(0 AS {self._weights.sql_type})"
+        return f"coalesce(aggregate({codes}, {zero}, (total, code) -> total + {self._gain('code')}), 0)"
 
     def _below_narrow_nodes(self, leaves: DataFrame | None, end: str) -> DataFrame:
         """Each path keyed by its highest narrow node, with the leaf's signature."""
@@ -175,18 +187,3 @@ class WideNodes:
                 f"signature AS {end}_signature",
             )
         )
-
-
-def _cheapest_pairing(sources: DataFrame, targets: DataFrame) -> skew.Pairing:
-    """Match signatures on two shared roots, unless so many share several that one pass is less work."""
-    roots = "filter(signature, code -> code % 2 = 1) AS roots"
-    two_roots = """inline(flatten(transform(roots, (a, i) ->
-        transform(slice(roots, i + 2, size(roots)), b -> struct(a AS root_a, b AS root_b)))))"""
-    sides = (side.selectExpr("*", roots).selectExpr("* EXCEPT (roots)", two_roots) for side in (sources, targets))
-    by_roots = skew.Pairing(*sides, ["root_a", "root_b"], ("leaf", "leaf"))
-    at_once = skew.Pairing(sources, targets, ["everyone"], ("leaf", "leaf"))
-    return min(by_roots, at_once, key=_cost)
-
-
-def _cost(pairing: skew.Pairing) -> int:
-    return pairing.n_pairs + SHIPPING_COST * (pairing.n_left + pairing.n_right)

@@ -8,7 +8,8 @@ In the terms of `wide_nodes`, every partner of a leaf is of one of three kinds.
 3. It shares wide nodes in several trees. This matters only for leaves whose k-th weight so far is
    within the reach of their signature, and only the k + 1 smallest of any twins can be listed.
 
-Only the third kind can cost more than linear time, and only there does `NearlyBestSearch` economise.
+Only the third kind can cost more than linear time. A linear pass over the sorted signatures first finds
+good partners of that kind. The k-th weight is then a high floor, which prunes the search for the rest.
 """
 
 from __future__ import annotations
@@ -27,16 +28,17 @@ from kinwalk.operators.wide_nodes import IN_SEVERAL_TREES, WideNodes
 from kinwalk.sources.scratch import Staged, stage
 
 LONGEST_ARRAY = 2**30
-AUDITED_SOURCES = 1000
-# One pass over sorted signatures costs about as much as comparing each with this many targets.
-PASS_COST = 16_000
 
 
 class WideSearch:
-    """An exact search for the `k` best among the leaves in `targets` (column `node`; None for all)."""
+    """A search for the `k` best among the leaves in `targets` (column `node`; None for all).
 
-    def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None):
-        self._forest, self._weights, self._targets = forest, weights, targets
+    Without a `tolerance` it is exact. With one, the floor is raised by that share, so that every entry
+    of every list has at least `1 - tolerance` of the score at the same rank of the exact list.
+    """
+
+    def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None, tolerance: float = 0.0):
+        self._weights, self._targets, self._tolerance = weights, targets, tolerance
         self._k = min(k, LONGEST_ARRAY)
         self._wide = WideNodes(forest, weights, targets, min_width=k)
 
@@ -46,7 +48,10 @@ class WideSearch:
         found = stage(self._merge(narrow, self._smallest_below(sources)))
         unsettled = Staged(self._unsettled(found))
         if unsettled.count:
-            found = self._complete(found, unsettled)
+            found = self._merge(found, self._far_partners(unsettled.rows, self._wide.compare_nearby))
+            # A partner taken to be of the second kind may be worth more.
+            found = stage(self._rank(self._wide.at_least_wide_weight(found)))
+            found = self._merge(found, self._far_partners(stage(self._unsettled(found)), self._wide.compare))
 
         partner = f"struct(dst, weight, {self._weights.score('weight')} AS score) AS partner"
         in_order = f"sort_array(collect_list(if(dst IS NULL, NULL, struct(rank, {partner}))))"
@@ -82,54 +87,14 @@ class WideSearch:
         lowest = found.groupBy(F.expr("src AS leaf")).agg(F.expr("min(weight) AS lowest"))
         return self._wide.signatures.where(IN_SEVERAL_TREES).join(lowest, "leaf").where("lowest <= reach")
 
-    def _complete(self, found: DataFrame, unsettled: Staged) -> DataFrame:
-        return self._merge(found, self._far_partners(unsettled.rows, self._wide.compare))
-
     def _far_partners(self, unsettled: DataFrame, compare: Callable[..., DataFrame]) -> DataFrame:
         n_best = self._k + 1
-        stand_ins = stage(skew.top_n(unsettled, ["twins"], "leaf", 1))
+        raised = f"cast(double(lowest) * {(1 - 1e-12) / (1 - self._tolerance)!r}D AS {self._weights.sql_type})"
+        stand_ins = skew.top_n(unsettled, ["twins"], "lowest, leaf", 1)
+        stand_ins = stage(stand_ins.selectExpr("*", f"greatest(lowest, {raised}) AS floor"))
         targets = skew.top_n(of_leaves(self._wide.signatures, self._targets), ["twins"], "leaf", n_best)
-        found = compare(stand_ins, targets, partial(best_in_tile, n_best=n_best), BEST_SCHEMA)
+        schema = BEST_SCHEMA.format(self._weights.sql_type)
+        found = compare(stand_ins, targets, partial(best_in_tile, n_best=n_best), schema)
         best = skew.top_n(found.repartition("src").distinct(), ["src"], "weight DESC, dst", n_best)
         shared = stage(best.hint("merge").join(stand_ins.selectExpr("leaf AS src", "twins"), "src").drop("src", "rank"))
         return unsettled.join(shared, "twins").selectExpr("leaf AS src", "dst", "weight")
-
-
-class NearlyBestSearch(WideSearch):
-    """A search that may fall short of the best total score by the share `tolerance`.
-
-    Each pass compares a signature only with those that sort next to it, which takes linear time. A
-    sample of the sources is also searched exactly, as an audit. The passes end when the sample meets
-    the tolerance with a fifth to spare, and hardly any of its lists falls four times as far short.
-    If that would cost more than the exact search, the exact search takes over.
-    """
-
-    def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None, tolerance: float):
-        super().__init__(forest, weights, k, targets)
-        self._tolerance = tolerance
-
-    def _complete(self, found: DataFrame, unsettled: Staged) -> DataFrame:
-        n_passes = unsettled.count // PASS_COST
-        if n_passes < 2:
-            return super()._complete(found, unsettled)
-        audited = Staged(unsettled.rows.orderBy(F.xxhash64("leaf"), "leaf").limit(AUDITED_SOURCES))
-        so_far = found.join(audited.rows.selectExpr("leaf AS src"), "src", "left_semi")
-        ideal = stage(_totals(super()._complete(so_far, audited), "ideal"))
-        for shuffle in range(n_passes):
-            nearby = self._far_partners(unsettled.rows, partial(self._wide.compare_nearby, shuffle=shuffle))
-            found = stage(self._merge(found, nearby))
-            if self._passes_audit(found, ideal):
-                # Without the exact search, a partner taken to be of the second kind may be worth more.
-                return self._rank(self._wide.at_least_wide_weight(found))
-        return super()._complete(found, unsettled)
-
-    def _passes_audit(self, found: DataFrame, ideal: DataFrame) -> bool:
-        totals = _totals(found.join(ideal, "src", "left_semi"), "reached").join(ideal, "src")
-        shortfall, share_far_short = totals.selectExpr(
-            "1 - sum(reached) / sum(ideal)", f"avg(int(reached < {1 - 4 * self._tolerance}D * ideal))"
-        ).first()
-        return shortfall <= 0.8 * self._tolerance and share_far_short <= self._tolerance / 2
-
-
-def _totals(lists: DataFrame, name: str) -> DataFrame:
-    return lists.groupBy("src").agg(F.expr(f"sum(double(weight)) AS {name}"))

@@ -25,7 +25,8 @@ class ScoreTable:
         files.claim(spark, f"{path}/settings", {"max_depth": max_depth, "decay": decay})
         self._max_depth = max_depth
         self._weights = Weights(Scoring(decay), self.MOST_TREES, max_depth)
-        self._table = MergeTable(spark, path, "src string, dst string, trees_met int, weight bigint", _add_up)
+        schema = f"src string, dst string, trees_met int, weight {self._weights.sql_type}"
+        self._table = MergeTable(spark, path, schema, _add_up)
 
     def trees(self) -> set[int]:
         """The trees counted so far."""

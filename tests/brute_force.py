@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -83,12 +84,12 @@ def walk(edges: list[tuple], n_trees: int, max_depth: int, seed: int = 42, disti
 
 
 def assert_possible_walk(steps: list[tuple], edges: list[tuple], n_trees: int, max_depth: int) -> None:
-    """Every walker has exactly one step, and the rules allow it."""
+    """Every walker has exactly one step, and the rules allow it. A null via stands for any."""
     taken = {step[:3]: step[3:5] for step in steps}
 
     def choose(tree, depth, node, vias, open_in):
         via, parent = taken[tree, depth, node]
-        assert parent in (open_in[via] or [None])
+        assert any(parent in (open_in[one] or [None]) for one in (vias if via is None else [via]))
         return via, parent
 
     assert len(replay(edges, n_trees, max_depth, choose)) == len(steps)
@@ -126,5 +127,17 @@ def top_k(all_scores: dict, k: int, targets=None) -> dict[str, list[tuple[str, f
     return {src: [(dst, float(met[dst])) for dst in best(met)[:k]] for src, met in all_scores.items()}
 
 
+def assert_nearly_best(rows: list[tuple], all_scores: dict, k: int, tolerance: float) -> None:
+    """The lists are full, truly scored and in order, and each entry is within the tolerance of the best."""
+    lists = defaultdict(list)
+    for src, _, dst, score, *_ in sorted(rows):
+        assert math.isclose(score, all_scores[src].get(dst, 0))
+        lists[src].append((-all_scores[src][dst], dst))
+    for src, best in top_k(all_scores, k).items():
+        assert lists[src] == sorted(set(lists[src]))
+        for (own, _), (_, ideal) in zip(lists[src], best, strict=True):
+            assert float(-own) >= (1 - tolerance) * ideal
+
+
 def ranked_rows(lists: dict) -> list[tuple]:
     return [(src, rank, *entry) for src, entries in lists.items() for rank, entry in enumerate(entries, 1)]

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from fractions import Fraction
 
-import numpy as np
 import pytest
 from hypothesis import given, strategies
 
-from kinwalk.functions.weights import Scoring, Weights
-from kinwalk.operators import root_groups, wide_nodes, wide_search
+from kinwalk.functions.weights import CAPACITY, Scoring, Weights
+from kinwalk.operators import root_groups, wide_nodes
 from kinwalk.operators.connectivity import similarity_clusters
-from kinwalk.operators.forest import Forest
-from kinwalk.operators.neighbors import top_k_similar
+from kinwalk.operators.forest import Forest, ancestor_paths
+from kinwalk.operators.neighbors import neighbors_of, top_k_similar
 from kinwalk.operators.root_groups import RootGroups
-from kinwalk.operators.scores import count_pairs, similarity_scores
+from kinwalk.operators.scores import count_pairs, score_pairs, similarity_scores
 from kinwalk.operators.serving import answer_requests, recommend
+from kinwalk.sources.scratch import Staged, stage
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
@@ -42,13 +42,13 @@ def test_scan_equals_brute_force(forest, k, decay, meeting):
     assert_rows(found.drop("weight"), expected_rows(k, decay, meeting))
 
 
-@pytest.mark.parametrize(("k", "meeting", "shipping_cost"), [(3, "first", -100), (7, "all", 100)])
-def test_wide_search_equals_brute_force(forest, everything_is_large, monkeypatch, k, meeting, shipping_cost):
-    # A negative cost forces matching on two shared roots, a high one comparing all at once.
-    monkeypatch.setattr(wide_nodes, "SHIPPING_COST", shipping_cost)
+@pytest.mark.parametrize(("k", "decay", "meeting"), [(3, "0.8", "first"), (7, "0.80001", "all")])
+def test_wide_search_equals_brute_force(forest, everything_is_large, monkeypatch, k, decay, meeting):
+    # Short runs leave most of the work to the pruned join. The second decay needs more than 64 bits.
+    monkeypatch.setattr(wide_nodes, "SIGNATURES_PER_RUN", 8)
     assert 0 < RootGroups(forest).crowded.count() < forest.leaves.count()
-    found = top_k_similar(forest, k, Scoring(meeting=meeting))
-    assert_rows(found.drop("weight"), expected_rows(k, meeting=meeting))
+    found = top_k_similar(forest, k, Scoring(float(decay), meeting))
+    assert_rows(found.drop("weight"), expected_rows(k, decay, meeting))
 
 
 @pytest.mark.parametrize("wide", [False, True])
@@ -57,26 +57,41 @@ def test_sources_and_targets_narrow_the_lists(spark, forest, request, wide):
         request.getfixturevalue("everything_is_large")
     sources, targets = [*brute_force.ids(25), "alone", "pair a"], brute_force.ids(60)[12:]
     asked = nodes(spark, [*sources, "alone", "not a leaf"])
-    found = top_k_similar(forest, 4, sources=asked, targets=nodes(spark, targets), keep_empty=True)
+    untraced = Forest(forest.steps, forest.n_trees, forest.max_depth)
+    found = top_k_similar(untraced, 4, sources=asked, targets=nodes(spark, targets), keep_empty=True)
     expected = [row for row in expected_rows(4, targets=targets) if row[0] in sources]
     assert_rows(found.drop("weight"), [*expected, ("alone", None, None, None), ("pair a", None, None, None)])
 
 
-def test_tolerant_lists_are_full_truly_scored_and_nearly_best(forest, everything_is_large, monkeypatch):
-    monkeypatch.setattr(wide_nodes, "SIGNATURES_PER_RUN", 24)
-    monkeypatch.setattr(wide_search, "PASS_COST", 5)
-    true_scores = brute_force.scores(LINKS)
-    lists = defaultdict(list)
-    for src, _, dst, score, _ in sorted(rows_of(top_k_similar(forest, 5, tolerance=0.05))):
-        assert score == pytest.approx(float(true_scores[src][dst]))
-        lists[src].append((-score, dst))
-    totals = []
-    for src, best in brute_force.top_k(true_scores, 5).items():
-        assert lists[src] == sorted(set(lists[src])) and len(lists[src]) == len(best)
-        totals.append((-sum(score for score, _ in lists[src]), sum(score for _, score in best)))
-    reached, ideal = np.array(totals).T
-    assert 0.95 <= reached.sum() / ideal.sum() < 0.9999
-    assert np.mean(reached >= 0.8 * ideal) >= 0.95
+def test_every_entry_of_a_tolerant_list_is_truly_scored_and_nearly_best(forest, everything_is_large, monkeypatch):
+    monkeypatch.setattr(wide_nodes, "SIGNATURES_PER_RUN", 8)
+    found = rows_of(top_k_similar(forest, 5, tolerance=0.4))
+    brute_force.assert_nearly_best(found, brute_force.scores(LINKS), 5, 0.4)
+    assert {row[:3] for row in found} != {row[:3] for row in expected_rows(5)}
+
+
+def test_one_source_stages_only_its_own_subtrees(spark, monkeypatch):
+    counts, stage_rows = [], Staged.__init__
+
+    def stage_and_count(staged, rows, **measures):
+        stage_rows(staged, rows, **measures)
+        counts.append(staged.count)
+
+    monkeypatch.setattr(Staged, "__init__", stage_and_count)
+    untraced = Forest.from_links(spark.createDataFrame(LINKS, brute_force.LINKS))
+    pair = spark.createDataFrame([("pair a", "pair b")], "src string, dst string")
+    assert_rows(neighbors_of(untraced, ["pair a", "no leaf"]), [("pair a", 1, "pair b", 0.8)])
+    assert_rows(score_pairs(untraced, pair), [("pair a", "pair b", 0.8, 4)])
+    assert ancestor_paths(untraced, nodes(spark, ["pair b"])).count() == 4
+    assert max(counts) == 2 * untraced.n_trees
+
+
+def test_no_task_copies_a_whole_wide_root(spark):
+    root = spark.sql("SELECT 'hub' AS root, 0 AS tree, sequence(1, 8192) AS leaves, sequence(0, 8191) AS wanted_in")
+    chunks = rows_of(root_groups.share_copying(root, 64).selectExpr("spark_partition_id()", "wanted_in"))
+    assert sorted(bucket for _, buckets in chunks for bucket in buckets) == list(range(8192))
+    assert len({task for task, _ in chunks}) == len(chunks)
+    assert max(8192 * len(buckets) for _, buckets in chunks) <= root_groups.LEAVES_COPIED_AT_ONCE
 
 
 def test_score_table_is_whole_below_wide_roots(forest, everything_is_large):
@@ -119,6 +134,21 @@ def test_mathematically_equal_scores_tie_and_go_by_id(spark):
     assert_rows(found.select("rank", "dst", "score"), [(1, "10", 3.2 / 9), (2, "9", 3.2 / 9)])
 
 
+def test_scores_still_tie_where_they_outgrow_64_bits(spark):
+    # At decay 0.9, nine meetings at depth 19 are worth exactly ten at depth 20.
+    meetings = [("x", 19)] * 9 + [("y", 20)] * 10 + [("z", 20)]
+    links = [
+        (tree, depth, f"{leaf}{group}", f"{'a' if depth >= met_at else leaf}{group}")
+        for tree, (partner, met_at) in enumerate(meetings)
+        for group, names in enumerate(({}, {"x": "y", "y": "x"}))
+        for leaf in ("a", names.get(partner, partner))
+        for depth in range(1, met_at + 1)
+    ]
+    found = top_k_similar(Forest(stage(spark.createDataFrame(links, brute_force.LINKS)), 20, 20), 2, Scoring(0.9))
+    rows = sorted(rows_of(found.where("src LIKE 'a%'")))
+    assert [row[2] for row in rows] == ["x0", "y0", "x1", "y1"] and len({row[3:] for row in rows}) == 1
+
+
 def test_requests_get_their_own_list_sizes(spark, forest):
     asked = [(1, "End", 2), (2, "End", None), (3, "7", 2**31 - 1), (4, "End", 0), (5, None, 3), (6, "end", 3)]
     requests = spark.createDataFrame([*asked, (7, "alone", 3)], "request_id bigint, album string, list_size int")
@@ -129,9 +159,14 @@ def test_requests_get_their_own_list_sizes(spark, forest):
 
 
 @given(strategies.integers(1, 999), strategies.integers(1, 5000), strategies.integers(1, 60))
-def test_weights_fall_strictly_and_never_overflow(per_mille, n_trees, max_depth):
-    weights = Weights(Scoring(per_mille / 1000, "all"), n_trees, max_depth)
-    assert all(a > b for a, b in zip(weights.by_depth, weights.by_depth[1:]))
-    assert weights.value(1, max_depth) * n_trees < 2**63
-    for depth, weight in enumerate(weights.by_depth[:-1], 1):
-        assert weight / weights.unit == pytest.approx((per_mille / 1000) ** depth, abs=1e-10)
+def test_weights_are_exact_or_refused(per_mille, n_trees, max_depth):
+    decay = Fraction(per_mille, 1000)
+    try:
+        weights = Weights(Scoring(float(decay), "all"), n_trees, max_depth)
+    except ValueError:
+        assert decay.denominator**max_depth * n_trees * max_depth > 10**35
+    else:
+        assert [Fraction(weight, weights.unit) for weight in weights.by_depth[:-1]] == [
+            decay**depth for depth in range(1, max_depth + 1)
+        ]
+        assert weights.value(1, max_depth) * n_trees <= CAPACITY[weights.sql_type]
