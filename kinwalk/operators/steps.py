@@ -4,7 +4,7 @@ Two row shapes pass between steps.
 
 - *Arrivals*: `tree`, `depth` (the one about to be entered), `node`, `node_id`, `node_degree` and
   `history`, the ids of the visits made before reaching `node`. Rows with the same tree, depth
-  and node are one walker.
+  and node are one walker. A column `exit`, where it is not null, stands in for the draw of the first hop.
 - *Moves*: `tree`, `depth`, `child`, `via`, `parent` (null at a dead end), `parent_id`,
   `parent_degree`, `history` and `is_link`. A walker with a long history carries it in several
   rows, of which exactly one has `is_link` set.
@@ -62,14 +62,14 @@ def avoiding_step(
     therefore follows the length of the history, never the degree of the via. No row holds much
     more than `skew.GROUP_LIMIT` visits; `longest_history`, if known, spares the check for that.
     """
-    crowded = None
+    arrivals, crowded = _with_exit(arrivals, seed), None
     if longest_history is None or longest_history > skew.GROUP_LIMIT:
         crowded = _crowded_walkers(arrivals)
     if crowded is None:
-        return _land(_aim(_find_barred(_pool(arrivals, index, seed), index), seed), index)
+        return _land(_aim(_find_barred(_pool(arrivals, index), index), seed), index)
 
-    whole = _find_barred(_pool(arrivals.join(crowded, WALKER, "left_anti"), index, seed), index)
-    parts = stage(_find_barred(_with_exit(_pool_in_parts(arrivals, crowded), seed), index))
+    whole = _find_barred(_pool(arrivals.join(crowded, WALKER, "left_anti"), index), index)
+    parts = stage(_find_barred(_pool_in_parts(arrivals, crowded), index))
     return _land(_aim(whole, seed).unionByName(_aim_parts(parts, seed)), index)
 
 
@@ -92,22 +92,21 @@ def recorded_steps(moves: DataFrame) -> DataFrame:
 
 def _crowded_walkers(arrivals: DataFrame) -> DataFrame | None:
     """The walkers whose history needs `n_parts` > 1 rows, or None if there is none."""
-    sizes = arrivals.groupBy(*WALKER, "node", "node_degree").agg(
+    sizes = arrivals.groupBy(*WALKER, "node", "exit").agg(
         F.expr(f"ceil(sum(size(history)) / {skew.GROUP_LIMIT}) AS n_parts")
     )
     crowded = Staged(sizes.where("n_parts > 1"))
     return crowded.rows if crowded.count else None
 
 
-def _pool(arrivals: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
+def _pool(arrivals: DataFrame, index: WalkIndex) -> DataFrame:
     """One row per walker, with its exit, the histories of all who merged into it and its own visit."""
     # All who merge draw the same exit, so one shuffle serves both the merge and the exit's lookup.
     return (
-        index.by_exit(_with_exit(arrivals, seed))
+        index.by_exit(arrivals)
         .groupBy(*WALKER, "exit")
         .agg(
             F.expr("first(node) AS node"),
-            F.expr("first(node_degree) AS node_degree"),
             F.expr("concat(flatten(collect_list(history)), array(node_id)) AS history"),
         )
         .selectExpr("*", "0L AS part", "true AS is_link")
@@ -121,14 +120,15 @@ def _pool_in_parts(arrivals: DataFrame, crowded: DataFrame) -> DataFrame:
     )
     visits = earlier.unionByName(crowded.selectExpr("*", "node_id AS seen"))
     part = F.expr("pmod(xxhash64(seen), n_parts) AS part")
-    return visits.groupBy(*WALKER, "node", "node_degree", part).agg(
+    return visits.groupBy(*WALKER, "node", "exit", part).agg(
         F.expr("collect_list(seen) AS history"), F.expr("bool_or(seen = node_id) AS is_link")
     )
 
 
 def _with_exit(walkers: DataFrame, seed: int) -> DataFrame:
+    given = {"exit"} & set(walkers.columns)
     # A key that cannot be null keeps the optimizer from repeating the hash in a null filter.
-    return walkers.withColumn("exit", F.coalesce(pick(seed, VIA_HOP, "node_degree"), F.lit(0)))
+    return walkers.withColumn("exit", F.coalesce(*given, pick(seed, VIA_HOP, "node_degree"), F.lit(0)))
 
 
 def _find_barred(walkers: DataFrame, index: WalkIndex) -> DataFrame:
@@ -137,7 +137,7 @@ def _find_barred(walkers: DataFrame, index: WalkIndex) -> DataFrame:
     # back from the join. That one carries the rest of the row; the others stay a few numbers wide.
     probes = (
         walkers.join(index.exits, EXIT)
-        .selectExpr("*", "posexplode(concat(array(node_id), history)) AS (probe, seen)")
+        .selectExpr("*", f"posexplode(concat(array(node_id), {index.maybe_in_via('history')})) AS (probe, seen)")
         .selectExpr(
             *WALKER,
             "exit",

@@ -9,15 +9,18 @@ The tree is a column, so all trees advance together: one Spark job per depth.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from kinwalk.operators import steps
 from kinwalk.operators.forest import TREE_NODE, Forest, ancestries
 from kinwalk.operators.walk_index import BOTH_HOPS, WalkIndex
+from kinwalk.session import run_side_by_side
 from kinwalk.sources.scratch import Staged, stage
 
 
@@ -56,14 +59,23 @@ def walk_levels(
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield each depth with its attempted steps, until the depth limit or the last walker.
 
-    `goes_on(moves, depth)` may narrow the moves whose walkers take another step.
+    `goes_on(moves, depth)` may narrow the moves whose walkers take another step. The steps are stored
+    apart from the histories, of which no more than two depths exist at a time.
     """
-    for depth in depths:
-        moves = Staged(take_step(arrivals, index, seed, depth), n_alive="count(parent)")
-        yield depth, steps.recorded_steps(moves.rows)
-        if not moves.measures["n_alive"]:
-            return
-        arrivals = steps.next_arrivals(goes_on(moves.rows, depth) if goes_on else moves.rows)
+
+    def move(arrivals: DataFrame, depth: int) -> Staged:
+        return Staged(take_step(arrivals, index, seed, depth), n_alive="count(parent)")
+
+    pending = [move(arrivals, depth) for depth in depths[:1]]
+    for depth in takewhile(lambda _: pending, depths):
+        moves = pending.pop()
+        jobs = [partial(stage, steps.recorded_steps(moves.rows))]
+        if moves.measures["n_alive"] and depth + 1 in depths:
+            going = goes_on(moves.rows, depth) if goes_on else moves.rows
+            jobs.append(partial(move, steps.next_arrivals(going), depth + 1))
+        level, *pending = run_side_by_side(arrivals.sparkSession, operator.call, jobs)
+        moves.discard()
+        yield depth, level
 
 
 def take_step(arrivals: DataFrame, index: WalkIndex, seed: int, depth: int) -> DataFrame:

@@ -21,6 +21,8 @@ EXIT = ["node_id", "exit"]
 # A table of at most this measured size is broadcast. A larger one is partitioned once and cached.
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_TASK = 64 << 20
+# A via of at most this many edges carries a one-word Bloom filter of its nodes.
+SHORT_VIA = 64
 
 
 class WalkIndex:
@@ -33,7 +35,7 @@ class WalkIndex:
     - `runs`: (`via_id`, `seen`) -> the `run` of positions that node `seen` has in the via's list
     - `targets`: (`via_id`, `pos`) -> `parent`, `parent_id`, `parent_degree`
 
-    Use it in a `with` block, which frees whatever was cached.
+    Use it in a `with` block, which frees the tables at its end.
     """
 
     def __init__(self, graph: DataFrame, repeats: str = BOTH_HOPS):
@@ -47,7 +49,7 @@ class WalkIndex:
         placed = pairs.rows.selectExpr("*", f"{'weight' if repeats == BOTH_HOPS else '1L'} AS length")
         placed = skew.running_total(placed, "node", "via", "weight", pairs.count)
         placed = skew.running_total(placed, "via", "node", "length", pairs.count)
-        stored = Staged(placed, n_nodes="count_if(node_start = 0)")
+        self._stored = stored = Staged(placed, n_nodes="count_if(node_start = 0)")
         pairs.discard()
 
         placed = stored.rows
@@ -57,11 +59,10 @@ class WalkIndex:
         self._cached: list[DataFrame] = []
         heaviest = pairs.measures["heaviest"]
         self.nodes = placed.where("node_start = 0").selectExpr("node", "node_id", "node_total AS node_degree")
-        self.exits = self._keyed(
-            skew.repeat_rows(placed, "weight", "copy", heaviest).selectExpr(
-                "node_id", "node_start + copy AS exit", "via_id", "via", "via_total AS via_degree"
-            )
+        exits = skew.repeat_rows(placed, "weight", "copy", heaviest).selectExpr(
+            "node_id", "node_start + copy AS exit", "via_id", "via", "via_total AS via_degree"
         )
+        self.exits = self._keyed(exits if self._is_small else _with_filters(exits))
         self.runs = self._keyed(
             placed.selectExpr("via_id", "node_id AS seen", "struct(via_start AS start, length) AS run")
         )
@@ -79,6 +80,13 @@ class WalkIndex:
         """Partition rows so that their join with `exits` needs no further shuffle."""
         return walkers.repartition(*EXIT) if self._is_small else walkers.repartition(self._n_tasks, *EXIT)
 
+    def maybe_in_via(self, ids: str) -> str:
+        """SQL, on a row of `exits`, for those of an array of node ids that are worth looking up in `runs`.
+
+        Where that takes a shuffle, the filter of a short via keeps nearly all of a long history out of it.
+        """
+        return ids if self._is_small else f"filter({ids}, id -> via_filter & {_bit_of('id')} <> 0)"
+
     def _keyed(self, table: DataFrame) -> DataFrame:
         """Prepare a table for joins on its first two columns in which only walkers are shuffled."""
         if self._is_small:
@@ -93,3 +101,14 @@ class WalkIndex:
     def __exit__(self, *error) -> None:
         for table in self._cached:
             table.unpersist()
+        self._stored.discard()
+
+
+def _with_filters(exits: DataFrame) -> DataFrame:
+    of_short = f"bit_or({_bit_of('node_id')}) OVER (PARTITION BY via_id) AS via_filter"
+    short = exits.where(f"via_degree <= {SHORT_VIA}").selectExpr("*", of_short)
+    return short.union(exits.where(f"via_degree > {SHORT_VIA}").selectExpr("*", "-1L"))
+
+
+def _bit_of(node_id: str) -> str:
+    return f"shiftleft(1L, hash({node_id}) & 63)"

@@ -6,6 +6,7 @@ import pytest
 
 from kinwalk.operators import root_groups, skew, walk_index, wide_nodes
 from kinwalk.session import build_session
+from kinwalk.sources import scratch
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 
@@ -31,14 +32,20 @@ def spark():
     session.stop()
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture
@@ -46,9 +53,13 @@ def everything_is_large(monkeypatch):
     """Lower every size limit, so that a few dozen rows take the routes meant for hubs."""
     monkeypatch.setattr(skew, "GROUP_LIMIT", 4)
     monkeypatch.setattr(skew, "TILE_SIDE", 5)
+    monkeypatch.setattr(skew, "LEAST_SHARE", 2)
+    monkeypatch.setattr(scratch, "LOOKUP_ROWS", 0)
     monkeypatch.setattr(walk_index, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(walk_index, "SHORT_VIA", 8)
     monkeypatch.setattr(root_groups, "WIDEST_ROOT", 12)
     monkeypatch.setattr(root_groups, "MEETINGS_PER_BUCKET", 100)
+    monkeypatch.setattr(root_groups, "LEAVES_COPIED_AT_ONCE", 20)
     monkeypatch.setattr(wide_nodes, "NARROW_NODE", 4)
     monkeypatch.setattr(wide_nodes, "SOURCES_PER_TILE", 12)
     monkeypatch.setattr(wide_nodes, "TARGETS_PER_TILE", 16)

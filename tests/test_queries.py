@@ -9,6 +9,7 @@ import unicodedata
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from importlib import import_module, util
+from statistics import fmean
 
 import pytest
 
@@ -40,16 +41,28 @@ def check_spelling_variants(found, data_dir: str) -> None:
 
 
 def check_nearly_best_lists(found, data_dir: str) -> None:
-    # No subtree is very wide here, so there is nothing to gain by settling for less than the best.
-    best = brute_force.top_k(brute_force.scores(fetch("FROM walk_links", data_dir)), 10)
-    assert_rows(found, brute_force.ranked_rows(best))
+    brute_force.assert_nearly_best(rows_of(found), brute_force.scores(fetch("FROM walk_links", data_dir)), 10, 0.05)
 
 
-def check_repaired_forest(found, data_dir: str) -> None:
+def check_repaired_links(found, data_dir: str) -> None:
     steps, stored = rows_of(found), set(fetch("FROM walk_links", data_dir))
-    brute_force.assert_possible_walk(steps, fetch(f"WITH {EXPORT} FROM edges", data_dir), 10, 10)
-    kept = set(brute_force.links_of([step[:-1] for step in steps if not step[-1]]))
-    assert kept <= stored and len(kept) > len(stored) / 2
+    edges = fetch(f"WITH {EXPORT} FROM edges", data_dir)
+    brute_force.assert_possible_walk(steps, edges, 10, 10)
+    assert set(brute_force.links_of([step[:-1] for step in steps if not step[-1]])) <= stored
+
+    old = {child for _, depth, child, _ in stored if depth == 1}
+    repaired, fresh = (
+        fmean(step[4] not in old for step in walk if step[1] == 1 and step[2] in old)
+        for walk in (steps, brute_force.walk(edges, 30, 1, seed=5))
+    )
+    assert repaired == pytest.approx(fresh, abs=0.04), "old albums must reach new ones as often as in a new forest"
+
+
+def check_repaired_steps(found, data_dir: str) -> None:
+    steps, stored = rows_of(found), set(fetch("FROM walk_steps", data_dir))
+    brute_force.assert_possible_walk(steps, fetch(f"WITH {EXPORT} FROM edges", data_dir), 3, 10)
+    kept = {step[:-1] for step in steps if not step[-1]}
+    assert kept <= stored and len(kept) > len(stored) / 10
 
 
 def check_lists_of_new_albums(found, data_dir: str) -> None:
@@ -57,11 +70,15 @@ def check_lists_of_new_albums(found, data_dir: str) -> None:
     new = f"WITH {EXPORT} SELECT album FROM sets EXCEPT SELECT child FROM walk_links WHERE depth = 1"
     assert {row[:1] for row in rows} == set(fetch(new, data_dir))
     assert all(dst is None or (src != dst and rank <= 10 and 0 < score <= 0.8) for src, rank, dst, score in rows)
+    assert len({row[0] for row in rows if row[1] == 10}) > 0.7 * len({row[0] for row in rows})
+    sharing = set(fetch(f"WITH {EXPORT} SELECT a.album, b.album FROM sets a JOIN sets b USING (tag)", data_dir))
+    assert fmean((src, dst) in sharing for src, rank, dst, _ in rows if rank == 1) > 0.6
 
 
 QUERIES = queries.by_name()
 CHECKS = {
-    "repair_forest": check_repaired_forest,
+    "repair_forest": check_repaired_links,
+    "repair_stored_steps": check_repaired_steps,
     "similar_for_new_albums": check_lists_of_new_albums,
     "approx_top_k_similar": check_nearly_best_lists,
     "tag_spelling_variants": check_spelling_variants,

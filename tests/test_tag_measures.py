@@ -12,7 +12,9 @@ from kinwalk.functions import local_components
 from kinwalk.operators import connectivity, cooccurrence, diffusion, recursive
 from kinwalk.operators.graph import top_by_degree
 from kinwalk.operators.tag_sets import near_duplicate_tag_sets
+from kinwalk.plans import precise_matrix
 from kinwalk.plans.precise_matrix import Accuracy, estimate_popular_matrix
+from kinwalk.queries.tags import precise_popular_tag_matrix
 from kinwalk.session import session_settings
 from tests import brute_force
 from tests.brute_force import EDGES, GRAPH
@@ -98,7 +100,18 @@ def test_walk_with_restart_over_unfolded_hops_equals_dense_algebra(spark, monkey
     assert_rows(found, [(nodes[a], nodes[b], float(mass)) for (a, b), mass in np.ndenumerate(masses) if mass >= 0.001])
 
 
-def test_estimated_matrix_meets_its_accuracy(spark):
+def test_precise_matrix_query_meets_its_bounds_at_full_depth(spark, tmp_path):
+    edges = [(f"t{tag}", f"a{album}") for tag, album in brute_force.skewed_graph(16, n_nodes=12, n_vias=9, n_edges=30)]
+    lines = spark.createDataFrame([(f"{album},{tag}",) for tag, album in edges], "line string")
+    lines.write.parquet(str(tmp_path / "album_tag_lines.parquet"))
+    truth = brute_force.scores(brute_force.links_of(brute_force.walk(edges, 15_000, 10, seed=99)))
+    found = rows_of(precise_popular_tag_matrix(spark, str(tmp_path)))
+    errors = np.array([score - float(truth[src][dst]) for src, dst, score in found])
+    assert len(errors) == len(truth) ** 2 and np.abs(errors).max() < 0.06 and np.sqrt(np.mean(errors**2)) < 0.005
+
+
+def test_estimated_matrix_meets_its_accuracy_in_batches_of_trees(spark, monkeypatch):
+    monkeypatch.setattr(precise_matrix, "WALKERS_AT_ONCE", 4500)
     edges = brute_force.skewed_graph(13, n_nodes=14, n_vias=12, n_edges=40)
     accuracy = Accuracy(per_cell=0.06, root_mean_square=0.015)
     estimate = estimate_popular_matrix(spark.createDataFrame(edges, GRAPH), accuracy, n_popular=10, max_depth=3)
