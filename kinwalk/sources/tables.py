@@ -9,6 +9,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def checksum(rows: DataFrame) -> str:
+    """A digest of the rows that does not depend on their order."""
+    return str(rows.selectExpr("sum(cast(xxhash64(*) AS decimal(38, 0)))").first()[0])
+
+
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a new Parquet table, failing if the path exists, and return what it holds."""
     rows.write.partitionBy(*partition_by).parquet(path)

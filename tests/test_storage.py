@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from kinwalk.sources import files, scratch
+from kinwalk.sources import files, merge_table, scratch
 from kinwalk.sources.merge_table import MergeTable, summing
 from kinwalk.sources.releases import Releases
 from tests.compare import assert_rows
@@ -29,6 +29,20 @@ def test_staged_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_a_distilled_result_outlives_its_steps_but_not_the_scope_around_it(spark):
+    steps = []
+
+    def work():
+        steps.append(scratch.stage(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    with scratch.scratch_scope():
+        result = scratch.distil(work)
+        assert not folder_of(steps[0]).exists()
+        assert_rows(result, [(1,), (2,)])
+    assert not folder_of(result).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -40,7 +54,8 @@ def test_batches_count_once_and_folders_stay_few(spark, tmp_path):
     assert table.read().isEmpty()
     for batch in range(5):
         assert table.upsert(batch, spark.sql(f"VALUES ('every', 1L), ('only {batch}', 1L)").toDF("word", "n"))
-    assert len(list((tmp_path / "data").iterdir())) == 2
+        table = MergeTable(spark, str(tmp_path), COUNTS, summing("n"))
+    assert len(list((tmp_path / "data").iterdir())) == 2 and not table.unused_folders()
 
     reopened = MergeTable(spark, str(tmp_path), COUNTS, summing("n"))
     assert not reopened.upsert(3, spark.createDataFrame([("every", 100)], COUNTS))
@@ -54,13 +69,16 @@ def test_a_write_without_its_commit_is_invisible_and_left_alone(spark, tmp_path,
         crash.setattr(files, "publish", lambda *_: 1 / 0)
         MergeTable(spark, str(tmp_path), COUNTS, summing("n")).upsert("second", rows)
     from_earlier_runs = set((tmp_path / "data").iterdir())
+    monkeypatch.delitem(merge_table._own_folders, str(tmp_path))
 
     table = MergeTable(spark, str(tmp_path), COUNTS, summing("n"))
     assert_rows(table.read(), [("a", 1)])
     assert table.upsert("second", rows) and table.upsert("third", rows) and not table.upsert("first", rows)
     assert table.n_batches() == 3
     assert_rows(table.read(), [("a", 3)])
-    assert from_earlier_runs < set((tmp_path / "data").iterdir())
+    assert from_earlier_runs == set(map(Path, table.unused_folders()))
+    with pytest.raises(ValueError, match="other content"):
+        table.upsert("first", rows, checksum="another")
 
 
 def test_a_reader_keeps_its_release_while_the_next_is_published(spark, tmp_path):
