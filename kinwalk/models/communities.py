@@ -1,84 +1,87 @@
-"""Themes: groups of tags that are used together.
+"""Themes: groups of tags that are used together, by the method of Blondel et al. (J. Stat. Mech. 2008).
 
-Two tags are linked by the number of albums that carry both. Tags move, all at once, to the group
-that raises the modularity most (the local phase of Blondel et al., J. Stat. Mech. 2008). A hashed
-minority sits out each sweep, which keeps neighbours from swapping groups for ever.
+Two tags are linked by the number of albums that carry both. Nodes move, all at once, to the group that
+raises the modularity most. A hashed minority sits out each sweep, which keeps neighbours from swapping
+groups for ever. The groups then become the nodes of a smaller graph, on which whole groups merge.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwalk.operators.cooccurrence import WIDE_ALBUM, shared_album_counts
-from kinwalk.operators.skew import splittable
-from kinwalk.operators.tag_sets import set_sizes
-from kinwalk.sources.scratch import Staged, stage
+from kinwalk.operators.cooccurrence import shared_album_counts
+from kinwalk.operators.skew import join_totals, splittable
+from kinwalk.operators.tag_sets import tag_sizes
+from kinwalk.sources.scratch import Staged, distil, stage
 
 MOVING_PERCENT = 70
 MIN_SWEEPS = 4
 
 
-def tag_communities(
-    sets: DataFrame, min_gain: float = 0.01, max_sweeps: int = 30, seed: int = 42, wide_album: int = WIDE_ALBUM
-) -> DataFrame:
+def tag_communities(sets: DataFrame, min_gain: float = 0.01, seed: int = 42) -> DataFrame:
     """`(tag, n_albums, community)`, where a group is named by its first tag.
 
-    Sweeps go on until one adds less than `min_gain` to the modularity. A tag only ever joins the
-    group of a tag it shares an album with, so unconnected tags are never grouped. The tags of an
-    album with more than `wide_album` are not paired up: it is counted per group instead.
+    Sweeps, and levels of merging, go on until one adds less than `min_gain` to the modularity. A node
+    only ever joins a group that it is linked to, so unconnected tags are never grouped.
     """
-    sizes = splittable(set_sizes(sets), "album")
-    sized = Staged(sets.join(sizes, "album"), total="sum(n_tags - 1)", widest="max(n_tags)")
-    total = float(sized.measures["total"] or 1)
-    links = stage(shared_album_counts(sized.rows.where(f"n_tags <= {wide_album}")).where("src <> dst"))
-    wide = sized.rows.where(f"n_tags > {wide_album}") if (sized.measures["widest"] or 0) > wide_album else None
-    tags = sized.rows.groupBy("tag").agg(F.expr("count(1) AS n_albums"), F.expr("sum(n_tags - 1) AS strength"))
-
-    groups, modularity = Staged(tags.selectExpr("*", "tag AS own")), 0.0
-    for sweep in range(max_sweeps):
-        moves = f"pmod(xxhash64({int(seed)}, {sweep}, tag), 100) < {MOVING_PERCENT}"
-        chosen = _best_groups(groups.rows, _ties(groups.rows, links, wide), total).selectExpr(
-            "tag", "n_albums", "strength", f"if({moves}, best, own) AS own", "share"
-        )
-        previous, groups = groups, Staged(chosen, modularity="coalesce(sum(share), 0)")
-        previous.discard()
-        if sweep >= MIN_SWEEPS and groups.measures["modularity"] - modularity < min_gain:
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
+    return distil(lambda: _communities(stage(sets), min_gain, int(seed)))
+
+
+def _communities(sets: DataFrame, min_gain: float, seed: int) -> DataFrame:
+    pairs = Staged(shared_album_counts(sets).where("src <> dst").toDF("src", "dst", "weight"), total="sum(weight)")
+    links, total = pairs.rows, float(pairs.measures["total"] or 1)
+    members = tag_sizes(sets).selectExpr("*", "tag AS node")
+    for level in count():
+        groups, gain = _move_nodes(links, total, min_gain, f"{seed}, {level}")
+        members = members.join(groups, "node", "left").selectExpr("tag", "n_albums", "coalesce(own, node) AS node")
+        if gain < min_gain:
             break
-        modularity = groups.measures["modularity"]
+        for end in ("src", "dst"):
+            links = links.join(groups.toDF(end, "own"), end).withColumn(end, F.col("own")).drop("own")
+        links = stage(links.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
 
-    names = groups.rows.groupBy("own").agg(F.expr("min(tag) AS community"))
-    return groups.rows.join(splittable(names, "own"), "own").select("tag", "n_albums", "community")
+    members = stage(members)
+    names = members.groupBy("node").agg(F.expr("min(tag) AS community"), F.expr("count(1) AS n_members"))
+    return join_totals(members, names, "node", "tag").select("tag", "n_albums", "community")
 
 
-def _ties(groups: DataFrame, links: DataFrame, wide: DataFrame | None) -> DataFrame:
-    """`(tag, group, weight)`: the exact link weight to each group that a tag may join or stay in."""
-    members = groups.selectExpr("tag", "own AS group")
+def _move_nodes(links: DataFrame, total: float, min_gain: float, seed: str) -> tuple[DataFrame, float]:
+    """The best grouping `(node, own)` that the sweeps reach, and the modularity it adds to that of single nodes."""
+    groups = links.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS strength")).selectExpr("*", "node AS own")
+    sweeps, scores = [], []
+    while len(sweeps) <= MIN_SWEEPS or scores[-1] - scores[-2] >= min_gain:
+        sweeps.append(Staged(_best_groups(groups, links, total), modularity="coalesce(sum(share), 0)"))
+        scores.append(round(sweeps[-1].measures["modularity"], 9))
+        moves = f"pmod(xxhash64({seed}, {len(sweeps)}, node), 100) < {MOVING_PERCENT}"
+        groups = sweeps[-1].lookup().selectExpr("node", "strength", f"if({moves}, best, own) AS own")
+    return sweeps[scores.index(max(scores))].lookup().select("node", "own"), max(scores) - scores[0]
+
+
+def _best_groups(groups: DataFrame, links: DataFrame, total: float) -> DataFrame:
+    """Each node with its `best` group, and its `share` of the modularity before any move."""
+    members = groups.selectExpr("node", "own AS group")
     ties = (
-        links.join(members.withColumnRenamed("tag", "dst"), "dst")
-        .selectExpr("src AS tag", "group", "n_shared AS weight")
-        .union(members.selectExpr("*", "0L"))
+        links.join(members.withColumnRenamed("node", "dst"), "dst")
+        .selectExpr("src AS node", "group", "weight", "if(src = dst, 0, weight) AS pull")
+        .union(members.selectExpr("*", "0L", "0L"))
+        .groupBy("node", "group")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(pull) AS pull"))
+    )
+    volumes = groups.groupBy(F.expr("own AS group")).agg(
+        F.expr("sum(strength) AS volume"), F.expr("count(1) AS n_nodes")
     )
-    if wide is not None:
-        present = wide.join(members, "tag")
-        counts = stage(present.groupBy("album", "group").count())
-        largest = counts.groupBy("album").agg(F.expr("max_by(group, struct(count, group)) AS group"))
-        offered = wide.join(splittable(largest, "album"), "album")
-        options = ties.select("tag", "group").union(offered.select("tag", "group"))
-        through_wide = options.distinct().join(wide, "tag").join(counts, ["album", "group"])
-        not_itself = present.selectExpr("tag", "group", "-1L")
-        ties = ties.union(through_wide.select("tag", "group", "count")).union(not_itself)
-    return ties.groupBy("tag", "group").agg(F.expr("sum(weight) AS weight"))
-
-
-def _best_groups(groups: DataFrame, ties: DataFrame, total: float) -> DataFrame:
-    """Each tag with its `best` group, and its `share` of the modularity before any move."""
-    volumes = groups.groupBy(F.col("own").alias("group")).agg(F.expr("sum(strength) AS volume"))
-    gain = f"weight - strength / {total}D * (volume - if(group = own, strength, 0))"
+    gain = f"pull - strength / {total}D * (volume - if(group = own, strength, 0))"
+    # Two single nodes that chose each other would only trade places, so one of them waits for the other.
     return (
         ties.join(splittable(volumes, "group"), "group")
-        .join(groups, "tag")
-        .groupBy("tag", "n_albums", "strength", "own")
+        .join(groups, "node")
+        .where("group <= own OR n_nodes > 1")
+        .groupBy("node", "strength", "own")
         .agg(
             F.expr(f"max_by(group, struct({gain}, group = own, group)) AS best"),
             F.expr(f"sum(if(group = own, weight - strength / {total}D * volume, 0)) / {total}D AS share"),

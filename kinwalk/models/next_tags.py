@@ -1,54 +1,60 @@
 """Which tags an album will get next: a nearest-neighbour model over tags.
 
-The model is a table. For each tag it holds the tags that most often accompany it, with the share
-of its albums on which they do. An album's score for a tag adds up those shares over the tags it
-has, plus the tag's overall popularity.
+The model is a matrix. For each two tags it holds the share of the first one's albums that also carry
+the second. An album's score for a tag adds up those shares over the tags it has, plus the tag's overall
+popularity. That is a matrix product, done in tiles of some albums and a bounded block of columns.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinwalk.functions.tag_scores import UNIT, best_missing_tags
 from kinwalk.operators.cooccurrence import shared_album_counts
-from kinwalk.operators.skew import number_rows, spread, top_n
-from kinwalk.operators.tag_sets import set_sizes, tag_sizes
+from kinwalk.operators.skew import number_rows, task_count, top_n
+from kinwalk.operators.tag_sets import tag_sizes
 from kinwalk.sources.scratch import Staged, stage
 
-# Scores are summed in billionths, so that equal evidence gives equal scores in any order.
-UNIT = 10**9
+MODEL_CELLS_PER_TILE = 4_000_000
+ALBUMS_PER_TILE = 500_000
 
 
-def predict_next_tags(sets: DataFrame, k: int = 10, n_companions: int = 30, shrinkage: int = 5) -> DataFrame:
+def predict_next_tags(sets: DataFrame, k: int = 10, shrinkage: int = 5) -> DataFrame:
     """`(album, rank, tag, score)`: the `k` best tags of `sets` that each of its albums lacks.
 
     `shrinkage` is added to a tag's number of albums, which damps shares that rest on few of them.
     """
     sets = stage(sets)
-    albums = Staged(set_sizes(sets))
-    tags = stage(tag_sizes(sets))
-    pairs = shared_album_counts(sets).where("src <> dst")
-    companions = top_n(pairs, ["src"], "n_shared DESC, dst", n_companions).join(tags.toDF("src", "n_albums"), "src")
-    by_popularity = number_rows(tags.selectExpr("tag", "struct(-n_albums, tag) AS fame"), "fame", "place")
-
-    # A cue is a tag the album has, which offers its companions and strikes itself out, or a place
-    # in the order of popularity. Only popularity tells the remaining tags apart, so an album needs
-    # no more places than fill its list once its own tags are struck out.
-    share = f"bigint(n_shared / (n_albums + {shrinkage}) * {UNIT})"
-    offers = stage(
-        companions.selectExpr("'tag ' || src AS cue", "dst AS tag", f"{share} AS weight", "false AS is_own")
-        .union(tags.selectExpr("'tag ' || tag", "tag", "0L", "true"))
-        .union(by_popularity.selectExpr("'place ' || place", "tag", "0L", "false"))
-        .join(tags, "tag")
+    tags = Staged(number_rows(tag_sizes(sets), "tag", "number"))
+    numbered = stage(sets.join(tags.lookup(), "tag").selectExpr("album", "number AS tag"))
+    albums = Staged(numbered.groupBy("album").agg(F.expr("collect_list(tag) AS own")))
+    n_tags, n_albums = tags.count, albums.count
+    width = max(min(MODEL_CELLS_PER_TILE // max(n_tags, 1), n_tags), 1)
+    n_blocks, n_bands = max(math.ceil(n_tags / width), 1), task_count(sets, n_albums, ALBUMS_PER_TILE)
+
+    # One more row below those of the tags holds their popularity.
+    cells = (
+        shared_album_counts(numbered)
+        .join(tags.lookup().selectExpr("number AS src", "n_albums"), "src")
+        .selectExpr("src", "dst", f"bigint(n_shared / (n_albums + {shrinkage}) * {UNIT}) AS value")
+        .union(tags.rows.selectExpr(f"{n_tags}L", "number", "n_albums"))
+    )
+    model = cells.groupBy("src", F.expr(f"int(dst DIV {width}) AS block")).agg(
+        F.expr(f"collect_list(struct(int(dst % {width}) AS col, value)) AS cells")
     )
-    places = albums.rows.selectExpr("album", f"explode(sequence(0, n_tags + {k - 1})) AS place")
-    cues = sets.selectExpr("album", "'tag ' || tag AS cue").union(places.selectExpr("album", "'place ' || place"))
-    scored = (
-        spread(cues, "album")
-        .join(offers, "cue")
-        .groupBy("album", "tag", "n_albums")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
-        .where("NOT is_own")
-        .selectExpr("album", "tag", f"weight / {UNIT} + n_albums / {max(albums.count, 1)} AS score")
+    tile = f"band * {n_blocks} + block AS tile"
+    model = model.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
+    model = model.selectExpr(tile, "src", "cells.col", "cells.value")
+    asked = albums.rows.selectExpr(
+        "*", f"pmod(hash(album), {n_bands}) AS band", f"explode(sequence(0, {n_blocks - 1})) AS block"
+    ).selectExpr(tile, "block", "album", "own")
+    asked, model = (side.repartitionById(n_bands * n_blocks, "tile").groupBy("tile") for side in (asked, model))
+    best = asked.cogroup(model).applyInArrow(
+        lambda asked, model: best_missing_tags(asked, model, (n_tags + 1, width), n_albums, k),
+        "album string, number bigint, score double",
     )
-    return top_n(scored, ["album"], "score DESC, tag", k).select("album", "rank", "tag", "score")
+    ranked = top_n(best, ["album"], "score DESC, number", k)
+    return ranked.join(tags.lookup(), "number").select("album", "rank", "tag", "score")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
 
+from kinwalk.models import next_tags
 from kinwalk.models.categories import predict_categories
 from kinwalk.models.communities import tag_communities
 from kinwalk.models.embeddings import tag_embeddings
@@ -16,7 +17,7 @@ from kinwalk.models.next_tags import predict_next_tags
 from kinwalk.models.relevance import predict_relevance
 from kinwalk.queries import models
 from kinwalk.queries.sql_parts import EXPORT
-from tests.brute_force import EDGES, ODD_IDS
+from tests.brute_force import EDGES, ODD_IDS, ranked_rows, skewed_graph, top_k
 from tests.compare import assert_rows, connect, rows_of
 
 EARLY = "< TIMESTAMPTZ '2025-04-16 00:00:00+00'"
@@ -83,12 +84,20 @@ def test_communities_have_high_modularity(spark, larger_data_dir, tags_of, share
     assert inside - sum(share**2 for share in volume.values()) > 0.55
 
 
-def test_communities_form_through_wide_albums_and_never_across_components(spark):
+def test_communities_never_form_across_components(spark):
     sets = [(f"{theme} {album}", f"{theme}{tag}") for theme in "xy" for album in range(3) for tag in range(6)]
-    found = tag_communities(spark.createDataFrame([*sets, ("solo", "")], EDGES), wide_album=3)
+    found = tag_communities(spark.createDataFrame([*sets, ("solo", "")], EDGES))
     assert_rows(found, [(f"{theme}{tag}", 3, f"{theme}0") for theme in "xy" for tag in range(6)] + [("", 1, "")])
 
 
+def test_whole_groups_merge_where_no_single_tag_would_move(spark):
+    # Each theme is two close couples, ab and cd, with weaker links between them.
+    albums = ["ab"] * 4 + ["cd"] * 4 + ["abcd"]
+    sets = [(f"{theme} {n}", f"{theme}{tag}") for theme in range(6) for n, tags in enumerate(albums) for tag in tags]
+    found = tag_communities(spark.createDataFrame(sets, EDGES))
+    assert_rows(found, [(f"{theme}{tag}", 5, f"{theme}a") for theme in range(6) for tag in "abcd"])
+
+
 def test_next_tags_beat_popularity(spark, larger_data_dir, fetch):
     known, later = defaultdict(set), set()
     usable = "album IS NOT NULL AND tag IN (SELECT tag FROM tag_vocabulary)"
@@ -106,9 +115,21 @@ def test_next_tags_beat_popularity(spark, larger_data_dir, fetch):
     assert len(predicted & later) > 2 * len(baseline & later)
 
 
+def test_next_tags_use_every_companion_in_any_tiling(spark, monkeypatch):
+    monkeypatch.setattr(next_tags, "MODEL_CELLS_PER_TILE", 1000)
+    sets, albums = set(skewed_graph(15, n_vias=70, n_edges=500)), defaultdict(set)
+    for album, tag in sets:
+        albums[tag].add(album)
+    scores = {album: {} for album, _ in sets}
+    for album, tag in set(product(scores, albums)) - sets:
+        shares = (len(albums[own] & albums[tag]) / (len(albums[own]) + 5) for own in albums if album in albums[own])
+        scores[album][tag] = sum(int(share * 10**9) for share in shares) / 10**9 + len(albums[tag]) / len(scores)
+    assert_rows(predict_next_tags(spark.createDataFrame(list(sets), EDGES), k=4), ranked_rows(top_k(scores, 4)))
+
+
 def test_next_tags_stop_when_candidates_run_out(spark):
     sets = [("all", "x"), ("all", "y"), ("all", ""), ("", "x"), ("two", "x"), ("two", "y")]
-    found = predict_next_tags(spark.createDataFrame(sets, EDGES), n_companions=1)
+    found = predict_next_tags(spark.createDataFrame(sets, EDGES))
     assert_rows(found.drop("score"), [("", 1, "y"), ("", 2, ""), ("two", 1, "")])
 
 
