@@ -21,12 +21,12 @@ from kinwalk.operators.graph import (
     vertices,
 )
 from kinwalk.operators.matrix import popular_similarity_matrix
-from kinwalk.operators.neighbors import neighbor_lists, top_k_similar
+from kinwalk.operators.neighbors import neighbor_lists, neighbors_of, top_k_similar
 from kinwalk.operators.scores import first_meetings, score_pairs, similarity_scores
 from kinwalk.operators.steps import avoiding_step, random_step, seed_walkers
 from kinwalk.operators.walk import WalkSettings, build_forest
 from kinwalk.operators.walk_index import WalkIndex
-from kinwalk.plans.similarity_job import SimilarityJob, run_similarity
+from kinwalk.plans.similarity_job import SimilarityJob, run_similarity, run_to_tables
 from kinwalk.session import build_session
 from kinwalk.sources.forest_store import load_forest, save_forest
 from kinwalk.sources.text import read_tag_lists, write_neighbor_lists, write_similarity_matrix
@@ -51,11 +51,13 @@ __all__ = [
     "load_forest",
     "merge_walkers",
     "neighbor_lists",
+    "neighbors_of",
     "orient",
     "popular_similarity_matrix",
     "random_step",
     "read_tag_lists",
     "run_similarity",
+    "run_to_tables",
     "save_forest",
     "score_pairs",
     "seed_walkers",

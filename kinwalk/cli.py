@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from kinwalk import queries
 from kinwalk.functions.weights import EVERY_MEETING, FIRST_MEETING, Scoring
 from kinwalk.operators.graph import SIDES, edges_of_lines
-from kinwalk.operators.neighbors import top_k_similar
+from kinwalk.operators.neighbors import neighbors_of
 from kinwalk.operators.walk import WalkSettings
 from kinwalk.operators.walk_index import BOTH_HOPS, FIRST_HOP
 from kinwalk.plans import resumable, similarity_job
@@ -20,8 +20,11 @@ from kinwalk.plans.catalog_store import Catalog, refresh_lists
 from kinwalk.session import build_session
 from kinwalk.sources.forest_store import load_forest
 from kinwalk.sources.releases import Releases
+from kinwalk.sources.scratch import scratch_scope
 from kinwalk.sources.text import LINE_STYLES, read_lines
 
+log = logging.getLogger(__name__)
+
 STANDING_JOBS = {
     "similar-albums": (similarity_job.SIMILAR_ALBUMS, "write each album's 50 most similar albums"),
     "similar-tags": (similarity_job.SIMILAR_TAGS, "write each tag's 50 most similar tags and the popular matrix"),
@@ -36,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--trees and --depth need the same number of values")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kinwalk").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    with scratch_scope():
+        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,13 +66,23 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--seed", type=int, default=job.seed)
         sub.add_argument("--k", type=int, default=job.k, help="neighbours per list; 0 for no lists")
         sub.add_argument("--popular", type=int, default=job.n_popular, help="size of the matrix; 0 for none")
-        sub.add_argument("--decay", type=float, default=job.scoring.decay)
-        sub.add_argument("--meeting", choices=(FIRST_MEETING, EVERY_MEETING), default=job.scoring.meeting)
+        _add_scoring_options(sub, job.scoring)
         sub.add_argument("--repeats", choices=(BOTH_HOPS, FIRST_HOP), default=job.repeats)
         sub.add_argument("--style", choices=LINE_STYLES, default=job.style)
 
+    summary = "walk a table of edges, and write the forest and the lists as tables"
+    folders = {"input": "Parquet table with the columns album and tag", "output": "folder to hold the two tables"}
+    sub = command("from-edges", summary, _run_on_edges, **folders)
+    sub.add_argument("--side", choices=SIDES, default="album")
+    sub.add_argument("--k", type=int, default=50)
+    sub.add_argument("--arrays", action="store_true", help="one row per list instead of one per neighbour")
+    _add_walk_options(sub)
+    _add_scoring_options(sub)
+
     sub = command("build-forest", "build and store a forest, or continue one", _build, input=export, store=store)
     sub.add_argument("--side", choices=SIDES, default="album")
+    sub.add_argument("--lenient", action="store_true", help="read every field as a tag, even an empty one or -1")
+    sub.add_argument("--repeats", choices=(BOTH_HOPS, FIRST_HOP), default=BOTH_HOPS)
     _add_walk_options(sub)
 
     summary = "write a stored forest's lists as text, or continue doing so"
@@ -76,15 +90,22 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--k", type=int, default=50)
     sub.add_argument("--style", choices=LINE_STYLES, default="csv")
     sub.add_argument("--shards", type=int, default=4, help="a stop costs at most one shard")
+    _add_scoring_options(sub)
+
+    summary = "write the matrix of a stored forest's most popular vertices as text"
+    sub = command("export-matrix", summary, _export_matrix, store=store, output="folder of the matrix")
+    sub.add_argument("--popular", type=int, default=100, help="size of the matrix")
+    _add_scoring_options(sub)
 
     sub = command("neighbors", "print the neighbours of some ids in a stored forest", _look_up, store=store)
     sub.add_argument("ids", nargs="+")
     sub.add_argument("--k", type=int, default=10)
+    _add_scoring_options(sub)
 
     summary = "merge updates into the catalogue, walk it and publish new lists"
     folders = {"catalog": "folder of the stored catalogue", "published": "folder of the published lists"}
     sub = command("refresh", summary, _refresh, **folders)
-    sub.add_argument("--input", help=f"{export}; a catalogue takes in only the first that it is given")
+    sub.add_argument("--input", help=f"{export}; a catalogue takes in one, and refuses any other")
     sub.add_argument("--updates", nargs=2, action="append", default=[], metavar=("BATCH_NAME", "PARQUET"))
     _add_walk_options(sub)
 
@@ -100,6 +121,20 @@ def _add_walk_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, default=WalkSettings.seed)
 
 
+def _add_scoring_options(parser: argparse.ArgumentParser, default: Scoring = Scoring()) -> None:
+    parser.add_argument("--decay", type=float, default=default.decay)
+    meaning = "score only the first meeting of two walkers, or all depths that they share"
+    parser.add_argument("--meeting", choices=(FIRST_MEETING, EVERY_MEETING), default=default.meeting, help=meaning)
+
+
+def _walk_settings(options: argparse.Namespace) -> WalkSettings:
+    return WalkSettings(options.trees, options.depth, options.seed)
+
+
+def _scoring(options: argparse.Namespace) -> Scoring:
+    return Scoring(options.decay, options.meeting)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = replace(
         options.job,
@@ -108,36 +143,47 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         seed=options.seed,
         k=options.k,
         n_popular=options.popular,
-        scoring=Scoring(options.decay, options.meeting),
+        scoring=_scoring(options),
         repeats=options.repeats,
         style=options.style,
     )
     similarity_job.run_on_export(spark, options.input, job, options.output)
 
 
+def _run_on_edges(spark: SparkSession, options: argparse.Namespace) -> None:
+    edges, settings, scoring = spark.read.parquet(options.input), _walk_settings(options), _scoring(options)
+    similarity_job.run_to_tables(edges, options.output, options.side, settings, options.k, scoring, options.arrays)
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    edges = edges_of_lines(read_lines(spark, options.input))
-    settings = WalkSettings(options.trees, options.depth, options.seed)
-    resumable.build_stored_forest(edges, options.side, options.store, settings)
+    edges = edges_of_lines(read_lines(spark, options.input), options.lenient)
+    resumable.build_stored_forest(edges, options.side, options.store, _walk_settings(options), options.repeats)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    resumable.export_lists(load_forest(spark, options.store), options.output, options.k, options.style, options.shards)
+    forest = load_forest(spark, options.store)
+    resumable.export_lists(forest, options.output, options.k, options.style, options.shards, scoring=_scoring(options))
+
+
+def _export_matrix(spark: SparkSession, options: argparse.Namespace) -> None:
+    resumable.export_matrix(spark, options.store, options.output, options.popular, _scoring(options))
 
 
 def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    sources = spark.createDataFrame([(node,) for node in options.ids], "node string")
-    found = top_k_similar(load_forest(spark, options.store), options.k, sources=sources)
-    for row in sorted(found.take(len(options.ids) * options.k)):
-        print(row.src, row.rank, row.dst, row.score, sep="\t")
+    found = neighbors_of(load_forest(spark, options.store), options.ids, options.k, _scoring(options))
+    for row in sorted(found.dropna().take(len(options.ids) * options.k)):
+        print(*row, sep="\t")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     albums = Catalog(spark, options.catalog)
-    if options.input:
-        albums.load_export(read_lines(spark, options.input))
+    if options.input and not albums.load_export(read_lines(spark, options.input)):
+        log.info("this export is already in the catalogue")
     for batch, path in options.updates:
-        albums.apply_updates(batch, spark.read.parquet(path))
+        if not albums.apply_updates(batch, spark.read.parquet(path)):
+            log.info("the batch %s is already in the catalogue", batch)
+    for folder in albums.table.unused_folders():
+        log.info("the catalogue no longer needs %s", folder)
     job = similarity_job.SimilarityJob(sizes=((options.trees, options.depth),), seed=options.seed)
     print(f"release {refresh_lists(albums, Releases(spark, options.published), job)}")
 

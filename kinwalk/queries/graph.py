@@ -15,7 +15,7 @@ from kinwalk.sources.text import read_lines
 
 def read_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the export's text files, with its tags without and with trailing empty fields."""
-    parsed = graph.parse_tag_lists(read_lines(spark, inputs.export_files(spark, data_dir)))
+    parsed = graph.parse_tag_lists(read_lines(spark, inputs.export_files(spark, data_dir).path))
     return parsed.select("album", "tags", tag_fields("line", keep_trailing_empty=True).alias("all_tags"))
 
 

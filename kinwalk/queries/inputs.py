@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.graph import edges_of_lines
 from kinwalk.operators.tag_sets import tag_sets
-from kinwalk.sources.scratch import new_folder
+from kinwalk.sources.scratch import Scratch
 from kinwalk.sources.tables import read_table
 from kinwalk.sources.text import write_lines
 
@@ -24,10 +24,10 @@ def export_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_sets(export_edges(spark, data_dir))
 
 
-def export_files(spark: SparkSession, data_dir: str) -> str:
-    """Unload the export, line for line, into a new folder of text files and return its path."""
-    folder = new_folder(spark, "export")
-    write_lines(export_lines(spark, data_dir), folder)
+def export_files(spark: SparkSession, data_dir: str) -> Scratch:
+    """Unload the export, line for line, into a scratch folder of text files."""
+    folder = Scratch(spark, "export")
+    write_lines(export_lines(spark, data_dir), folder.path, append=True)
     return folder
 
 

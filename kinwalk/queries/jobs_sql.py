@@ -41,6 +41,16 @@ SIMILAR_ALBUMS_FROM_EDGES = f"WITH {LOG}, {walk('SELECT album, tag FROM log')},
 
 SIMILAR_TAGS_FROM_EDGES = f"WITH {LOG}, {walk('SELECT tag, album FROM log')}, {scoring('links')} {lists(50)}"
 
+REPLAYABLE_TAGS_FROM_EDGES = f"""
+    WITH {LOG}, {walk("SELECT tag, album FROM log")}, {scoring("links")}
+    SELECT src, rank, dst, score FROM leaves LEFT JOIN (FROM ranked WHERE rank <= 50) USING (src)
+"""
+
+STAGED_ALBUM_JOB = f"""
+    WITH {LENIENT_EDGES}, {walk("FROM lenient", distinct_second_hop=True)}, {scoring("links", cumulative=True)}
+    SELECT src, rank, dst, score FROM ranked WHERE rank <= 10
+"""
+
 REPLAYABLE_SIMILAR_TAGS = f"WITH {_tags(10, 42)} SELECT src, rank, dst, score FROM ranked WHERE rank <= 50"
 
 REPLAYABLE_SIMILAR_PARTS = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinwalk.functions.weights import EVERY_MEETING, Scoring
 from kinwalk.operators import connectivity, graph, matrix, neighbors, scores, serving
@@ -36,7 +37,7 @@ def top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-10 lists that settle for 95% of the best total score where subtrees are too wide to scan."""
+    """Top-10 lists without scanning wide subtrees; each entry has at least 95% of the best score for its rank."""
     return neighbors.top_k_similar(inputs.stored_forest(spark, data_dir), 10, tolerance=0.05).drop("weight")
 
 
@@ -46,6 +47,20 @@ def answer_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_rows(serving.answer_requests(inputs.stored_forest(spark, data_dir), requests.distinct()))
 
 
+def similar_to_one_album(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most requested leaf's 50 neighbours by first meetings and its 10 by all, from its own subtrees alone."""
+    forest = inputs.stored_forest(spark, data_dir)
+    requests = read_table(spark, data_dir, "similar_requests").selectExpr("album AS node", "request_id").distinct()
+    demand = forest.leaves.join(requests.groupBy("node").count(), "node", "left")
+    wanted = stage(demand.orderBy(F.desc_nulls_last("count"), "node").limit(1))
+    forest, ids = forest.around(wanted), [row.node for row in wanted.take(1)]
+    first, cumulative = (
+        neighbors.neighbors_of(forest, ids, k, scoring).selectExpr(f"'{name}' AS scoring", "*")
+        for name, k, scoring in (("first", 50, Scoring()), ("cumulative", 10, Scoring(meeting=EVERY_MEETING)))
+    )
+    return first.union(cumulative)
+
+
 def score_given_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each judged pair, and in how many trees it meets."""
     pairs = read_table(spark, data_dir, "pair_judgments").selectExpr("judgment_id", "album_a AS src", "album_b AS dst")

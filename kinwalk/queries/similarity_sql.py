@@ -18,6 +18,18 @@ ANSWER_SIMILAR_REQUESTS = f"""
     FROM (SELECT DISTINCT * FROM similar_requests) LEFT JOIN ranked ON src = album AND rank <= coalesce(list_size, 50)
 """
 
+_MOST_REQUESTED = """
+    SELECT src FROM leaves LEFT JOIN similar_requests ON album = src
+    GROUP BY src ORDER BY count(DISTINCT request_id) DESC, src LIMIT 1
+"""
+
+SIMILAR_TO_ONE_ALBUM = " UNION ALL ".join(
+    f"""(WITH {scoring(cumulative=name == "cumulative")}
+        SELECT '{name}' AS scoring, src, rank, dst, score
+        FROM ({_MOST_REQUESTED}) LEFT JOIN (FROM ranked WHERE rank <= {k}) USING (src))"""
+    for name, k in (("first", 50), ("cumulative", 10))
+)
+
 SCORE_GIVEN_PAIRS = f"""
     WITH {STORED}, pairs AS (
         SELECT *, album_a IN (FROM leaves) AND album_b IN (FROM leaves) AS is_known FROM pair_judgments)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +12,8 @@ from kinwalk.cli import main
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.walk import WalkSettings
 from kinwalk.plans import resumable
-from kinwalk.sources import forest_store
+from kinwalk.plans.similarity_job import SimilarityJob, run_similarity
+from kinwalk.sources import forest_store, scratch
 from kinwalk.sources.releases import Releases
 from kinwalk.sources.text import read_lines
 from tests import brute_force
@@ -75,6 +77,48 @@ def test_stored_forest_can_be_built_exported_and_asked(spark, export, tmp_path,
     assert capsys.readouterr().out.startswith(f"{expected[0][0]}\t1\t{expected[0][1]}\t")
 
 
+def test_every_rule_can_be_used_on_a_stored_forest(spark, export, tmp_path, capsys):
+    store = ["--store", str(tmp_path / "forest")]
+    main(["build-forest", "--input", export, *store, "--depth", "2", "--lenient", "--repeats", "first_hop"])
+    Path(export).write_text("")
+    main(["export-lists", *store, "--output", str(tmp_path / "lists"), "--k", "3", "--shards", "1", "--meeting", "all"])
+    main(["export-matrix", *store, "--output", str(tmp_path / "matrix"), "--popular", "4"])
+    main(["neighbors", *store, "--k", "3", "--meeting", "all", "a7"])
+
+    edges = [*EDGES, ("untagged", "-1"), ("also untagged", "-1"), ("also untagged", "")]
+    links = brute_force.links_of(brute_force.walk(edges, 10, 2, distinct_second_hop=True))
+    lists, scores = id_lists(links, 3, cumulative=True), brute_force.scores(links)
+    popular = [album for _, album in sorted((-n, album) for album, n in Counter(a for a, _ in edges).items())[:4]]
+    matrix = [src + "".join(f",{dst},{float(scores[src][dst])}" for dst in popular) for src in popular]
+    assert lines_in(spark, tmp_path / "lists") == sorted(map(",".join, lists))
+    assert lines_in(spark, tmp_path / "matrix") == sorted(matrix)
+    assert capsys.readouterr().out.startswith("a7\t1\ta7\t")
+
+
+def test_an_edge_table_gives_tables_with_any_ids(spark, tmp_path):
+    edges = [(album, f"{tag},\n") for album, tag in EDGES]
+    spark.createDataFrame([*edges, (None, "t")], brute_force.EDGES).write.parquet(str(tmp_path / "edges"))
+    command = ["from-edges", "--input", str(tmp_path / "edges"), "--output", str(tmp_path), "--side", "tag"]
+    main([*command, "--trees", "3", "--depth", "2", "--seed", "5", "--k", "4"])
+    steps = brute_force.walk([edge[::-1] for edge in edges], 3, 2, seed=5)
+    lists = brute_force.top_k(brute_force.scores(brute_force.links_of(steps)), 4)
+    unmet = [(src, None, None, None) for src in lists if not lists[src]]
+    assert_rows(spark.read.parquet(str(tmp_path / "lists")), brute_force.ranked_rows(lists) + unmet)
+    assert_rows(forest_store.load_forest(spark, str(tmp_path / "forest")).steps, steps)
+    with pytest.raises(FileExistsError):
+        main(command)
+
+
+def test_a_finished_job_keeps_only_what_it_returns(spark):
+    shared = Path(urlparse(scratch.shared_root(spark)).path)
+    before = set(shared.iterdir())
+    with scratch.scratch_scope():
+        [result] = run_similarity(spark.createDataFrame(EDGES, brute_force.EDGES), SimilarityJob(sizes=((2, 3),)))
+        in_use = result.forest.steps.inputFiles() + result.lists.inputFiles()
+        assert set(shared.iterdir()) - before == {Path(urlparse(file).path).parent for file in in_use}
+    assert set(shared.iterdir()) == before
+
+
 def test_refresh_publishes_again_only_after_a_change(spark, export, tmp_path, capsys):
     updates, published = str(tmp_path / "updates"), str(tmp_path / "published")
     changes = [(1, "aalone,-1", None), (2, "new,t", None)]
@@ -87,6 +131,14 @@ def test_refresh_publishes_again_only_after_a_change(spark, export, tmp_path, ca
     albums = {album for album, _ in EDGES} - {"aalone"} | {"new"}
     assert_rows(Releases(spark, published).read().select("src"), [(album,) for album in albums])
 
+    spark.read.parquet(updates).limit(1).write.parquet(f"{updates}-next-week")
+    with pytest.raises(ValueError, match="monday.* with other content"):
+        main([*command, "--updates", "monday", f"{updates}-next-week"])
+    Path(export).write_text("another,export")
+    with pytest.raises(ValueError, match="export.* with other content"):
+        main(command)
+    assert Releases(spark, published).current()["number"] == 2
+
 
 def test_forest_build_continues_without_redoing_or_trusting_leftovers(spark, tmp_path):
     edges, settings, path = spark.createDataFrame(EDGES, brute_force.EDGES), WalkSettings(3, 5), str(tmp_path)
