@@ -40,7 +40,7 @@ IDENTITY_TERMS = (
 )
 
 _BEGINNINGS = range(3, 9)
-_MOST_REPEATS = 3
+_MOST_REPEATS = 9
 _SWAPS_PER_SENTENCE = 3
 _FEATURES = "array<struct<feature: smallint, value: float>>"
 
