@@ -35,10 +35,12 @@ def _contract(links: DataFrame) -> DataFrame:
     merges = []
     while remaining.count or not merges:
         priorities = [f"xxhash64({len(merges)}, {end}) AS {end}_priority" for end in "ab"]
-        packed = remaining.rows.coalesce(remaining.count // LINKS_PER_TASK + 1).selectExpr("a", "b", *priorities)
+        n_tasks = remaining.count // LINKS_PER_TASK + 1
+        packed = remaining.rows.coalesce(n_tasks).selectExpr("a", "b", *priorities)
         offers = Staged(packed.mapInArrow(local_leaders, f"vertex {kind}, priority bigint, leader {kind}"))
         remaining.discard()
-        chosen = Staged(offers.rows.groupBy("vertex").agg(F.expr("min_by(leader, priority) AS leader")))
+        best = F.expr("min_by(leader, priority) AS leader")
+        chosen = Staged(offers.rows.coalesce(n_tasks).groupBy("vertex").agg(best))
         merges.append(chosen.rows)
         if chosen.count == offers.count:
             break
