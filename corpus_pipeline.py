@@ -32,7 +32,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     if "n_chars" in docs.columns:
         n_chars = F.expr("if(n_lines_deleted > 0, length(text), row.n_chars)")
         row = row.withField("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return cut.where(r"n_lines_deleted = 0 OR text RLIKE r'\S'").select(F.inline(F.array(row)))
+    return cut.where(r"n_lines_deleted = 0 OR text RLIKE r'\S'").select(row.alias("row")).select("row.*")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

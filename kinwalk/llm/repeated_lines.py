@@ -60,13 +60,15 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
     gaps = """zip_with(
         array_prepend(runs.last_line, -1), array_append(runs.first_line, size(lines)),
         (after, before) -> slice(lines, after + 2, before - after - 1))"""
-    cut = (
+    # As a lambda's argument, the text is split once, however many runs it has.
+    rest = rf"transform(array(split(row.text, '\n')), lines -> array_join(flatten({gaps}), '\n'))[0]"
+    row = F.col("row").withField("text", F.expr(f"if(runs IS NULL, row.text, {rest})"))
+    return (
         docs.selectExpr("struct(*) AS row", f"{document} AS document")
         .join(cuts.lookup(), "document", "left")
-        .withColumn("lines", F.expr(r"if(runs IS NULL, NULL, split(row.text, '\n'))"))
+        .select(row.withField("n_lines_deleted", F.expr("coalesce(n_lines_deleted, 0)")).alias("row"))
+        .select("row.*")
     )
-    row = F.col("row").withField("text", F.expr(rf"if(lines IS NULL, row.text, array_join(flatten({gaps}), '\n'))"))
-    return cut.select(F.inline(F.array(row.withField("n_lines_deleted", F.expr("coalesce(n_lines_deleted, 0)")))))
 
 
 def _later_windows(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
