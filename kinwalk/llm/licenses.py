@@ -29,7 +29,7 @@ from kinwalk.llm import batches
 
 MAX_TEMPLATE_WORDS = 1_000_000
 _WORDS_AT_ONCE = 1 << 20
-_MATCH = "template: int, label: string, first_word: bigint, last_word: bigint, containment: double, places: array<bigint>"
+_MATCH = "template int, label string, first_word bigint, last_word bigint, containment double, places array<bigint>"
 
 
 class Template(NamedTuple):
@@ -53,7 +53,8 @@ TEMPLATES = (
     ),
     Template(
         "apache-2",
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License",
+        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance"
+        " with the License",
     ),
     Template(
         "bsd",

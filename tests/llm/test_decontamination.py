@@ -49,7 +49,8 @@ def test_overlap_equals_brute_force_over_segments_and_blocks(spark, monkeypatch)
     monkeypatch.setattr(phrase_index, "BLOCK_BYTES", 200)
     rows = [*((n, prose(n, n, 5)) for n in range(60)), (70, prose("long", 20_000, 9)), (71, "w1 " * 50), *ODD_ROWS]
     items = [(n, prose(-n, 3 + n % 6, 5)) for n in range(5, 14)]
-    items += [(1, None), (2, "?!"), (None, "w1"), (3, "one"), (3, "one"), (3, "中文 🙂"), (4, "w1 w1 w1 w1 w1"), (20, "that")]
+    items += [(1, None), (2, "?!"), (None, "w1"), (3, "one"), (3, "one")]
+    items += [(3, "中文 🙂"), (4, "w1 w1 w1 w1 w1"), (20, "that")]
     index, benchmark = PhraseIndex.build(documents(spark, rows, "term segment")), spark.createDataFrame(items, ITEMS)
 
     def check(window, slop):

@@ -57,7 +57,8 @@ def test_whole_texts_are_labelled_and_pooled(spark):
 
     spans = sorted(rows_of(model.spans(documents(spark, [(2, mixed), (4, None)])).drop("doc_id")))
     assert [first for first, _, _ in spans] + [len(mixed)] == [0] + [last + 1 for _, last, _ in spans]
-    assert sum(last - first + 1 for first, last, lang in spans if lang == "up") == pytest.approx(len(mixed) / 3, rel=0.05)
+    n_up = sum(last - first + 1 for first, last, lang in spans if lang == "up")
+    assert n_up == pytest.approx(len(mixed) / 3, rel=0.05)
     assert_rows(model.predict(documents(spark, [])), [])
 
 
