@@ -35,7 +35,7 @@ def map_slices(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch, np.ndarray], Columns], schema: str
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch, np.ndarray], Columns], schema: str, max_tasks: int = 0
 ) -> DataFrame:
     """Apply `work` to batches of whole groups, with the offsets at which they start and end.
 
@@ -43,7 +43,7 @@ def map_groups(
     """
     grouped = rows.repartition(key).sortWithinPartitions(key)
     return _map(
-        grouped,
+        grouped.coalesce(max_tasks) if max_tasks else grouped,
         lambda batches: _whole_groups(batches, key),
         lambda batch: work(batch, run_offsets(batch[key].to_numpy(zero_copy_only=False))),
         schema,

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from kinwalk.llm import batches
 from kinwalk.llm.set_sketch import REGISTER, SetSketch
 from kinwalk.operators.connectivity import connected_components
-from kinwalk.operators.skew import join_totals, top_n
+from kinwalk.operators.skew import join_totals, task_count, top_n
 from kinwalk.sources.scratch import Staged, distil, stage
 
 # One side of a tile weighs about this much. A document weighs its shingles and a constant, which
@@ -38,6 +38,7 @@ from kinwalk.sources.scratch import Staged, distil, stage
 TILE_WEIGHT = 200_000
 _WEIGHT = "n_shingles + 256"
 _PAIRS_AT_ONCE = 16_384
+_DOCUMENTS_PER_TASK = 5_000
 # The low bits of a bucket's number hold its band.
 _BAND_BITS = 10
 
@@ -89,50 +90,54 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     kept = docs.join(unwanted.lookup(), "doc_id", "left_anti").select(*map(docs.__getitem__, range(len(docs.columns))))
     if not unwanted.measures["n_repeated"]:
         return kept
-    repeated = docs.select("doc_id", F.struct("*").alias("row")).join(unwanted.rows.where("kept"), "doc_id", "left_semi")
+    repeated = docs.selectExpr("doc_id", "struct(*) AS row").join(unwanted.rows.where("kept"), "doc_id", "left_semi")
     return kept.union(top_n(repeated, ["doc_id"], "row.text NULLS LAST, to_json(row)", 1).select("row.*"))
 
 
 def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
-    sketched = stage(batches.map_slices(texts, partial(_sketch, likeness), schema))
-    linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
+    sketched = Staged(batches.map_slices(texts, partial(_sketch, likeness), schema))
+    # More tasks than this would spend their time on starting workers and writing tiny files.
+    n_tasks = task_count(texts, sketched.count, _DOCUMENTS_PER_TASK)
+    linkable = sketched.rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = stage(
-        linkable.groupBy("digest", "n_shingles", "registers").agg(
-            F.expr("min(doc_id) AS doc_id"), F.expr("count(1) AS n_members")
-        )
+        linkable.groupBy("digest", "n_shingles", "registers")
+        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(1) AS n_members"))
+        .coalesce(n_tasks)
     )
     copied = originals.where("n_members > 1").selectExpr("digest", "doc_id AS a", "n_members")
     copies = join_totals(linkable.selectExpr("digest", "doc_id AS b"), copied, "digest", "b").select("a", "b")
-    near = distil(lambda: _near_links(originals.select("doc_id", "n_shingles", "registers"), texts, likeness))
+    near = _near_links(originals.select("doc_id", "n_shingles", "registers"), texts, likeness, n_tasks)
 
     leaders = connected_components(copies.union(near)).toDF("doc_id", "leader")
     firsts = leaders.groupBy("leader").agg(F.expr("min(doc_id) AS first_id"), F.expr("count(1) AS n_members"))
     return (
-        sketched.join(join_totals(leaders, firsts, "leader", "doc_id"), "doc_id", "left")
+        sketched.rows.join(join_totals(leaders, firsts.coalesce(n_tasks), "leader", "doc_id"), "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(first_id, doc_id) AS component_id")
         .selectExpr("*", "doc_id <=> component_id AS kept")
     )
 
 
-def _near_links(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _near_links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
     """Confirmed links `(a, b)`, enough of them to connect what all confirmed candidate pairs would."""
-    members = _shared_buckets(sketches, likeness)
-    suspects = Staged(members.select("doc_id").distinct()).lookup()
-    sketches = sketches.join(suspects, "doc_id", "left_semi")
-    texts = stage(texts.join(suspects, "doc_id", "left_semi").distinct())
+    members = _shared_buckets(sketches, likeness, n_tasks)
+    spokes = Staged(members.select("pivot", "doc_id", "n_shingles").distinct().coalesce(n_tasks))
+    suspects = spokes.lookup().select("doc_id")
+    sketches = Staged(sketches.join(suspects, "doc_id", "left_semi")).lookup()
+    texts = stage(texts.join(suspects, "doc_id", "left_semi").distinct().coalesce(n_tasks))
 
     def confirm(tiles: DataFrame) -> DataFrame:
         schema = "tile string, doc_id bigint, label bigint, partners array<bigint>"
-        plausible = batches.map_groups(tiles.join(sketches, "doc_id"), "tile", partial(_screen, likeness), schema)
+        with_sketches = tiles.join(sketches, "doc_id")
+        plausible = batches.map_groups(with_sketches, "tile", partial(_screen, likeness), schema, n_tasks)
         with_texts = plausible.join(texts, "doc_id").withColumn("text", F.expr("binary(text)"))
-        return batches.map_groups(with_texts, "tile", partial(_verify, likeness), "a bigint, b bigint")
+        return batches.map_groups(with_texts, "tile", partial(_verify, likeness), "a bigint, b bigint", n_tasks)
 
-    stars = stage(confirm(_tiles_around_pivots(members)))
-    return stars.union(confirm(_tiles_across_groups(members, connected_components(stars))))
+    stars = stage(confirm(_tiles_around_pivots(spokes.rows, n_tasks)))
+    return stars.union(confirm(_tiles_across_groups(members, connected_components(stars), n_tasks)))
 
 
-def _shared_buckets(sketches: DataFrame, likeness: Likeness) -> DataFrame:
+def _shared_buckets(sketches: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
     """`(bucket, doc_id, n_shingles, pivot, n_members)` for the buckets of two or more; `pivot` is the first."""
     n_bytes = likeness.band_width * REGISTER.itemsize
     entries = sketches.selectExpr("*", f"explode(sequence(0, {likeness.n_bands - 1})) AS band").selectExpr(
@@ -141,20 +146,17 @@ def _shared_buckets(sketches: DataFrame, likeness: Likeness) -> DataFrame:
         "n_shingles",
     )
     buckets = entries.groupBy("bucket").agg(F.expr("min(doc_id) AS pivot"), F.expr("count(1) AS n_members"))
-    return stage(join_totals(entries, buckets.where("n_members > 1"), "bucket", "doc_id"))
+    return stage(join_totals(entries, buckets.where("n_members > 1").coalesce(n_tasks), "bucket", "doc_id"))
 
 
-def _tiles_around_pivots(members: DataFrame) -> DataFrame:
+def _tiles_around_pivots(spokes: DataFrame, n_tasks: int) -> DataFrame:
     """Each document against the pivots of its buckets, once per pivot."""
-    spokes = stage(members.where("doc_id <> pivot").select("pivot", "doc_id", "n_shingles").distinct())
     grids = spokes.groupBy("pivot").agg(
         F.expr(f"ceil(sum({_WEIGHT}) / {TILE_WEIGHT}) AS n_down"), F.expr("count(1) AS n_members")
     )
-    asking = join_totals(spokes, grids, "pivot", "doc_id").selectExpr(
-        "pivot", "doc_id", "pmod(xxhash64(doc_id), n_down) AS down"
-    )
-    pivots = grids.selectExpr("pivot", "pivot AS doc_id", "explode(sequence(0L, n_down - 1)) AS down")
-    return asking.union(pivots).selectExpr(
+    down = "explode(if(doc_id = pivot, sequence(0L, n_down - 1), array(pmod(xxhash64(doc_id), n_down)))) AS down"
+    placed = join_totals(spokes, grids.coalesce(n_tasks), "pivot", "doc_id").selectExpr("*", down)
+    return placed.selectExpr(
         "concat_ws(' ', pivot, down) AS tile",
         "doc_id",
         "doc_id AS label",
@@ -164,7 +166,7 @@ def _tiles_around_pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_across_groups(members: DataFrame, leaders: DataFrame) -> DataFrame:
+def _tiles_across_groups(members: DataFrame, leaders: DataFrame, n_tasks: int) -> DataFrame:
     """In each bucket, the documents outside its heaviest group so far against all but the pivot."""
     labelled = stage(
         members.where("doc_id <> pivot AND n_members > 2")
@@ -187,8 +189,8 @@ def _tiles_across_groups(members: DataFrame, leaders: DataFrame) -> DataFrame:
             named_struct('down', down, 'across', pmod(xxhash64(doc_id), n_across), 'asks', false)),
         transform(if(label = heaviest, array(), sequence(0L, n_across - 1)), across ->
             named_struct('down', pmod(xxhash64(doc_id), n_down), 'across', across, 'asks', true)))"""
-    placed = join_totals(labelled, grids.where("n_down > 0"), "bucket", "doc_id").selectExpr("*", f"inline({places})")
-    return placed.selectExpr(
+    placed = join_totals(labelled, grids.where("n_down > 0").coalesce(n_tasks), "bucket", "doc_id")
+    return placed.selectExpr("*", f"inline({places})").selectExpr(
         "concat_ws(' ', bucket, down, across) AS tile",
         "doc_id",
         "label",
