@@ -9,18 +9,14 @@ cannot change. This happens on two levels, with a proof for each:
   characters that no piece holds together, and between which the pattern does not look.
 - A long piece is itself halved. A token list is the encoding of its bytes exactly if each two adjacent
   tokens are the encoding of theirs. So the window doubles until re-encoding keeps its outermost tokens.
-
-The second level makes a piece of any length cost about linear time, where plain merging is quadratic.
 """
 
 from __future__ import annotations
 
-import base64
 import operator
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinwalk.llm import batches
+from kinwalk.llm.vocabulary import Vocabulary, merge_table, read_rank_file
 
 # The split pattern that the rank files were trained with. `_SURE_CUT` is derived from it.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _SURE_CUT = regex.compile(r"\S\s|\p{L}\P{L}|\p{N}\P{N}|[^\s\p{L}\p{N}'][\p{L}\p{N}]")
-
-_CACHED_PIECES = 1 << 18
-_NO_MERGE = 1 << 29
+_SLICE_BYTES = 4 << 20
 
 
-def reduce_halves[Part: Sequence, Result](
-    whole: Part, is_leaf: Callable[[Part], bool], leaf: Callable[[Part], Result], join: Callable[[Result, Result], Result]
-) -> Result:
+def reduce_halves(whole: Sequence, is_leaf: Callable, leaf: Callable, join: Callable):
     """Halve a sequence down to its leaves, and join their results up the tree."""
     if is_leaf(whole):
         return leaf(whole)
@@ -50,42 +43,54 @@ def reduce_halves[Part: Sequence, Result](
 
 
 class Codec:
-    """Encodes and decodes single texts inside a task. `tokens` lists the bytes of each id, which is also its rank."""
+    """Encodes and decodes inside a task. The sizes are those of the leaves of a text and of a piece."""
 
-    def __init__(self, tokens: list[bytes | None], leaf_size: int = 2048, piece_leaf_size: int = 48):
-        self._tokens, self._leaf_size, self._piece_leaf_size = tokens, leaf_size, piece_leaf_size
-        self._ranks = {token: rank for rank, token in enumerate(tokens)}
-        self._encode_piece = lru_cache(_CACHED_PIECES)(self._encode_piece)
+    def __init__(self, vocabulary: Vocabulary, leaf_size: int = 2048, piece_leaf_size: int = 48):
+        self._vocabulary, self._leaf_size, self._piece_leaf_size = vocabulary, leaf_size, piece_leaf_size
 
-    def encode(self, text: str) -> array:
-        return reduce_halves(text, self._is_leaf, self._encode_leaf, self.join)
+    def encode(self, texts: Sequence[str]) -> list[array]:
+        """The ids of each text. The leaves of all their trees are encoded together, and then joined."""
+        leaves = (reduce_halves(text, self._is_leaf, lambda leaf: [leaf], operator.add) for text in texts)
+        encoded = self._encode_leaves(chain.from_iterable(leaves))
+        return [reduce_halves(text, self._is_leaf, lambda _: next(encoded), self.join) for text in texts]
 
     def decode(self, ids: Sequence[int]) -> bytes:
-        return reduce_halves(np.asarray(ids), lambda part: len(part) <= self._leaf_size, self._decode_leaf, operator.add)
+        spell = self._vocabulary.spell_many
+        return reduce_halves(np.asarray(ids), lambda part: len(part) <= self._leaf_size, spell, operator.add)
 
     def join(self, left: array, right: array) -> array:
         """The encoding of two texts put together, from the encodings of the two."""
         start = next((at for at in range(len(left) - 1, 0, -1) if self._is_sure_cut(left, at)), 0)
         end = next((at for at in range(1, len(right)) if self._is_sure_cut(right, at)), len(right))
-        return left[:start] + self._encode_leaf(self._spell(left[start:] + right[:end]).decode()) + right[end:]
+        pieces = SPLIT_PATTERN.findall(self._vocabulary.spell(left[start:] + right[:end]).decode())
+        return left[:start] + array("i", chain.from_iterable(map(self._encode_piece, pieces))) + right[end:]
 
     def _is_leaf(self, text: str) -> bool:
         return len(text) <= self._leaf_size or not _SURE_CUT.search(text)
 
     def _is_sure_cut(self, ids: array, at: int) -> bool:
-        before, after = self._spell(ids[max(at - 4, 0) : at]), self._spell(ids[at : at + 4])
+        before, after = map(self._vocabulary.spell, (ids[max(at - 4, 0) : at], ids[at : at + 4]))
         if after[0] & 0xC0 == 0x80:
             return False
         return bool(_SURE_CUT.match(before.decode(errors="ignore")[-1] + after.decode(errors="ignore")[0]))
 
-    def _encode_leaf(self, text: str) -> array:
-        return array("i", b"".join(map(self._encode_piece, SPLIT_PATTERN.findall(text, concurrent=False))))
-
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_leaves(self, leaves: Iterator[str]) -> Iterator[array]:
+        """Each distinct piece is encoded once: the short ones all together, and the long ones by halves."""
+        split = pa.array([SPLIT_PATTERN.findall(leaf, concurrent=False) for leaf in leaves], pa.list_(pa.string()))
+        pieces = split.flatten().dictionary_encode()
+        is_long = pc.binary_length(pieces.dictionary).to_numpy() > self._piece_leaf_size
+        short = self._vocabulary.merge_many(pieces.dictionary.filter(~is_long))
+        long = pa.array(map(self._encode_piece, pieces.dictionary.filter(is_long).to_pylist()), short.type)
+        row = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        encoded = pa.concat_arrays([short, long]).take(row[pieces.indices.to_numpy()])
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.take(split.offsets).to_pylist()
+        return (array("i", ids[start:end].tobytes()) for start, end in pairwise(bounds))
+
+    def _encode_piece(self, piece: str) -> list[int]:
         data = piece.encode()
-        if data in self._ranks:
-            return array("i", [self._ranks[data]]).tobytes()
-        return array("i", reduce_halves(data, self._is_piece_leaf, self._merge, self._join_within_piece)).tobytes()
+        if data in self._vocabulary.ranks:
+            return [self._vocabulary.ranks[data]]
+        return reduce_halves(data, self._is_piece_leaf, self._vocabulary.merge, self._join_within_piece)
 
     def _is_piece_leaf(self, data: bytes) -> bool:
         return len(data) <= self._piece_leaf_size
@@ -94,45 +99,18 @@ class Codec:
         reach = 1
         while True:
             old = left[-reach:] + right[:reach]
-            new = self._merge(self._spell(old))
+            new = self._vocabulary.merge(self._vocabulary.spell(old))
             if (reach >= len(left) or new[0] == old[0]) and (reach >= len(right) or new[-1] == old[-1]):
                 return left[:-reach] + new + right[reach:]
             reach *= 2
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Start from single bytes, and keep merging the leftmost adjacent pair of the lowest rank."""
-        rank_of = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        pairs = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-        while pairs and (lowest := min(pairs)) != _NO_MERGE:
-            at = pairs.index(lowest)
-            parts[at] = merged = self._tokens[lowest]
-            del parts[at + 1], pairs[at]
-            if at:
-                pairs[at - 1] = rank_of(parts[at - 1] + merged, _NO_MERGE)
-            if at < len(pairs):
-                pairs[at] = rank_of(merged + parts[at + 1], _NO_MERGE)
-        return list(map(rank_of, parts))
-
-    def _spell(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
-
-    @cached_property
-    def _token_table(self) -> pa.Array:
-        return pa.array(self._tokens, pa.binary())
-
-    def _decode_leaf(self, ids: np.ndarray) -> bytes:
-        tokens = self._token_table.take(pa.array(ids, pa.int32()))
-        if tokens.null_count:
-            raise IndexError("an id is not in the vocabulary")
-        return tokens.buffers()[2].to_pybytes()
-
 
 class Tokenizer:
     """A vocabulary, sent once to each executor, and the Spark operators that use it."""
 
     def __init__(self, spark: SparkSession, rank_file: str):
-        self._tokens = spark.sparkContext.broadcast(read_rank_file(rank_file))
+        tokens = read_rank_file(rank_file)
+        self._tables = spark.sparkContext.broadcast((tokens, merge_table(tokens)))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, ids)` for each row of `docs`, whatever its id.
@@ -140,22 +118,22 @@ class Tokenizer:
         A null or empty text has no ids. The names of special tokens are ordinary text, and bytes that
         are not UTF-8 are read as replacement characters.
         """
-        tokens, codecs = self._tokens, []
+        tables = self._tables
 
         def encode_batch(batch: pa.RecordBatch) -> batches.Columns:
-            codecs[:] = codecs or [Codec(tokens.value)]
-            ids = [codecs[0].encode(text.decode(errors="replace")) for text in batch["text"].cast("binary").to_pylist()]
+            texts = [text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()]
+            ids = Codec(Vocabulary(*tables.value)).encode(texts)
             offsets = batches.offsets_of([len(row) for row in ids])
             return batch["doc_id"], batches.lists_of(offsets, np.frombuffer(b"".join(ids), np.int32))
 
-        return batches.map_slices(batches.texts_of(docs), encode_batch, "doc_id bigint, ids array<int>")
+        return batches.map_slices(batches.texts_of(docs), encode_batch, "doc_id bigint, ids array<int>", _SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids spells; none for a null array. An unknown id fails the job."""
-        tokens = self._tokens
+        tables = self._tables
 
         def decode_batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = Codec(tokens.value)
+            codec = Codec(Vocabulary(*tables.value))
             for column in columns:
                 yield pa.array(map(codec.decode, id_rows(column)), pa.binary())
 
@@ -166,12 +144,3 @@ def id_rows(column: pa.Array) -> Iterator[np.ndarray]:
     """The rows of a column of id arrays; a null row is empty."""
     ids, lengths = column.flatten().to_numpy(), pc.list_value_length(column).fill_null(0).to_numpy()
     return (ids[start:end] for start, end in pairwise(batches.offsets_of(lengths)))
-
-
-def read_rank_file(path: str) -> list[bytes | None]:
-    """The token of each id, from a local file of lines `<base64 of the token> <rank>`."""
-    with open(path, "rb") as lines:
-        by_rank = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
-    if not {bytes([byte]) for byte in range(256)} <= set(by_rank.values()):
-        raise ValueError(f"{path} lacks a token for some single byte")
-    return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]

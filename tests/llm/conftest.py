@@ -5,8 +5,9 @@ import os
 import pytest
 import tiktoken
 
-from kinwalk.llm.byte_pairs import SPLIT_PATTERN, read_rank_file
+from kinwalk.llm.byte_pairs import SPLIT_PATTERN
 from kinwalk.llm.queries import RANK_FILE
+from kinwalk.llm.vocabulary import read_rank_file
 
 
 @pytest.fixture(scope="session")

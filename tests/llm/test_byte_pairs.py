@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from kinwalk.llm import queries
 from kinwalk.llm.byte_pairs import Codec
+from kinwalk.llm.vocabulary import Vocabulary, merge_table
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, fetch, prose
 
@@ -18,30 +19,36 @@ TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=60).map("".join) | st.text(s
 
 
 @pytest.fixture(scope="module")
-def tiny_leaves(tokens):
-    return Codec(tokens, leaf_size=2, piece_leaf_size=1)
+def vocabulary(tokens):
+    return Vocabulary(tokens, merge_table(tokens))
 
 
-@settings(deadline=None, max_examples=500)
-@given(text=TEXTS)
-def test_the_tree_gives_the_plain_encoding_and_decodes_back(tiny_leaves, plain_encode, text):
-    ids = tiny_leaves.encode(text)
-    assert ids.tolist() == plain_encode(text)
-    assert tiny_leaves.decode(ids) == text.encode()
+@pytest.fixture(scope="module")
+def tiny_leaves(vocabulary):
+    return Codec(vocabulary, leaf_size=2, piece_leaf_size=1)
+
+
+@settings(deadline=None, max_examples=200)
+@given(texts=st.lists(TEXTS), leaf_size=st.sampled_from([2, 9, 999]), piece_leaf_size=st.sampled_from([1, 4, 48]))
+def test_any_tree_encodes_plainly_and_decodes_back(vocabulary, plain_encode, texts, leaf_size, piece_leaf_size):
+    codec = Codec(vocabulary, leaf_size, piece_leaf_size)
+    for text, ids in zip(texts, codec.encode(texts), strict=True):
+        assert ids.tolist() == plain_encode(text)
+        assert codec.decode(ids) == text.encode()
 
 
 @settings(deadline=None, max_examples=200)
 @given(texts=st.tuples(TEXTS, TEXTS, TEXTS))
 def test_joining_is_associative_with_the_empty_list_as_unit(tiny_leaves, texts):
-    join, (a, b, c, unit) = tiny_leaves.join, map(tiny_leaves.encode, [*texts, ""])
-    assert join(join(a, b), c) == join(a, join(b, c)) == tiny_leaves.encode("".join(texts))
+    join, (a, b, c, unit, whole) = tiny_leaves.join, tiny_leaves.encode([*texts, "", "".join(texts)])
+    assert join(join(a, b), c) == join(a, join(b, c)) == whole
     assert join(a, unit) == join(unit, a) == a
 
 
-def test_pieces_of_any_length(tokens, plain_encode):
-    codec, letters = Codec(tokens), "".join(random.Random(0).choices("etaoin", k=30_001))
-    for text in ("a" * 30_001, " " * 9_000 + "x", "-" * 7_777, "中" * 5_000, f"some words {letters} and more", "\n" * 5_001):
-        assert codec.encode(text).tolist() == plain_encode(text)
+def test_pieces_of_any_length(vocabulary, plain_encode):
+    letters = "".join(random.Random(0).choices("etaoin", k=30_001))
+    texts = ["a" * 30_001, " " * 9_000 + "x", "-" * 7_777, "中" * 5_000, f"some words {letters} and more", "\n" * 5_001]
+    assert [ids.tolist() for ids in Codec(vocabulary).encode(texts)] == list(map(plain_encode, texts))
 
 
 def test_an_unknown_id_is_refused(tiny_leaves):
