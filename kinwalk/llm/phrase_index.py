@@ -29,7 +29,7 @@ SEGMENT_BYTES = 8 << 20
 BLOCK_BYTES = 8 << 20
 _CANDIDATES_AT_ONCE = 1 << 20
 
-_POSTINGS = """segment bigint, term string, positions array<int>,
+_POSTINGS = """segment bigint, term string, positions binary,
     documents array<struct<doc_id: bigint, text_hash: bigint, n_words: bigint>>"""
 _MATCHES = "segment bigint, place int, doc_id bigint, item_id string, first_word bigint, last_word bigint"
 
@@ -37,6 +37,7 @@ _MATCHES = "segment bigint, place int, doc_id bigint, item_id string, first_word
 class PhraseIndex:
     """`postings(segment, term, positions, documents)`. One row per segment has no term and lists its documents.
 
+    `positions` are ascending little-endian 32-bit numbers, which Spark stores far faster than an array.
     Words are runs of anything but ASCII white space, control characters and punctuation, with A-Z in
     lower case. Every input row is a document of its own, whatever its id, and a null text has no words.
     """
@@ -109,11 +110,11 @@ class _Segment:
         self.starts = batches.offsets_of(self.documents.field("n_words").to_numpy())
         codes = pc.index_in(rows["term"], terms)
         order = pc.sort_indices(codes)[: len(codes) - codes.null_count]
-        lists = rows["positions"].take(order)
+        positions, byte_offsets = batches.bytes_of(rows["positions"].take(order))
         self._sizes = np.zeros(len(terms), np.int64)
-        self._sizes[codes.take(order).to_numpy()] = pc.list_value_length(lists).to_numpy()
+        self._sizes[codes.take(order).to_numpy()] = np.diff(byte_offsets) // 4
         self._offsets = batches.offsets_of(self._sizes)
-        keys = batches.owners_of(self._offsets) << 32 | lists.flatten().to_numpy()
+        keys = batches.owners_of(self._offsets) << 32 | positions.view("<i4")
         self._keys = np.append(keys, len(terms) + 1 << 32)
 
     def place_of(self, positions: np.ndarray) -> np.ndarray:
@@ -156,14 +157,14 @@ def _invert(numbers: Iterator[int], batch: pa.RecordBatch) -> batches.Columns:
     words, offsets = batches.split_words(batch["text"], batches.SPACES_AND_PUNCTUATION)
     coded = words.dictionary_encode()
     keys = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | np.arange(len(words)))
-    n_terms = len(coded.dictionary)
+    n_terms, bounds = len(coded.dictionary), 4 * np.append(batches.run_offsets(keys >> 32), len(keys)).astype(np.int32)
     documents = pa.StructArray.from_arrays(
         [batch["doc_id"], batch["text_hash"], np.diff(offsets)], ["doc_id", "text_hash", "n_words"]
     )
     return (
         np.full(n_terms + 1, TaskContext.get().partitionId() << 32 | next(numbers)),
         pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.string())]),
-        batches.lists_of(np.append(batches.run_offsets(keys >> 32), len(keys)), keys.astype(np.int32)),
+        pa.Array.from_buffers(pa.binary(), n_terms + 1, [None, *map(pa.py_buffer, (bounds, keys.astype("<i4")))]),
         batches.lists_of(np.append(np.zeros(n_terms + 1, np.int32), len(documents)), documents),
     )
 
