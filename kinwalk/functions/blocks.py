@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,32 @@ BLOCK_SCHEMA = "i int, j int, cells binary"
 _ENTRY = np.dtype([("row", np.int32), ("col", np.int32), ("value", np.float64)])
 
 
+class Product(NamedTuple):
+    """The top left corner of a product, in blocks.
+
+    With a `decay` it is a similarity matrix: scaled by that, 1 on its diagonal, and cut to its upper triangle.
+    """
+
+    n_down: int
+    n_across: int
+    decay: float | None = None
+
+    @property
+    def is_similarity(self) -> bool:
+        return self.decay is not None
+
+
 class BlockGrid:
     """The layout of n-by-n matrices in blocks of `side` and strips of `blocks_per_strip` blocks."""
 
     def __init__(self, n: int, side: int, blocks_per_strip: int):
         self.side = side
-        self.n_blocks = max(math.ceil(n / side), 1)
-        self._blocks_per_strip = min(blocks_per_strip, self.n_blocks)
-        self.n_strips = math.ceil(self.n_blocks / self._blocks_per_strip)
-        self.strip_height = side * self._blocks_per_strip
+        self.n_blocks = self.blocks_for(n)
+        self.blocks_per_strip = min(blocks_per_strip, self.n_blocks)
+        self.strip_height = side * self.blocks_per_strip
+
+    def blocks_for(self, n_rows: int) -> int:
+        return max(math.ceil(n_rows / self.side), 1)
 
     def identity(self, numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The diagonal blocks of the identity matrix with the numbers in the column `id`."""
@@ -42,23 +60,24 @@ class BlockGrid:
         cells = np.rec.fromarrays([rows % self.strip_height, cols % self.side, values], dtype=_ENTRY)
         return pa.table(_row(entries["i"][0].as_py(), entries["j"][0].as_py(), cells))
 
-    def sum_products(
-        self, factors: Iterator[pa.RecordBatch], scale: float, unit_diagonal: bool
-    ) -> Iterator[pa.RecordBatch]:
-        """Blocks of `scale * A * B^T`, from factors `(i, j, turn, cells)` sorted by those numbers.
+    def sum_products(self, factors: Iterator[pa.RecordBatch], product: Product) -> Iterator[pa.RecordBatch]:
+        """Blocks of `A * B^T`, from factors `(i, j, turn, flipped, cells)` sorted by the three numbers.
 
         Turn 2k is A's strip (i, k) and turn 2k + 1 is B's block (j, k); either may be missing.
         """
         rows = (row for batch in factors for row in zip(*batch.columns))
         for (strip, j), turns in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
-            total = np.zeros((self.strip_height, self.side))
-            for (*_, turn, a), (*_, next_turn, b) in pairwise(turns):
+            end = j + 1 if product.is_similarity else product.n_down
+            wanted = range(strip * self.blocks_per_strip, end)[: self.blocks_per_strip]
+            total = np.zeros((len(wanted) * self.side, self.side))
+            for (*_, turn, _, a), (*_, next_turn, flipped, b) in pairwise(turns):
                 if turn.as_py() // 2 == next_turn.as_py() // 2:
-                    used_rows, values = self._strip(a)
-                    total[used_rows] += values @ self._block(b).T
-            blocks = np.split(scale * total, self._blocks_per_strip)
-            for i, block in zip(range(strip * self._blocks_per_strip, self.n_blocks), blocks):
-                if unit_diagonal and i == j:
+                    used_rows, values = self._strip(a, len(total))
+                    total[used_rows] += values @ (self._block(b) if flipped.as_py() else self._block(b).T)
+            if product.is_similarity:
+                total *= product.decay
+            for i, block in zip(wanted, np.split(total, len(wanted))):
+                if product.is_similarity and i == j:
                     np.fill_diagonal(block, 1.0)
                 if block.any():
                     yield _row(i, j, block)
@@ -74,9 +93,10 @@ class BlockGrid:
     def _block(self, cells: pa.BinaryScalar) -> np.ndarray:
         return np.frombuffer(cells.as_buffer()).reshape(self.side, self.side)
 
-    def _strip(self, cells: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a strip's rows that have entries, and those rows in full."""
+    def _strip(self, cells: pa.BinaryScalar, height: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of a strip's first `height` rows, the numbers of those that have entries, and those rows in full."""
         entries = np.frombuffer(cells.as_buffer(), _ENTRY)
+        entries = entries[entries["row"] < height]
         is_used = np.bincount(entries["row"]) > 0
         values = np.zeros((is_used.sum(), self.side))
         values[is_used.cumsum()[entries["row"]] - 1, entries["col"]] = entries["value"]

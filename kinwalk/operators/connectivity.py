@@ -108,12 +108,14 @@ def dense_core(sets: DataFrame, min_degree: int = 3) -> DataFrame:
 
 
 def within_reach(graph: DataFrame, sources: DataFrame, n_steps: int) -> DataFrame:
-    """The distinct `node` ids that a walk from `sources` can reach in at most `n_steps` steps."""
-    reached = Staged(sources.select("node"))
-    for _ in range(n_steps):
-        vias = graph.join(reached.rows, "node", "left_semi").select("via").distinct()
-        nodes = graph.join(splittable(vias, "via"), "via", "left_semi").select("node").distinct()
-        previous, reached = reached, Staged(nodes)
+    """`(node, distance)`: the nodes that a walk from `sources` can reach in at most `n_steps` steps, and how soon."""
+    reached = Staged(sources.selectExpr("node", "0 AS distance"))
+    for distance in range(1, n_steps + 1):
+        rim = reached.rows.where(f"distance = {distance - 1}")
+        vias = graph.join(rim, "node", "left_semi").select("via").distinct()
+        nodes = graph.join(splittable(vias, "via"), "via", "left_semi").selectExpr("node", f"{distance}")
+        nearest = reached.rows.union(nodes).groupBy("node").agg(F.expr("min(distance) AS distance"))
+        previous, reached = reached, Staged(nearest)
         previous.discard()
         if reached.count == previous.count:
             break

@@ -4,20 +4,24 @@ This is the recursion of Jeh and Widom (KDD 2002) on the step matrix P: start fr
 repeat S = decay * P * S * P^T with the diagonal set back to 1. S is dense, so its cost grows with
 the square of the number of nodes within reach of the popular set. It suits a tag vocabulary, and
 serves as a yardstick for the walks, which are the way to go beyond that.
+
+With d steps still to come, only the nodes within distance d can affect a popular pair. Nodes are
+numbered by distance, so each step computes a smaller corner of S, and of that only the upper triangle.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwalk.functions.blocks import BLOCK_SCHEMA, BlockGrid
+from kinwalk.functions.blocks import BLOCK_SCHEMA, BlockGrid, Product
 from kinwalk.operators.connectivity import within_reach
 from kinwalk.operators.cooccurrence import step_probabilities
 from kinwalk.operators.skew import number_rows, task_count
-from kinwalk.sources.scratch import Staged, iterate, stage
+from kinwalk.sources.scratch import Staged, stage
 
 BLOCK_SIDE = 512
 BLOCKS_PER_STRIP = 32
@@ -25,19 +29,22 @@ BLOCKS_PER_STRIP = 32
 
 def recursive_similarity(hops: DataFrame, popular: DataFrame, decay: float = 0.8, n_steps: int = 10) -> DataFrame:
     """`(src, dst, score)` among `popular` after `n_steps` steps; a pair without a row scores 0."""
-    # Nodes further away than the number of steps cannot affect a popular pair.
-    numbers = Staged(number_rows(within_reach(hops, popular, n_steps), "node", "number"))
+    reached = within_reach(hops, popular, n_steps).selectExpr("struct(distance, node) AS reach")
+    sizes = {f"within_{distance}": f"count_if(distance <= {distance})" for distance in range(n_steps + 1)}
+    numbers = Staged(number_rows(reached, "reach", "number").select("reach.*", "number"), **sizes)
     side = math.ceil(max(numbers.count, 1) / task_count(hops, numbers.count, BLOCK_SIDE))
     grid = BlockGrid(numbers.count, side, BLOCKS_PER_STRIP)
-    as_src, as_dst = numbers.rows.toDF("src", "row"), numbers.rows.toDF("dst", "col")
+    as_src, as_dst = (numbers.rows.select("node", "number").toDF(*end) for end in (("src", "row"), ("dst", "col")))
     entries = step_probabilities(hops, numbers.rows).join(as_src, "src").join(as_dst, "dst")
     moves = stage(_to_strips(entries.selectExpr("row", "col", "probability AS value"), grid))
 
-    def step(similarity: DataFrame) -> DataFrame:
-        return _times_transposed(moves, _times_transposed(moves, similarity, grid), grid, decay, True)
-
-    identity = hops.sparkSession.range(grid.n_blocks).mapInArrow(grid.identity, BLOCK_SCHEMA)
-    similarity = iterate(step, identity, n_steps)
+    n_blocks = [grid.blocks_for(numbers.measures[size]) for size in reversed(sizes)]
+    similarity = Staged(hops.sparkSession.range(grid.n_blocks).mapInArrow(grid.identity, BLOCK_SCHEMA))
+    for before, after in pairwise(n_blocks):
+        moved = _times_transposed(moves, _both_triangles(similarity.rows), grid, Product(after, before))
+        moved = moved.selectExpr("*", "false AS flipped")
+        previous, similarity = similarity, Staged(_times_transposed(moves, moved, grid, Product(after, after, decay)))
+        previous.discard()
 
     wanted = (
         numbers.rows.join(popular, "node", "left_semi")
@@ -45,8 +52,7 @@ def recursive_similarity(hops: DataFrame, popular: DataFrame, decay: float = 0.8
         .agg(F.collect_list("number"))
     )
     cells = (
-        similarity.where("i <= j")
-        .join(wanted.toDF("i", "rows"), "i")
+        similarity.rows.join(wanted.toDF("i", "rows"), "i")
         .join(wanted.toDF("j", "cols"), "j")
         .mapInArrow(grid.read_cells, "row bigint, col bigint, value double")
     )
@@ -66,17 +72,23 @@ def _to_strips(entries: DataFrame, grid: BlockGrid) -> DataFrame:
     return placed.groupBy("i", "j").applyInArrow(lambda strip: grid.pack_strip(strip), BLOCK_SCHEMA)
 
 
-def _times_transposed(
-    left: DataFrame, right: DataFrame, grid: BlockGrid, scale: float = 1.0, unit_diagonal: bool = False
-) -> DataFrame:
-    """The blocks of `scale * left * right^T`, from strips and blocks. All-zero ones have no row."""
+def _both_triangles(upper: DataFrame) -> DataFrame:
+    """All blocks of a symmetric matrix; a `flipped` one is to be read transposed."""
+    both = upper.selectExpr("stack(2, i, j, false, j, i, true) AS (i, j, flipped)", "cells")
+    return both.where("i <> j OR NOT flipped")
+
+
+def _times_transposed(left: DataFrame, right: DataFrame, grid: BlockGrid, product: Product) -> DataFrame:
+    """The blocks that `product` wants of `left * right^T`, from strips and blocks. All-zero ones have no row."""
+    n_strips = math.ceil(product.n_down / grid.blocks_per_strip)
     # Each factor is copied straight to the products that need it, which takes a single shuffle.
-    a = left.selectExpr("i", f"explode(sequence(0, {grid.n_blocks - 1})) AS other", "2 * j AS turn", "cells")
-    b = right.selectExpr(f"explode(sequence(0, {grid.n_strips - 1}))", "i", "2 * j + 1", "cells")
+    a = left.selectExpr("i", f"explode(sequence(0, {product.n_across - 1}))", "2 * j", "false", "cells")
+    b = right.selectExpr(f"explode(sequence(0, {n_strips - 1}))", "i", "2 * j + 1", "flipped", "cells")
+    factors = a.union(b).toDF("i", "j", "turn", "flipped", "cells").where(f"i < {n_strips} AND j < {product.n_across}")
+    if product.is_similarity:
+        factors = factors.where(f"i * {grid.blocks_per_strip} <= j")
     return (
-        a.union(b)
-        .withColumnRenamed("other", "j")
-        .repartitionById(grid.n_strips * grid.n_blocks, F.expr(f"i * {grid.n_blocks} + j"))
+        factors.repartitionById(n_strips * product.n_across, F.expr(f"i * {product.n_across} + j"))
         .sortWithinPartitions("i", "j", "turn")
-        .mapInArrow(lambda factors: grid.sum_products(factors, scale, unit_diagonal), BLOCK_SCHEMA)
+        .mapInArrow(lambda batches: grid.sum_products(batches, product), BLOCK_SCHEMA)
     )
