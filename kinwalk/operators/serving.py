@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwalk.operators.forest import Forest
+from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths
 from kinwalk.operators.neighbors import neighbor_lists, top_k_similar
 from kinwalk.operators.root_groups import RootGroups
-from kinwalk.operators.scores import similarity_scores, weights_for
+from kinwalk.operators.scores import weights_for
 from kinwalk.operators.skew import Pairing, join_totals, splittable, top_n
 from kinwalk.sources.scratch import Staged, stage
 
 DEFAULT_LIST_SIZE = 50
 LONG_LIST = 256
 
+_BRANCH = ["tree", "depth", "child"]
+
 
 def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
     """Answer each row `(request_id, album, list_size)` with `(request_id, status, neighbors, scores)`.
@@ -89,14 +91,40 @@ def recommend(forest: Forest, taggings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _recommend_in_tiles(forest: Forest, history: DataFrame, k: int) -> DataFrame:
-    """For listeners who meet too many albums for one task: their sums are spread by album."""
-    scores = similarity_scores(forest, sources=history.selectExpr("leaf AS node"))
-    offers = Pairing(history, stage(scores.selectExpr("src AS leaf", "dst", "weight")), ["leaf"], ("owner", "dst"))
+    """For listeners who meet too many albums for one task: their sums are spread by album.
+
+    A listener's albums are summed per branch before the branch is expanded to its leaves, so a
+    candidate costs one row per tree, however long the history.
+    """
+    below = ancestor_paths(forest).selectExpr(*_BRANCH, "leaf AS dst")
+    offers = Pairing(stage(_side_branches(forest, history)), below, _BRANCH, ("owner", "dst"))
     affinities = (
         offers.rows()
         .repartition(offers.n_tasks, "owner", "dst")
         .groupBy("owner", "dst")
-        .agg(F.expr("sum(cast(weight AS decimal(38, 0))) AS weight"))
-        .join(history.withColumnRenamed("leaf", "dst"), ["owner", "dst"], "left_anti")
+        .agg(F.expr("sum(weight) AS weight"))
     )
     return top_n(affinities, ["owner"], "weight DESC, dst", k)
+
+
+def _side_branches(forest: Forest, history: DataFrame) -> DataFrame:
+    """`(owner, tree, depth, child, weight)` for the branches that join the owner's paths but hold none of them.
+
+    All leaves of such a branch meet each of the owner's albums at the same depth, and so earn one `weight`.
+    """
+    weights, own_node = weights_for(forest), ["owner", *TREE_NODE]
+    climbs = stage(history.join(splittable(ancestor_paths(forest), "leaf"), "leaf"))
+    here, above = (weights.lookup(weights.by_depth, position) for position in ("depth - 1", "depth"))
+    gains = climbs.groupBy(*own_node).agg(
+        F.expr(f"sum(cast({here} - if(is_root, 0, {above}) AS decimal(38, 0))) AS gain"),
+        F.expr("min(leaf) AS first_leaf"),
+    )
+    totals = stage(
+        climbs.join(splittable(gains, "node"), own_node)
+        .selectExpr("*", "sum(gain) OVER (PARTITION BY owner, tree, leaf ORDER BY depth DESC) AS weight")
+        .where("leaf = first_leaf")
+        .select(*own_node, "weight")
+    )
+    branches = Pairing(totals, forest.links.withColumnRenamed("parent", "node"), TREE_NODE, ("owner", "child")).rows()
+    taken = climbs.select("owner", *_BRANCH).distinct()
+    return branches.join(taken, taken.columns, "left_anti").drop("node")
