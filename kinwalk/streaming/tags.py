@@ -14,6 +14,8 @@ from kinwalk.sources.merge_table import MergeTable, summing
 from kinwalk.sources.scratch import stage
 from kinwalk.streaming.job import StreamJob
 
+ALBUM_BUCKETS = 4096
+
 
 class DailyPopularTags(StreamJob):
     """From taggings to the `n` most used tags of each UTC day of event time.
@@ -48,27 +50,31 @@ class TagCooccurrence(StreamJob):
     """From taggings to `(tag_a, tag_b, n_albums)`, the number of albums that carry both tags.
 
     Only a batch's new edges are paired, with each other and with their albums' earlier edges.
+    Edges are stored in order of their album's hash bucket, and a batch reads only the buckets that it touches.
     """
 
     def __init__(self, taggings: DataFrame, path: str):
         super().__init__(taggings, path)
         schema = "tag_a string, tag_b string, n_albums bigint"
         self.counts = MergeTable(self.spark, f"{path}/counts", schema, summing("n_albums"))
-        self.edges = MergeTable(self.spark, f"{path}/edges", "album string, tag string")
+        schema = "album string, tag string, bucket int"
+        self.edges = MergeTable(self.spark, f"{path}/edges", schema, cluster_by="bucket")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return complete_edges(source).select("album", "tag")
+        return complete_edges(source).selectExpr("album", "tag", f"pmod(hash(album), {ALBUM_BUCKETS}) AS bucket")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        earlier = self.edges.read().join(splittable(batch.select("album").distinct(), "album"), "album", "left_semi")
+        touched = batch.selectExpr("collect_set(bucket)").first()[0]
+        nearby = self.edges.read().where(f"bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
+        earlier = nearby.join(splittable(batch.select("album").distinct(), "album"), "album", "left_semi")
         edges = stage(
             earlier.selectExpr("*", "false AS is_new")
             .unionByName(batch.selectExpr("*", "true AS is_new"))
-            .groupBy("album", "tag")
+            .groupBy("album", "tag", "bucket")
             .agg(F.expr("bool_and(is_new) AS is_new"))
         )
         new = edges.where("is_new").drop("is_new")
-        pairs = Pairing(new, edges.withColumnRenamed("tag", "other"), ["album"], ("tag", "other")).rows()
+        pairs = Pairing(new, edges.selectExpr("album", "tag AS other", "is_new"), ["album"], ("tag", "other")).rows()
         counts = pairs.where("NOT is_new OR tag < other").selectExpr(
             "least(tag, other) AS tag_a", "greatest(tag, other) AS tag_b", "1L AS n_albums"
         )

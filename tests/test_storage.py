@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from kinwalk.session import session_settings
 from kinwalk.sources import files, merge_table, scratch
 from kinwalk.sources.merge_table import MergeTable, summing
 from kinwalk.sources.releases import Releases
@@ -88,3 +91,14 @@ def test_a_reader_keeps_its_release_while_the_next_is_published(spark, tmp_path)
     assert releases.publish(spark.range(5, 6)) == 2
     assert_rows(under_way, [(0,), (1,)])
     assert_rows(releases.read(), [(5,)])
+
+
+def test_a_clustered_table_keeps_each_range_of_its_column_in_one_file(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), COUNTS, cluster_by="n")
+    rows = spark.range(0, 4000, 1, 4).selectExpr("string(id) AS word", "id % 50 AS n")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(0, rows)
+    spans = table.read().groupBy(F.input_file_name()).agg(F.min("n"), F.max("n")).collect()
+    spans = sorted(span[1:] for span in spans)
+    assert len(spans) > 1 and all(last < first for (_, last), (first, _) in pairwise(spans))
+    assert table.read().count() == 4000
