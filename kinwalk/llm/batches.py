@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 10_000
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 2 << 20
 
 # The bytes that separate words: ASCII white space, or all of ASCII but its letters and digits.
 SPACES = b" \t\n\v\f\r"
@@ -26,12 +30,26 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def bound_transfers(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless it was given a bound of its own.
+
+    Otherwise a batch of texts takes tens of megabytes, several times over, outside the executor's heap.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, str(TRANSFER_BYTES))
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A worker outlives its task, and would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int | None = None
 ) -> DataFrame:
     """Apply `work` to runs of whole rows of about `slice_bytes`; it returns the columns of `schema`."""
-    slice_bytes = slice_bytes or SLICE_BYTES
-    return _map(rows, lambda batches: (part for batch in batches for part in _slices(batch, slice_bytes)), work, schema)
+    return _map(rows, partial(_even_slices, n_bytes=slice_bytes or SLICE_BYTES), work, schema)
 
 
 def map_groups(
@@ -53,22 +71,39 @@ def map_groups(
 def _map(rows: DataFrame, rebatch: Callable, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [pa.array(values, field.type) for values, field in zip(work(batch), fields, strict=True)]
+        return pa.record_batch(columns, schema=fields)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches):
-            columns = [pa.array(values, field.type) for values, field in zip(work(batch), fields, strict=True)]
-            yield pa.record_batch(columns, schema=fields)
+        yield from map(apply, rebatch(batches))
+        release_memory()
 
+    bound_transfers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, n_bytes: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each part is a single row or has about `n_bytes`."""
     if batch.num_rows > 1 and batch.nbytes > 1.5 * n_bytes:
-        yield from _slices(batch.slice(0, batch.num_rows // 2), n_bytes)
-        yield from _slices(batch.slice(batch.num_rows // 2), n_bytes)
+        yield from slices(batch.slice(0, batch.num_rows // 2), n_bytes)
+        yield from slices(batch.slice(batch.num_rows // 2), n_bytes)
     elif batch.num_rows:
         yield batch
 
 
+def _even_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut up large batches and gather small ones."""
+    held = []
+    for part in (part for batch in batches for part in slices(batch, n_bytes)):
+        held.append(part)
+        if sum(one.nbytes for one in held) >= 0.9 * n_bytes or sum(map(len, held)) >= SLICE_ROWS:
+            gathered, held = pa.concat_batches(held), []
+            yield gathered
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import operator
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from kinwalk.llm.vocabulary import Vocabulary, merge_table, read_rank_file
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _SURE_CUT = regex.compile(r"\S\s|\p{L}\P{L}|\p{N}\P{N}|[^\s\p{L}\p{N}'][\p{L}\p{N}]")
 _SLICE_BYTES = 4 << 20
+_LEAVES_AT_ONCE = 128
 
 
 def reduce_halves(whole: Sequence, is_leaf: Callable, leaf: Callable, join: Callable):
@@ -76,7 +77,8 @@ class Codec:
 
     def _encode_leaves(self, leaves: Iterator[str]) -> Iterator[array]:
         """Each distinct piece is encoded once: the short ones all together, and the long ones by halves."""
-        split = pa.array([SPLIT_PATTERN.findall(leaf, concurrent=False) for leaf in leaves], pa.list_(pa.string()))
+        found = (SPLIT_PATTERN.findall(leaf, concurrent=False) for leaf in leaves)
+        split = pa.chunked_array(batched(found, _LEAVES_AT_ONCE), pa.list_(pa.string())).combine_chunks()
         pieces = split.flatten().dictionary_encode()
         is_long = pc.binary_length(pieces.dictionary).to_numpy() > self._piece_leaf_size
         short = self._vocabulary.merge_many(pieces.dictionary.filter(~is_long))
@@ -109,6 +111,7 @@ class Tokenizer:
     """A vocabulary, sent once to each executor, and the Spark operators that use it."""
 
     def __init__(self, spark: SparkSession, rank_file: str):
+        batches.bound_transfers(spark)
         tokens = read_rank_file(rank_file)
         self._tables = spark.sparkContext.broadcast((tokens, merge_table(tokens)))
 
@@ -136,6 +139,7 @@ class Tokenizer:
             codec = Codec(Vocabulary(*tables.value))
             for column in columns:
                 yield pa.array(map(codec.decode, id_rows(column)), pa.binary())
+            batches.release_memory()
 
         return F.arrow_udf(decode_batches, "binary")(ids)
 

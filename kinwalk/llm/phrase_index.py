@@ -154,12 +154,13 @@ class _Segment:
 
 
 def _invert(numbers: Iterator[int], batch: pa.RecordBatch) -> batches.Columns:
-    words, offsets = batches.split_words(batch["text"], batches.SPACES_AND_PUNCTUATION)
-    coded = words.dictionary_encode()
-    keys = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | np.arange(len(words)))
+    parts = batches.slices(batch, batches.SLICE_BYTES)
+    words, offsets = zip(*(batches.split_words(part["text"], batches.SPACES_AND_PUNCTUATION) for part in parts))
+    coded, n_words = pa.concat_arrays(words).dictionary_encode(), np.concatenate(list(map(np.diff, offsets)))
+    keys = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | np.arange(len(coded)))
     n_terms, bounds = len(coded.dictionary), 4 * np.append(batches.run_offsets(keys >> 32), len(keys)).astype(np.int32)
     documents = pa.StructArray.from_arrays(
-        [batch["doc_id"], batch["text_hash"], np.diff(offsets)], ["doc_id", "text_hash", "n_words"]
+        [batch["doc_id"], batch["text_hash"], n_words], ["doc_id", "text_hash", "n_words"]
     )
     return (
         np.full(n_terms + 1, TaskContext.get().partitionId() << 32 | next(numbers)),

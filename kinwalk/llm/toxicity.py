@@ -109,6 +109,7 @@ class ToxicityModel:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs` whose text scores below `threshold`, with all their columns."""
+    batches.bound_transfers(docs.sparkSession)
     return docs.where(model.score("text") < threshold)
 
 
