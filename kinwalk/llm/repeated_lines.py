@@ -8,11 +8,15 @@ Only fingerprints are shuffled. Those that occur twice are extended both ways, o
 selected them, and equal extensions are joined with their earliest position. The windows of a repeated
 run overlap and cover it, so together they give the whole run, and a line that is in a third of all
 documents still costs one row per occurrence, not one per pair.
+
+Boilerplate is often too short to fill a window. So every line under `min_chars` is also counted over the
+whole corpus, and is a run by itself once `min_docs` documents have it. Rarer short matches are taken for chance.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +32,34 @@ from kinwalk.sources.scratch import Staged, distil, stage
 _DIGEST_BYTES = 16
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100, min_docs: int = 10) -> DataFrame:
     """`(doc_id, text_hash, first_line, last_line)`: the longest runs of lines to delete, numbered from 0.
 
     A line is deleted exactly if it lies in a run that counts and that also starts at an earlier place,
     by `doc_id` (null first) and then by line. Lines end at a line feed and are compared without
     surrounding white space. Blank lines are skipped over, and go with the line before them. Rows that
     share an id are told apart and ordered by `text_hash`; rows equal in both are one document.
-    The default of 100 characters takes in any line of over 50 words.
+    The default of 100 characters takes in any line of over 50 words. A single line of any length
+    counts if it is in `min_docs` documents or more; with 1, every later copy of a line is deleted.
     """
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("min_lines and min_chars must be positive")
+    if min(min_lines, min_chars, min_docs) < 1:
+        raise ValueError("min_lines, min_chars and min_docs must be positive")
     texts = batches.texts_of(docs).selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-    return distil(lambda: _merge(_later_windows(texts, min_lines, min_chars)))
+
+    def runs() -> DataFrame:
+        windows = _later_windows(texts, min_lines, min_chars)
+        return _merge(windows.unionByName(_later_common_lines(texts, min_chars, min_docs)))
+
+    return distil(runs)
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100, min_docs: int = 10) -> DataFrame:
     """Each row of `docs` with its `repeated_runs` cut from `text`, and with `n_lines_deleted`.
 
     Other columns stay as they are, but one named `n_lines_deleted` is replaced. A null text stays
     null, and a text that loses every line becomes empty.
     """
-    runs = repeated_runs(docs, min_lines, min_chars)
+    runs = repeated_runs(docs, min_lines, min_chars, min_docs)
     cuts = Staged(
         runs.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
             F.expr("array_sort(collect_list(struct(first_line, last_line))) AS runs"),
@@ -89,6 +99,21 @@ def _later_windows(texts: DataFrame, min_lines: int, min_chars: int) -> DataFram
     return matched.where("place > earliest").select("place.*")
 
 
+def _later_common_lines(texts: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """All places but the earliest of each short line that `min_docs` documents have."""
+    schema = "doc_id bigint, text_hash bigint, first_line int, last_line int, content binary"
+    found = batches.map_slices(texts, partial(_short_lines, min_chars), schema)
+    lines = stage(found.selectExpr("content", "struct(doc_id, text_hash, first_line, last_line) AS place"))
+    totals = lines.groupBy("content").agg(
+        F.expr("min(place) AS earliest"),
+        F.expr("count(1) AS n_members"),
+        # As a struct, a document without an id is counted too.
+        F.expr("count(DISTINCT struct(place.doc_id, place.text_hash)) AS n_docs"),
+    )
+    common = totals.where(f"n_members > 1 AND n_docs >= {min_docs}").drop("n_docs")
+    return join_totals(lines, common, "content", "place").where("place > earliest").select("place.*")
+
+
 def _merge(windows: DataFrame) -> DataFrame:
     """Join each document's windows that overlap or touch."""
     in_order = "PARTITION BY doc_id, text_hash ORDER BY first_line, last_line"
@@ -103,16 +128,47 @@ def _merge(windows: DataFrame) -> DataFrame:
     )
 
 
-def _winnow(min_lines: int, min_chars: int, batch: pa.RecordBatch) -> batches.Columns:
-    """A row per fingerprint, with the digests of the lines around it and its windows among them."""
-    split = pc.split_pattern(batch["text"], "\n")
+class _Lines(NamedTuple):
+    """Trimmed lines, the number of each one's text, and the span that it has there with the blank lines after it."""
+
+    values: pa.Array
+    owner: np.ndarray
+    first_line: np.ndarray
+    last_line: np.ndarray
+
+
+def _filled_lines(texts: pa.Array) -> _Lines:
+    split = pc.split_pattern(texts, "\n")
     lines = pc.ascii_trim_whitespace(split.flatten())
     text_starts = batches.offsets_of(pc.list_value_length(split).to_numpy())
     filled = np.flatnonzero(pc.utf8_length(lines).to_numpy())
     lines, owner = lines.take(filled), batches.owners_of(text_starts)[filled]
     first_line = filled - text_starts[owner]
     last_line = np.minimum(np.append(filled, text_starts[-1])[1:], text_starts[owner + 1]) - text_starts[owner] - 1
-    digests = b"".join(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_pylist()))
+    return _Lines(lines, owner, first_line, last_line)
+
+
+def _digests(lines: pa.Array) -> list[bytes]:
+    return list(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_pylist()))
+
+
+def _short_lines(min_chars: int, batch: pa.RecordBatch) -> batches.Columns:
+    """A row per line under `min_chars`, with its digest. A longer line is a window by itself."""
+    lines, owner, first_line, last_line = _filled_lines(batch["text"])
+    short = np.flatnonzero(pc.utf8_length(lines).to_numpy() < min_chars)
+    return (
+        batch["doc_id"].take(owner[short]),
+        batch["text_hash"].take(owner[short]),
+        first_line[short],
+        last_line[short],
+        _digests(lines.take(short)),
+    )
+
+
+def _winnow(min_lines: int, min_chars: int, batch: pa.RecordBatch) -> batches.Columns:
+    """A row per fingerprint, with the digests of the lines around it and its windows among them."""
+    lines, owner, first_line, last_line = _filled_lines(batch["text"])
+    digests = b"".join(_digests(lines))
     hashes = np.frombuffer(digests, "<i8")[::2]
 
     starts, ends = _windows(pc.utf8_length(lines).to_numpy(), owner, min_lines, min_chars)

@@ -55,3 +55,12 @@ def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, tmp_path, p
         assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path / "empty", [])), [])
 
     at_once(spark, check_stages, check_run, check_empty)
+
+
+def test_line_stage_cuts_short_boilerplate_and_drops_documents_of_nothing_else(spark):
+    # The footer is made up for this test.
+    rows = [*((n, f"{prose(n, 30)}\nBack to top") for n in range(12)), (12, "Back to top")]
+    docs = spark.createDataFrame([(n, text, None, "web", len(text)) for n, text in rows], DOCUMENTS)
+    survivors = [rows[0], *((n, prose(n, 30)) for n in range(1, 12))]
+    kept = corpus_pipeline.dedup_lines(spark, docs, "")
+    assert_rows(kept, [(n, text, None, "web", len(text)) for n, text in survivors])

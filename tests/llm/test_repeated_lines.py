@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 
@@ -12,16 +13,19 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, at_once, documents, fetch, prose
 
 
-def brute_force(rows, min_lines=3, min_chars=100):
+def brute_force(rows, min_lines=3, min_chars=100, min_docs=10):
     """Remember every run. One of twice `min_lines` or more is two shorter ones, and need not be listed."""
-    seen, results = set(), {}
+    seen, results, n_docs = set(), {}, Counter()
+    for _, text in set(rows):
+        n_docs.update({line.strip(" \t\r") for line in (text or "").split("\n")})
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         lines = (text or "").split("\n")
         filled, gone = [at for at, line in enumerate(lines) if line.strip(" \t\r")], set()
         for start in range(len(filled)):
             for end in range(start + 1, min(start + 2 * min_lines, len(filled)) + 1):
                 run = tuple(lines[at].strip(" \t\r") for at in filled[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                common = len(run) == 1 and n_docs[run[0]] >= min_docs
+                if run in seen and (common or len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                     gone.update(range(filled[start], filled[end] if end < len(filled) else len(lines)))
                 seen.add(run)
         kept = text and "\n".join(line for at, line in enumerate(lines) if at not in gone)
@@ -41,6 +45,21 @@ def test_later_runs_go_whole_and_short_repeats_stay(spark):
     assert_rows(runs, [(2, 1, 5), (3, 3, 3), (4, 1, 5)])
 
 
+def test_short_lines_of_many_documents_stay_only_at_their_first_place(spark):
+    # The boilerplate is made up for this test.
+    rows = [(n, f"Home\nSign in\n{prose(n, 5)}\n Share this\r\n\n{prose(-n, 5)}") for n in range(1, 11)]
+    rows += [(None, "Share this\nown\nShare this")]
+    expected = [(None, "Share this\nown", 1), (1, f"Home\nSign in\n{prose(1, 5)}\n{prose(-1, 5)}", 2)]
+    expected += [(n, f"{prose(n, 5)}\n{prose(-n, 5)}", 4) for n in range(2, 11)]
+    assert_rows(delete_repeated_runs(documents(spark, rows)), expected)
+
+
+def test_a_line_is_common_by_its_documents_and_not_by_its_copies(spark):
+    rows = [(n, f"Yes.\n{prose(n, 5)}\nYes.") for n in range(9)]
+    assert_rows(repeated_runs(documents(spark, rows + rows)), [])
+    assert repeated_runs(documents(spark, [*rows, (8, "Yes.")])).count() == 18
+
+
 def test_deletions_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(skew, "LEAST_SHARE", 4)
     monkeypatch.setattr(scratch, "LOOKUP_ROWS", 0)
@@ -60,6 +79,10 @@ def test_deletions_equal_brute_force(spark, monkeypatch):
         check,
         lambda: check(1, 1),
         lambda: check(5, 160),
+        lambda: check(3, 100, 1),
+        # With no line common, every deletion has to come from winnowing.
+        lambda: check(3, 100, len(rows) + 1),
+        lambda: check(5, 160, len(rows) + 1),
         lambda: assert_rows(delete_repeated_runs(docs.limit(0)), []),
     )
 
