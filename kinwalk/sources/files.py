@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def hold_more_than(spark: SparkSession, uris: list[str], n_bytes: int) -> bool:
+    """Whether the `inputFiles` of a frame exceed a size. Only as many are looked at as it takes to tell."""
+    located = (locate(spark, unquote(uri)) for uri in uris)
+    sizes = (file_system.getFileStatus(location).getLen() for file_system, location in located)
+    return any(total > n_bytes for total in accumulate(sizes, initial=0))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and made absolute."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def digest(content: dict | list) -> str:
+    """A short name for settings that JSON can hold."""
+    return hashlib.sha256(json.dumps(content, sort_keys=True).encode()).hexdigest()[:32]
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name in one rename. Nothing is ever replaced."""
     file_system, target = locate(spark, path)

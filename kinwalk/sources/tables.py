@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinwalk.sources import files
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name that changes when the table is written again. It comes from the files' names, size and time alone."""
+    file_system, location = files.locate(spark, f"{data_dir}/{name}.parquet")
+    names = sorted(spark.read.format("binaryFile").load(location.toString()).inputFiles())
+    n_bytes = file_system.getContentSummary(location).getLength()
+    return files.digest([names, n_bytes, file_system.getFileStatus(location).getModificationTime()])
+
+
 def checksum(rows: DataFrame) -> str:
     """A digest of the rows that does not depend on their order."""
-    return str(rows.selectExpr("sum(cast(xxhash64(*) AS decimal(38, 0)))").first()[0])
+    return str(rows.selectExpr("sum(cast(xxhash64(*) AS decimal(38, 0)))").first()[0] or 0)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from fractions import Fraction
 
 EDGES = "album string, tag string"
 GRAPH = "node string, via string"
+STEPS = "tree int, depth int, child string, via string, parent string"
 LINKS = "tree int, depth int, child string, parent string"
 
 # Ids made up to look like markers, numbers or padding, or to sort differently in UTF-16.
@@ -95,6 +96,42 @@ def assert_possible_walk(steps: list[tuple], edges: list[tuple], n_trees: int, m
     assert len(replay(edges, n_trees, max_depth, choose)) == len(steps)
 
 
+def repair(stored: list[tuple], edges: list[tuple], earlier: list[tuple], max_depth: int, seed: int = 42):
+    """Replay every walker on `edges`. Each step gets a mark that says whether it could not be kept."""
+    changed = (Counter(edges) - Counter(earlier)) + (Counter(earlier) - Counter(edges))
+    old, new, marks = {step[:3]: step[3:] for step in stored}, {}, []
+
+    def visits(steps: dict, tree: int, depth: int, node: str) -> set:
+        children = [child for (t, d, child), (_, parent) in steps.items() if (t, d, parent) == (tree, depth, node)]
+        return {(node, depth)}.union(*(visits(steps, tree, depth - 1, child) for child in children))
+
+    def choose(tree, depth, node, vias, open_in):
+        via, parent = old.get((tree, depth, node), (None, None))
+        keeps_via = via is not None and all(node != end for end, _ in changed)
+        same_visits = visits(old, tree, depth - 1, node) == visits(new, tree, depth - 1, node)
+        marks.append(not (keeps_via and same_visits and all(via != end for _, end in changed)))
+        if marks[-1]:
+            via = via if keeps_via else vias[draw(seed, tree, depth, "via", node) % len(vias)]
+            left = open_in[via]
+            parent = left[draw(seed, tree, depth, "node", node) % len(left)] if left else None
+        new[tree, depth, node] = via, parent
+        return via, parent
+
+    steps = replay(edges, len({step[0] for step in stored}), max_depth, choose)
+    return [(*step, mark) for step, mark in zip(steps, marks)]
+
+
+def paths(links: list[tuple]) -> dict[tuple[int, str], list[str]]:
+    """For each tree and leaf, the vertices at depths 0, 1, ..."""
+    parent_of, result = {link[:3]: link[3] for link in links}, {}
+    for tree, depth, leaf, _ in links:
+        if depth == 1:
+            result[tree, leaf] = path = [leaf]
+            while (tree, len(path), path[-1]) in parent_of:
+                path.append(parent_of[tree, len(path), path[-1]])
+    return result
+
+
 def links_of(steps: list[tuple]) -> list[tuple]:
     return [(tree, depth, child, parent) for tree, depth, child, _, parent in steps if parent is not None]
 
