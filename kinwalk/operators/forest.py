@@ -7,22 +7,29 @@ depths is two nodes. The leaves are the children at depth 1.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinwalk.sources import files
 from kinwalk.sources.scratch import Staged, distil, stage
 
 TREE_NODE = ["tree", "depth", "node"]
+# Beyond this size of its files, the levels of a forest are taken to be too large for broadcast joins.
+DOUBLING_BYTES = 32 << 20
 
 
 class Forest:
     """Links together with the number of trees, by which scores are divided, and the depth limit.
 
-    `steps` may hold dead ends (a null `parent`) and further columns; `links` has neither.
+    `steps` may hold dead ends (a null `parent`) and further columns; `links` has neither. `degrees`
+    are the `(node, degree)` of the graph that was walked, where they are known.
     """
 
-    def __init__(self, steps: DataFrame, n_trees: int, max_depth: int):
+    def __init__(self, steps: DataFrame, n_trees: int, max_depth: int, degrees: DataFrame | None = None):
         self.steps = steps
+        self.degrees = degrees
         self.links = steps.where("parent IS NOT NULL").selectExpr("tree", "depth", "child", "parent")
         self.n_trees = n_trees
         self.max_depth = max_depth
@@ -40,6 +47,11 @@ class Forest:
         """The vertices that start a walker, in the column `node`."""
         return self.links.where("depth = 1").selectExpr("child AS node").distinct()
 
+    @property
+    def is_traced(self) -> bool:
+        """Whether `paths` are stored already."""
+        return self._paths is not None
+
     def traced(self) -> Forest:
         """Compute and store the paths now, so that narrowed forests and parallel jobs share them."""
         if self._paths is None:
@@ -71,6 +83,25 @@ class Forest:
         narrowed._paths = distil(lambda: self._paths_below(self._roots_above(sources)))
         return narrowed
 
+    def paths_through(self, nodes: DataFrame) -> DataFrame:
+        """`(tree, depth, node, leaf, path)` for each leaf below each of these distinct inner nodes."""
+        passed = self.paths.selectExpr("*", "posexplode(path) AS (below, node)").selectExpr("*", "below + 1 AS depth")
+        return passed.join(nodes, TREE_NODE, "left_semi").select(*TREE_NODE, "leaf", "path")
+
+    def descend(self, nodes: DataFrame) -> DataFrame:
+        """`(tree, depth, node, seen_depth, seen)` for every node below each of these distinct nodes.
+
+        No path is traced. While the nodes reached are few, each level of links is only scanned.
+        """
+        tops = Staged(nodes.selectExpr(*TREE_NODE, "depth AS seen_depth", "node AS seen"), highest="max(depth)")
+        levels = [Staged(tops.rows.limit(0))]
+        for depth in range(min(tops.measures["highest"] or 0, self.max_depth), 0, -1):
+            links = self._level(depth).withColumnRenamed("parent", "seen")
+            parents = (tops.lookup().where(f"depth = {depth}"), levels[-1].lookup())
+            children = DataFrame.union(*(links.join(part, ["tree", "seen"]) for part in parents))
+            levels.append(Staged(children.selectExpr(*TREE_NODE, "seen_depth - 1 AS seen_depth", "child AS seen")))
+        return reduce(DataFrame.union, (level.rows for level in levels))
+
     def _level(self, depth: int) -> DataFrame:
         return self.links.where(f"depth = {depth}").drop("depth")
 
@@ -115,27 +146,29 @@ class Forest:
         return narrowed
 
     def climb(self, from_every_link: bool = False) -> DataFrame:
-        """Follow links upward from the leaves, or from the child of every link: one join per depth.
+        """Follow links upward from the leaves, or from the child of every link.
 
-        Returns `(tree, start, start_depth, above)`, where `above` lists the vertices up to the root.
+        Returns `(tree, start, start_depth, above)`, where `above` lists the vertices up to the root. A small
+        forest is climbed a level at a time, in one stage of broadcast joins. Where the joins shuffle, pointers are
+        doubled instead, so that a row passes through 5 of them at depth 20 and not through 19.
         """
-
-        def level(depth: int, *columns: str) -> DataFrame:
-            return self._level(depth).selectExpr(*columns, f"parent AS at{depth}")
-
-        def starts(depth: int) -> DataFrame:
-            return level(depth, "tree", "child AS start", f"{depth - 1} AS start_depth")
-
-        climbed = starts(1)
-        for depth in range(2, self.max_depth + 1):
-            # Those that have stopped look up their start in vain, rather than all pile up on null.
-            goes_on = f"tree = of_tree AND coalesce(at{depth - 1}, start) = child AND at{depth - 1} IS NOT NULL"
-            climbed = climbed.join(level(depth, "tree AS of_tree", "child"), F.expr(goes_on), "left")
-            climbed = climbed.selectExpr("* EXCEPT (of_tree, child)")
-            if from_every_link:
-                climbed = climbed.unionByName(starts(depth), allowMissingColumns=True)
-        above = ", ".join(f"at{depth}" for depth in range(1, self.max_depth + 1))
-        return climbed.selectExpr("tree", "start", "start_depth", f"array_compact(array({above})) AS above")
+        is_large = files.hold_more_than(self.links.sparkSession, self.links.inputFiles(), DOUBLING_BYTES)
+        return self._climb(range(1, self.max_depth + 1), from_every_link, doubling=is_large)
+
+    def _climb(self, depths: range, from_every_link: bool, doubling: bool) -> DataFrame:
+        """`climb` within these depths: the ways through their lower part, continued by those through the upper."""
+        if len(depths) == 1:
+            columns = ("child AS start", f"{depths[0] - 1} AS start_depth", "array(parent) AS above")
+            return self._level(depths[0]).selectExpr("tree", *columns)
+        cut = len(depths) // 2 if doubling else -1
+        lower, upper = depths[:cut], depths[cut:]
+        onward = self._climb(upper, False, doubling).selectExpr("tree AS of_tree", "start AS child", "above AS onward")
+        reached = f"get(above, {lower[-1] - 1} - start_depth)"
+        # Those that have stopped look up their start in vain, rather than all pile up on null.
+        goes_on = F.expr(f"tree = of_tree AND coalesce({reached}, start) = child AND {reached} IS NOT NULL")
+        climbed = self._climb(lower, from_every_link, doubling).join(onward, goes_on, "left")
+        climbed = climbed.selectExpr("tree", "start", "start_depth", "coalesce(above || onward, above) AS above")
+        return climbed.union(self._climb(upper, True, doubling)) if from_every_link else climbed
 
 
 def of_leaves(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:
@@ -197,10 +230,17 @@ def ancestor_paths(forest: Forest, sources: DataFrame | None = None) -> DataFram
 
 
 def subtree_leaves(forest: Forest, roots: DataFrame | None = None) -> DataFrame:
-    """The sorted `leaves` below every inner node, or below those `(tree, depth, node)` in `roots`."""
-    reached = ancestor_paths(forest)
-    if roots is not None:
-        reached = reached.join(roots, TREE_NODE, "left_semi")
+    """The sorted `leaves` below every inner node, or below those `(tree, depth, node)` in `roots`.
+
+    Nothing is worked out for other subtrees. In an indexed forest, each is a range of stored leaves.
+    """
+    if roots is None:
+        reached = ancestor_paths(forest)
+    elif forest.is_traced:
+        reached = forest.paths_through(roots.select(TREE_NODE).distinct())
+    else:
+        below = forest.descend(roots.select(TREE_NODE).distinct())
+        reached = below.where("seen_depth = 0").withColumnRenamed("seen", "leaf")
     return (
         reached.groupBy("node", "tree", "depth")
         .agg(F.expr("sort_array(collect_list(leaf)) AS leaves"))

@@ -4,16 +4,18 @@ import os
 
 import pytest
 
-from kinwalk.operators import root_groups, skew, walk_index, wide_nodes
+from kinwalk.operators import forest, root_groups, skew, walk_index, wide_nodes
 from kinwalk.session import build_session
-from kinwalk.sources import scratch
+from kinwalk.sources import keyed_table, scratch
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
@@ -48,6 +50,19 @@ def larger_data_dir() -> str:
     return tables_at("sf0.01")
 
 
+@pytest.fixture
+def staged(monkeypatch) -> list[scratch.Staged]:
+    """Every intermediate table that is written during the test."""
+    tables, write = [], scratch.Staged.__init__
+
+    def write_and_note(table, rows, **measures):
+        write(table, rows, **measures)
+        tables.append(table)
+
+    monkeypatch.setattr(scratch.Staged, "__init__", write_and_note)
+    return tables
+
+
 @pytest.fixture
 def everything_is_large(monkeypatch):
     """Lower every size limit, so that a few dozen rows take the routes meant for hubs."""
@@ -55,6 +70,8 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(skew, "TILE_SIDE", 5)
     monkeypatch.setattr(skew, "LEAST_SHARE", 2)
     monkeypatch.setattr(scratch, "LOOKUP_ROWS", 0)
+    monkeypatch.setattr(forest, "DOUBLING_BYTES", -1)
+    monkeypatch.setattr(keyed_table, "FEW_KEYS", 2)
     monkeypatch.setattr(walk_index, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(walk_index, "SHORT_VIA", 8)
     monkeypatch.setattr(root_groups, "WIDEST_ROOT", 12)

@@ -12,8 +12,11 @@ from kinwalk.operators.neighbors import neighbor_lists
 from kinwalk.operators.scores import first_meetings, score_pairs, similarity_scores
 from kinwalk.sources import text
 from kinwalk.sources.forest_store import load_forest, read_manifest, save_forest
+from kinwalk.sources.scratch import stage
+from tests import brute_force
 from tests.brute_force import LINKS
 from tests.compare import assert_rows, rows_of
+from tests.effort import ways_to_leaves
 
 # Per (tree, depth), each move as its child and its parent.
 MOVES = {
@@ -56,6 +59,16 @@ def test_ancestors_of_one_leaf(forest, first_leaf):
     assert_rows(path, [(1, "2", "1", False), (2, "5", "2", False), (3, "6", "5", True)])
 
 
+def test_doubled_pointers_give_the_same_paths_in_five_joins_at_depth_twenty(spark, forest, everything_is_large):
+    links = brute_force.links_of(brute_force.walk([(str(node), "tag") for node in range(150)], 2, 20))
+    assert max(depth for _, depth, _, _ in links) == 20
+    climbed = hierarchy.Forest(stage(spark.createDataFrame(links, LINKS)), 2, 20).climb()
+    assert_rows(climbed, [(*start, 0, path[1:]) for start, path in brute_force.paths(links).items()])
+    ways = ways_to_leaves(climbed._jdf.queryExecution().optimizedPlan())
+    assert max(way.count("Join") for _, way in ways) == 5
+    test_history_counts_a_vertex_once_per_depth(forest)
+
+
 def test_leaves_below_one_node_omit_those_passed_through(spark, forest):
     root = spark.createDataFrame([(0, 3, "6")], "tree int, depth int, node string")
     assert_rows(hierarchy.subtree_leaves(forest, root), [(0, 3, "6", ["1", "2", "3", "4"], 4)])

@@ -16,7 +16,7 @@ from kinwalk.operators.neighbors import neighbors_of, top_k_similar
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import count_pairs, score_pairs, similarity_scores
 from kinwalk.operators.serving import answer_requests, recommend
-from kinwalk.sources.scratch import Staged, stage
+from kinwalk.sources.scratch import stage
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
@@ -70,20 +70,13 @@ def test_every_entry_of_a_tolerant_list_is_truly_scored_and_nearly_best(forest,
     assert {row[:3] for row in found} != {row[:3] for row in expected_rows(5)}
 
 
-def test_one_source_stages_only_its_own_subtrees(spark, monkeypatch):
-    counts, stage_rows = [], Staged.__init__
-
-    def stage_and_count(staged, rows, **measures):
-        stage_rows(staged, rows, **measures)
-        counts.append(staged.count)
-
-    monkeypatch.setattr(Staged, "__init__", stage_and_count)
+def test_one_source_stages_only_its_own_subtrees(spark, staged):
     untraced = Forest.from_links(spark.createDataFrame(LINKS, brute_force.LINKS))
     pair = spark.createDataFrame([("pair a", "pair b")], "src string, dst string")
     assert_rows(neighbors_of(untraced, ["pair a", "no leaf"]), [("pair a", 1, "pair b", 0.8)])
     assert_rows(score_pairs(untraced, pair), [("pair a", "pair b", 0.8, 4)])
     assert ancestor_paths(untraced, nodes(spark, ["pair b"])).count() == 4
-    assert max(counts) == 2 * untraced.n_trees
+    assert max(table.count for table in staged) == 2 * untraced.n_trees
 
 
 def test_no_task_copies_a_whole_wide_root(spark):
