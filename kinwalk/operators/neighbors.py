@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from kinwalk.functions.weights import Scoring
 from kinwalk.operators.forest import Forest, of_leaves
+from kinwalk.operators.forest_index import IndexedForest
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
+from kinwalk.operators.threshold_merge import ThresholdMerge, few_ids
 from kinwalk.operators.wide_search import WideSearch
 from kinwalk.sources.scratch import stage
 
@@ -64,11 +66,15 @@ def best_partners(
 
     An exact list is the same whether its source scans its roots or, below very wide ones, is searched
     for. A search does not see all the leaves that a source meets, so its count of those, `n_met`, is null.
-    Only the subtrees of the `sources` are traced.
+    Only the subtrees of the `sources` are traced or, from an indexed forest, read.
     """
     if k < 1 or not 0 <= tolerance < 1:
         raise ValueError("k must be at least 1, and tolerance from 0 to below 1")
-    forest, weights = forest.around(sources), weights_for(forest, scoring)
+    weights = weights_for(forest, scoring)
+    if isinstance(forest, IndexedForest) and (ids := few_ids(sources, forest.n_trees)) is not None:
+        lists = ThresholdMerge(forest, weights, k, targets, tolerance).partners(ids)
+        return lists.selectExpr("src", "bigint(NULL) AS n_met", "partners")
+    forest = forest.around(sources)
 
     def searched(leaves: DataFrame) -> DataFrame:
         lists = WideSearch(forest, weights, k, targets, tolerance).partners(leaves)

@@ -34,7 +34,7 @@ def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
     )
     usual, long = questions.measures["usual"] or 1, questions.measures["long"]
     wanted = questions.rows.where("size >= 1").groupBy(F.expr("album AS node")).agg(F.expr("max(size) AS size"))
-    forest = forest.around(wanted)
+    forest = forest if forest.is_traced else forest.around(wanted)
     lists = neighbor_lists(forest, usual, sources=wanted.where(f"size <= {usual}"))
     if long:
         lists = lists.union(neighbor_lists(forest, long, sources=wanted.where(f"size > {usual}")))

@@ -33,6 +33,11 @@ def subtree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.subtree_leaves(inputs.stored_forest(spark, data_dir))
 
 
+def forest_lookup_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored index holds for every node on a path: its root, and its leaves as a range of that root's."""
+    return inputs.indexed_forest(spark, data_dir).labels
+
+
 def forest_level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How walkers merge and stop at each depth and how many pairs that makes: a guide to the depth."""
     return forest.level_profile(inputs.stored_forest(spark, data_dir))

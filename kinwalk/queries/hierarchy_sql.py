@@ -38,6 +38,16 @@ SUBTREE_LEAVES = f"""
     SELECT tree, depth, node, list(leaf ORDER BY leaf) AS leaves, count(*) AS n_leaves FROM paths GROUP BY ALL
 """
 
+FOREST_LOOKUP_INDEX = f"""
+    WITH {STORED}, numbered AS (
+        SELECT tree, leaf, arg_max(node, depth) AS root, max(depth) AS root_depth, row_number() OVER (
+            PARTITION BY tree, root, root_depth ORDER BY list(node ORDER BY depth DESC), leaf) - 1 AS pos
+        FROM paths GROUP BY tree, leaf)
+    SELECT tree, depth, node, root, root_depth, min(pos) AS first_pos, count(*) AS n_leaves
+    FROM (SELECT tree, leaf, depth, node FROM paths UNION ALL SELECT tree, leaf, 0, leaf FROM numbered)
+    JOIN numbered USING (tree, leaf) GROUP BY ALL
+"""
+
 FOREST_LEVEL_PROFILE = f"""
     WITH {STORED}, nodes AS (SELECT tree, depth, node, is_root, count(*) AS n FROM paths GROUP BY ALL),
     pairs AS (SELECT tree, depth, count(*) AS n_pairs FROM meetings WHERE src < dst GROUP BY ALL)

@@ -44,16 +44,15 @@ def approx_top_k_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked answer to each distinct request; one row of nulls if it gets no neighbour."""
     requests = read_table(spark, data_dir, "similar_requests").select("request_id", "album", "list_size")
-    return serving.answer_rows(serving.answer_requests(inputs.stored_forest(spark, data_dir), requests.distinct()))
+    return serving.answer_rows(serving.answer_requests(inputs.indexed_forest(spark, data_dir), requests.distinct()))
 
 
 def similar_to_one_album(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most requested leaf's 50 neighbours by first meetings and its 10 by all, from its own subtrees alone."""
-    forest = inputs.stored_forest(spark, data_dir)
+    """The most requested leaf's 50 neighbours by first meetings and its 10 by all, from its ranges of the index."""
+    forest = inputs.indexed_forest(spark, data_dir)
     requests = read_table(spark, data_dir, "similar_requests").selectExpr("album AS node", "request_id").distinct()
     demand = forest.leaves.join(requests.groupBy("node").count(), "node", "left")
-    wanted = stage(demand.orderBy(F.desc_nulls_last("count"), "node").limit(1))
-    forest, ids = forest.around(wanted), [row.node for row in wanted.take(1)]
+    ids = [row.node for row in demand.orderBy(F.desc_nulls_last("count"), "node").take(1)]
     first, cumulative = (
         neighbors.neighbors_of(forest, ids, k, scoring).selectExpr(f"'{name}' AS scoring", "*")
         for name, k, scoring in (("first", 50, Scoring()), ("cumulative", 10, Scoring(meeting=EVERY_MEETING)))

@@ -47,8 +47,8 @@ def stream_tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status and the neighbours given to each request, from the stored forest."""
-    job = partial(RequestAnswers, forest=inputs.stored_forest(spark, data_dir))
+    """The status and the neighbours given to each request, from the stored forest's index."""
+    job = partial(RequestAnswers, forest=inputs.indexed_forest(spark, data_dir))
     return _backfill(job, read_table(spark, data_dir, "similar_requests"))
 
 

@@ -11,7 +11,10 @@ from kinwalk.streaming.job import StreamJob
 
 
 class RequestAnswers(StreamJob):
-    """Appends one `(request_id, status, neighbors)` per request, however late or often it comes."""
+    """Appends one `(request_id, status, neighbors)` per request, however late or often it comes.
+
+    Give it an indexed forest, and a batch reads only the roots of the albums that it asks about.
+    """
 
     def __init__(self, requests: DataFrame, path: str, forest: Forest):
         super().__init__(requests, path)
