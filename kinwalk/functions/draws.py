@@ -14,14 +14,17 @@ VIA_HOP = "via"
 NODE_HOP = "node"
 
 
-def pick(seed: int, hop: str, n_choices: str) -> Column:
-    """A uniform position below the SQL expression `n_choices`, or null if there is no choice.
+def key_digest(seed: int, hop: str) -> str:
+    """SQL for the MD5 of a draw's key. The number drawn is its first 15 hex digits.
 
     Reads the columns `tree`, `depth` (the one being entered) and `node` (the id being left).
-    The number drawn is the first 15 hex digits of the key's MD5.
     """
-    key = f"concat_ws('|', '{int(seed)}', tree, depth, '{hop}', node)"
-    return F.expr(f"cast(conv(substr(md5({key}), 1, 15), 16, 10) AS bigint) % nullif({n_choices}, 0)")
+    return f"md5(concat_ws('|', '{int(seed)}', tree, depth, '{hop}', node))"
+
+
+def pick(seed: int, hop: str, n_choices: str) -> Column:
+    """A uniform position below the SQL expression `n_choices`, or null if there is no choice."""
+    return F.expr(f"cast(conv(substr({key_digest(seed, hop)}, 1, 15), 16, 10) AS bigint) % nullif({n_choices}, 0)")
 
 
 def skip_barred(rank: str, barred: str) -> Column:

@@ -17,7 +17,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwalk.functions.draws import NODE_HOP, VIA_HOP, pick, skip_barred
+from kinwalk.functions.draws import NODE_HOP, VIA_HOP, key_digest, pick, skip_barred
+from kinwalk.functions.packed_lists import MOVES, PackedLists
 from kinwalk.operators import skew
 from kinwalk.operators.walk_index import EXIT, WalkIndex
 from kinwalk.sources.scratch import Staged, stage
@@ -48,6 +49,8 @@ def seed_walkers(nodes: DataFrame, trees: Iterable[int]) -> DataFrame:
 
 def random_step(walkers: DataFrame, index: WalkIndex, seed: int) -> DataFrame:
     """Move seeded walkers with nothing barred, so a walker may stay where it is."""
+    if index.packed:
+        return _move_on_packed_lists(walkers, index, seed, avoiding=False)
     at_via = _with_exit(walkers, seed).join(index.exits, EXIT)
     aimed = at_via.withColumn("pos", pick(seed, NODE_HOP, "via_degree"))
     return _land(aimed.selectExpr("* EXCEPT (history)", "array(node_id) AS history", "true AS is_link"), index)
@@ -59,9 +62,14 @@ def avoiding_step(
     """Merge the arrivals into walkers and move each one, keeping it off its own history.
 
     The history is looked up in the via's list, and the draw skips the positions found. The work
-    therefore follows the length of the history, never the degree of the via. No row holds much
-    more than `skew.GROUP_LIMIT` visits; `longest_history`, if known, spares the check for that.
+    therefore follows the length of the history, never the degree of the via. A graph that is broadcast
+    bounds its histories by itself. On any other, no row holds much more than `skew.GROUP_LIMIT` visits;
+    `longest_history`, if known, spares the check for that.
     """
+    if index.packed:
+        together = arrivals.repartition(*WALKER).sortWithinPartitions(*WALKER)
+        return _move_on_packed_lists(together, index, seed, avoiding=True)
+
     arrivals, crowded = _with_exit(arrivals, seed), None
     if longest_history is None or longest_history > skew.GROUP_LIMIT:
         crowded = _crowded_walkers(arrivals)
@@ -90,6 +98,14 @@ def recorded_steps(moves: DataFrame) -> DataFrame:
     return moves.where("is_link").selectExpr("tree", "depth", "child", "via", "parent")
 
 
+def _move_on_packed_lists(arrivals: DataFrame, index: WalkIndex, seed: int, avoiding: bool) -> DataFrame:
+    """Look both hops up in the broadcast lists. The rows of a walker must follow each other."""
+    lists, given = index.packed, "exit" if "exit" in arrivals.columns else "NULL"
+    digests = (f"{key_digest(seed, VIA_HOP)} AS first_hop", f"{key_digest(seed, NODE_HOP)} AS second_hop")
+    drawn = arrivals.selectExpr(*WALKER, "history", f"bigint({given}) AS exit", *digests)
+    return drawn.mapInArrow(lambda batches: PackedLists(*lists.value).moves(batches, avoiding), MOVES)
+
+
 def _crowded_walkers(arrivals: DataFrame) -> DataFrame | None:
     """The walkers whose history needs `n_parts` > 1 rows, or None if there is none."""
     sizes = arrivals.groupBy(*WALKER, "node", "exit").agg(

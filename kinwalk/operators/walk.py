@@ -47,7 +47,7 @@ def grow_forest(index: WalkIndex, settings: WalkSettings) -> Forest:
     """Like `build_forest`, on an index that several forests can share."""
     walkers = steps.seed_walkers(index.nodes, range(settings.n_trees))
     levels = walk_levels(walkers, index, settings.seed, range(1, settings.max_depth + 1))
-    return assemble(levels, settings.n_trees, settings.max_depth)
+    return Forest(stack(levels), settings.n_trees, settings.max_depth, index.lasting_degrees)
 
 
 def walk_levels(
@@ -86,10 +86,10 @@ def take_step(arrivals: DataFrame, index: WalkIndex, seed: int, depth: int) -> D
     return steps.avoiding_step(arrivals, index, seed, longest_history=index.n_nodes * depth)
 
 
-def assemble(levels: Iterable[tuple[int, DataFrame]], n_trees: int, max_depth: int) -> Forest:
-    """Stack the levels. With the depth as a constant, a filter on it reads only its own level."""
+def stack(levels: Iterable[tuple[int, DataFrame]]) -> DataFrame:
+    """The steps of all levels. With the depth as a constant, a filter on it reads only its own level."""
     stacked = (rows.selectExpr("tree", f"{depth} AS depth", "* EXCEPT (tree, depth)") for depth, rows in levels)
-    return Forest(reduce(DataFrame.union, stacked), n_trees, max_depth)
+    return reduce(DataFrame.union, stacked)
 
 
 def root_visits(forest: Forest) -> DataFrame:

@@ -1,107 +1,176 @@
 """Both adjacency lists of a graph as tables that are addressed by position.
 
 A uniform pick is then a draw and an equi-join, whose cost does not depend on the degree of the
-vertex, and the walkers that cross a hub spread over all of its positions.
+vertex, and the walkers that cross a hub spread over all of its positions. The tables lie on shared
+storage, bucketed by the keys of those joins. Only walkers are ever shuffled, a lost executor loses
+nothing of the index, and a stored one serves any number of jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from contextlib import ExitStack, suppress
+from typing import Self
+
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinwalk.functions.packed_lists import PackedLists
 from kinwalk.operators import skew
-from kinwalk.sources.scratch import Staged
+from kinwalk.operators.graph import degrees
+from kinwalk.session import run_side_by_side
+from kinwalk.sources import bucketed, files
+from kinwalk.sources.scratch import Scratch, Staged, scratch_scope
+from kinwalk.sources.tables import checksum, write_table
 
 # What a repeated edge does: it weights both hops of a step, or only the hop to the via.
 BOTH_HOPS = "both_hops"
 FIRST_HOP = "first_hop"
 
 EXIT = ["node_id", "exit"]
+MANIFEST = "walk-index.json"
 
-# A table of at most this measured size is broadcast. A larger one is partitioned once and cached.
+# A temporary index of at most this measured size is broadcast instead of bucketed.
 BROADCAST_BYTES = 32 << 20
-BYTES_PER_TASK = 64 << 20
+BYTES_PER_BUCKET = 64 << 20
 # A via of at most this many edges carries a one-word Bloom filter of its nodes.
 SHORT_VIA = 64
 
 
 class WalkIndex:
-    """The lookup tables for walks on `graph(node, via)`, which has one row per edge.
+    """A temporary index for walks on `graph(node, via)`, which has one row per edge.
 
     Vertices get numeric ids, so that a walker's history takes eight bytes a visit.
 
+    - `edges`: each distinct edge with the ids of its ends and its positions in their lists
     - `nodes`: `node`, `node_id`, `node_degree`
     - `exits`: (`node_id`, `exit`) -> `via_id`, `via`, `via_degree`
     - `runs`: (`via_id`, `seen`) -> the `run` of positions that node `seen` has in the via's list
     - `targets`: (`via_id`, `pos`) -> `parent`, `parent_id`, `parent_degree`
 
-    Use it in a `with` block, which frees the tables at its end.
+    A small graph has `packed` lists in place of the last three. Use the index in a `with` block,
+    which frees it at its end. Only `lasting_degrees` can be read after that.
     """
 
+    path: str | None = None
+    packed: Broadcast | None = None
+
     def __init__(self, graph: DataFrame, repeats: str = BOTH_HOPS):
-        if repeats not in (BOTH_HOPS, FIRST_HOP):
-            raise ValueError(f"repeats must be {BOTH_HOPS!r} or {FIRST_HOP!r}, not {repeats!r}")
-        pairs = Staged(
-            graph.groupBy("node", "via").agg(F.expr("count(1) AS weight")),
-            n_bytes="coalesce(sum(weight * (48 + octet_length(node) + octet_length(via))), 0)",
-            heaviest="coalesce(max(weight), 0)",
-        )
-        placed = pairs.rows.selectExpr("*", f"{'weight' if repeats == BOTH_HOPS else '1L'} AS length")
-        placed = skew.running_total(placed, "node", "via", "weight", pairs.count)
-        placed = skew.running_total(placed, "via", "node", "length", pairs.count)
-        self._stored = stored = Staged(placed, n_nodes="count_if(node_start = 0)")
-        pairs.discard()
-
-        placed = stored.rows
-        self.n_nodes = stored.measures["n_nodes"]
-        self._is_small = pairs.measures["n_bytes"] <= BROADCAST_BYTES
-        self._n_tasks = skew.task_count(placed, pairs.measures["n_bytes"], BYTES_PER_TASK)
-        self._cached: list[DataFrame] = []
-        heaviest = pairs.measures["heaviest"]
-        self.nodes = placed.where("node_start = 0").selectExpr("node", "node_id", "node_total AS node_degree")
-        exits = skew.repeat_rows(placed, "weight", "copy", heaviest).selectExpr(
-            "node_id", "node_start + copy AS exit", "via_id", "via", "via_total AS via_degree"
-        )
-        self.exits = self._keyed(exits if self._is_small else _with_filters(exits))
-        self.runs = self._keyed(
-            placed.selectExpr("via_id", "node_id AS seen", "struct(via_start AS start, length) AS run")
-        )
-        self.targets = self._keyed(
-            skew.repeat_rows(placed, "length", "copy", heaviest).selectExpr(
-                "via_id",
-                "via_start + copy AS pos",
-                "node AS parent",
-                "node_id AS parent_id",
-                "node_total AS parent_degree",
-            )
-        )
+        spark, self._held = graph.sparkSession, ExitStack()
+        placed = self._held.enter_context(_place(graph, repeats))
+        self._describe(placed.rows, placed.measures)
+        self.lasting_degrees = degrees(graph)
+        if placed.measures["n_bytes"] <= BROADCAST_BYTES:
+            self.packed = spark.sparkContext.broadcast(tuple(PackedLists.of(placed.rows.toArrow())))
+            self._held.callback(self.packed.destroy)
+        else:
+            folder = self._held.enter_context(Scratch(spark, "walk-index")).path
+            self._open(folder, _write_lookups(placed.rows, placed.measures, folder))
+
+    @property
+    def degrees(self) -> DataFrame:
+        return self.nodes.selectExpr("node", "node_degree AS degree")
 
     def by_exit(self, walkers: DataFrame) -> DataFrame:
         """Partition rows so that their join with `exits` needs no further shuffle."""
-        return walkers.repartition(*EXIT) if self._is_small else walkers.repartition(self._n_tasks, *EXIT)
+        return walkers.repartition(self._n_buckets, *EXIT)
 
     def maybe_in_via(self, ids: str) -> str:
         """SQL, on a row of `exits`, for those of an array of node ids that are worth looking up in `runs`.
 
-        Where that takes a shuffle, the filter of a short via keeps nearly all of a long history out of it.
+        The filter of a short via keeps nearly all of a long history out of that shuffle.
         """
-        return ids if self._is_small else f"filter({ids}, id -> via_filter & {_bit_of('id')} <> 0)"
+        return f"filter({ids}, id -> via_filter & {_bit_of('id')} <> 0)"
 
-    def _keyed(self, table: DataFrame) -> DataFrame:
-        """Prepare a table for joins on its first two columns in which only walkers are shuffled."""
-        if self._is_small:
-            return F.broadcast(table)
-        # The keys are unique, so the partitions are even, and each fits in a task's hash table.
-        self._cached.append(table.repartition(self._n_tasks, *table.columns[:2]).persist())
-        return self._cached[-1].hint("shuffle_hash")
+    def _describe(self, edges: DataFrame, measures: dict) -> None:
+        self.edges, self.n_nodes, self.checksum = edges, measures["n_nodes"], measures["checksum"]
+        self.nodes = edges.where("node_start = 0").selectExpr("node", "node_id", "node_total AS node_degree")
 
-    def __enter__(self) -> WalkIndex:
+    def _open(self, folder: str, layout: dict) -> None:
+        spark, self._n_buckets = self.edges.sparkSession, layout["n_buckets"]
+        self.exits, self.runs, self.targets = (
+            bucketed.read(spark, f"{folder}/{name}", layout[name]).hint(layout["join"])
+            for name in ("exits", "runs", "targets")
+        )
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        for table in self._cached:
-            table.unpersist()
-        self._stored.discard()
+        self._held.close()
+
+
+class StoredWalkIndex(WalkIndex):
+    """The index that `store_walk_index` left at `path`, in this session or an earlier one. Opening it runs no job."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        manifest = files.read_marker(spark, f"{path}/{MANIFEST}")
+        if manifest is None:
+            raise FileNotFoundError(f"{path} holds no finished walk index")
+        self.path, self.repeats, self._held = path, manifest["repeats"], ExitStack()
+        folder = f"{path}/{manifest['folder']}"
+        self._describe(spark.read.schema(manifest["edges"]).parquet(f"{folder}/edges"), manifest)
+        self._open(folder, manifest)
+        self.lasting_degrees = self.degrees
+
+
+def store_walk_index(graph: DataFrame, path: str, repeats: str = BOTH_HOPS) -> StoredWalkIndex:
+    """Index `graph` at `path`, unless that has been done. An index of other edges or another rule is refused."""
+    spark, own_checksum = graph.sparkSession, None
+    if not files.exists(spark, f"{path}/{MANIFEST}"):
+        folder = f"tables-{uuid.uuid4().hex}"
+        with _place(graph, repeats) as placed:
+            edges = write_table(placed.rows, f"{path}/{folder}/edges")
+        manifest = {"folder": folder, "repeats": repeats, "edges": edges.schema.toDDL(), **placed.measures}
+        manifest |= _write_lookups(edges, placed.measures, f"{path}/{folder}")
+        with suppress(FileExistsError):
+            files.write_marker(spark, f"{path}/{MANIFEST}", manifest)
+        own_checksum = manifest["checksum"]
+    index = StoredWalkIndex(spark, path)
+    if (index.repeats, index.checksum) != (repeats, own_checksum or checksum(graph.select("node", "via"))):
+        raise ValueError(f"{path} indexes other edges, or under another rule for repeats")
+    return index
+
+
+def _place(graph: DataFrame, repeats: str) -> Staged:
+    """Give each distinct edge its `weight` positions in the list of its node, and `length` in that of its via."""
+    if repeats not in (BOTH_HOPS, FIRST_HOP):
+        raise ValueError(f"repeats must be {BOTH_HOPS!r} or {FIRST_HOP!r}, not {repeats!r}")
+    with scratch_scope() as keep:
+        pairs = Staged(graph.groupBy("node", "via").agg(F.expr("count(1) AS weight")))
+        placed = pairs.rows.selectExpr("*", f"{'weight' if repeats == BOTH_HOPS else '1L'} AS length")
+        placed = skew.running_total(placed, "node", "via", "weight", pairs.count)
+        return keep(
+            skew.running_total(placed, "via", "node", "length", pairs.count),
+            n_nodes="count_if(node_start = 0)",
+            n_bytes="coalesce(sum(weight * (48 + octet_length(node) + octet_length(via))), 0)",
+            heaviest="coalesce(max(weight), 0)",
+            checksum="string(coalesce(sum(cast(xxhash64(node, via) AS decimal(19, 0)) * weight), 0))",
+        )
+
+
+def _write_lookups(edges: DataFrame, measures: dict, folder: str) -> dict:
+    """Write the three tables, each bucketed by its first two columns, and return their layout."""
+    exits = skew.repeat_rows(edges, "weight", "copy", measures["heaviest"]).selectExpr(
+        "node_id", "node_start + copy AS exit", "via_id", "via", "via_total AS via_degree"
+    )
+    tables = {
+        "exits": _with_filters(exits),
+        "runs": edges.selectExpr("via_id", "node_id AS seen", "struct(via_start AS start, length) AS run"),
+        "targets": skew.repeat_rows(edges, "length", "copy", measures["heaviest"]).selectExpr(
+            "via_id", "via_start + copy AS pos", "node AS parent", "node_id AS parent_id", "node_total AS parent_degree"
+        ),
+    }
+    n_wanted = skew.task_count(edges, measures["n_bytes"], BYTES_PER_BUCKET)
+    n_buckets = min(n_wanted, bucketed.most_buckets(edges.sparkSession))
+
+    def write(name: str) -> tuple[str, dict]:
+        return name, bucketed.write(tables[name], tables[name].columns[:2], n_buckets, f"{folder}/{name}")
+
+    # The keys are unique, so the buckets are even. If there are enough of them, each fits in a task's hash table.
+    layout = {"n_buckets": n_buckets, "join": "shuffle_hash" if n_buckets == n_wanted else "merge"}
+    return layout | dict(run_side_by_side(edges.sparkSession, write, tables))
 
 
 def _with_filters(exits: DataFrame) -> DataFrame:

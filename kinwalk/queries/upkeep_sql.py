@@ -1,6 +1,6 @@
 """The queries of `upkeep` in plain SQL."""
 
-from kinwalk.queries.sql_parts import EXPORT, STORED, WINNING_UPDATES, lists, scoring, walk
+from kinwalk.queries.sql_parts import EXPORT, STORED, WINNING_UPDATES, adjacency, draw, lists, scoring, walk
 
 _CURRENT = f"""
     {EXPORT}, {WINNING_UPDATES},
@@ -47,3 +47,58 @@ STALE_FOREST_LINKS = f"""
 REFRESH_SIMILAR_ALBUMS = f"""
     WITH {_CURRENT}, {walk("SELECT album, tag FROM current_edges")}, {scoring("links")} {lists(50)}
 """
+
+
+def _pooled(steps: str, walkers: str, depth: int) -> str:
+    """The walkers `(tree, node, below)` that the steps of one depth make; `below` lists their earlier visits."""
+    return f"""
+        SELECT s.tree, parent AS node,
+               list_sort(flatten(list(coalesce(below, []) || [{{'at': {depth - 1}, 'seen': child}}]))) AS below
+        FROM {steps} s LEFT JOIN {walkers} w ON w.tree = s.tree AND w.node = child
+        WHERE depth = {depth} AND parent IS NOT NULL GROUP BY s.tree, parent
+    """
+
+
+def _repaired_level(d: int) -> str:
+    return f"""
+        picks{d} AS MATERIALIZED (
+            SELECT w.*, s.parent AS stored_parent,
+                   s.via IS NOT NULL AND album IS NULL AS keeps_via,
+                   if(keeps_via, s.via, vias[1 + {draw(42, "via", "w.tree", d, "w.node")} % len(vias)]) AS taken,
+                   NOT keeps_via OR tag IS NOT NULL OR w.below <> coalesce(o.below, []) AS redrawn
+            FROM new{d - 1} w JOIN forward USING (node) LEFT JOIN old{d - 1} o USING (tree, node)
+            LEFT JOIN walk_steps s ON s.tree = w.tree AND s.child = w.node AND s.depth = {d}
+            LEFT JOIN (SELECT DISTINCT album FROM changed) ON album = w.node
+            LEFT JOIN (SELECT DISTINCT tag FROM changed) ON tag = s.via),
+        visits{d} AS (
+            SELECT tree, node, seen, count(*) AS n
+            FROM (SELECT tree, node, unnest([node] || [visit.seen FOR visit IN below]) AS seen FROM picks{d})
+            GROUP BY ALL),
+        landings{d} AS (
+            SELECT w.tree, w.node, b.node AS landed
+            FROM picks{d} w JOIN backward b ON b.via = taken
+            LEFT JOIN visits{d} v ON v.tree = w.tree AND v.node = w.node AND v.seen = b.node
+            WHERE redrawn AND ({d} = 1 OR b.copy > coalesce(v.n, 0))
+            QUALIFY row_number() OVER (PARTITION BY w.tree, w.node ORDER BY b.node) - 1
+                = {draw(42, "node", "w.tree", d, "w.node")} % count(*) OVER (PARTITION BY w.tree, w.node)),
+        steps{d} AS MATERIALIZED (
+            SELECT tree, {d} AS depth, node AS child, taken AS via, if(redrawn, landed, stored_parent) AS parent,
+                   redrawn
+            FROM picks{d} LEFT JOIN landings{d} USING (tree, node)),
+        old{d} AS MATERIALIZED ({_pooled("walk_steps", f"old{d - 1}", d)}),
+        new{d} AS MATERIALIZED ({_pooled(f"steps{d}", f"new{d - 1}", d)})
+    """
+
+
+# Every walker is replayed, with its visits in the stored forest (old) and in the repaired one (new).
+REPAIR_FOREST = REPAIR_STORED_STEPS = f"""
+    WITH {EXPORT}, {adjacency("SELECT album, tag FROM edges")},
+    earlier AS (WITH {EXPORT.replace("album_tag_lines", "earlier_tag_lines")} FROM edges),
+    changed AS MATERIALIZED ((FROM edges EXCEPT ALL FROM earlier) UNION (FROM earlier EXCEPT ALL FROM edges)),
+    new0 AS MATERIALIZED (
+        SELECT tree, node, []::STRUCT("at" INT, seen VARCHAR)[] AS below
+        FROM forward, (SELECT DISTINCT tree FROM walk_steps)),
+    old0 AS (FROM new0),
+    {", ".join(_repaired_level(depth) for depth in range(1, 11))}
+    {" UNION ALL ".join(f"FROM steps{depth}" for depth in range(1, 11))}
+"""

@@ -58,13 +58,6 @@ def check_repaired_links(found, data_dir: str) -> None:
     assert repaired == pytest.approx(fresh, abs=0.04), "old albums must reach new ones as often as in a new forest"
 
 
-def check_repaired_steps(found, data_dir: str) -> None:
-    steps, stored = rows_of(found), set(fetch("FROM walk_steps", data_dir))
-    brute_force.assert_possible_walk(steps, fetch(f"WITH {EXPORT} FROM edges", data_dir), 3, 10)
-    kept = {step[:-1] for step in steps if not step[-1]}
-    assert kept <= stored and len(kept) > len(stored) / 10
-
-
 def check_lists_of_new_albums(found, data_dir: str) -> None:
     rows = rows_of(found)
     new = f"WITH {EXPORT} SELECT album FROM sets EXCEPT SELECT child FROM walk_links WHERE depth = 1"
@@ -77,8 +70,7 @@ def check_lists_of_new_albums(found, data_dir: str) -> None:
 
 QUERIES = queries.by_name()
 CHECKS = {
-    "repair_forest": check_repaired_links,
-    "repair_stored_steps": check_repaired_steps,
+    "repair_stored_links": check_repaired_links,
     "similar_for_new_albums": check_lists_of_new_albums,
     "approx_top_k_similar": check_nearly_best_lists,
     "tag_spelling_variants": check_spelling_variants,

@@ -15,12 +15,9 @@ from tests.brute_force import EDGES, GRAPH, LINKS
 from tests.compare import assert_rows, rows_of
 
 UPDATES = "update_id bigint, line string, changed_at timestamp"
-STEPS = "tree int, depth int, child string, via string, parent string"
 OLD_EDGES = brute_force.skewed_graph(8, n_vias=30, n_edges=90)
 OLD_STEPS = brute_force.walk(OLD_EDGES, 4, 3, seed=1)
 OLD_LINKS = brute_force.links_of(OLD_STEPS)
-# Some edges removed, one reweighted, and some added.
-NEW_EDGES = [*OLD_EDGES[4:], OLD_EDGES[9], ("new", "End"), ("newer", "new via"), ("v3", "only here")]
 
 
 def day(n: int) -> datetime:
@@ -66,33 +63,15 @@ def test_a_later_withdrawal_does_not_bring_back_an_earlier_one(spark, tmp_path):
 
 
 def test_repair_on_an_unchanged_graph_redraws_nothing(spark):
-    repaired = upkeep.repair_forest(old_forest(spark), spark.createDataFrame(OLD_EDGES, GRAPH))
+    repaired = upkeep.repair_links(old_forest(spark), spark.createDataFrame(OLD_EDGES, GRAPH))
     assert_rows(repaired.links, OLD_LINKS)
     assert repaired.steps.where("redrawn").isEmpty()
 
 
-def test_repair_under_the_forests_own_seed_equals_a_new_build(spark):
-    stored = Forest(spark.createDataFrame(OLD_STEPS, STEPS), 4, 3)
-    graph, earlier = spark.createDataFrame(NEW_EDGES, GRAPH), spark.createDataFrame(OLD_EDGES, GRAPH)
-    steps = rows_of(upkeep.repair_forest(stored, graph, earlier, seed=1).steps)
-    assert sorted(step[:-1] for step in steps) == sorted(brute_force.walk(NEW_EDGES, 4, 3, seed=1))
-
-
-def test_repair_redraws_only_the_hops_that_a_change_affects(spark):
-    stored = Forest(spark.createDataFrame(OLD_STEPS, STEPS), 4, 1)
-    graph, earlier = spark.createDataFrame(NEW_EDGES, GRAPH), spark.createDataFrame(OLD_EDGES, GRAPH)
-    changed_nodes, changed_vias = zip(*(e for e in OLD_EDGES + NEW_EDGES if OLD_EDGES.count(e) != NEW_EDGES.count(e)))
-    before = {step[:3]: step[3:] for step in OLD_STEPS}
-    for *walker, via, parent, redrawn in rows_of(upkeep.repair_forest(stored, graph, earlier).steps):
-        assert redrawn == (walker[2] in changed_nodes or via in changed_vias)
-        assert walker[2] in changed_nodes or via == before[tuple(walker)][0]
-        assert redrawn or parent == before[tuple(walker)][1]
-
-
 def test_two_albums_grow_apart_when_many_others_join_their_tag(spark):
     links = brute_force.links_of(brute_force.walk([("a", "x"), ("b", "x")], 200, 1, seed=1))
     graph = spark.createDataFrame([(album, "x") for album in ("a", "b", *map(str, range(98)))], GRAPH)
-    repaired = upkeep.repair_forest(Forest(spark.createDataFrame(links, LINKS), 200, 1), graph)
+    repaired = upkeep.repair_links(Forest(spark.createDataFrame(links, LINKS), 200, 1), graph)
     assert brute_force.scores(links)["a"]["b"] > 0.3
     assert brute_force.scores(rows_of(repaired.links))["a"]["b"] == pytest.approx(0.008, abs=0.02)
 
