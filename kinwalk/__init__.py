@@ -9,6 +9,7 @@ from kinwalk.operators.forest import (
     subtree_leaves,
     visited_sets,
 )
+from kinwalk.operators.forest_index import IndexedForest, index_forest
 from kinwalk.operators.graph import (
     album_adjacency,
     degrees,
@@ -22,21 +23,25 @@ from kinwalk.operators.graph import (
 )
 from kinwalk.operators.matrix import popular_similarity_matrix
 from kinwalk.operators.neighbors import neighbor_lists, neighbors_of, top_k_similar
+from kinwalk.operators.repair import repair_forest
 from kinwalk.operators.scores import first_meetings, score_pairs, similarity_scores
 from kinwalk.operators.steps import avoiding_step, random_step, seed_walkers
-from kinwalk.operators.walk import WalkSettings, build_forest
-from kinwalk.operators.walk_index import WalkIndex
-from kinwalk.plans.similarity_job import SimilarityJob, run_similarity, run_to_tables
+from kinwalk.operators.walk import WalkSettings, build_forest, grow_forest
+from kinwalk.operators.walk_index import StoredWalkIndex, WalkIndex, store_walk_index
+from kinwalk.plans.similarity_job import SimilarityJob, read_tables, run_similarity, run_to_tables
 from kinwalk.session import build_session
-from kinwalk.sources.forest_store import load_forest, save_forest
+from kinwalk.sources.forest_store import add_index, load_forest, save_forest
 from kinwalk.sources.text import read_tag_lists, write_neighbor_lists, write_similarity_matrix
 
 __all__ = [
     "Forest",
+    "IndexedForest",
     "Scoring",
     "SimilarityJob",
+    "StoredWalkIndex",
     "WalkIndex",
     "WalkSettings",
+    "add_index",
     "album_adjacency",
     "ancestor_paths",
     "avoiding_step",
@@ -47,6 +52,8 @@ __all__ = [
     "first_meetings",
     "forest_sizes",
     "graph_counts",
+    "grow_forest",
+    "index_forest",
     "inverted_index",
     "load_forest",
     "merge_walkers",
@@ -55,13 +62,16 @@ __all__ = [
     "orient",
     "popular_similarity_matrix",
     "random_step",
+    "read_tables",
     "read_tag_lists",
+    "repair_forest",
     "run_similarity",
     "run_to_tables",
     "save_forest",
     "score_pairs",
     "seed_walkers",
     "similarity_scores",
+    "store_walk_index",
     "subtree_leaves",
     "to_edges",
     "top_by_degree",

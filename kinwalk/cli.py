@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from kinwalk import queries
 from kinwalk.functions.weights import EVERY_MEETING, FIRST_MEETING, Scoring
+from kinwalk.operators.forest_index import IndexedForest
 from kinwalk.operators.graph import SIDES, edges_of_lines
 from kinwalk.operators.neighbors import neighbors_of
 from kinwalk.operators.walk import WalkSettings
@@ -18,7 +19,7 @@ from kinwalk.operators.walk_index import BOTH_HOPS, FIRST_HOP
 from kinwalk.plans import resumable, similarity_job
 from kinwalk.plans.catalog_store import Catalog, refresh_lists
 from kinwalk.session import build_session
-from kinwalk.sources.forest_store import load_forest
+from kinwalk.sources.forest_store import INDEX, add_index, load_forest
 from kinwalk.sources.releases import Releases
 from kinwalk.sources.scratch import scratch_scope
 from kinwalk.sources.text import LINE_STYLES, read_lines
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     export, store = "text file or folder of the export", "folder of the stored forest"
+    lenient = "read every field as a tag, even an empty one or -1"
     for name, (job, summary) in STANDING_JOBS.items():
         sub = command(name, summary, _run_job, input=export, output="folder to hold the result folders")
         sub.set_defaults(job=job)
@@ -70,21 +72,36 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--repeats", choices=(BOTH_HOPS, FIRST_HOP), default=job.repeats)
         sub.add_argument("--style", choices=LINE_STYLES, default=job.style)
 
-    summary = "walk a table of edges, and write the forest and the lists as tables"
-    folders = {"input": "Parquet table with the columns album and tag", "output": "folder to hold the two tables"}
+    summary = "walk a table of edges and release forest, lists and matrix as tables, or continue doing so"
+    folders = {"input": "Parquet table with the columns album and tag", "output": "folder to hold the tables"}
     sub = command("from-edges", summary, _run_on_edges, **folders)
     sub.add_argument("--side", choices=SIDES, default="album")
     sub.add_argument("--k", type=int, default=50)
     sub.add_argument("--arrays", action="store_true", help="one row per list instead of one per neighbour")
+    sub.add_argument("--popular", type=int, default=0, help="size of the matrix; 0 for none")
+    sub.add_argument("--repeats", choices=(BOTH_HOPS, FIRST_HOP), default=BOTH_HOPS)
     _add_walk_options(sub)
     _add_scoring_options(sub)
 
     sub = command("build-forest", "build and store a forest, or continue one", _build, input=export, store=store)
     sub.add_argument("--side", choices=SIDES, default="album")
-    sub.add_argument("--lenient", action="store_true", help="read every field as a tag, even an empty one or -1")
+    sub.add_argument("--lenient", action="store_true", help=lenient)
     sub.add_argument("--repeats", choices=(BOTH_HOPS, FIRST_HOP), default=BOTH_HOPS)
+    sub.add_argument("--graph-index", help="folder that keeps the graph's index for restarts and further forests")
     _add_walk_options(sub)
 
+    summary = "bring a stored forest in line with a new export, redrawing only the walks that its changes affect"
+    folders = {"earlier": "the export that the forest was walked on", "output": "folder of the repaired forest"}
+    sub = command("repair-forest", summary, _repair, store=store, input=export, **folders)
+    sub.add_argument("--lenient", action="store_true", help=lenient)
+
+    command("index-forest", "index a stored forest, so that lookups read only what they need", _index, store=store)
+    sub = command("ancestors", "print the ancestors of some ids in an indexed forest", _ancestors, store=store)
+    sub.add_argument("ids", nargs="+")
+    sub = command("leaves", "print the leaves below a node of an indexed forest", _leaves, store=store)
+    for name, kind in (("tree", int), ("depth", int), ("node", str)):
+        sub.add_argument(name, type=kind)
+
     summary = "write a stored forest's lists as text, or continue doing so"
     sub = command("export-lists", summary, _export, store=store, output="folder of the lists")
     sub.add_argument("--k", type=int, default=50)
@@ -152,12 +169,36 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_on_edges(spark: SparkSession, options: argparse.Namespace) -> None:
     edges, settings, scoring = spark.read.parquet(options.input), _walk_settings(options), _scoring(options)
-    similarity_job.run_to_tables(edges, options.output, options.side, settings, options.k, scoring, options.arrays)
+    shape = {"as_arrays": options.arrays, "repeats": options.repeats, "n_popular": options.popular}
+    similarity_job.run_to_tables(edges, options.output, options.side, settings, options.k, scoring, **shape)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    edges = edges_of_lines(read_lines(spark, options.input), options.lenient)
-    resumable.build_stored_forest(edges, options.side, options.store, _walk_settings(options), options.repeats)
+    edges, settings = edges_of_lines(read_lines(spark, options.input), options.lenient), _walk_settings(options)
+    resumable.build_stored_forest(
+        edges, options.side, options.store, settings, options.repeats, index_path=options.graph_index
+    )
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    exports = (edges_of_lines(read_lines(spark, path), options.lenient) for path in (options.input, options.earlier))
+    resumable.repair_stored_forest(*exports, options.store, options.output)
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    add_index(spark, options.store)
+
+
+def _ancestors(spark: SparkSession, options: argparse.Namespace) -> None:
+    found = IndexedForest(spark, f"{options.store}/{INDEX}").ancestors(options.ids)
+    for row in sorted(found.collect()):
+        print(*row, sep="\t")
+
+
+def _leaves(spark: SparkSession, options: argparse.Namespace) -> None:
+    found = IndexedForest(spark, f"{options.store}/{INDEX}").leaves_below(options.tree, options.depth, options.node)
+    for row in found.orderBy("pos").toLocalIterator():
+        print(row.leaf)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:

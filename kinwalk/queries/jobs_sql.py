@@ -46,6 +46,15 @@ REPLAYABLE_TAGS_FROM_EDGES = f"""
     SELECT src, rank, dst, score FROM leaves LEFT JOIN (FROM ranked WHERE rank <= 50) USING (src)
 """
 
+EDGE_TABLE_RELEASE_JOB = f"""
+    WITH {LOG}, {walk("SELECT tag, album FROM log", distinct_second_hop=True)}, {scoring("links")},
+    popular AS (
+        SELECT node, (row_number() OVER (ORDER BY count(*) DESC, node))::INT AS cell
+        FROM graph GROUP BY node QUALIFY cell <= 100)
+    SELECT a.node AS src, b.node AS dst, b.cell, coalesce(score, 0) AS score
+    FROM popular a JOIN popular b ON true LEFT JOIN scores s ON s.src = a.node AND s.dst = b.node
+"""
+
 STAGED_ALBUM_JOB = f"""
     WITH {LENIENT_EDGES}, {walk("FROM lenient", distinct_second_hop=True)}, {scoring("links", cumulative=True)}
     SELECT src, rank, dst, score FROM ranked WHERE rank <= 10

@@ -77,6 +77,14 @@ def test_stored_forest_can_be_built_exported_and_asked(spark, export, tmp_path,
     assert capsys.readouterr().out.startswith(f"{expected[0][0]}\t1\t{expected[0][1]}\t")
 
 
+def test_an_indexed_store_answers_on_the_command_line(spark, tmp_path, capsys):
+    links = spark.createDataFrame([(0, 1, "a", "b"), (0, 1, "b", "b"), (0, 2, "b", "c")], brute_force.LINKS)
+    forest_store.save_forest(Forest(links, 1, 2), str(tmp_path), "album")
+    for command, *arguments in (["index-forest"], ["ancestors", "a"], ["leaves", "0", "2", "c"], ["neighbors", "b"]):
+        main([command, "--store", str(tmp_path), *arguments])
+    assert capsys.readouterr().out.splitlines() == ["a\t0\t1\tb", "a\t0\t2\tc", "a", "b", "b\t1\ta\t0.8"]
+
+
 def test_every_rule_can_be_used_on_a_stored_forest(spark, export, tmp_path, capsys):
     store = ["--store", str(tmp_path / "forest")]
     main(["build-forest", "--input", export, *store, "--depth", "2", "--lenient", "--repeats", "first_hop"])
