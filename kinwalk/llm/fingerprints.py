@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from kinwalk.llm import batches, quartile_digest
 from kinwalk.operators.skew import join_totals
-from kinwalk.sources.scratch import stage
 
 _WELL_FORMED = f"^[0-9a-f]{{{2 * quartile_digest.DIGEST_BYTES}}}$"
 
@@ -39,15 +38,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return batches.texts_of(docs).select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
-def compare_revisions(revisions: DataFrame) -> DataFrame:
-    """How much of each `text` is left in its `revised` form: one row for each, and none for an empty table.
+def compare_versions(rows: DataFrame, *versions: str) -> DataFrame:
+    """Compare the `text` of each row with its other `versions`, which name columns, in the scan alone.
 
-    The two texts give way to `fingerprint`, `revised_fingerprint` and their likeness `near_revised`, which
-    replace columns of those names. Other columns stay. A null text counts as empty.
+    The texts give way to `fingerprint` and, for each version, `<version>_fingerprint` and the likeness
+    `near_<version>`. These replace columns of the same names, and other columns stay. A null text counts as empty,
+    and an empty table gives an empty one.
     """
-    batches.bound_transfers(revisions.sparkSession)
-    taken = {"fingerprint": fingerprint("text"), "revised_fingerprint": fingerprint("revised")}
-    return stage(revisions.withColumns(taken).drop("text", "revised")).withColumn("near_revised", likeness(*taken))
+    batches.bound_transfers(rows.sparkSession)
+    compared = F.arrow_udf(_compare, "array<struct<fingerprint: string, likeness: double>>")("text", *versions)
+    columns = {"fingerprint": compared[0].fingerprint}
+    columns |= {f"{version}_fingerprint": compared[n].fingerprint for n, version in enumerate(versions, 1)}
+    columns |= {f"near_{version}": compared[n].likeness for n, version in enumerate(versions, 1)}
+    return rows.withColumns(columns).drop("text", *versions)
 
 
 def compare_pairs(pairs: DataFrame, fingerprints: DataFrame) -> DataFrame:
@@ -71,6 +74,15 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array([digest.tobytes().hex() for digest in quartile_digest.digests(texts.fill_null(""))], pa.string())
 
 
+def _compare(*texts: pa.Array) -> pa.Array:
+    """For each row a list with the fingerprint of each of its texts, and the likeness of that to the first."""
+    taken, n_rows = list(map(_fingerprints, texts)), len(texts[0])
+    near = [_likenesses(taken[0], other) for other in taken]
+    entries = pa.StructArray.from_arrays([pa.concat_arrays(taken), pa.concat_arrays(near)], ["fingerprint", "likeness"])
+    by_row = np.arange(len(entries)).reshape(len(texts), n_rows).T.ravel()
+    return batches.lists_of(np.arange(n_rows + 1) * len(texts), entries.take(by_row))
+
+
 def _likenesses(left: pa.Array, right: pa.Array) -> pa.Array:
     sound = pc.and_(*(pc.match_substring_regex(side, _WELL_FORMED) for side in (left, right))).fill_null(False)
     spelled = (bytes.fromhex("".join(side.filter(sound).to_pylist())) for side in (left, right))

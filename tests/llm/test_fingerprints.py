@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from kinwalk.llm import quartile_digest
-from kinwalk.llm.fingerprints import compare_pairs, compare_revisions, fingerprint_documents, likeness
+from kinwalk.llm.fingerprints import compare_pairs, compare_versions, fingerprint_documents, likeness
 from tests.compare import assert_rows
 from tests.llm import plain_versions as plain
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -74,8 +74,8 @@ def test_revisions_keep_their_other_columns(spark):
     schema = "note int, fingerprint int, text string, revised string"
     revisions = spark.createDataFrame([(7, 7, *pair) for pair in texts], schema)
     expected = [(7, plain.fingerprint(a), plain.fingerprint(b), plain_near(a, b)) for a, b in texts]
-    assert_rows(compare_revisions(revisions), expected)
-    assert_rows(compare_revisions(revisions.limit(0)), [])
+    assert_rows(compare_versions(revisions, "revised"), expected)
+    assert_rows(compare_versions(revisions.limit(0), "revised"), [])
 
 
 def test_pairs_with_a_hot_document_unknown_ids_and_clashing_columns(spark, everything_is_large):
