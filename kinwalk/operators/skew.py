@@ -38,9 +38,8 @@ def splittable(totals: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution splits a skewed join only if it has shuffled both sides itself, and it does
     not shuffle the output of an aggregation on the join key. Restating the key makes it do so. It also
-    declines a split that costs the next operator a shuffle, so this tells the session to accept that.
+    declines a split that costs the next operator a shuffle, unless the session has the `RECOMMENDED_SETTINGS`.
     """
-    totals.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return totals.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
