@@ -5,14 +5,15 @@ Here each labelled sentence that names a group is paired with copies that name o
 and training is penalised for any difference between their scores.
 
 The model is a sparse logistic regression on words and their beginnings, which catch inflected forms.
-No weight is negative, so an insult cannot be hidden by surrounding it with harmless text.
+It scores overlapping passages of a fixed length, and a text is as toxic as its worst passage, in training too.
+So faint signs do not add up over a long text. No weight is negative, so harmless text hides no insult either.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -39,22 +40,25 @@ IDENTITY_TERMS = (
     ("citizens", "foreigners", "immigrants", "locals", "refugees"),
 )
 
+# A passage starts every so many words and is twice as long, so any run of this many lies whole in one.
+STRIDE = 256
+
 _BEGINNINGS = range(3, 9)
-_MOST_REPEATS = 9
 _SWAPS_PER_SENTENCE = 3
-_FEATURES = "array<struct<feature: smallint, value: float>>"
+_FEATURES = "array<struct<feature: int, value: float>>"
 
 
 @dataclass(frozen=True)
 class Training:
     """`max_rows` bounds the labelled documents that are learned from, and also the counterfactual pairs.
 
-    `max_features` bounds the model, `sparsity` is the L1 penalty, and `pairing` weighs the mean squared
-    difference of logits within pairs against the mean log loss.
+    Every feature takes part whose excess in toxic documents has a log-likelihood ratio of `min_evidence`, which
+    two sightings can give. `sparsity` is the L1 penalty that selects among them, and `pairing` weighs the mean
+    squared difference of logits within pairs against the mean log loss.
     """
 
     max_rows: int = 20_000
-    max_features: int = 1_000
+    min_evidence: float = 2.0
     sparsity: float = 0.3
     pairing: float = 1.0
     n_steps: int = 400
@@ -74,7 +78,8 @@ class ToxicityModel:
         """Learn from the texts of `docs` that `labels(doc_id, toxic)` marks 0 or 1.
 
         Null labels and ids are ignored, repeated rows count once, and a document with both labels
-        counts as both. Without a toxic example, no text reaches a score of one half.
+        counts as both. Each different text of a repeated id is an example. Without a toxic example, no text
+        reaches a score of one half.
         """
         labelled = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS label")
         labelled = labelled.where("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -82,26 +87,28 @@ class ToxicityModel:
         with scratch_scope():
             sample = stage(balanced_sample(labelled, sizes, "doc_id", training.max_rows))
             examples = batches.texts_of(docs).join(F.broadcast(sample), "doc_id")
-            examples = stage(examples.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-            features = _telling_features(examples, training.max_features)
-            describe = partial(_describe, features)
-            rows = batches.map_slices(examples, describe, f"doc_id bigint, label int, features {_FEATURES}").toArrow()
+            examples = stage(examples.distinct().selectExpr("xxhash64(doc_id, text) AS doc_id", "label", "text"))
+            features = _telling_features(examples, training.min_evidence)
+            schema = f"doc_id bigint, label int, passages array<{_FEATURES}>"
+            rows = batches.map_slices(examples, partial(_describe, features), schema).toArrow()
             changes = _counterfactual_changes(examples, features, training)
 
         rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
         # A class that was sampled more thinly gets its weight back.
         thinning = np.array([max(sizes.get(label, 0) * len(sizes) / training.max_rows, 1) for label in (0, 1)])
-        weights, bias = _minimise(_Sparse.of(rows["features"]), rows["label"].to_numpy(), thinning, changes, training)
+        labels, texts = rows["label"].to_numpy(), _Passages.of(rows["passages"])
+        slope = partial(_slope, texts, labels, thinning[labels] / thinning.min(), changes, training)
+        weights, bias = _minimise(slope, len(features), training.n_steps)
         return cls(features.filter(weights > 0), weights[weights > 0], bias)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text gets the lowest score there is."""
+        """The probability that a whole text, of any length, is toxic. A null or empty one gets the lowest there is."""
         features, weights, bias = self.features, self.weights, self.bias
 
         def scores(texts: pa.Array) -> pa.Array:
             texts = texts.fill_null("")
             parts = batches.blocks_of(pc.binary_length(texts).to_numpy(), batches.SLICE_BYTES)
-            sums = [_Sparse.of(_featurise(texts[part], features)).times(weights) for part in parts]
+            sums = [_Passages.of(_featurise(texts[part], features)).worst(weights)[1] for part in parts]
             return pa.array(_sigmoid(np.concatenate([[], *sums]) + bias))
 
         return F.arrow_udf(scores, "double")(text)
@@ -142,6 +149,23 @@ class _Sparse(NamedTuple):
         return np.bincount(self.columns, self.values * vector[self.rows], n_columns)
 
 
+class _Passages(NamedTuple):
+    """The features of the passages of several texts, and the offsets of the texts among them."""
+
+    features: _Sparse
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> _Passages:
+        return cls(_Sparse.of(pc.list_flatten(texts)), batches.offsets_of(pc.list_value_length(texts).to_numpy()))
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's first passage of the highest weight, and that weight."""
+        sums = self.features.times(weights)
+        passage = np.lexsort((-sums, batches.owners_of(self.offsets)))[self.offsets[:-1]]
+        return passage, sums[passage]
+
+
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     """The text and the code of each word, and per kind of feature an array with that of each code, or null."""
     words, offsets = batches.split_words(texts, batches.SPACES_AND_PUNCTUATION)
@@ -153,15 +177,20 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Arr
 
 
 def _featurise(texts: pa.Array, features: pa.Array) -> pa.Array:
-    """For each text its `features` by number, each valued by the square root of its count, up to a few."""
+    """For each passage of each text, its `features` by number, each valued by the square root of its count."""
     text, code, kinds = _word_features(texts)
     numbers = np.stack([pc.index_in(kind, features).fill_null(-1).to_numpy() for kind in kinds], axis=1)
-    telling = np.flatnonzero((numbers >= 0).any(axis=1)[code])
-    keys = text[telling, None] << 32 | numbers[code[telling]]
+    word_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+    offsets = batches.offsets_of(np.maximum((np.diff(word_offsets) - 1) // STRIDE, 1))
+
+    word = np.flatnonzero((numbers >= 0).any(axis=1)[code])
+    owner = text[word]
+    passage = offsets[owner] + (word - word_offsets[owner]) // STRIDE - np.arange(2)[:, None]
+    earlier, inside = np.nonzero((offsets[owner] <= passage) & (passage < offsets[owner + 1]))
+    keys = passage[earlier, inside, None] << 32 | numbers[code[word[inside]]]
     keys, counts = np.unique(keys[keys >= 0], return_counts=True)
-    values = np.sqrt(np.minimum(counts, _MOST_REPEATS), dtype=np.float32)
-    entries = pa.StructArray.from_arrays([keys & 0xFFFFFFFF, values], ["feature", "value"])
-    return batches.lists_of(np.searchsorted(keys >> 32, np.arange(len(texts) + 1)), entries)
+    entries = pa.StructArray.from_arrays([keys & 0xFFFFFFFF, np.sqrt(counts, dtype=np.float32)], ["feature", "value"])
+    return batches.lists_of(offsets, batches.lists_of(np.searchsorted(keys >> 32, np.arange(offsets[-1] + 1)), entries))
 
 
 def _describe(features: pa.Array, batch: pa.RecordBatch) -> batches.Columns:
@@ -178,8 +207,8 @@ def _count_features(batch: pa.RecordBatch) -> batches.Columns:
     return coded.dictionary, *counts
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
-    """The features most surely over-represented in toxic examples, by the likelihood ratio."""
+def _telling_features(examples: DataFrame, min_evidence: float) -> pa.Array:
+    """The features that are over-represented in toxic examples. The bounded sample bounds their number."""
     share = examples.selectExpr("(count_if(label = 1) + 1) / (count(1) + 2)").first()[0]
     counts = (
         batches.map_slices(examples, _count_features, "feature string, toxic bigint, clean bigint")
@@ -189,8 +218,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
     )
     evidence = f"""toxic * ln(toxic / ({share} * (toxic + clean)))
         + clean * ln(greatest(clean, 1) / ({1 - share} * (toxic + clean)))"""
-    best = counts.orderBy(F.expr(evidence).desc(), "feature").take(max_features)
-    return pa.array([row.feature for row in best], pa.string())
+    return counts.where(F.expr(evidence) >= min_evidence).toArrow()["feature"].combine_chunks().sort()
 
 
 def _counterfactual_changes(examples: DataFrame, features: pa.Array, training: Training) -> _Sparse:
@@ -205,30 +233,36 @@ def _counterfactual_changes(examples: DataFrame, features: pa.Array, training: T
         swapped = [swap_identities(sentence, training.identity_terms, seed) for sentence, seed in drawn]
         return [_featurise(pa.array(texts), features) for texts in ([sentence for sentence, _ in drawn], swapped)]
 
-    pairs = batches.map_slices(sample, pair, f"original {_FEATURES}, swapped {_FEATURES}")
-    changes = pairs.selectExpr("original || transform(swapped, entry -> struct(entry.feature, -entry.value AS value))")
+    pairs = batches.map_slices(sample, pair, f"original array<{_FEATURES}>, swapped array<{_FEATURES}>")
+    negated = "transform(flatten(swapped), entry -> struct(entry.feature, -entry.value AS value))"
+    changes = pairs.selectExpr(f"flatten(original) || {negated}")
     return _Sparse.of(changes.toArrow().column(0))
 
 
-def _minimise(
-    examples: _Sparse, labels: np.ndarray, class_weights: np.ndarray, changes: _Sparse, training: Training
-) -> tuple[np.ndarray, float]:
-    """Projected Adam on the whole sample. The last parameter is the bias, which alone may be negative."""
-    n_features = int(examples.columns.max(initial=-1)) + 1
-    importance = class_weights[labels] / class_weights.min()
+def _slope(
+    texts: _Passages, labels: np.ndarray, importance: np.ndarray, changes: _Sparse, training: Training, at: np.ndarray
+) -> np.ndarray:
+    """The gradient of the log loss and both penalties, `at` the weights followed by the bias."""
+    weights, bias = at[:-1], at[-1]
+    worst, sums = texts.worst(weights)
+    errors = np.zeros(texts.features.n_rows)
+    errors[worst] = importance * (_sigmoid(sums + bias) - labels)
+    by_weight = texts.features.transposed_times(errors, len(weights)) + training.sparsity
     pairing = 2 * training.pairing * importance.sum() / max(changes.n_rows, 1)
+    by_weight += pairing * changes.transposed_times(changes.times(weights), len(weights))
+    # One more example, empty and clean, keeps the bias finite and makes it negative when nothing is known.
+    return np.append(by_weight, errors.sum() + _sigmoid(bias))
+
+
+def _minimise(slope_at: Callable[[np.ndarray], np.ndarray], n_features: int, n_steps: int) -> tuple[np.ndarray, float]:
+    """Projected Adam on the whole sample. The last parameter is the bias, which alone may be negative."""
     parameters, mean, square = np.zeros((3, n_features + 1))
-    for step in range(1, training.n_steps + 1):
-        weights, bias = parameters[:-1], parameters[-1]
-        errors = importance * (_sigmoid(examples.times(weights) + bias) - labels)
-        by_weight = examples.transposed_times(errors, n_features) + training.sparsity
-        by_weight += pairing * changes.transposed_times(changes.times(weights), n_features)
-        # One more example, empty and clean, keeps the bias finite and makes it negative when nothing is known.
-        slope = np.append(by_weight, errors.sum() + _sigmoid(bias))
+    for step in range(1, n_steps + 1):
+        slope = slope_at(parameters)
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
-        parameters -= 0.3 * (1 - step / training.n_steps) * mean / (np.sqrt(square) + 1e-3)
-        np.maximum(weights, 0, out=weights)
+        parameters -= 0.3 * (1 - step / n_steps) * mean / (np.sqrt(square) + 1e-3)
+        parameters[:-1] = parameters[:-1].clip(0)
     return parameters[:-1], float(parameters[-1])
 
 

@@ -1,8 +1,14 @@
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 
-from kinwalk.llm import queries
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from kinwalk.llm import queries, toxicity
 from kinwalk.llm.toxicity import IDENTITY_TERMS, ToxicityModel, Training, drop_toxic, swap_identities
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, at_once, documents, fetch, prose
@@ -19,6 +25,48 @@ def scores(spark, model, texts):
     return [score for (score,) in rows_of(documents(spark, list(enumerate(texts))).select(model.score("text")))]
 
 
+def plain_logit(text: str, weights: dict[str, float], bias: float) -> float:
+    words, stride, sums = text.split(), toxicity.STRIDE, [0.0]
+    for start in range(0, len(words), stride):
+        passage = words[start : start + 2 * stride]
+        counts = Counter(word[:n] for word in passage for n in range(3, 9) if n <= len(word))
+        counts.update(f"{word} " for word in passage)
+        sums.append(sum(weights.get(feature, 0) * math.sqrt(n) for feature, n in counts.items()))
+    return bias + max(sums)
+
+
+def test_scores_and_gradient_equal_plain_versions(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "STRIDE", 8)
+    texts = [*(prose(n, n, 30) for n in range(60)), "w10 " * 16]
+    names = [*(f"w{n} " for n in range(30)), "w10", "w21"]
+    draw, labels = np.random.default_rng(0), np.arange(len(texts)) % 2
+    at, nudge = np.append(draw.random(len(names)) / 3, -2), 1e-6 * draw.normal(size=len(names) + 1)
+
+    def logits(at):
+        return np.array([plain_logit(text, dict(zip(names, at)), at[-1]) for text in texts])
+
+    def loss(at):
+        with_an_empty_text = np.append(logits(at) * (1 - 2 * labels), at[-1])
+        return np.logaddexp(0, with_an_empty_text).sum() + 0.3 * at[:-1].sum() + len(texts) * (at[0] - at[1]) ** 2
+
+    model = ToxicityModel(pa.array(names), at[:-1], at[-1])
+    assert scores(spark, model, texts) == pytest.approx(1 / (1 + np.exp(-logits(at))))
+    passages = toxicity._Passages.of(toxicity._featurise(pa.array(texts), model.features))
+    one_swap = toxicity._Sparse(1, np.array([0, 0]), np.array([0, 1]), np.array([1.0, -1.0]))
+    slope = toxicity._slope(passages, labels, np.ones(len(texts)), one_swap, Training(), at)
+    assert (loss(at + nudge) - loss(at - nudge)) / 2 == pytest.approx(slope @ nudge, rel=1e-4)
+
+
+def test_long_clean_texts_stay_clean_and_one_toxic_sentence_in_them_is_caught(spark, larger_data_dir):
+    model = queries.toxicity_model(spark, spark.read.parquet(f"{larger_data_dir}/documents.parquet"), larger_data_dir)
+    unseen = fetch(larger_data_dir, "SELECT text FROM documents ANTI JOIN labels USING (doc_id) ORDER BY doc_id")
+    unseen = [text for (text,) in unseen]
+    clean = "\n".join(text for text, score in zip(unseen, scores(spark, model, unseen)) if score < 0.1)[:200_000]
+    # The insult is made up for this test.
+    insulting = f"{clean[:99_000]} You stupid, worthless, pathetic idiot. {clean[99_000:]}"
+    assert len(clean) == 200_000 and [score >= 0.5 for score in scores(spark, model, [clean, insulting])] == [0, 1]
+
+
 def test_swaps_stay_within_a_kind_and_touch_nothing_else():
     swapped = swap_identities("A Muslim woman, a manager.", IDENTITY_TERMS, seed=1).replace(",", "").split()
     assert swapped[1] in set(IDENTITY_TERMS[0]) - {"muslim"} and swapped[2] in {"boy", "girl", "man"}
