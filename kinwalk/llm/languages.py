@@ -1,8 +1,8 @@
 """Identify languages with a bidirectional gated recurrent network over bytes.
 
-A text is read in consecutive windows, the length that the network was trained on, so memory and the
-number of sequential steps do not depend on its length. Every byte is labelled, and a document's
-probabilities are the means over all its bytes.
+Every byte is labelled, and a document's probabilities are the means over all its bytes. For speed, the windows
+of a text are read side by side, each from a guess at the states that its neighbours hand it. A window whose guess
+turns out wrong is read again, until all agree. The result is that of one pass each way over the whole text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,12 @@ from kinwalk.llm import batches, recurrent
 from kinwalk.llm.sampling import balanced_sample, class_sizes
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 128
+TRAINING_BYTES = 128
+WINDOW_BYTES = 512
+# States lie between -1 and 1, and count as equal within this.
+_SAME_STATE = 1e-4
+# After so many passes a window waits for its neighbour, as the network evidently forgets nothing in that text.
+_EAGER_PASSES = 3
 _WINDOWS_AT_ONCE = 512
 
 
@@ -28,23 +33,20 @@ class LanguageModel:
     network: recurrent.Network
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_rows: int = 20_000, n_hidden: int = 8, n_steps: int = 200) -> LanguageModel:
-        """Learn from `docs(text, lang)`: from at most `max_rows` of them, balanced by language.
+    def fit(cls, docs: DataFrame, max_rows: int = 1_200, n_hidden: int = 8, n_steps: int = 200) -> LanguageModel:
+        """Learn from every byte of at most `max_rows` of `docs(text, lang)`, balanced by language.
 
-        Each gives one window from a random place in its text. Rows without a language or a letter
+        Gradients are cut off every `TRAINING_BYTES`. Repeated rows count once. Rows without a language or a letter
         teach nothing; if there are no others, the only language is `und`. The default size tells a
-        handful of languages apart, and many more need more hidden units and steps.
+        handful of languages apart, and many more need more rows, hidden units and steps.
         """
-        start = f"1 + pmod(xxhash64(text, 'start'), greatest(octet_length(text) - {WINDOW_BYTES - 1}, 1))"
-        labelled = docs.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
-            "string(lang) AS label", f"substring(binary(text), {start}, {WINDOW_BYTES}) AS excerpt"
-        )
-        sample = balanced_sample(labelled, class_sizes(labelled), "excerpt", max_rows).toArrow()
+        labelled = docs.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr("string(lang) AS label", "text")
+        sample = balanced_sample(labelled, class_sizes(labelled), "text", max_rows).toArrow()
         if not sample.num_rows:
             return cls([UNDETERMINED], recurrent.Network.random(1, 1, np.random.default_rng(0)))
         languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-        windows, _ = _windows(sample["excerpt"].combine_chunks())
-        return cls(languages.tolist(), recurrent.train(windows.T, labels, n_hidden, n_steps))
+        windows, owners = _windows(sample["text"].combine_chunks(), TRAINING_BYTES)
+        return cls(languages.tolist(), recurrent.train(windows.T, labels[owners], n_hidden, n_steps))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, lang_pred, score, probabilities)` for each row of `docs`, from its text alone.
@@ -66,25 +68,37 @@ class LanguageModel:
         schema = "doc_id bigint, first_byte bigint, last_byte bigint, lang string"
         return batches.map_slices(batches.texts_of(docs), self._runs, schema)
 
-    def _label(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            yield part, self.network.probabilities(np.ascontiguousarray(windows[part].T))
+    def _label(self, windows: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of windows and their probabilities. Where a window comes again, the later ones hold."""
+        leaving = np.zeros((2, len(windows), self.network.recurrent.shape[-1]), np.float32)
+        for part in _in_parts(np.arange(len(windows))):
+            leaving[:, part] = self.network.guess_last_states(windows[part].T, WINDOW_BYTES // 4)
+        entering, unsettled, n_passes = _handed_on(leaving, owners), np.arange(len(windows)), 0
+        while len(unsettled):
+            for part in _in_parts(unsettled):
+                probabilities, leaving[:, part] = self.network.read(windows[part].T.copy(), entering[:, part])
+                yield part, probabilities
+            handed, n_passes = _handed_on(leaving, owners), n_passes + 1
+            wrong = np.abs(handed - entering).max(axis=2) > _SAME_STATE
+            if n_passes > _EAGER_PASSES:
+                wrong &= ~_handed_on(wrong, owners)
+            entering[wrong], unsettled = handed[wrong], np.flatnonzero(wrong.any(axis=0))
 
     def _pool(self, batch: pa.RecordBatch) -> batches.Columns:
-        windows, owners = _windows(batch["text"])
-        sums = np.zeros((batch.num_rows, len(self.languages)))
-        for part, probabilities in self._label(windows):
-            np.add.at(sums, owners[part], probabilities.sum(axis=0).T)
+        windows, owners = _windows(batch["text"], WINDOW_BYTES)
+        of_window, sums = (np.zeros((n, len(self.languages))) for n in (len(windows), batch.num_rows))
+        for part, probabilities in self._label(windows, owners):
+            of_window[part] = probabilities.sum(axis=0).T
+        np.add.at(sums, owners, of_window)
         means = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-30)
         pooled = batches.lists_of(np.arange(batch.num_rows + 1) * len(self.languages), means.ravel())
         n_bytes = np.diff(batches.bytes_of(batch["text"])[1])
         return batch["doc_id"], pa.array(self.languages).take(means.argmax(axis=1)), pooled, n_bytes
 
     def _runs(self, batch: pa.RecordBatch) -> batches.Columns:
-        windows, _ = _windows(batch["text"])
+        windows, owners = _windows(batch["text"], WINDOW_BYTES)
         labels = np.zeros(windows.shape, np.int16)
-        for part, probabilities in self._label(windows):
+        for part, probabilities in self._label(windows, owners):
             labels[part] = probabilities.argmax(axis=1).T
         labels, offsets = labels[windows != recurrent.PADDING], batches.bytes_of(batch["text"])[1]
         bounds = np.union1d(batches.run_offsets(labels), offsets)
@@ -93,12 +107,23 @@ class LanguageModel:
         return batch["doc_id"].take(text), bounds[:-1] - offsets[text], bounds[1:] - offsets[text] - 1, names
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the texts as rows of `WINDOW_BYTES`, the last of each text padded, and each row's text."""
+def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts as rows of `width`, the last of each text padded, and each row's text."""
     data, offsets = batches.bytes_of(texts)
     n_bytes = np.diff(offsets)
-    owners, number = batches.ranges(np.zeros(len(texts), np.int64), -(-n_bytes // WINDOW_BYTES))
-    windows = np.full((len(owners), WINDOW_BYTES), recurrent.PADDING, np.uint8)
-    filled = np.arange(WINDOW_BYTES) < (n_bytes[owners] - number * WINDOW_BYTES)[:, None]
+    owners, number = batches.ranges(np.zeros(len(texts), np.int64), -(-n_bytes // width))
+    windows = np.full((len(owners), width), recurrent.PADDING, np.uint8)
+    filled = np.arange(width) < (n_bytes[owners] - number * width)[:, None]
     windows[filled] = np.minimum(data, recurrent.PADDING - 1)
     return windows, owners
+
+
+def _in_parts(numbers: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(numbers, -(-len(numbers) // _WINDOWS_AT_ONCE)) if len(numbers) else []
+
+
+def _handed_on(leaving: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Each window's first states: the last forward state of the one before it, and backward of the one after."""
+    entering, before = np.zeros_like(leaving), np.flatnonzero(owners[1:] == owners[:-1])
+    entering[0, before + 1], entering[1, before] = leaving[0, before], leaving[1, before + 1]
+    return entering

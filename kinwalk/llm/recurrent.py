@@ -6,6 +6,7 @@ than tanh. The two directions run as one array, the second over the reversed win
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ import numpy as np
 # Fills a window after its text. No UTF-8 text holds this byte. Its input weights stay zero, so the
 # backward direction is still in its zero state when it reaches the text.
 PADDING = 0xFF
+_SMALLEST_BATCH, _LARGEST_BATCH = 64, 192
 
 
 class _Step(NamedTuple):
@@ -44,7 +46,17 @@ class Network(NamedTuple):
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """From bytes `(position, window)` to `(position, label, window)`; all zero on padding."""
-        return self._read_out(np.stack([step.after for step in self._steps(_codes(windows))]), windows)
+        return self.read(windows)[0]
+
+    def read(self, windows: np.ndarray, entering: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """`probabilities` from given first states `(direction, window, hidden)`, and the last states."""
+        states = np.stack([step.after for step in self._steps(_codes(windows), entering)])
+        return self._read_out(states, windows), states[-1]
+
+    def guess_last_states(self, windows: np.ndarray, n_bytes: int) -> np.ndarray:
+        """The last states, had each direction read only the last `n_bytes` on its way."""
+        ends = np.concatenate([windows[:n_bytes], windows[-n_bytes:]])
+        return deque(self._steps(_codes(ends)[n_bytes:]), 1)[0].after
 
     def loss_and_gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
         """The mean cross-entropy over all bytes, each with its window's label, by backpropagation through time."""
@@ -75,8 +87,9 @@ class Network(NamedTuple):
         by_inputs, by_bias = by_code.reshape(3, -1, 512).swapaxes(1, 2), errors[:, 0].sum(axis=(0, 2))[:, None]
         return float(loss), Network(by_inputs, by_recurrent, (errors @ states).sum(axis=0), by_bias)
 
-    def _steps(self, codes: np.ndarray) -> Iterator[_Step]:
-        state = np.zeros((*codes.shape[1:], self.recurrent.shape[-1]), self.recurrent.dtype)
+    def _steps(self, codes: np.ndarray, state: np.ndarray | None = None) -> Iterator[_Step]:
+        if state is None:
+            state = np.zeros((*codes.shape[1:], self.recurrent.shape[-1]), self.recurrent.dtype)
         for code in codes:
             sums, recalled = self.inputs.take(code, axis=1, mode="clip"), state @ self.recurrent
             gates, candidate = sums[:2], sums[2]
@@ -102,15 +115,15 @@ class Network(NamedTuple):
         return odds
 
 
-def train(
-    windows: np.ndarray, labels: np.ndarray, n_hidden: int, n_steps: int, batch_size: int = 64, seed: int = 0
-) -> Network:
-    """Fit a network with Adam on batches in which all labels, numbered from 0, are equally likely."""
-    random, n_of_label = np.random.default_rng(seed), np.bincount(labels)
-    network = Network.random(n_hidden, len(n_of_label), random)
-    chances = 1 / n_of_label[labels]
+def train(windows: np.ndarray, labels: np.ndarray, n_hidden: int, n_steps: int, seed: int = 0) -> Network:
+    """Fit a network with Adam in whole passes over the shuffled windows, in `n_steps` batches or more."""
+    random = np.random.default_rng(seed)
+    network = Network.random(n_hidden, labels.max() + 1, random)
+    n_passes = -(-n_steps * _SMALLEST_BATCH // len(labels))
+    order = np.concatenate([random.permutation(len(labels)) for _ in range(n_passes)])
+    n_steps = max(n_steps, -(-len(order) // _LARGEST_BATCH))
     means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
-    for step, batch in enumerate(random.choice(len(labels), (n_steps, batch_size), p=chances / chances.sum()), 1):
+    for step, batch in enumerate(np.array_split(order, n_steps), 1):
         _, gradient = network.loss_and_gradient(windows[:, batch], labels[batch])
         norm = sum(float((part**2).sum()) for part in gradient) ** 0.5
         rate = 0.06 * min(1, 2 * (1 - (step - 1) / n_steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)

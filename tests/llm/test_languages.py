@@ -3,9 +3,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kinwalk.llm import queries
+from kinwalk.llm import languages, queries
 from kinwalk.llm.languages import LanguageModel
 from kinwalk.llm.recurrent import PADDING, Network
 from tests.compare import assert_rows, rows_of
@@ -41,6 +42,34 @@ def test_a_label_depends_on_both_sides_but_not_on_padding():
     assert not np.allclose(middle(b"abc"), middle(b"xbc")) and not np.allclose(middle(b"abc"), middle(b"abx"))
 
 
+@pytest.mark.parametrize("update_bias", [0, -200])
+def test_windows_give_the_probabilities_of_one_pass_over_the_whole_text(monkeypatch, update_bias):
+    monkeypatch.setattr(languages, "WINDOW_BYTES", 16)
+    network = Network.random(6, 2, np.random.default_rng(2))
+    # With its update gates all but shut, the network remembers far beyond a window.
+    network.inputs[0, network.inputs[0] != 0] += update_bias
+    texts = [invented("up", 150), "é", invented("down", 40) + "🙂" * 99]
+    pooled = LanguageModel(["a", "b"], network)._pool(pa.record_batch({"doc_id": [1, 2, 3], "text": texts}))[2]
+    for text, found in zip(texts, pooled.to_pylist()):
+        whole = network.probabilities(np.frombuffer(text.encode(), np.uint8)[:, None])
+        assert found == pytest.approx(whole.mean(axis=(0, 2)), abs=1e-4)
+
+
+def test_training_sees_every_byte_of_the_sampled_texts_and_ties_go_to_the_first(spark, monkeypatch):
+    seen, learn = set(), Network.loss_and_gradient
+
+    def note_and_learn(network, windows, labels):
+        seen.update(bytes(window).rstrip(b"\xff") for window in windows.T)
+        return learn(network, windows, labels)
+
+    monkeypatch.setattr(Network, "loss_and_gradient", note_and_learn)
+    taught = [(invented(lang, 9_000), lang) for lang in ("up", "down")]
+    model = LanguageModel.fit(spark.createDataFrame(taught, "text string, lang string"), n_steps=2)
+    assert seen == {text[at : at + 128].encode() for text, _ in taught for at in range(0, len(text), 128)}
+    model.network.readout[:], model.network.bias[:] = 0, 0
+    assert_rows(model.predict(documents(spark, [(1, "abc")])), [(1, "down", 0.5, [0.5, 0.5])])
+
+
 def test_whole_texts_are_labelled_and_pooled(spark):
     taught = [(invented(lang, 30, n), lang) for n in range(100) for lang in ("up", "down")]
     taught += [(None, "up"), ("123", "digits"), ("abc", None)]
