@@ -41,11 +41,32 @@ class Template(NamedTuple):
     verbatim: bool = False
 
 
-# Phrases that name a licence, and the customary wording of common notices.
-TEMPLATES = (
+# Further names and SPDX identifiers of licences.
+_OF_THE_FOUNDATION = "General Public License as published by the Free Software Foundation, either version"
+_NAMES = {
+    "mit": ("SPDX-License-Identifier: MIT",),
+    "apache-2": ("SPDX-License-Identifier: Apache-2.0",),
+    "bsd": ("BSD-2-Clause", "BSD-3-Clause"),
+    "gpl-2": ("GNU General Public License, version 2", f"GNU {_OF_THE_FOUNDATION} 2", "GPL-2.0"),
+    "gpl-3": ("GNU General Public License, version 3", f"GNU {_OF_THE_FOUNDATION} 3", "GPL-3.0"),
+    "lgpl": ("GNU Lesser General Public License", "LGPL-2.1", "LGPL-3.0"),
+    "agpl": ("GNU Affero General Public License", "AGPL-3.0"),
+    "mpl-2": ("MPL-2.0",),
+    "cc-by": ("Creative Commons Attribution 3.0", "Creative Commons Attribution 4.0", "CC BY 3.0", "CC BY 4.0"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial",),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "CC BY-SA"),
+    "all-rights-reserved": ("All rights reserved",),
+}
+
+# Phrases that name a licence, and the customary wording of common notices. A name is too short to be told from
+# chance by its words alone, so it has to stand verbatim.
+BASE_PHRASES = (
     Template("mit", "under the MIT License", verbatim=True),
     Template("apache-2", "Apache License, Version 2", verbatim=True),
     Template("cc-by-nc", "CC BY-NC", verbatim=True),
+)
+TEMPLATES = (
+    *BASE_PHRASES,
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
@@ -61,13 +82,9 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted"
         " provided that the following conditions are met",
     ),
-    Template("gpl-2", "GNU General Public License, version 2"),
-    Template("gpl-3", "GNU General Public License, version 3"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("all-rights-reserved", "All rights reserved"),
+    *(Template(label, name, verbatim=True) for label, names in _NAMES.items() for name in names),
 )
 
 
@@ -80,7 +97,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     A match has the `template`'s number and `label`, the block's `first_word` and `last_word` (from 0),
     the `containment`, and the `places` in the block's first stride where the template stands verbatim.
-    A null text has no words and no matches. Ids may be null or repeated; each row is scanned on its own.
+    A null text has no words and no matches, and a text may have any length. Ids may be null or repeated; each row
+    is scanned on its own, and an empty table gives an empty one.
     """
     texts = batches.texts_of(docs)
     words, offsets = _words(pa.array([template.text for template in templates], pa.string()))

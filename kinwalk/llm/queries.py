@@ -14,7 +14,7 @@ from kinwalk.llm.context_tree import score_texts
 from kinwalk.llm.decontamination import contamination
 from kinwalk.llm.hamming_search import nearest_codes, sign_codes
 from kinwalk.llm.languages import LanguageModel
-from kinwalk.llm.licenses import TEMPLATES, scan_licenses
+from kinwalk.llm.licenses import BASE_PHRASES, TEMPLATES, scan_licenses
 from kinwalk.llm.near_duplicates import Likeness, near_duplicate_groups
 from kinwalk.llm.phrase_index import PhraseIndex
 from kinwalk.llm.repeated_lines import delete_repeated_runs
@@ -76,11 +76,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels and best containment. The base columns cover the verbatim phrases."""
-    verbatim = ", ".join(str(number) for number, template in enumerate(TEMPLATES) if template.verbatim)
+    """Each document's licence labels and best containment. The base columns cover the `BASE_PHRASES`."""
+    numbers = ", ".join(str(TEMPLATES.index(phrase)) for phrase in BASE_PHRASES)
     return (
         scan_licenses(read_table(spark, data_dir, "documents"))
-        .selectExpr("*", f"filter(matches, match -> match.template IN ({verbatim})) AS base")
+        .selectExpr("*", f"filter(matches, match -> match.template IN ({numbers})) AS base")
         .selectExpr(
             "doc_id",
             "n_words",

@@ -58,6 +58,20 @@ def test_query_labels_phrases_and_reworded_notices(spark, tmp_path):
     assert_rows(queries.license_notices(spark, str(tmp_path)), expected)
 
 
+def test_names_of_licences_count_only_in_their_own_order(spark):
+    # The sentences are made up for this test.
+    expected = {
+        "We reserved all seats; human rights matter": [],
+        "Under the GNU Lesser General Public License, version 3": ["lgpl"],
+        "Under the GNU Affero General Public License, version 3": ["agpl"],
+        "GNU General Public License, version 3, see section 2": ["gpl-3"],
+        "// SPDX-License-Identifier: MIT OR GPL-2.0-only": ["gpl-2", "mit"],
+        "Shared as CC BY 4.0. All rights reserved.": ["all-rights-reserved", "cc-by"],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(expected))))
+    assert_rows(scanned.selectExpr("doc_id", "array_sort(array_distinct(matches.label))"), enumerate(expected.values()))
+
+
 def test_query_finds_the_phrases_that_sql_finds(spark, larger_data_dir):
     found = queries.license_notices(spark, larger_data_dir).drop("labels", "score")
     assert_matches_sql(found, queries_sql.LICENSE_PHRASES, larger_data_dir)
