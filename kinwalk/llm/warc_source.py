@@ -3,7 +3,7 @@
 Use `read_warc`, or after `register(spark)` also `spark.read.format("warc")` and `rows.write.format("warc")`.
 Paths are opened with PyArrow, so they may be on any file system that it knows.
 
-Reading plans partitions of whole files. Predicates on the record type and the other header columns are
+Reading plans partitions of whole files. `read_warc` has predicates on the record type and the other header columns
 pushed down and tested before a block is touched, and so is a schema without `payload` and `http_head`.
 An unwanted block is jumped over; only in gzip members that do not state their length is it inflated.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -71,12 +72,12 @@ def read_warc(spark: SparkSession, path: str, where: Column | str = "true", with
     """The records below `path` that meet `where`; without blocks, only their headers are read.
 
     Spark 4.1 keeps one planned reader for each `load`. A loaded frame that is used twice thus applies the
-    predicates pushed down by one use to the other too, and loses rows. The frame returned here is safe
-    to reuse: `where` is pushed down, and a filter that Spark cannot move keeps later predicates out.
+    predicates pushed down by one use to the other too, and loses rows. So the plain format accepts none. The frame
+    returned here is safe to reuse: `where` is pushed down, and a filter that Spark cannot move keeps later ones out.
     """
     register(spark)
     columns = (f"{name} {kind}" for name, kind in COLUMNS.items() if with_blocks or name not in BLOCK_COLUMNS)
-    records = spark.read.format("warc").schema(", ".join(columns)).load(path)
+    records = spark.read.format("warc").option("push_down", True).schema(", ".join(columns)).load(path)
     return records.where(where).where("spark_partition_id() >= 0")
 
 
@@ -91,7 +92,8 @@ class WarcDataSource(source.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema, int(self.options.get("partition_bytes", 16 << 20)))
+        partition_bytes = int(self.options.get("partition_bytes", 16 << 20))
+        return WarcReader(self.options["path"], schema, partition_bytes, self.options.get("push_down") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         compression = self.options.get("compression", "gzip")
@@ -103,16 +105,17 @@ class WarcDataSource(source.DataSource):
 class WarcReader(source.DataSourceReader):
     """Reads one file, or all files named `*.warc` or `*.warc.gz` below a folder."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, push_down: bool = True):
         if unknown := set(schema.names) - set(COLUMNS):
             raise ValueError(f"archives have no columns {sorted(unknown)}")
         self._path, self._schema, self._partition_bytes = path, to_arrow_schema(schema), partition_bytes
         self._with_blocks = not BLOCK_COLUMNS.keys().isdisjoint(schema.names)
+        self._testable = HEADER_COLUMNS if push_down else {}
         self._filters: list[source.Filter] = []
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
-        self._filters = [condition for condition in filters if _column_of(condition) in HEADER_COLUMNS]
-        return [condition for condition in filters if _column_of(condition) not in HEADER_COLUMNS]
+        self._filters = [condition for condition in filters if _column_of(condition) in self._testable]
+        return [condition for condition in filters if _column_of(condition) not in self._testable]
 
     def partitions(self) -> list[source.InputPartition]:
         """Whole files, packed up to `partition_bytes`. A predicate on `file` prunes them."""
@@ -216,7 +219,12 @@ class WarcWriter(source.DataSourceArrowWriter):
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    return fs.FileSystem.from_uri(_arrow_uri(path))
+
+
+def _arrow_uri(path: str) -> str:
+    """The path as PyArrow spells it, which knows Hadoop's `s3a` and `s3n` as `s3`."""
+    return re.sub("^s3[an]:", "s3:", path) if ":/" in path else os.path.abspath(path)
 
 
 def _header_row(file: str, record: Record) -> dict:

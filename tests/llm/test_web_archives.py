@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kinwalk.llm import queries, queries_sql, warc_source
 from kinwalk.llm.warc_records import format_record, gzip_member, payload_digest, read_records
-from kinwalk.llm.warc_source import WarcReader, WarcWriter, read_warc
+from kinwalk.llm.warc_source import WarcReader, WarcWriter, _arrow_uri, read_warc
 from kinwalk.llm.web_archives import read_pages, write_pages
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import at_once, prose
@@ -66,7 +66,7 @@ def test_partitions_pack_files_and_prune_by_name(archives):
 
 def test_pushed_predicates_mean_what_they_mean_in_sql(spark, archives):
     def check(condition, expected):
-        found = spark.read.format("warc").load(archives).where(condition).select("record_type")
+        found = read_warc(spark, archives, condition).select("record_type")
         assert_rows(found, [(kind,) for kind in expected.split()] * len(FILES))
 
     at_once(
@@ -79,9 +79,13 @@ def test_pushed_predicates_mean_what_they_mean_in_sql(spark, archives):
 
 
 def test_one_frame_can_be_queried_with_and_without_predicates(spark, archives):
-    records = read_warc(spark, archives)
-    requests = records.where("record_type = 'request'")
-    assert [requests.count(), records.count(), records.union(requests).count()] == [4, 16, 20]
+    for records in (read_warc(spark, archives), spark.read.format("warc").load(archives)):
+        requests = records.where("record_type = 'request'")
+        assert [requests.count(), records.count(), records.union(requests).count()] == [4, 16, 20]
+
+
+def test_hadoops_names_for_object_storage_are_understood():
+    assert _arrow_uri("s3a://crawl/s3a:") == "s3://crawl/s3a:" and _arrow_uri("hdfs:///crawl") == "hdfs:///crawl"
 
 
 def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
