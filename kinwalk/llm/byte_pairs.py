@@ -115,21 +115,25 @@ class Tokenizer:
         tokens = read_rank_file(rank_file)
         self._tables = spark.sparkContext.broadcast((tokens, merge_table(tokens)))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """`(doc_id, ids)` for each row of `docs`, whatever its id.
+    def encode(self, docs: DataFrame, and_back: bool = False) -> DataFrame:
+        """`(doc_id, ids)` for each row of `docs`, whatever its id; none for an empty table.
 
         A null or empty text has no ids. The names of special tokens are ordinary text, and bytes that
-        are not UTF-8 are read as replacement characters.
+        are not UTF-8 are read as replacement characters. `and_back` adds the column `decoded`, which
+        a separate `decode` would need a second Python worker in every task for.
         """
         tables = self._tables
 
         def encode_batch(batch: pa.RecordBatch) -> batches.Columns:
             texts = [text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()]
-            ids = Codec(Vocabulary(*tables.value)).encode(texts)
+            codec = Codec(Vocabulary(*tables.value))
+            ids = codec.encode(texts)
             offsets = batches.offsets_of([len(row) for row in ids])
-            return batch["doc_id"], batches.lists_of(offsets, np.frombuffer(b"".join(ids), np.int32))
+            columns = [batch["doc_id"], batches.lists_of(offsets, np.frombuffer(b"".join(ids), np.int32))]
+            return [*columns, list(map(codec.decode, id_rows(columns[1])))] if and_back else columns
 
-        return batches.map_slices(batches.texts_of(docs), encode_batch, "doc_id bigint, ids array<int>", _SLICE_BYTES)
+        schema = "doc_id bigint, ids array<int>" + ", decoded binary" * and_back
+        return batches.map_slices(batches.texts_of(docs), encode_batch, schema, _SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids spells; none for a null array. An unknown id fails the job."""

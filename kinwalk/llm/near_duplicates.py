@@ -77,16 +77,24 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     `component_id` is the smallest id that a chain of near duplicates reaches, and that document is
     `kept`. A null text, a text without words and a row without an id are linked with nothing and are
-    kept. Rows that share an id are one document, linked through any of their texts.
+    kept. Rows that share an id are one document, linked through any of their texts. An empty table gives
+    an empty one. Texts are compared whole; confirming a pair takes about 40 times their size in memory.
     """
     return distil(lambda: _groups(batches.texts_of(docs), likeness))
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows of `docs` that are kept, with all their columns. Of rows that share an id, one stays."""
-    groups = near_duplicate_groups(docs, likeness).where("doc_id IS NOT NULL")
-    ids = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
-    unwanted = Staged(ids.select("doc_id", "kept"), n_repeated="count_if(kept)")
+def drop_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), versions: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `docs` that are kept, with all their columns. Of rows that share an id, one stays.
+
+    `versions(doc_id, text)` may hold further texts of these documents, such as earlier ones, which link them too.
+    """
+    texts = batches.texts_of(docs)
+    groups = near_duplicate_groups(texts if versions is None else texts.union(batches.texts_of(versions)), likeness)
+    marks = groups.where("NOT kept").selectExpr("doc_id", "kept").union(texts.selectExpr("doc_id", "true"))
+    ids = marks.dropna().groupBy("doc_id").agg(F.expr("bool_and(kept) AS kept"), F.expr("count(1) AS n_marks"))
+    unwanted = Staged(ids.where("n_marks > 1").drop("n_marks"), n_repeated="count_if(kept)")
     kept = docs.join(unwanted.lookup(), "doc_id", "left_anti").select(*map(docs.__getitem__, range(len(docs.columns))))
     if not unwanted.measures["n_repeated"]:
         return kept

@@ -57,7 +57,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
     """Each row of `docs` with its `repeated_runs` cut from `text`, and with `n_lines_deleted`.
 
     Other columns stay as they are, but one named `n_lines_deleted` is replaced. A null text stays
-    null, and a text that loses every line becomes empty.
+    null, and a text that loses every line becomes empty. Texts may have any length, and the table no rows.
     """
     runs = repeated_runs(docs, min_lines, min_chars, min_docs)
     cuts = Staged(
@@ -81,6 +81,18 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
     )
 
 
+def uncut_versions(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """`(doc_id, text)`: those of `originals` from which the text of that id in `docs` was made by deleting lines.
+
+    Such an original is longer, and has the longest line of the cut text. Only hashes of `docs` are joined.
+    """
+    longest = r"array_max(transform(split(text, '\n'), line -> struct(octet_length(line), xxhash64(line) AS hash)))"
+    cut = batches.texts_of(docs).selectExpr("doc_id AS id", "octet_length(text) AS n_bytes", f"{longest}.hash AS kept")
+    has_line = r"exists(split(text, '\n'), line -> xxhash64(line) = kept)"
+    is_source = F.expr(f"doc_id = id AND octet_length(text) > n_bytes AND n_bytes > 0 AND {has_line}")
+    return batches.texts_of(originals).join(Staged(cut).lookup(), is_source, "left_semi")
+
+
 def _later_windows(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     schema = """doc_id bigint, text_hash bigint, fingerprint bigint, context binary,
         windows array<struct<skip: int, length: int, first_line: int, last_line: int>>"""

@@ -5,13 +5,17 @@ import os
 import pytest
 import tiktoken
 
-from kinwalk.llm.byte_pairs import SPLIT_PATTERN
 from kinwalk.llm.queries import RANK_FILE
 from kinwalk.llm.vocabulary import read_rank_file
 
+# The split pattern that is published with the vocabulary.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="session")
 def tokens() -> list[bytes]:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip(f"set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
     return read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
@@ -19,5 +23,5 @@ def tokens() -> list[bytes]:
 def plain_encode(tokens):
     """An independent encoder of the same vocabulary."""
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary

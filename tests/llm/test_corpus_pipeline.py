@@ -13,6 +13,7 @@ CLEAN = [*((n, prose(n, 40)) for n in range(100, 160)), (9, prose("long", 50_000
 ODD = [(10, None), (11, ""), (None, "no id"), (12, "twice")]
 # The insults and the copies are made up for this test.
 TOXIC = [(n, f"{prose(n, 40)} you idiot") for n in range(200, 230)]
+LINES = [prose(f"line {n}", 60) for n in range(12)]
 PLANTED = [
     (1, f"{prose(1, 30)}\n{PASSAGE}"),
     (2, f"{PASSAGE}\n{prose(2, 30)}"),
@@ -20,6 +21,8 @@ PLANTED = [
     (4, ORIGINAL),
     (5, f"{ORIGINAL} and a little more"),
     (6, f"{prose(6, 30)} {ITEM.upper()} {prose(7, 30)}"),
+    (7, "\n".join(LINES)),
+    (8, "\n".join([f"{LINES[0]} edited", *LINES[1:6], f"also {LINES[6]}", *LINES[7:]])),
 ]
 
 
@@ -34,11 +37,11 @@ def write_tables(spark, folder, rows) -> str:
 
 def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, tmp_path, plain_encode):
     data_dir = write_tables(spark, tmp_path / "full", [*CLEAN, *TOXIC, *PLANTED, *ODD, ODD[-1]])
-    survivors = [*CLEAN, *ODD, PLANTED[0], (2, prose(2, 30)), PLANTED[2]]
+    survivors = [*CLEAN, *ODD, PLANTED[0], (2, prose(2, 30)), PLANTED[2], PLANTED[6]]
 
     def check_stages():
         docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-        for (_, step), dropped in zip(corpus_pipeline.STAGES, [dict(TOXIC).keys(), {4}, {5}, {6}]):
+        for (_, step), dropped in zip(corpus_pipeline.STAGES, [dict(TOXIC).keys(), {4}, {5, 8}, {6}]):
             kept = stage(step(spark, docs, data_dir))
             assert kept.dtypes == docs.dtypes
             assert {row[0] for row in rows_of(docs)} - {row[0] for row in rows_of(kept)} == dropped
@@ -57,6 +60,12 @@ def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, tmp_path, p
     at_once(spark, check_stages, check_run, check_empty)
 
 
+def test_unrelated_texts_of_the_same_ids_link_nothing(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, [(1, ORIGINAL), (2, ORIGINAL)])
+    rows = [(n, prose(n, 40), None, "web", 0) for n in (1, 2)]
+    assert_rows(corpus_pipeline.dedup_documents(spark, spark.createDataFrame(rows, DOCUMENTS), data_dir), rows)
+
+
 def test_line_stage_cuts_short_boilerplate_and_drops_documents_of_nothing_else(spark):
     # The footer is made up for this test.
     rows = [*((n, f"{prose(n, 30)}\nBack to top") for n in range(12)), (12, "Back to top")]
