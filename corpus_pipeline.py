@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 A stage takes `(spark, docs, data_dir)`. All but the last return the columns of `docs`. Null and empty
-texts pass every filter and end with no tokens. Each operator's docstring covers its other odd rows.
+texts pass every filter and end with no tokens, very long ones are handled whole, and an empty table stays empty.
+Each operator's docstring covers its other odd rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from kinwalk.llm.decontamination import drop_contaminated
 from kinwalk.llm.near_duplicates import drop_near_duplicates
 from kinwalk.llm.queries import default_tokenizer, toxicity_model
-from kinwalk.llm.repeated_lines import delete_repeated_runs
+from kinwalk.llm.repeated_lines import delete_repeated_runs, uncut_versions
 from kinwalk.llm.toxicity import drop_toxic
 from kinwalk.sources.scratch import distil
 from kinwalk.sources.tables import read_table
@@ -36,8 +37,12 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, by five-word shingles at 0.8."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of near duplicates, by five-word shingles at 0.8.
+
+    The line stage has cut from a near copy just the lines that it shared with its original. So a document that
+    lost lines is compared in both forms: as it is now, and as it is in the table `documents`.
+    """
+    return drop_near_duplicates(docs, versions=uncut_versions(docs, read_table(spark, data_dir, "documents")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,10 +52,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """`(doc_id, ids, n_tokens, decoded_sha256)`; the digest is that of the text which the ids spell."""
-    tokenizer = default_tokenizer(spark)
-    return tokenizer.encode(docs).select(
-        "*", F.expr("bigint(size(ids)) AS n_tokens"), F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256")
-    )
+    encoded = default_tokenizer(spark).encode(docs, and_back=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
