@@ -52,12 +52,13 @@ _FEATURES = "array<struct<feature: int, value: float>>"
 class Training:
     """`max_rows` bounds the labelled documents that are learned from, and also the counterfactual pairs.
 
-    Every feature takes part whose excess in toxic documents has a log-likelihood ratio of `min_evidence`, which
-    two sightings can give. `sparsity` is the L1 penalty that selects among them, and `pairing` weighs the mean
-    squared difference of logits within pairs against the mean log loss.
+    Every feature takes part that multiplies the odds of being toxic by over `min_odds_ratio`, with a
+    log-likelihood ratio of `min_evidence`, which two sightings can give. `sparsity` is the L1 penalty that selects
+    among them, and `pairing` weighs the mean squared difference of logits within pairs against the mean log loss.
     """
 
     max_rows: int = 20_000
+    min_odds_ratio: float = 2.0
     min_evidence: float = 2.0
     sparsity: float = 0.3
     pairing: float = 1.0
@@ -88,7 +89,7 @@ class ToxicityModel:
             sample = stage(balanced_sample(labelled, sizes, "doc_id", training.max_rows))
             examples = batches.texts_of(docs).join(F.broadcast(sample), "doc_id")
             examples = stage(examples.distinct().selectExpr("xxhash64(doc_id, text) AS doc_id", "label", "text"))
-            features = _telling_features(examples, training.min_evidence)
+            features = _telling_features(examples, training)
             schema = f"doc_id bigint, label int, passages array<{_FEATURES}>"
             rows = batches.map_slices(examples, partial(_describe, features), schema).toArrow()
             changes = _counterfactual_changes(examples, features, training)
@@ -207,18 +208,18 @@ def _count_features(batch: pa.RecordBatch) -> batches.Columns:
     return coded.dictionary, *counts
 
 
-def _telling_features(examples: DataFrame, min_evidence: float) -> pa.Array:
+def _telling_features(examples: DataFrame, training: Training) -> pa.Array:
     """The features that are over-represented in toxic examples. The bounded sample bounds their number."""
     share = examples.selectExpr("(count_if(label = 1) + 1) / (count(1) + 2)").first()[0]
     counts = (
         batches.map_slices(examples, _count_features, "feature string, toxic bigint, clean bigint")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic > 1 AND toxic > {share} * (toxic + clean)")
+        .where(f"toxic > 1 AND toxic > {training.min_odds_ratio * share / (1 - share)} * clean")
     )
     evidence = f"""toxic * ln(toxic / ({share} * (toxic + clean)))
         + clean * ln(greatest(clean, 1) / ({1 - share} * (toxic + clean)))"""
-    return counts.where(F.expr(evidence) >= min_evidence).toArrow()["feature"].combine_chunks().sort()
+    return counts.where(F.expr(evidence) >= training.min_evidence).toArrow()["feature"].combine_chunks().sort()
 
 
 def _counterfactual_changes(examples: DataFrame, features: pa.Array, training: Training) -> _Sparse:
