@@ -146,15 +146,18 @@ def _near_links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, n_tas
 
 
 def _shared_buckets(sketches: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
-    """`(bucket, doc_id, n_shingles, pivot, n_members)` for the buckets of two or more; `pivot` is the first."""
+    """`(bucket, doc_id, n_shingles, pivot, n_members)` for the buckets of several ids; `pivot` is the first."""
     n_bytes = likeness.band_width * REGISTER.itemsize
     entries = sketches.selectExpr("*", f"explode(sequence(0, {likeness.n_bands - 1})) AS band").selectExpr(
         f"shiftleft(xxhash64(substring(registers, band * {n_bytes} + 1, {n_bytes})), {_BAND_BITS}) | band AS bucket",
         "doc_id",
         "n_shingles",
     )
-    buckets = entries.groupBy("bucket").agg(F.expr("min(doc_id) AS pivot"), F.expr("count(1) AS n_members"))
-    return stage(join_totals(entries, buckets.where("n_members > 1").coalesce(n_tasks), "bucket", "doc_id"))
+    buckets = entries.groupBy("bucket").agg(
+        F.expr("min(doc_id) AS pivot"), F.expr("max(doc_id) AS last_id"), F.expr("count(1) AS n_members")
+    )
+    shared = buckets.where("pivot < last_id").drop("last_id")
+    return stage(join_totals(entries, shared.coalesce(n_tasks), "bucket", "doc_id"))
 
 
 def _tiles_around_pivots(spokes: DataFrame, n_tasks: int) -> DataFrame:
