@@ -89,12 +89,13 @@ class PackedLists(NamedTuple):
 
     def _aim(self, via: np.ndarray, draw: np.ndarray, barring: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Each walker's drawn position among those of its via that its visits leave free, and if there is none."""
-        walker = pc.list_parent_indices(barring).to_numpy()
+        walker = pc.list_parent_indices(barring).to_numpy().astype(np.int64)
         keys = via[walker] * len(self.node_ids) + np.searchsorted(self.node_ids, barring.flatten().to_numpy())
         run = np.searchsorted(self.run_keys[:-1], keys)
-        found = self.run_keys[run] == keys
-        bars, n_visits = np.unique(walker[found] * len(self.run_keys) + run[found], return_counts=True)
-        walker, run = np.divmod(bars, len(self.run_keys))
+        found = np.flatnonzero(self.run_keys[run] == keys)
+        by_position = walker[found] * len(self.targets) + self.run_starts[run[found]]
+        _, first, n_visits = np.unique(by_position, return_index=True, return_counts=True)
+        walker, run = walker[found[first]], run[found[first]]
 
         n_barred = np.minimum(n_visits, self.run_lengths[run])
         all_barred = _totals(walker, n_barred, len(via))

@@ -8,8 +8,9 @@ from kinwalk.functions.draws import pick
 from kinwalk.operators.forest import Forest
 from kinwalk.operators.neighbors import top_k_similar
 from kinwalk.operators.scores import similarity_scores
-from kinwalk.operators.walk import WalkSettings, advance_roots, build_forest
-from kinwalk.operators.walk_index import BOTH_HOPS, FIRST_HOP
+from kinwalk.operators.walk import WalkSettings, advance_roots, build_forest, grow_forest
+from kinwalk.operators.walk_index import BOTH_HOPS, FIRST_HOP, WalkIndex
+from kinwalk.session import session_settings
 from tests import brute_force
 from tests.brute_force import GRAPH, LINKS
 from tests.compare import assert_rows, rows_of
@@ -37,7 +38,11 @@ def test_seeded_walk_on_a_chain(spark):
 def test_walk_equals_brute_force(spark, repeats, n_partitions):
     edges = brute_force.skewed_graph(2)
     graph = spark.createDataFrame(edges, GRAPH).repartition(n_partitions)
-    forest = build_forest(graph, WalkSettings(20, 6, seed=7), repeats)
+    # Partitions that stay apart give the vertices ids in another order than their names.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = WalkIndex(graph, repeats)
+    with index:
+        forest = grow_forest(index, WalkSettings(20, 6, seed=7))
     assert_rows(forest.steps, brute_force.walk(edges, 20, 6, 7, distinct_second_hop=repeats == FIRST_HOP))
 
 
