@@ -82,6 +82,10 @@ class IndexedForest(Forest):
         super().__init__(steps, manifest["n_trees"], manifest["max_depth"], degrees)
         self._paths = self._by_leaf.rows.select("tree", "leaf", "path")
 
+    @property
+    def leaves(self) -> DataFrame:
+        return self._paths.selectExpr("leaf AS node").distinct()
+
     @property
     def labels(self) -> DataFrame:
         """`(tree, depth, node, root, root_depth, first_pos, n_leaves)` for every node on a path, leaves included."""
@@ -108,9 +112,9 @@ class IndexedForest(Forest):
     def spans(self, nodes: Iterable[tuple[int, int, str]]) -> dict[tuple[int, int, str], Span]:
         """The span of each of a few inner nodes `(tree, depth, node)`."""
         wanted = set(nodes)
-        found = self._by_node.fetch(wanted).where(_is_in("node", {node for _, _, node in wanted}))
-        spans = {row[:3]: Span(*row[3:]) for row in found.select(*TREE_NODE, *Span._fields).collect()}
-        return {node: span for node, span in spans.items() if node in wanted}
+        is_wanted = _is_in("concat_ws(' ', tree, depth, node)", (" ".join(map(str, node)) for node in wanted))
+        found = self._by_node.fetch(wanted).where(is_wanted).select(*TREE_NODE, *Span._fields)
+        return {row[:3]: Span(*row[3:]) for row in found.collect()}
 
     def pages(self, spans: Iterable[Span]) -> DataFrame:
         """At least the leaves of these spans, as `(tree, root_depth, root, pos, leaf, path)`."""

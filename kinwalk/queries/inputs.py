@@ -8,6 +8,7 @@ from kinwalk.operators.forest import Forest
 from kinwalk.operators.forest_index import IndexedForest, has_index, index_forest
 from kinwalk.operators.graph import edges_of_lines
 from kinwalk.operators.tag_sets import tag_sets
+from kinwalk.sources.keyed_table import LAYOUT
 from kinwalk.sources.scratch import Scratch, shared_root
 from kinwalk.sources.tables import read_table, table_version
 from kinwalk.sources.text import write_lines
@@ -46,5 +47,5 @@ def stored_forest(spark: SparkSession, data_dir: str) -> Forest:
 
 def indexed_forest(spark: SparkSession, data_dir: str) -> IndexedForest:
     """The stored forest by its index, which is built once per version of the table and kept in the shared folder."""
-    path = f"{shared_root(spark)}/kinwalk-index-{table_version(spark, data_dir, 'walk_links')}"
+    path = f"{shared_root(spark)}/kinwalk-index-{LAYOUT}-{table_version(spark, data_dir, 'walk_links')}"
     return IndexedForest(spark, path) if has_index(spark, path) else index_forest(stored_forest(spark, data_dir), path)

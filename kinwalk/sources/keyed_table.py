@@ -1,6 +1,6 @@
 """Parquet tables from which the rows of a few keys are read without touching the rest.
 
-A key's hash names the partition folder, its *bucket*, and orders the rows inside it. A lookup therefore
+Rows lie in the order of their key's hash, cut into ranges that are partition folders, or *buckets*. A lookup
 prunes first to the folders of its keys and then, by Parquet's own statistics, to a few small pages.
 """
 
@@ -10,16 +10,20 @@ import math
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Changes whenever tables that were written before could no longer be looked up.
+LAYOUT = 1
 ROWS_PER_BUCKET = 2_000_000
 FEWEST_BUCKETS = 16
 ROWS_PER_PAGE = 512
 # Up to this many keys are spelled out in the scan's filter. More prune the buckets only.
-FEW_KEYS = 2_000
+FEW_KEYS = 500
+# Spark pushes a longer list down as little more than its range, which skips hardly any page.
+_KEYS_PER_LIST = 10
 
 
 class KeyedTable:
@@ -29,6 +33,8 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, description: dict):
+        if description.get("layout") != LAYOUT:
+            raise ValueError(f"{path} was written in another layout; build it again")
         self._spark, self._folder = spark, f"{path}/{description['folder']}"
         self._schema, self._key, self._n_buckets = (description[name] for name in ("schema", "key", "n_buckets"))
 
@@ -36,11 +42,12 @@ class KeyedTable:
     def write(rows: DataFrame, key: list[str], n_rows: int, path: str) -> dict:
         """Write about `n_rows` rows to a new folder under `path`. No `key` may have more than a bucket's worth."""
         folder, n_buckets = f"{key[-1]}-{uuid.uuid4().hex}", max(math.ceil(n_rows / ROWS_PER_BUCKET), FEWEST_BUCKETS)
-        hashed = rows.selectExpr("*", f"{_hash(key)} AS key_hash", f"int(key_hash % {n_buckets}) AS bucket")
+        hashed = rows.selectExpr("*", f"{_hash(key)} AS key_hash", f"{_bucket(n_buckets)} AS bucket")
         in_order = hashed.repartitionById(n_buckets, "bucket").sortWithinPartitions("bucket", "key_hash")
         writer = in_order.write.partitionBy("bucket").option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         writer.parquet(f"{path}/{folder}")
-        return {"folder": folder, "schema": hashed.schema.toNullable().toDDL(), "key": key, "n_buckets": n_buckets}
+        schema = hashed.schema.toNullable().toDDL()
+        return {"layout": LAYOUT, "folder": folder, "schema": schema, "key": key, "n_buckets": n_buckets}
 
     @property
     def rows(self) -> DataFrame:
@@ -52,24 +59,28 @@ class KeyedTable:
         first = list(islice(hashes, FEW_KEYS + 1))
         if len(first) <= FEW_KEYS:
             return self._with_hashes(first)
-        return self._where(_among("bucket", (one % self._n_buckets for one in chain(first, hashes))))
+        return self._where(_among("bucket", map(self._bucket_of, chain(first, hashes))))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The same for any number of keys, given in the table's key columns."""
-        hashes = wanted.selectExpr(f"{_hash(self._key)} AS key_hash").distinct()
-        first = [row.key_hash for row in hashes.take(FEW_KEYS + 1)]
+        hashes = wanted.selectExpr(f"{_hash(self._key)} AS key_hash")
+        first = [row.key_hash for row in hashes.distinct().take(FEW_KEYS + 1)]
         if len(first) <= FEW_KEYS:
             return self._with_hashes(first)
-        buckets = wanted.selectExpr(f"collect_set({_hash(self._key)} % {self._n_buckets})").first()[0]
+        buckets = hashes.selectExpr(f"collect_set({_bucket(self._n_buckets)})").first()[0]
         return self._where(_among("bucket", buckets))
 
     @cached_property
     def _stored(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._folder)
 
+    def _bucket_of(self, key_hash: int) -> int:
+        return key_hash * self._n_buckets >> 32
+
     def _with_hashes(self, hashes: list[int]) -> DataFrame:
-        buckets = (one % self._n_buckets for one in hashes)
-        return self._where(f"{_among('bucket', buckets)} AND {_among('key_hash', hashes)}")
+        buckets = map(self._bucket_of, hashes)
+        lists = [_among("key_hash", some) for some in batched(hashes, _KEYS_PER_LIST)]
+        return self._where(f"{_among('bucket', buckets)} AND ({' OR '.join(lists) or 'false'})")
 
     def _where(self, condition: str) -> DataFrame:
         return self._stored.where(condition).drop("key_hash", "bucket")
@@ -79,5 +90,9 @@ def _hash(key: list[str]) -> str:
     return f"crc32(binary(concat_ws('|', {', '.join(key)})))"
 
 
+def _bucket(n_buckets: int) -> str:
+    return f"int(shiftright(key_hash * {n_buckets}, 32))"
+
+
 def _among(column: str, numbers: Iterable[int]) -> str:
     return f"{column} IN ({', '.join(map(str, sorted(set(numbers)))) or 'NULL'})"

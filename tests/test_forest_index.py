@@ -128,6 +128,7 @@ def test_one_source_takes_a_few_jobs_and_reads_a_few_pages(spark, large, staged)
     assert 0 < rows_scanned(large.ancestors(["50001"])) <= 2 * keyed_table.ROWS_PER_PAGE
     assert 0 < rows_scanned(lookups[0]) <= 2 * keyed_table.ROWS_PER_PAGE * large.n_trees
     assert not staged
+    assert rows_scanned(large.ancestors(list(map(str, range(30))))) <= 30 * 2 * keyed_table.ROWS_PER_PAGE
 
 
 def test_a_narrow_node_of_a_wide_root_is_a_short_range_scan(spark, large):
