@@ -78,7 +78,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     `component_id` is the smallest id that a chain of near duplicates reaches, and that document is
     `kept`. A null text, a text without words and a row without an id are linked with nothing and are
     kept. Rows that share an id are one document, linked through any of their texts. An empty table gives
-    an empty one. Texts are compared whole; confirming a pair takes about 40 times their size in memory.
+    an empty one. Texts are compared whole; confirming a pair takes tens of times their size in memory.
     """
     return distil(lambda: _groups(batches.texts_of(docs), likeness))
 
