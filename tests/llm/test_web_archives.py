@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
+import http.client
 import io
 
 import pyarrow as pa
@@ -136,5 +139,35 @@ def test_pages_make_the_round_trip_with_revisits(spark, tmp_path):
     )
 
 
+def plainly_parsed(archive: bytes):
+    """Each record's headers and HTTP body, by the standard library alone."""
+    stream = io.BytesIO(gzip.decompress(archive))
+    while version := stream.readline():
+        headers = http.client.parse_headers(stream)
+        block = stream.read(int(headers["Content-Length"]))
+        assert version == b"WARC/1.1\r\n" and stream.read(4) == b"\r\n\r\n"
+        yield headers, block.partition(b"\r\n\r\n")[2]
+
+
+def test_an_independent_parser_reads_the_archives(spark, tmp_path):
+    html = {1: "<p>é", 2: BLOCKS[1].decode(), 3: "<p>é", 4: None, 5: "", 6: prose(3, 30_000)}
+    originals = {3: 1, 5: 4}
+    rows = [(page_id, f"http://example.com/{page_id}", text) for page_id, text in html.items()]
+    write_pages(spark.createDataFrame(rows, "page_id int, url string, html string"), str(tmp_path))
+
+    parsed = [record for file in tmp_path.glob("*.warc.gz") for record in plainly_parsed(file.read_bytes())]
+    records = {int(headers["Page-ID"]): (headers, body) for headers, body in parsed}
+    assert len(parsed) == len(html) and records.keys() == html.keys()
+    for page_id, (headers, body) in records.items():
+        payload = (html[page_id] or "").encode()
+        assert headers["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert headers["WARC-Target-URI"] == f"http://example.com/{page_id}" and headers["WARC-Date"]
+        if page_id in originals:
+            assert (headers["WARC-Type"], body) == ("revisit", b"")
+            assert headers["WARC-Refers-To"] == records[originals[page_id]][0]["WARC-Record-ID"]
+        else:
+            assert (headers["WARC-Type"], body) == ("response", payload)
+
+
 def test_query_equals_its_sql(spark, data_dir):
     assert_matches_sql(queries.archived_pages(spark, data_dir), queries_sql.ARCHIVED_PAGES, data_dir)
