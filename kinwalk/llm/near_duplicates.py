@@ -5,19 +5,21 @@ Only connectivity is wanted, so a group of copies is never expanded into its pai
 1. Documents with the same words are linked at once, and one of them stands for all.
 2. Each document is compared with the first document of each of its buckets. That joins most of a group.
 3. Where a bucket still holds several groups, the members outside its largest group are compared with
-   all the others. Every pair that shares a bucket is thus either connected or examined.
+   all the others.
+4. Where those members are many, as with pages that share a template, an exact filter on their rarest shingles
+   picks the pairs instead. Every pair that shares a bucket is thus connected, examined or proved too far apart.
 
-Steps 2 and 3 run in tiles of bounded size, twice each: on sketches, and then on the texts of plausible pairs.
+Steps 2 to 4 run in tiles of bounded size, twice each: on sketches, and then on the texts of plausible pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise, product
 
 import numpy as np
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.llm import batches
+from kinwalk.llm.prefix_filter import PrefixJoin
 from kinwalk.llm.set_sketch import REGISTER, SetSketch
 from kinwalk.operators.connectivity import connected_components
 from kinwalk.operators.skew import join_totals, task_count, top_n
@@ -37,6 +40,8 @@ from kinwalk.sources.scratch import Staged, distil, stage
 # bounds both the text and the number of pairs in a tile.
 TILE_WEIGHT = 200_000
 _WEIGHT = "n_shingles + 256"
+# A bucket is crowded if it has more documents than this outside its heaviest group.
+FEW_OUTSIDERS = 128
 _PAIRS_AT_ONCE = 16_384
 _DOCUMENTS_PER_TASK = 5_000
 # The low bits of a bucket's number hold its band.
@@ -78,7 +83,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     `component_id` is the smallest id that a chain of near duplicates reaches, and that document is
     `kept`. A null text, a text without words and a row without an id are linked with nothing and are
     kept. Rows that share an id are one document, linked through any of their texts. An empty table gives
-    an empty one. Texts are compared whole; confirming a pair takes tens of times their size in memory.
+    an empty one. Very long texts are compared whole, as arrays of numbered shingles.
     """
     return distil(lambda: _groups(batches.texts_of(docs), likeness))
 
@@ -142,7 +147,8 @@ def _near_links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, n_tas
         return batches.map_groups(with_texts, "tile", partial(_verify, likeness), "a bigint, b bigint", n_tasks)
 
     stars = stage(confirm(_tiles_around_pivots(spokes.rows, n_tasks)))
-    return stars.union(confirm(_tiles_across_groups(members, connected_components(stars), n_tasks)))
+    rest = _remaining_tiles(members, connected_components(stars), texts, likeness, n_tasks)
+    return reduce(DataFrame.union, map(confirm, rest), stars)
 
 
 def _shared_buckets(sketches: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
@@ -177,30 +183,67 @@ def _tiles_around_pivots(spokes: DataFrame, n_tasks: int) -> DataFrame:
     )
 
 
-def _tiles_across_groups(members: DataFrame, leaders: DataFrame, n_tasks: int) -> DataFrame:
-    """In each bucket, the documents outside its heaviest group so far against all but the pivot."""
+def _remaining_tiles(
+    members: DataFrame, leaders: DataFrame, texts: DataFrame, likeness: Likeness, n_tasks: int
+) -> list[DataFrame]:
+    """Tiles for what the pivots left open. Crowded buckets take the route that is counted to make fewer pairs."""
     labelled = stage(
         members.where("doc_id <> pivot AND n_members > 2")
         .join(leaders.toDF("doc_id", "leader"), "doc_id", "left")
         .selectExpr("bucket", "doc_id", "n_shingles", "coalesce(leader, doc_id) AS label")
     )
-    grids = (
+    crowded = f"n_outsiders > {FEW_OUTSIDERS}"
+    grids = Staged(_grids(labelled).coalesce(n_tasks), n_pairs=f"sum(if({crowded}, 1D * n_outsiders * n_members, 0))")
+    if grids.measures["n_pairs"]:
+        crowd = join_totals(labelled, grids.rows.where(crowded), "bucket", "doc_id").select("doc_id", "label")
+        join = PrefixJoin(_shingle_rows(texts.join(crowd.distinct(), "doc_id"), likeness, n_tasks), likeness.threshold)
+        if join.n_rows < grids.measures["n_pairs"]:
+            ends = "inline(array(struct(a, size_a), struct(b AS a, size_b AS size_a))) AS (doc_id, n_shingles)"
+            spokes = stage(join.candidates().selectExpr("a AS pivot", ends).distinct())
+            sparse = grids.rows.where(f"NOT {crowded}")
+            return [_tiles_across_groups(labelled, sparse), _tiles_around_pivots(spokes, n_tasks)]
+    return [_tiles_across_groups(labelled, grids.rows)]
+
+
+def _shingle_rows(texts: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
+    """The sets of `texts(doc_id, text, label)` in the form that `PrefixJoin` takes."""
+
+    def listed(batch: pa.RecordBatch) -> batches.Columns:
+        shingles, offsets = _hashed_sets(batches.split_words(batch["text"], batches.SPACES), likeness.shingle_words)
+        lists = batches.lists_of(offsets, shingles.view(np.int64))
+        return batch["doc_id"], batch["version"], batch["label"], np.diff(offsets), lists
+
+    versions = texts.repartition(n_tasks, "doc_id").withColumn("version", F.xxhash64("text"))
+    schema = "doc_id bigint, version bigint, label bigint, size bigint, shingles array<bigint>"
+    sets = stage(batches.map_slices(versions, listed, schema))
+    return sets.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS element")
+
+
+def _grids(labelled: DataFrame) -> DataFrame:
+    """For each bucket of several groups: the heaviest one, and the grid of tiles that sets the others against all."""
+    return (
         labelled.groupBy("bucket", "label")
-        .agg(F.expr(f"sum({_WEIGHT}) AS weight"), F.expr("count(1) AS n_members"))
+        .agg(F.expr(f"sum({_WEIGHT}) AS weight"), F.expr("count(1) AS n"))
         .groupBy("bucket")
         .agg(
-            F.expr("max(struct(weight, label)).label AS heaviest"),
+            F.expr("max(struct(weight, label, n)).label AS heaviest"),
             F.expr(f"ceil((sum(weight) - max(weight)) / {TILE_WEIGHT}) AS n_down"),
             F.expr(f"ceil(sum(weight) / {TILE_WEIGHT}) AS n_across"),
-            F.expr("sum(n_members) AS n_members"),
+            F.expr("sum(n) - max(struct(weight, label, n)).n AS n_outsiders"),
+            F.expr("sum(n) AS n_members"),
         )
+        .where("n_down > 0")
     )
+
+
+def _tiles_across_groups(labelled: DataFrame, grids: DataFrame) -> DataFrame:
+    """In each bucket of `grids`, the documents outside its heaviest group so far against all but the pivot."""
     places = """concat(
         transform(sequence(0L, n_down - 1), down ->
             named_struct('down', down, 'across', pmod(xxhash64(doc_id), n_across), 'asks', false)),
         transform(if(label = heaviest, array(), sequence(0L, n_across - 1)), across ->
             named_struct('down', pmod(xxhash64(doc_id), n_down), 'across', across, 'asks', true)))"""
-    placed = join_totals(labelled, grids.where("n_down > 0").coalesce(n_tasks), "bucket", "doc_id")
+    placed = join_totals(labelled, grids, "bucket", "doc_id")
     return placed.selectExpr("*", f"inline({places})").selectExpr(
         "concat_ws(' ', bucket, down, across) AS tile",
         "doc_id",
@@ -211,25 +254,57 @@ def _tiles_across_groups(members: DataFrame, leaders: DataFrame, n_tasks: int) -
     )
 
 
-def _sketch(likeness: Likeness, batch: pa.RecordBatch) -> batches.Columns:
-    words, offsets = batches.split_words(batch["text"], batches.SPACES)
-    coded = words.cast(pa.binary()).dictionary_encode()
+def _shingle_spans(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For texts at these offsets among their words: each shingle's first word and length, and the texts' offsets."""
+    n_words = np.diff(offsets)
+    n_shingles = np.maximum(n_words - width + 1, n_words > 0)
+    lengths = np.repeat(np.minimum(n_words, width).astype(np.int32), n_shingles)
+    return batches.ranges(offsets[:-1], n_shingles)[1].astype(np.int32), lengths, batches.offsets_of(n_shingles)
+
+
+def _hashed_sets(words: batches.Terms, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's distinct shingles, end to end, and the offsets of the texts."""
+    coded = words.values.cast(pa.binary()).dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
     hashes = hashes[coded.indices.to_numpy()]
 
-    n_words = np.diff(offsets)
-    n_shingles = np.maximum(n_words - likeness.shingle_words + 1, n_words > 0)
-    owners, starts = batches.ranges(offsets[:-1], n_shingles)
-    shingles, ends = np.zeros(len(starts), np.uint64), offsets[1:][owners]
-    for step in range(likeness.shingle_words):
-        shingles = batches.mix(shingles + hashes.take(starts + step, mode="clip") * (starts + step < ends))
-    sets = [batches.distinct(shingles[start:end]) for start, end in pairwise(batches.offsets_of(n_shingles))]
-
-    sizes = np.fromiter(map(len, sets), np.int64)
-    registers = likeness.sketch.registers(np.concatenate(sets), batches.owners_of(batches.offsets_of(sizes)), len(sets))
-    spelled = pc.binary_join(batches.lists_of(offsets, words), " ").cast(pa.binary())
+    starts, lengths, offsets = _shingle_spans(words.offsets, width)
+    shingles = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        shingles = batches.mix(shingles + hashes.take(starts + step, mode="clip") * (step < lengths))
+    sets = [batches.distinct(shingles[start:end]) for start, end in pairwise(offsets)]
+    return np.concatenate(sets), batches.offsets_of(np.fromiter(map(len, sets), np.int64))
+
+
+def _numbered_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's distinct shingles as numbers that are equal only for equal shingles; nothing is hashed."""
+    words, offsets = batches.split_words(texts, batches.SPACES)
+    words = words.cast(pa.binary()).dictionary_encode().indices.to_numpy() + 1
+    starts, lengths, offsets = _shingle_spans(offsets, width)
+    shingles, n_codes = np.zeros(len(starts), np.int64), int(words.max(initial=0)) + 1
+    for step in range(width):
+        if (int(shingles.max(initial=0)) + 1) * n_codes >= 1 << 63:
+            _rank_in_place(shingles)
+        shingles *= n_codes
+        shingles += words.take(starts + step, mode="clip") * (step < lengths)
+    _rank_in_place(shingles)
+    return [batches.distinct(shingles[start:end].astype(np.int32)) for start, end in pairwise(offsets)]
+
+
+def _rank_in_place(values: np.ndarray) -> None:
+    order = np.argsort(values)
+    ordered = values[order]
+    values[order[:1]] = 0
+    values[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
+
+
+def _sketch(likeness: Likeness, batch: pa.RecordBatch) -> batches.Columns:
+    words = batches.split_words(batch["text"], batches.SPACES)
+    shingles, offsets = _hashed_sets(words, likeness.shingle_words)
+    registers = likeness.sketch.registers(shingles, batches.owners_of(offsets), batch.num_rows)
+    spelled = pc.binary_join(batches.lists_of(words.offsets, words.values), " ").cast(pa.binary())
     digests = [hashlib.sha256(text).digest()[:16] for text in spelled.to_pylist()]
-    return batch["doc_id"], sizes, digests, [row.tobytes() for row in registers]
+    return batch["doc_id"], np.diff(offsets), digests, [row.tobytes() for row in registers]
 
 
 def _screen(likeness: Likeness, batch: pa.RecordBatch, offsets: np.ndarray) -> batches.Columns:
@@ -265,25 +340,29 @@ def _screen(likeness: Likeness, batch: pa.RecordBatch, offsets: np.ndarray) -> b
 
 
 def _verify(likeness: Likeness, batch: pa.RecordBatch, offsets: np.ndarray) -> batches.Columns:
-    tiles = (batch.slice(start, end - start).to_pylist() for start, end in pairwise(offsets))
-    links = [link for tile in tiles for link in _spanning_links(likeness, tile)]
-    return [a for a, _ in links], [b for _, b in links]
-
-
-def _spanning_links(likeness: Likeness, tile: list[dict]) -> Iterator[tuple[int, int]]:
     """The listed pairs that reach the threshold on their full sets, but for those already connected."""
     least_common, of_all = Fraction(str(likeness.threshold)).as_integer_ratio()
-    codes, sets = {}, defaultdict(list)
-    for row in tile:
-        words = row["text"].lower().split()
-        shingles = zip(*(words[step:] for step in range(min(likeness.shingle_words, len(words)))))
-        if words:
-            sets[row["doc_id"]].append({codes.setdefault(shingle, len(codes)) for shingle in shingles})
-
-    def alike(left: set, right: set) -> bool:
-        common = len(left & right)
+    numbered = _numbered_sets(batch["text"], likeness.shingle_words)
+    marked = np.zeros(sum(map(len, numbered)), bool)
+
+    def alike(left: np.ndarray, right: np.ndarray) -> bool:
+        marked[left] = True
+        common = int(np.count_nonzero(marked[right]))
+        marked[left] = False
         return common * of_all >= least_common * (len(left) + len(right) - common)
 
+    rows, links = batch.select(["doc_id", "label", "partners"]), []
+    for start, end in pairwise(offsets):
+        links += _spanning_links(rows.slice(start, end - start).to_pylist(), numbered[start:end], alike)
+    return [a for a, _ in links], [b for _, b in links]
+
+
+def _spanning_links(tile: list[dict], numbered: list[np.ndarray], alike: Callable) -> Iterator[tuple[int, int]]:
+    sets = defaultdict(list)
+    for row, shingles in zip(tile, numbered):
+        if len(shingles):
+            sets[row["doc_id"]].append(shingles)
+
     group = {row["doc_id"]: row["label"] for row in tile}
     for a, b in ((row["doc_id"], partner) for row in tile for partner in row["partners"]):
         if group[a] != group[b] and any(alike(*pair) for pair in product(sets[a], sets[b])):

@@ -9,6 +9,7 @@ import pytest
 from kinwalk.llm import near_duplicates, queries, queries_sql
 from kinwalk.llm.batches import mix
 from kinwalk.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from kinwalk.llm.prefix_filter import PrefixJoin
 from kinwalk.llm.set_sketch import SetSketch
 from kinwalk.operators import skew
 from tests.compare import assert_matches_sql, assert_rows
@@ -87,6 +88,35 @@ def test_groups_equal_brute_force_when_hot_buckets_are_tiled(spark, monkeypatch)
     )
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_the_prefix_filter_keeps_every_pair_that_reaches_the_threshold(spark, percent):
+    draw = random.Random(percent)
+    sets = [set(draw.sample(range(n + n // 4 + 1), n)) for n in draw.choices(range(1, 40), k=200)]
+    labels = [doc_id if doc_id % 3 else 0 for doc_id in range(len(sets))]
+    rows = [(at, 0, labels[at], len(own), element) for at, own in enumerate(sets) for element in own]
+    elements = spark.createDataFrame(rows, "doc_id long, version long, label long, size long, element long")
+    found = {tuple(sorted((row.a, row.b))) for row in PrefixJoin(elements, percent / 100).candidates().collect()}
+    apart = {(a, b) for a, b in combinations(range(len(sets)), 2) if labels[a] != labels[b]}
+    linked = {(a, b) for a, b in apart if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert linked and linked <= found < apart
+
+
+def test_pages_of_one_template_are_grouped_without_comparing_them_all(spark, monkeypatch):
+    counts, candidates = [], PrefixJoin.candidates
+
+    def counted(join):
+        counts.append(candidates(join).count())
+        return candidates(join)
+
+    monkeypatch.setattr(PrefixJoin, "candidates", counted)
+    monkeypatch.setattr(near_duplicates, "FEW_OUTSIDERS", 0)
+    # Any two pages are at about 0.74, and the edited ones lie on both sides of the threshold.
+    pages = [f"{prose('template', 200, 10**6)} {prose(page, 36, 10**6)}" for page in range(500)]
+    rows = [*enumerate([*pages, *(edited(pages[at], 10 + at % 8, at) for at in range(100, 160))]), *ODD_ROWS]
+    assert_rows(near_duplicate_groups(documents(spark, rows), Likeness(2)), brute_force(rows, 2))
+    assert len(counts) == 1 and counts[0] < len(pages)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, edited(text, 1, 1)), (3, text), (8, text), (4, prose(2, 200)), *ODD_ROWS]
