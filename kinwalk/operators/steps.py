@@ -3,7 +3,7 @@
 Two row shapes pass between steps.
 
 - *Arrivals*: `tree`, `depth` (the one about to be entered), `node`, `node_id`, `node_degree` and
-  `history`, the ids of the visits made before reaching `node`. Rows with the same tree, depth
+  `history`, a bitmap of the visits made before reaching `node`. Rows with the same tree, depth
   and node are one walker. A column `exit`, where it is not null, stands in for the draw of the first hop.
 - *Moves*: `tree`, `depth`, `child`, `via`, `parent` (null at a dead end), `parent_id`,
   `parent_degree`, `history` and `is_link`. A walker with a long history carries it in several
@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinwalk.functions import bitmaps
 from kinwalk.functions.draws import NODE_HOP, VIA_HOP, key_digest, pick, skip_barred
 from kinwalk.functions.packed_lists import MOVES, PackedLists
 from kinwalk.operators import skew
@@ -61,7 +62,7 @@ def avoiding_step(
 ) -> DataFrame:
     """Merge the arrivals into walkers and move each one, keeping it off its own history.
 
-    The history is looked up in the via's list, and the draw skips the positions found. The work
+    The history is intersected with the via's bitmap, and the draw skips the positions found. The work
     therefore follows the length of the history, never the degree of the via. A graph that is broadcast
     bounds its histories by itself. On any other, no row holds much more than `skew.GROUP_LIMIT` visits;
     `longest_history`, if known, spares the check for that.
@@ -109,7 +110,7 @@ def _move_on_packed_lists(arrivals: DataFrame, index: WalkIndex, seed: int, avoi
 def _crowded_walkers(arrivals: DataFrame) -> DataFrame | None:
     """The walkers whose history needs `n_parts` > 1 rows, or None if there is none."""
     sizes = arrivals.groupBy(*WALKER, "node", "exit").agg(
-        F.expr(f"ceil(sum(size(history)) / {skew.GROUP_LIMIT}) AS n_parts")
+        F.expr(f"ceil(sum({bitmaps.n_visits('history')}) / {skew.GROUP_LIMIT}) AS n_parts")
     )
     crowded = Staged(sizes.where("n_parts > 1"))
     return crowded.rows if crowded.count else None
@@ -132,12 +133,12 @@ def _pool(arrivals: DataFrame, index: WalkIndex) -> DataFrame:
 def _pool_in_parts(arrivals: DataFrame, crowded: DataFrame) -> DataFrame:
     """Like `_pool`, in several rows. All visits to one node fall into the same part."""
     earlier = crowded.join(arrivals.select(*WALKER, "history"), WALKER).selectExpr(
-        "* EXCEPT (history)", "explode(history) AS seen"
+        "* EXCEPT (history)", "explode(history) AS word"
     )
-    visits = earlier.unionByName(crowded.selectExpr("*", "node_id AS seen"))
-    part = F.expr("pmod(xxhash64(seen), n_parts) AS part")
+    visits = earlier.unionByName(crowded.selectExpr("*", "node_id AS word"))
+    part = F.expr(f"pmod(xxhash64({bitmaps.key_of('word')}), n_parts) AS part")
     return visits.groupBy(*WALKER, "node", "exit", part).agg(
-        F.expr("collect_list(seen) AS history"), F.expr("bool_or(seen = node_id) AS is_link")
+        F.expr("collect_list(word) AS history"), F.expr("bool_or(word = node_id) AS is_link")
     )
 
 
@@ -149,27 +150,30 @@ def _with_exit(walkers: DataFrame, seed: int) -> DataFrame:
 
 def _find_barred(walkers: DataFrame, index: WalkIndex) -> DataFrame:
     """Look up each walker's via and add the sorted positions in it that the row's visits bar."""
-    # The walker's own node is always in the via's list, so an extra probe for it is sure to come
-    # back from the join. That one carries the rest of the row; the others stay a few numbers wide.
+    # The walker's own node is always in the via's list, so the probe for its page is sure to come back from
+    # the join. That one carries the rest of the row. Only a hub has other pages, and their probes stay narrow.
     probes = (
         walkers.join(index.exits, EXIT)
-        .selectExpr("*", f"posexplode(concat(array(node_id), {index.maybe_in_via('history')})) AS (probe, seen)")
+        .withColumn("n_pages", F.expr(index.n_pages("via_degree")))
+        .select("*", F.posexplode_outer(bitmaps.probes("history", "node_id", "n_pages")).alias("turn", "probe"))
         .selectExpr(
             *WALKER,
-            "exit",
             "part",
             "via_id",
-            "seen",
-            "if(probe = 0, struct(node, via, via_degree, history, is_link), NULL) AS walker",
+            "probe.*",
+            "if(turn = 0, struct(node, via, via_degree, is_link), NULL) AS walker",
         )
     )
+    # Unlike a plain filter, which the optimizer would push below the lookup, this evaluates it once.
+    answered = f"filter(array({bitmaps.visited_runs('words')}), runs -> walker IS NOT NULL OR size(runs) > 0)"
     return (
-        probes.join(index.runs, ["via_id", "seen"])
-        .groupBy(*WALKER, "exit", "part", "via_id")
+        probes.join(index.members, ["via_id", "page"])
+        .selectExpr(*WALKER, "part", "via_id", "walker", "words", f"explode({answered}) AS runs")
+        .groupBy(*WALKER, "part", "via_id")
         .agg(
             # Unlike first(), this does not copy the history once more for every row of the group.
-            F.expr("collect_list(walker)[0] AS walker"),
-            F.expr("sort_array(collect_list(if(walker IS NULL, run, NULL))) AS runs"),
+            F.expr("collect_list(if(walker IS NULL, NULL, struct(walker.*, words AS history)))[0] AS walker"),
+            F.expr("sort_array(flatten(collect_list(runs))) AS runs"),
         )
         .selectExpr(*WALKER, "via_id", "walker.*", f"{_BARRED_POSITIONS} AS barred")
     )

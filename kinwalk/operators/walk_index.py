@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinwalk.functions import bitmaps
 from kinwalk.functions.packed_lists import PackedLists
 from kinwalk.operators import skew
 from kinwalk.operators.graph import degrees
@@ -34,19 +35,19 @@ MANIFEST = "walk-index.json"
 # A temporary index of at most this measured size is broadcast instead of bucketed.
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_BUCKET = 64 << 20
-# A via of at most this many edges carries a one-word Bloom filter of its nodes.
-SHORT_VIA = 64
+# A via's bitmap is cut into pages of about this many blocks at most.
+BLOCKS_PER_PAGE = 512
 
 
 class WalkIndex:
     """A temporary index for walks on `graph(node, via)`, which has one row per edge.
 
-    Vertices get numeric ids, so that a walker's history takes eight bytes a visit.
+    Vertices get numeric ids, so that a walker's history takes at most eight bytes a visit.
 
     - `edges`: each distinct edge with the ids of its ends and its positions in their lists
     - `nodes`: `node`, `node_id`, `node_degree`
     - `exits`: (`node_id`, `exit`) -> `via_id`, `via`, `via_degree`
-    - `runs`: (`via_id`, `seen`) -> the `run` of positions that node `seen` has in the via's list
+    - `members`: (`via_id`, `page`) -> a page of the bitmap of the via's nodes (see `functions.bitmaps`)
     - `targets`: (`via_id`, `pos`) -> `parent`, `parent_id`, `parent_degree`
 
     A small graph has `packed` lists in place of the last three. Use the index in a `with` block,
@@ -66,7 +67,10 @@ class WalkIndex:
             self._held.callback(self.packed.destroy)
         else:
             folder = self._held.enter_context(Scratch(spark, "walk-index")).path
-            self._open(folder, _write_lookups(placed.rows, placed.measures, folder))
+            edges = _write_edges(placed.rows, folder)
+            placed.discard()
+            self._describe(edges, placed.measures)
+            self._open(folder, _write_lookups(edges, placed.measures, folder))
 
     @property
     def degrees(self) -> DataFrame:
@@ -76,22 +80,20 @@ class WalkIndex:
         """Partition rows so that their join with `exits` needs no further shuffle."""
         return walkers.repartition(self._n_buckets, *EXIT)
 
-    def maybe_in_via(self, ids: str) -> str:
-        """SQL, on a row of `exits`, for those of an array of node ids that are worth looking up in `runs`.
-
-        The filter of a short via keeps nearly all of a long history out of that shuffle.
-        """
-        return f"filter({ids}, id -> via_filter & {_bit_of('id')} <> 0)"
+    def n_pages(self, via_degree: str) -> str:
+        """SQL for the number of pages that a via has in `members`."""
+        return _n_pages(via_degree, self.n_nodes, self._blocks_per_page)
 
     def _describe(self, edges: DataFrame, measures: dict) -> None:
         self.edges, self.n_nodes, self.checksum = edges, measures["n_nodes"], measures["checksum"]
         self.nodes = edges.where("node_start = 0").selectExpr("node", "node_id", "node_total AS node_degree")
 
     def _open(self, folder: str, layout: dict) -> None:
-        spark, self._n_buckets = self.edges.sparkSession, layout["n_buckets"]
-        self.exits, self.runs, self.targets = (
+        spark = self.edges.sparkSession
+        self._n_buckets, self._blocks_per_page = layout["n_buckets"], layout["blocks_per_page"]
+        self.exits, self.members, self.targets = (
             bucketed.read(spark, f"{folder}/{name}", layout[name]).hint(layout["join"])
-            for name in ("exits", "runs", "targets")
+            for name in ("exits", "members", "targets")
         )
 
     def __enter__(self) -> Self:
@@ -108,6 +110,8 @@ class StoredWalkIndex(WalkIndex):
         manifest = files.read_marker(spark, f"{path}/{MANIFEST}")
         if manifest is None:
             raise FileNotFoundError(f"{path} holds no finished walk index")
+        if "members" not in manifest:
+            raise ValueError(f"the walk index at {path} has no bitmaps; store it again in a new folder")
         self.path, self.repeats, self._held = path, manifest["repeats"], ExitStack()
         folder = f"{path}/{manifest['folder']}"
         self._describe(spark.read.schema(manifest["edges"]).parquet(f"{folder}/edges"), manifest)
@@ -121,7 +125,7 @@ def store_walk_index(graph: DataFrame, path: str, repeats: str = BOTH_HOPS) -> S
     if not files.exists(spark, f"{path}/{MANIFEST}"):
         folder = f"tables-{uuid.uuid4().hex}"
         with _place(graph, repeats) as placed:
-            edges = write_table(placed.rows, f"{path}/{folder}/edges")
+            edges = _write_edges(placed.rows, f"{path}/{folder}")
         manifest = {"folder": folder, "repeats": repeats, "edges": edges.schema.toDDL(), **placed.measures}
         manifest |= _write_lookups(edges, placed.measures, f"{path}/{folder}")
         with suppress(FileExistsError):
@@ -150,14 +154,22 @@ def _place(graph: DataFrame, repeats: str) -> Staged:
         )
 
 
+def _write_edges(placed: DataFrame, folder: str) -> DataFrame:
+    """Store the edges with their nodes numbered from 0 in the order of the vias' lists, as the bitmaps need."""
+    with scratch_scope():
+        nodes = placed.where("node_start = 0").selectExpr("node", "node_total AS n_members")
+        numbered = skew.join_totals(placed.drop("node_id"), skew.number_rows(nodes, "node", "node_id"), "node", "via")
+        return write_table(numbered.select(placed.columns), f"{folder}/edges")
+
+
 def _write_lookups(edges: DataFrame, measures: dict, folder: str) -> dict:
     """Write the three tables, each bucketed by its first two columns, and return their layout."""
     exits = skew.repeat_rows(edges, "weight", "copy", measures["heaviest"]).selectExpr(
         "node_id", "node_start + copy AS exit", "via_id", "via", "via_total AS via_degree"
     )
     tables = {
-        "exits": _with_filters(exits),
-        "runs": edges.selectExpr("via_id", "node_id AS seen", "struct(via_start AS start, length) AS run"),
+        "exits": exits,
+        "members": _member_pages(edges, _n_pages("via_total", measures["n_nodes"], BLOCKS_PER_PAGE)),
         "targets": skew.repeat_rows(edges, "length", "copy", measures["heaviest"]).selectExpr(
             "via_id", "via_start + copy AS pos", "node AS parent", "node_id AS parent_id", "node_total AS parent_degree"
         ),
@@ -170,14 +182,32 @@ def _write_lookups(edges: DataFrame, measures: dict, folder: str) -> dict:
 
     # The keys are unique, so the buckets are even. If there are enough of them, each fits in a task's hash table.
     layout = {"n_buckets": n_buckets, "join": "shuffle_hash" if n_buckets == n_wanted else "merge"}
-    return layout | dict(run_side_by_side(edges.sparkSession, write, tables))
-
-
-def _with_filters(exits: DataFrame) -> DataFrame:
-    of_short = f"bit_or({_bit_of('node_id')}) OVER (PARTITION BY via_id) AS via_filter"
-    short = exits.where(f"via_degree <= {SHORT_VIA}").selectExpr("*", of_short)
-    return short.union(exits.where(f"via_degree > {SHORT_VIA}").selectExpr("*", "-1L"))
+    return layout | {"blocks_per_page": BLOCKS_PER_PAGE} | dict(run_side_by_side(edges.sparkSession, write, tables))
+
+
+def _member_pages(edges: DataFrame, n_pages: str) -> DataFrame:
+    key = bitmaps.key_of("node_id")
+    bounds = "array_append(sort_array(collect_list(via_start)), max(via_start + length))"
+    return (
+        edges.groupBy("via_id", F.expr(f"{bitmaps.page_of(key, n_pages)} AS page"), F.expr(f"{key} AS key"))
+        .agg(
+            F.expr(f"bit_or({bitmaps.mask_of('node_id')}) AS mask"),
+            F.expr("min(via_start) AS start"),
+            F.expr(f"if(max(length) > 1, {bounds}, NULL) AS bounds"),
+        )
+        .groupBy("via_id", "page")
+        .agg(F.expr("sort_array(collect_list(struct(key, mask, start, bounds))) AS blocks"))
+        .selectExpr(
+            "via_id",
+            "page",
+            "blocks.key AS keys",
+            "blocks.mask AS masks",
+            "blocks.start AS starts",
+            "blocks.bounds AS bounds",
+            f"{bitmaps.strides('blocks')} AS strides",
+        )
+    )
 
 
-def _bit_of(node_id: str) -> str:
-    return f"shiftleft(1L, hash({node_id}) & 63)"
+def _n_pages(via_degree: str, n_nodes: int, blocks_per_page: int) -> str:
+    return f"ceil(least({via_degree}, {n_nodes // bitmaps.BLOCK + 1}) / {blocks_per_page})"

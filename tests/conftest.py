@@ -73,7 +73,7 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(forest, "DOUBLING_BYTES", -1)
     monkeypatch.setattr(keyed_table, "FEW_KEYS", 2)
     monkeypatch.setattr(walk_index, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(walk_index, "SHORT_VIA", 8)
+    monkeypatch.setattr(walk_index, "BLOCKS_PER_PAGE", 1)
     monkeypatch.setattr(root_groups, "WIDEST_ROOT", 12)
     monkeypatch.setattr(root_groups, "MEETINGS_PER_BUCKET", 100)
     monkeypatch.setattr(root_groups, "LEAVES_COPIED_AT_ONCE", 20)
