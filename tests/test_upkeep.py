@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from kinwalk.operators import upkeep
+from kinwalk.operators import upkeep, walk_index
 from kinwalk.operators.forest import Forest
 from kinwalk.plans.catalog_store import Catalog
 from kinwalk.plans.score_store import ListTable, ScoreTable
@@ -62,7 +62,9 @@ def test_a_later_withdrawal_does_not_bring_back_an_earlier_one(spark, tmp_path):
     assert_rows(table.read().selectExpr("src", "neighbors", "revision > 0"), expected)
 
 
-def test_repair_on_an_unchanged_graph_redraws_nothing(spark):
+@pytest.mark.parametrize("broadcast_bytes", [walk_index.BROADCAST_BYTES, 0], ids=["broadcast", "bitmaps"])
+def test_repair_on_an_unchanged_graph_redraws_nothing(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(walk_index, "BROADCAST_BYTES", broadcast_bytes)
     repaired = upkeep.repair_links(old_forest(spark), spark.createDataFrame(OLD_EDGES, GRAPH))
     assert_rows(repaired.links, OLD_LINKS)
     assert repaired.steps.where("redrawn").isEmpty()
