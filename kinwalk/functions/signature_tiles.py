@@ -18,18 +18,36 @@ BEST_SCHEMA = "src string, dst string, weight {}"
 LINK_SCHEMA = "src string, dst string"
 # Sources are taken a few at a time, so that their weights stay in the processor's cache.
 CELLS_AT_ONCE = 1 << 19
+FIRST_HEAD = 512
 
 
-def best_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, n_best: int) -> pa.Table:
-    """Each source's `n_best` targets by weight, then id."""
-    targets = targets.sort_by("leaf")
-    found = [(np.arange(0), np.arange(0), gains[:0])]
-    for first, weights in _weights(sources, targets, gains):
-        rows, columns, best = best_cells(weights, n_best, least=1)
-        found.append((first + rows, columns, best))
-    rows, columns, best = map(np.concatenate, zip(*found))
-    ends = {"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(columns)}
-    return pa.table({**ends, "weight": weight_column(best)})
+def best_in_tile(
+    sources: pa.Table, targets: pa.Table, gains: np.ndarray, n_best: int, tolerance: float = 0.0
+) -> pa.Table:
+    """Each source's `n_best` targets by weight, then id.
+
+    Targets are read in order of their ids, twice as far each time. None can earn more than the source's *reach*,
+    the gain of its whole signature, and a later one loses a tie. So a source stops reading once the last
+    of its best has that reach, or all of it but the share `tolerance`.
+    """
+    targets, n_best = targets.sort_by("leaf"), max(min(n_best, len(targets)), 1)
+    best, chosen = (np.zeros((len(sources), n_best), kind) for kind in (gains.dtype, np.int64))
+    reach, reading = _reach(sources, gains), np.arange(len(sources))
+    start, end = 0, max(FIRST_HEAD, n_best)
+    while len(reading) and start < len(targets):
+        for first, weights in _weights(sources.take(reading), targets.slice(start, end - start), gains):
+            own = reading[first : first + len(weights)]
+            better = np.flatnonzero((weights > best[own, -1:]).any(axis=0))
+            rivals = np.hstack([chosen[own], np.tile(start + better, (len(own), 1))])
+            rows, columns, values = best_cells(np.hstack([best[own], weights[:, better]]), n_best, least=1)
+            places = own[rows], np.arange(len(rows)) - np.searchsorted(rows, rows)
+            best[places], chosen[places] = values, rivals[rows, columns]
+        shortfall = reach[reading] - best[reading, -1]
+        reading = reading[shortfall > reach[reading] * (tolerance * (1 - 1e-12))]
+        start, end = end, 2 * end
+    rows, ranks = np.nonzero(best)
+    ends = {"src": sources["leaf"].take(rows), "dst": targets["leaf"].take(chosen[rows, ranks])}
+    return pa.table({**ends, "weight": weight_column(best[rows, ranks])})
 
 
 def links_in_tile(sources: pa.Table, targets: pa.Table, gains: np.ndarray, min_weight: int) -> pa.Table:
@@ -74,6 +92,13 @@ def _weights(sources: pa.Table, targets: pa.Table, gains: np.ndarray) -> Iterato
         yield first, np.ascontiguousarray(weights.T)
 
 
+def _reach(members: pa.Table, gains: np.ndarray) -> np.ndarray:
+    signatures, reach = members["signature"].combine_chunks(), np.zeros(len(members), gains.dtype)
+    codes = pc.list_flatten(signatures).to_numpy()
+    np.add.at(reach, pc.list_parent_indices(signatures).to_numpy(), gains[codes % len(gains)])
+    return reach
+
+
 def _distinct(chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different chains, and which of them each row is. A chain's lowest node determines the rest."""
     lowest = chains[np.arange(len(chains)), (chains >= 0).argmax(axis=1)]

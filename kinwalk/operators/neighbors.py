@@ -8,13 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kinwalk.functions.weights import Scoring
-from kinwalk.operators.forest import Forest, of_leaves
+from kinwalk.operators.forest import Forest
 from kinwalk.operators.forest_index import IndexedForest
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
 from kinwalk.operators.threshold_merge import ThresholdMerge, few_ids
 from kinwalk.operators.wide_search import WideSearch
-from kinwalk.sources.scratch import stage
 
 
 def top_k_similar(
@@ -32,8 +31,8 @@ def top_k_similar(
     leaves get a list and which may be on one. A leaf that meets nobody has no row or, with
     `keep_empty`, one that is null except for `src`.
 
-    With a `tolerance`, each entry may fall short of the exact list's by that share, which spares much
-    of the search below wide subtrees (see `WideSearch`). Listed scores are true ones either way.
+    With a `tolerance`, each entry may fall short of the exact list's by that share, which ends the search
+    below wide roots sooner (see `WideSearch`). Narrow roots are scanned whole, and listed scores are true, either way.
     """
     ranked = best_partners(forest, k, scoring, sources, targets, tolerance)
     unnest = "posexplode_outer" if keep_empty else "posexplode"
@@ -75,16 +74,12 @@ def best_partners(
         lists = ThresholdMerge(forest, weights, k, targets, tolerance).partners(ids)
         return lists.selectExpr("src", "bigint(NULL) AS n_met", "partners")
     forest = forest.around(sources)
-
-    def searched(leaves: DataFrame) -> DataFrame:
-        lists = WideSearch(forest, weights, k, targets, tolerance).partners(leaves)
-        return lists.selectExpr("src", "bigint(NULL) AS n_met", "partners")
-
-    if tolerance:
-        return searched(stage(of_leaves(forest.paths, sources).selectExpr("leaf AS node").distinct()))
     groups = RootGroups(forest, sources, targets)
     ranked = groups.partners(weights, k)
-    return ranked if groups.crowded is None else ranked.unionByName(searched(groups.crowded), allowMissingColumns=True)
+    if groups.crowded is None:
+        return ranked
+    searched = WideSearch(forest, weights, k, targets, tolerance).partners(groups.crowded)
+    return ranked.unionByName(searched, allowMissingColumns=True)
 
 
 def neighbors_of(forest: Forest, ids: Sequence[str], k: int = 10, scoring: Scoring = Scoring()) -> DataFrame:

@@ -10,12 +10,17 @@ In the terms of `wide_nodes`, every partner of a leaf is of one of three kinds.
 
 Only the third kind can cost more than linear time. A linear pass over the sorted signatures first finds
 good partners of that kind. The k-th weight is then a high floor, which prunes the search for the rest.
+
+That search is the threshold algorithm, run for all sources at once. The leaves of the wide nodes are read in
+order of their ids, in growing *stretches*, and each is weighed over all trees. An unread leaf earns at most the
+source's reach and loses a tie, so a source leaves the search as soon as its k-th entry has that weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +33,23 @@ from kinwalk.operators.wide_nodes import IN_SEVERAL_TREES, WideNodes
 from kinwalk.sources.scratch import Staged, stage
 
 LONGEST_ARRAY = 2**30
+FIRST_STRETCH = 32_768
+GROWTH = 4
 
 
 class WideSearch:
     """A search for the `k` best among the leaves in `targets` (column `node`; None for all).
 
-    Without a `tolerance` it is exact. With one, the floor is raised by that share, so that every entry
-    of every list has at least `1 - tolerance` of the score at the same rank of the exact list.
+    Without a `tolerance` it is exact. With one, a source stops that share short of its threshold, and every
+    entry of every list has at least `1 - tolerance` of the score at the same rank of the exact list.
+    `n_searching` lists, for each stretch that was read, how many sources still needed it.
     """
 
     def __init__(self, forest: Forest, weights: Weights, k: int, targets: DataFrame | None, tolerance: float = 0.0):
         self._weights, self._targets, self._tolerance = weights, targets, tolerance
         self._k = min(k, LONGEST_ARRAY)
         self._wide = WideNodes(forest, weights, targets, min_width=k)
+        self.n_searching: list[int] = []
 
     def partners(self, sources: DataFrame) -> DataFrame:
         """One row `(src, partners)` per source, with its `(dst, weight, score)` entries in rank order."""
@@ -48,10 +57,11 @@ class WideSearch:
         found = stage(self._merge(narrow, self._smallest_below(sources)))
         unsettled = Staged(self._unsettled(found))
         if unsettled.count:
-            found = self._merge(found, self._far_partners(unsettled.rows, self._wide.compare_nearby))
+            able = of_leaves(self._wide.signatures, self._targets).where(IN_SEVERAL_TREES)
+            targets = Staged(skew.top_n(able, ["twins"], "leaf", self._k + 1).drop("rank"))
+            found = self._merge(found, self._far_partners(unsettled.rows, targets.rows, self._wide.compare_nearby))
             # A partner taken to be of the second kind may be worth more.
-            found = stage(self._rank(self._wide.at_least_wide_weight(found)))
-            found = self._merge(found, self._far_partners(stage(self._unsettled(found)), self._wide.compare))
+            found = self._settle(stage(self._rank(self._wide.at_least_wide_weight(found))), targets)
 
         partner = f"struct(dst, weight, {self._weights.score('weight')} AS score) AS partner"
         in_order = f"sort_array(collect_list(if(dst IS NULL, NULL, struct(rank, {partner}))))"
@@ -82,19 +92,54 @@ class WideSearch:
             .selectExpr("leaf AS src", f"explode(slice(heads, 1, {self._k + 1})) AS dst", "credit AS weight")
         )
 
-    def _unsettled(self, found: DataFrame) -> DataFrame:
-        """The signatures of the sources whose list a partner of the third kind could improve."""
-        lowest = found.groupBy(F.expr("src AS leaf")).agg(F.expr("min(weight) AS lowest"))
-        return self._wide.signatures.where(IN_SEVERAL_TREES).join(lowest, "leaf").where("lowest <= reach")
+    def _settle(self, found: DataFrame, targets: Staged) -> DataFrame:
+        """Improve the lists a stretch of `targets` at a time. A settled list is not shuffled or written again."""
+        settled = []
+        for first_id, stretch in _stretches(targets):
+            unsettled = Staged(self._unsettled(found, first_id))
+            if not unsettled.count:
+                break
+            self.n_searching.append(unsettled.count)
+            searching = unsettled.rows.selectExpr("leaf AS src")
+            settled.append(found.join(searching, "src", "left_anti"))
+            more = self._far_partners(unsettled.rows, stretch, self._wide.compare)
+            found = stage(self._merge(found.join(searching, "src", "left_semi"), more))
+        return reduce(DataFrame.unionByName, settled, found)
+
+    def _unsettled(self, found: DataFrame, first_id: str = "") -> DataFrame:
+        """The signatures of the sources whose list a partner of the third kind, from `first_id` on, could improve.
+
+        `floor` is the weight that such a partner needs.
+        """
+        lasts = found.where(f"rank = {self._k}").select(
+            F.expr("src AS leaf"), F.expr("weight AS lowest"), (F.col("dst") < first_id).cast("int").alias("wins_ties")
+        )
+        raised = f"try_cast(double(lowest) * {(1 - 1e-12) / (1 - self._tolerance)!r}D AS {self._weights.sql_type})"
+        floors = lasts.selectExpr("leaf", f"greatest(lowest + wins_ties, {raised}) AS floor")
+        return self._wide.signatures.where(IN_SEVERAL_TREES).join(floors, "leaf").where("floor <= reach")
 
-    def _far_partners(self, unsettled: DataFrame, compare: Callable[..., DataFrame]) -> DataFrame:
+    def _far_partners(self, unsettled: DataFrame, targets: DataFrame, compare: Callable[..., DataFrame]) -> DataFrame:
         n_best = self._k + 1
-        raised = f"cast(double(lowest) * {(1 - 1e-12) / (1 - self._tolerance)!r}D AS {self._weights.sql_type})"
-        stand_ins = skew.top_n(unsettled, ["twins"], "lowest, leaf", 1)
-        stand_ins = stage(stand_ins.selectExpr("*", f"greatest(lowest, {raised}) AS floor"))
-        targets = skew.top_n(of_leaves(self._wide.signatures, self._targets), ["twins"], "leaf", n_best)
+        neediest = F.expr("min(struct(floor, leaf, signature, trees)) AS stand_in")
+        families = unsettled.groupBy("twins").agg(neediest, F.expr("count(1) AS n_members"))
+        stand_ins = stage(families.select("twins", "n_members", "stand_in.*"))
         schema = BEST_SCHEMA.format(self._weights.sql_type)
-        found = compare(stand_ins, targets, partial(best_in_tile, n_best=n_best), schema)
+        found = compare(stand_ins, targets, partial(best_in_tile, n_best=n_best, tolerance=self._tolerance), schema)
         best = skew.top_n(found.repartition("src").distinct(), ["src"], "weight DESC, dst", n_best)
-        shared = stage(best.hint("merge").join(stand_ins.selectExpr("leaf AS src", "twins"), "src").drop("src", "rank"))
-        return unsettled.join(shared, "twins").selectExpr("leaf AS src", "dst", "weight")
+        lists = best.groupBy("src").agg(F.expr("collect_list(struct(dst, weight)) AS offers"))
+        shared = lists.hint("merge").join(stand_ins.selectExpr("leaf AS src", "twins", "n_members"), "src").drop("src")
+        return skew.join_totals(unsettled, shared, "twins", "leaf").selectExpr("leaf AS src", "inline(offers)")
+
+
+def _stretches(targets: Staged) -> Iterator[tuple[str, DataFrame]]:
+    """The targets in growing ranges of ids, each with an id that none of its own precedes."""
+    if targets.count <= FIRST_STRETCH:
+        yield "", targets.rows
+        return
+    bounds = [0, FIRST_STRETCH]
+    while bounds[-1] < targets.count:
+        bounds.append(bounds[-1] * GROWTH)
+    numbered = stage(skew.number_rows(targets.rows, "leaf", "place"))
+    first_ids = dict(numbered.where(F.col("place").isin(bounds)).select("place", "leaf").collect())
+    for start, end in pairwise(bounds):
+        yield first_ids[start], numbered.where(f"place >= {start} AND place < {end}")
