@@ -26,6 +26,8 @@ class StreamJob(ABC):
     `MergeTable.upsert`, which ignores a number it has seen, so nothing is lost or counted twice.
     """
 
+    output_mode = "append"
+
     def __init__(self, source: DataFrame, path: str):
         self.source, self.path, self.spark = source, path, source.sparkSession
 
@@ -47,7 +49,7 @@ class StreamJob(ABC):
         The number of `state_partitions` is fixed by the first start on a path. It defaults to the
         session's number of shuffle partitions.
         """
-        writer = self.prepare(self.source).writeStream.foreachBatch(self._on_batch)
+        writer = self.prepare(self.source).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/progress")
         settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
         if state_partitions:

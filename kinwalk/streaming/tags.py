@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from kinwalk.functions.times import utc_day
 from kinwalk.operators.graph import complete_edges
-from kinwalk.operators.skew import Pairing, splittable, top_n
+from kinwalk.operators.skew import Pairing, top_n
 from kinwalk.sources.merge_table import MergeTable, summing
 from kinwalk.sources.scratch import stage
 from kinwalk.streaming.job import StreamJob
 
-ALBUM_BUCKETS = 4096
+# Saved state depends on this number.
+TAG_SHARDS = 4
 
 
 class DailyPopularTags(StreamJob):
@@ -49,38 +50,35 @@ class DailyPopularTags(StreamJob):
 class TagCooccurrence(StreamJob):
     """From taggings to `(tag_a, tag_b, n_albums)`, the number of albums that carry both tags.
 
-    Only a batch's new edges are paired, with each other and with their albums' earlier edges.
-    Edges are stored in order of their album's hash bucket, and a batch reads only the buckets that it touches.
+    Only a batch's new edges are paired, with each other and with their albums' earlier edges. Both come from
+    keyed state, so a batch reads the tags of its own albums alone, however many others there are. An album's tags
+    are kept in several shards, and the pairs of a large album are made in tiles.
     """
 
+    output_mode = "update"
+
     def __init__(self, taggings: DataFrame, path: str):
         super().__init__(taggings, path)
         schema = "tag_a string, tag_b string, n_albums bigint"
         self.counts = MergeTable(self.spark, f"{path}/counts", schema, summing("n_albums"))
-        schema = "album string, tag string, bucket int"
-        self.edges = MergeTable(self.spark, f"{path}/edges", schema, cluster_by="bucket")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return complete_edges(source).selectExpr("album", "tag", f"pmod(hash(album), {ALBUM_BUCKETS}) AS bucket")
+        """`(album, tag, is_new)`: each edge when it is first seen, and also all edges of the albums in a batch."""
+        edges = complete_edges(source).select("album", "tag")
+        # An event visits all shards of its album, because only those that are updated come out.
+        visits = edges.selectExpr("*", f"explode(sequence(0, {TAG_SHARDS - 1})) AS shard")
+        own_tags = F.expr(f"collect_set(if(pmod(hash(tag), {TAG_SHARDS}) = shard, tag, NULL)) AS tags")
+        carried = visits.groupBy("album", "shard").agg(own_tags).selectExpr("album", "explode(tags)", "false")
+        return edges.dropDuplicates().selectExpr("*", "true AS is_new").union(carried)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        touched = batch.selectExpr("collect_set(bucket)").first()[0]
-        nearby = self.edges.read().where(f"bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
-        earlier = nearby.join(splittable(batch.select("album").distinct(), "album"), "album", "left_semi")
-        edges = stage(
-            earlier.selectExpr("*", "false AS is_new")
-            .unionByName(batch.selectExpr("*", "true AS is_new"))
-            .groupBy("album", "tag", "bucket")
-            .agg(F.expr("bool_and(is_new) AS is_new"))
-        )
+        edges = stage(batch.groupBy("album", "tag").agg(F.expr("bool_or(is_new) AS is_new")))
         new = edges.where("is_new").drop("is_new")
         pairs = Pairing(new, edges.selectExpr("album", "tag AS other", "is_new"), ["album"], ("tag", "other")).rows()
         counts = pairs.where("NOT is_new OR tag < other").selectExpr(
             "least(tag, other) AS tag_a", "greatest(tag, other) AS tag_b", "1L AS n_albums"
         )
-        # The counts go first: until the edges are stored too, a repeated batch finds the same ones new.
         self.counts.upsert(number, counts)
-        self.edges.upsert(number, new)
 
     def result(self) -> DataFrame:
         return self.counts.read()

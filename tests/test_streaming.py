@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
+from itertools import combinations
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -97,3 +98,17 @@ def test_tags_pair_up_across_batches_once(spark, run_with_a_crash):
     edges = [(0, "a", "x"), (0, "a", "y"), (0, "b", "y"), (1, "a", "x"), (1, "a", ""), (1, "b", "x"), (1, "b", "z")]
     job = run_with_a_crash(TagCooccurrence, spark.createDataFrame(edges, "delivery int, album string, tag string"))
     assert_rows(job.result(), [("x", "y", 2), ("", "x", 1), ("", "y", 1), ("x", "z", 1), ("y", "z", 1)])
+
+
+def test_a_batch_gets_only_the_tags_of_its_own_albums(spark, run_with_a_crash, monkeypatch):
+    store, handed = TagCooccurrence.store, []
+
+    def note_and_store(job, batch, number):
+        handed.append(sorted(map(tuple, batch.collect())))
+        store(job, batch, number)
+
+    monkeypatch.setattr(TagCooccurrence, "store", note_and_store)
+    edges = [(0, str(album), tag) for album in range(500) for tag in "uvwxy"] + [(1, "7", "z"), (1, "7", "x")]
+    job = run_with_a_crash(TagCooccurrence, spark.createDataFrame(edges, "delivery int, album string, tag string"))
+    assert handed[1] == handed[2] == [*(("7", tag, False) for tag in "uvwxyz"), ("7", "z", True)]
+    assert_rows(job.result(), [(a, b, 1 if b == "z" else 500) for a, b in combinations("uvwxyz", 2)])
