@@ -81,17 +81,38 @@ def running_total(
     be large, the rows are cut into even ranges, and only the ranges' totals meet in one task.
     """
     if n_rows is not None and n_rows <= GROUP_LIMIT:
-        group = f"PARTITION BY {key} ORDER BY {order}"
-        whole = f"{group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        placed = rows.selectExpr(
-            "*",
-            f"sum({weight}) OVER ({group} ROWS UNBOUNDED PRECEDING) - {weight} AS {key}_start",
-            f"sum({weight}) OVER ({whole}) AS {key}_total",
-            f"row_number() OVER ({group}) - 1 AS place",
-        )
-        # The window leaves each task's rows in a total order, so a retry numbers them alike.
-        return placed.selectExpr("* EXCEPT (place)", f"monotonically_increasing_id() - place AS {key}_id")
+        return _total_in_groups(rows, key, order, weight)
+    return _total_in_ranges(rows, key, order, weight)
+
+
+def counted_running_total(rows: DataFrame, key: str, order: str, weight: str) -> DataFrame:
+    """`running_total` for stored rows. The groups are counted first, and only the large ones are cut into ranges.
+
+    All other rows are shuffled once.
+    """
+    large = Staged(rows.groupBy(key).count().where(f"count > {GROUP_LIMIT}").selectExpr(f"{key} AS large_key"))
+    if not large.count:
+        return _total_in_groups(rows, key, order, weight)
+    few, many = (rows.join(large.lookup(), F.expr(f"{key} <=> large_key"), how) for how in ("left_anti", "left_semi"))
+    small_groups = _total_in_groups(few, key, order, weight).withColumn(f"{key}_id", F.expr(f"2 * {key}_id"))
+    large_groups = _total_in_ranges(many, key, order, weight).withColumn(f"{key}_id", F.expr(f"2 * {key}_id + 1"))
+    return small_groups.unionByName(large_groups)
+
+
+def _total_in_groups(rows: DataFrame, key: str, order: str, weight: str) -> DataFrame:
+    group = f"PARTITION BY {key} ORDER BY {order}"
+    whole = f"{group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    placed = rows.selectExpr(
+        "*",
+        f"sum({weight}) OVER ({group} ROWS UNBOUNDED PRECEDING) - {weight} AS {key}_start",
+        f"sum({weight}) OVER ({whole}) AS {key}_total",
+        f"row_number() OVER ({group}) - 1 AS place",
+    )
+    # The window leaves each task's rows in a total order, so a retry numbers them alike.
+    return placed.selectExpr("* EXCEPT (place)", f"monotonically_increasing_id() - place AS {key}_id")
+
 
+def _total_in_ranges(rows: DataFrame, key: str, order: str, weight: str) -> DataFrame:
     sliced = stage(
         rows.repartitionByRange(_shuffle_width(rows), key, order).selectExpr(
             "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS row_id"

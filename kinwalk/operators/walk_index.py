@@ -22,7 +22,7 @@ from kinwalk.operators import skew
 from kinwalk.operators.graph import degrees
 from kinwalk.session import run_side_by_side
 from kinwalk.sources import bucketed, files
-from kinwalk.sources.scratch import Scratch, Staged, scratch_scope
+from kinwalk.sources.scratch import Scratch, Staged, scratch_scope, stage
 from kinwalk.sources.tables import checksum, write_table
 
 # What a repeated edge does: it weights both hops of a step, or only the hop to the via.
@@ -144,9 +144,14 @@ def _place(graph: DataFrame, repeats: str) -> Staged:
     with scratch_scope() as keep:
         pairs = Staged(graph.groupBy("node", "via").agg(F.expr("count(1) AS weight")))
         placed = pairs.rows.selectExpr("*", f"{'weight' if repeats == BOTH_HOPS else '1L'} AS length")
-        placed = skew.running_total(placed, "node", "via", "weight", pairs.count)
+        if pairs.count <= skew.GROUP_LIMIT:
+            placed = skew.running_total(placed, "node", "via", "weight", pairs.count)
+            placed = skew.running_total(placed, "via", "node", "length", pairs.count)
+        else:
+            placed = stage(skew.counted_running_total(placed, "node", "via", "weight"))
+            placed = skew.counted_running_total(placed, "via", "node", "length")
         return keep(
-            skew.running_total(placed, "via", "node", "length", pairs.count),
+            placed,
             n_nodes="count_if(node_start = 0)",
             n_bytes="coalesce(sum(weight * (48 + octet_length(node) + octet_length(via))), 0)",
             heaviest="coalesce(max(weight), 0)",

@@ -72,3 +72,14 @@ def test_splittable_totals_let_a_skewed_join_be_split(spark, capsys):
         assert len(joined.collect()) == 9000
         joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_only_the_large_groups_of_a_running_total_are_cut_into_ranges(spark, staged, monkeypatch):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", 10)
+    sizes = {"hub": 30, **{f"tag {number}": 1 + number % 10 for number in range(40)}}
+    rows = [(key, at, 2) for key, size in sizes.items() for at in range(size)]
+    table = spark.createDataFrame(rows, "tag string, at int, n long")
+    totals = skew.counted_running_total(table, "tag", "at", "n").collect()
+    assert sorted(row[:5] for row in totals) == sorted((key, at, n, 2 * at, 2 * sizes[key]) for key, at, n in rows)
+    assert len({(row.tag, row.tag_id) for row in totals}) == len({row.tag_id for row in totals}) == len(sizes)
+    assert max(table.count for table in staged) == sizes["hub"]
