@@ -89,13 +89,20 @@ def split_histories(histories: pa.Array, own_ids: pa.Array, n_pages: pa.Array) -
     return pa.concat_arrays([_split(histories[a:b], own_ids[a:b], n_pages[a:b]) for a, b in pairwise(cuts)])
 
 
-def compress(owners: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The same visits in the fewest words: their owners, keys and words, sorted by owner and key."""
+def unpack(owners: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the plain id of each visit in these words, in no particular order."""
     packed = np.flatnonzero(words < 0)
+    if not len(packed):
+        return owners, words
     bits = np.unpackbits(words[packed].astype("<u4").view("u1"), bitorder="little")
     row, bit = np.divmod(np.flatnonzero(bits), BLOCK)
-    owners = np.concatenate([owners[words >= 0], owners[packed[row]]])
     ids = np.concatenate([words[words >= 0], (words[packed[row]] >> 32 & _KEYS) * BLOCK + bit])
+    return np.concatenate([owners[words >= 0], owners[packed[row]]]), ids
+
+
+def compress(owners: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same visits in the fewest words: their owners, keys and words, sorted by owner and key."""
+    owners, ids = unpack(owners, words)
     order = np.lexsort((ids, owners))
     owners, ids = owners[order], ids[order]
 

@@ -57,18 +57,11 @@ class PackedLists(NamedTuple):
 
     def moves(self, arrivals: Iterable[pa.RecordBatch], avoiding: bool) -> Iterator[pa.RecordBatch]:
         """Merge the adjacent rows of each walker, and move it by the digests of its two draws, or by a given `exit`."""
-        for batch in _whole_walkers(arrivals):
-            firsts = _first_rows(batch)
-            walkers = batch.drop_columns("history").take(firsts)
-            own_id = walkers["node_id"].to_numpy()
-            n_earlier = np.add.reduceat(pc.list_value_length(batch["history"]).to_numpy(), firsts)
-            visits = np.insert(batch["history"].flatten().to_numpy(), n_earlier.cumsum(), own_id)
-            history = pa.ListArray.from_arrays(_starts(n_earlier + 1).astype(np.int32), visits)
-
-            node = np.searchsorted(self.node_ids, own_id)
-            drawn = _number(walkers["first_hop"]) % self._degree(node)
+        for walkers, history in merged_walkers(arrivals):
+            node = np.searchsorted(self.node_ids, walkers["node_id"].to_numpy())
+            drawn = drawn_numbers(walkers["first_hop"]) % self._degree(node)
             via = self.exits[self.exit_starts[node] + pc.coalesce(walkers["exit"], drawn).to_numpy()]
-            pos, is_stuck = self._aim(via, _number(walkers["second_hop"]), history if avoiding else history[:0])
+            pos, is_stuck = self._aim(via, drawn_numbers(walkers["second_hop"]), history if avoiding else history[:0])
             parent = self.targets[self.target_starts[via] + np.where(is_stuck, 0, pos)]
             yield pa.record_batch(
                 {
@@ -93,19 +86,37 @@ class PackedLists(NamedTuple):
         keys = via[walker] * len(self.node_ids) + np.searchsorted(self.node_ids, barring.flatten().to_numpy())
         run = np.searchsorted(self.run_keys[:-1], keys)
         found = np.flatnonzero(self.run_keys[run] == keys)
-        by_position = walker[found] * len(self.targets) + self.run_starts[run[found]]
-        _, first, n_visits = np.unique(by_position, return_index=True, return_counts=True)
-        walker, run = walker[found[first]], run[found[first]]
+        walker, run, n_positions = walker[found], run[found], self.target_starts[via + 1] - self.target_starts[via]
+        return free_positions(draw, n_positions, walker, self.run_starts[run], self.run_lengths[run])
 
-        n_barred = np.minimum(n_visits, self.run_lengths[run])
-        all_barred = _totals(walker, n_barred, len(via))
-        n_free = self.target_starts[via + 1] - self.target_starts[via] - all_barred
-        rank = draw % np.maximum(n_free, 1)
-        free_before = self.run_starts[run] - (_starts(n_barred)[:-1] - _starts(all_barred)[walker])
-        return rank + _totals(walker, n_barred * (free_before <= rank[walker]), len(via)), n_free == 0
 
+def merged_walkers(arrivals: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """One row for the adjacent rows of each walker, and their pooled histories with the walker's own visit."""
+    for batch in _whole_walkers(arrivals):
+        firsts = _first_rows(batch)
+        walkers = batch.drop_columns("history").take(firsts)
+        n_earlier = np.add.reduceat(pc.list_value_length(batch["history"]).to_numpy(), firsts)
+        visits = np.insert(batch["history"].flatten().to_numpy(), n_earlier.cumsum(), walkers["node_id"].to_numpy())
+        yield walkers, pa.ListArray.from_arrays(_starts(n_earlier + 1).astype(np.int32), visits)
 
-def _number(digests: pa.Array) -> np.ndarray:
+
+def free_positions(
+    draw: np.ndarray, n_positions: np.ndarray, walker: np.ndarray, start: np.ndarray, length: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each walker's drawn position among the free ones of its `n_positions`, and if there is none.
+
+    The last three arrays have an entry per visit, which bars one position of that run while any is left.
+    """
+    _, first, n_visits = np.unique(walker * n_positions.max() + start, return_index=True, return_counts=True)
+    walker, n_barred = walker[first], np.minimum(n_visits, length[first])
+    all_barred = _totals(walker, n_barred, len(draw))
+    n_free = n_positions - all_barred
+    rank = draw % np.maximum(n_free, 1)
+    free_before = start[first] - (_starts(n_barred)[:-1] - _starts(all_barred)[walker])
+    return rank + _totals(walker, n_barred * (free_before <= rank[walker]), len(draw)), n_free == 0
+
+
+def drawn_numbers(digests: pa.Array) -> np.ndarray:
     """The first 15 of each 32 hex digits."""
     words = np.frombuffer(bytes.fromhex("".join(digests.to_numpy(zero_copy_only=False))), ">u8")
     return (words[::2] >> 4).astype(np.int64)

@@ -13,18 +13,22 @@ Two row shapes pass between steps.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions import bitmaps
 from kinwalk.functions.draws import NODE_HOP, VIA_HOP, key_digest, pick, skip_barred
+from kinwalk.functions.list_shards import move_in_shard
 from kinwalk.functions.packed_lists import MOVES, PackedLists
 from kinwalk.operators import skew
 from kinwalk.operators.walk_index import EXIT, WalkIndex
 from kinwalk.sources.scratch import Staged, stage
 
 WALKER = ["node_id", "tree", "depth"]
+# Histories are first added up in this many bins of walkers, which each task can do for itself.
+_N_BINS = 1 << 14
 
 # Each visit to a node bars one of its parallel edges, while any is left. In the sorted `runs` a
 # node appears once per visit, at most `depth` times; the entries still to come say which edge.
@@ -82,6 +86,24 @@ def avoiding_step(
     return _land(_aim(whole, seed).unionByName(_aim_parts(parts, seed)), index)
 
 
+def sharded_step(
+    arrivals: DataFrame, index: WalkIndex, seed: int, longest_history: int | None = None, avoiding: bool = True
+) -> DataFrame:
+    """`avoiding_step`, or else `random_step`, on an index with `shards`: the same moves from two shuffles.
+
+    Only a walker whose history is too long for one row takes the joins with `members` and `targets`.
+    """
+    arrivals, crowded = _with_exit(arrivals, seed), None
+    if avoiding and (longest_history is None or longest_history > skew.GROUP_LIMIT) and _may_be_crowded(arrivals):
+        crowded = _crowded_walkers(arrivals)
+    if crowded is None:
+        return _move_in_shards(arrivals, index, seed, avoiding)
+
+    whole = _move_in_shards(arrivals.join(crowded, WALKER, "left_anti"), index, seed, avoiding)
+    parts = stage(_find_barred(_pool_in_parts(arrivals, crowded), index))
+    return whole.unionByName(_land(_aim_parts(parts, seed), index))
+
+
 def next_arrivals(moves: DataFrame) -> DataFrame:
     """Where the moves ended, without the walkers that stopped."""
     return moves.where("parent IS NOT NULL").selectExpr(
@@ -107,6 +129,21 @@ def _move_on_packed_lists(arrivals: DataFrame, index: WalkIndex, seed: int, avoi
     return drawn.mapInArrow(lambda batches: PackedLists(*lists.value).moves(batches, avoiding), MOVES)
 
 
+def _move_in_shards(arrivals: DataFrame, index: WalkIndex, seed: int, avoiding: bool) -> DataFrame:
+    """All who merge draw the same exit, so they need not meet before they reach the shard of their via."""
+    leaving = index.by_exit(arrivals.select(*WALKER, "exit", "node", "history"))
+    together = index.by_shard(leaving.join(index.exits, EXIT).drop("exit")).sortWithinPartitions(*WALKER, "piece")
+    drawn = together.selectExpr("* EXCEPT (shard, piece)", f"{key_digest(seed, NODE_HOP)} AS second_hop")
+    return drawn.mapInArrow(partial(move_in_shard, n_nodes=index.n_nodes, avoiding=avoiding), MOVES)
+
+
+def _may_be_crowded(arrivals: DataFrame) -> bool:
+    """False only if no walker has more visits than one row should hold. No walker is shuffled for this."""
+    at_most = f"sum(size(history) * if(array_min(history) < 0, {bitmaps.BLOCK}L, 1L)) AS n_visits"
+    bins = arrivals.groupBy(F.pmod(F.hash(*WALKER), F.lit(_N_BINS))).agg(F.expr(at_most))
+    return (bins.selectExpr("max(n_visits)").first()[0] or 0) > skew.GROUP_LIMIT
+
+
 def _crowded_walkers(arrivals: DataFrame) -> DataFrame | None:
     """The walkers whose history needs `n_parts` > 1 rows, or None if there is none."""
     sizes = arrivals.groupBy(*WALKER, "node", "exit").agg(

@@ -80,10 +80,13 @@ def walk_levels(
 
 def take_step(arrivals: DataFrame, index: WalkIndex, seed: int, depth: int) -> DataFrame:
     """The moves into `depth`: free at depth 1, self-avoiding after it."""
+    # A history holds each node at most once per depth.
+    longest_history = index.n_nodes * depth
+    if index.shards is not None:
+        return steps.sharded_step(arrivals, index, seed, longest_history, avoiding=depth > 1)
     if depth == 1:
         return steps.random_step(arrivals, index, seed)
-    # A history holds each node at most once per depth.
-    return steps.avoiding_step(arrivals, index, seed, longest_history=index.n_nodes * depth)
+    return steps.avoiding_step(arrivals, index, seed, longest_history)
 
 
 def stack(levels: Iterable[tuple[int, DataFrame]]) -> DataFrame:
@@ -131,7 +134,8 @@ def advance_roots(forest: Forest, graph: DataFrame, seed: int) -> DataFrame:
     visits = stage(root_visits(forest))
     with WalkIndex(graph) as index:
         longest = index.n_nodes * (forest.max_depth + 1)
-        moves = steps.avoiding_step(arrivals_of(visits, index), index, seed, longest)
+        step = steps.avoiding_step if index.shards is None else steps.sharded_step
+        moves = step(arrivals_of(visits, index), index, seed, longest)
         taken = stage(steps.recorded_steps(moves))
     taken = taken.selectExpr("tree", "depth - 1 AS depth", "child AS node", "via", "parent AS target")
     return visits.where("is_root").select(*TREE_NODE).join(taken, TREE_NODE, "left")

@@ -2,14 +2,19 @@
 
 A uniform pick is then a draw and an equi-join, whose cost does not depend on the degree of the
 vertex, and the walkers that cross a hub spread over all of its positions. The tables lie on shared
-storage, bucketed by the keys of those joins. Only walkers are ever shuffled, a lost executor loses
+storage, bucketed by the keys of those joins, which shuffle only the walkers. A lost executor loses
 nothing of the index, and a stored one serves any number of jobs.
+
+While the list of every via fits in a task, these lists are also packed into shards. A walker then merges, skips
+its history and lands in a single pass over its via's shard, in place of a grouping and two joins.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from contextlib import ExitStack, suppress
+from threading import Lock
 from typing import Self
 
 from pyspark import Broadcast
@@ -17,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinwalk.functions import bitmaps
+from kinwalk.functions.list_shards import PIECES, pack_pieces
 from kinwalk.functions.packed_lists import PackedLists
 from kinwalk.operators import skew
 from kinwalk.operators.graph import degrees
@@ -37,6 +43,9 @@ BROADCAST_BYTES = 32 << 20
 BYTES_PER_BUCKET = 64 << 20
 # A via's bitmap is cut into pages of about this many blocks at most.
 BLOCKS_PER_PAGE = 512
+BYTES_PER_SHARD = 16 << 20
+# A graph in which a via has more positions than this gets no shards.
+LONGEST_LIST = 4_000_000
 
 
 class WalkIndex:
@@ -49,13 +58,15 @@ class WalkIndex:
     - `exits`: (`node_id`, `exit`) -> `via_id`, `via`, `via_degree`
     - `members`: (`via_id`, `page`) -> a page of the bitmap of the via's nodes (see `functions.bitmaps`)
     - `targets`: (`via_id`, `pos`) -> `parent`, `parent_id`, `parent_degree`
+    - `shards`: the vias' lists (see `functions.list_shards`), or None if one of them is too long
 
-    A small graph has `packed` lists in place of the last three. Use the index in a `with` block,
-    which frees it at its end. Only `lasting_degrees` can be read after that.
+    A small graph has `packed` lists in place of the last four. `members` and `targets` are written when first used.
+    Use the index in a `with` block, which frees it at its end. Only `lasting_degrees` can be read after that.
     """
 
     path: str | None = None
     packed: Broadcast | None = None
+    shards: DataFrame | None = None
 
     def __init__(self, graph: DataFrame, repeats: str = BOTH_HOPS):
         spark, self._held = graph.sparkSession, ExitStack()
@@ -70,31 +81,56 @@ class WalkIndex:
             edges = _write_edges(placed.rows, folder)
             placed.discard()
             self._describe(edges, placed.measures)
-            self._open(folder, _write_lookups(edges, placed.measures, folder))
+            self._open(folder, _write_lookups(edges, placed.measures, folder, ["exits"]))
 
     @property
     def degrees(self) -> DataFrame:
         return self.nodes.selectExpr("node", "node_degree AS degree")
 
+    @property
+    def exits(self) -> DataFrame:
+        return self._lookup("exits")
+
+    @property
+    def members(self) -> DataFrame:
+        return self._lookup("members")
+
+    @property
+    def targets(self) -> DataFrame:
+        return self._lookup("targets")
+
+    def by_shard(self, walkers: DataFrame) -> DataFrame:
+        """One partition per shard, with its pieces and the walkers at its vias. Uses up their `via_degree`."""
+        lane = f"pmod(xxhash64(node_id, tree), {_n_lanes('via_degree', self._layout['shards'])})"
+        placed = walkers.selectExpr("* EXCEPT (via_degree)", _shard_of(lane, self._layout["shards"]))
+        both = placed.unionByName(self.shards, allowMissingColumns=True)
+        return both.repartitionById(self._layout["shards"]["n_shards"], "shard")
+
     def by_exit(self, walkers: DataFrame) -> DataFrame:
         """Partition rows so that their join with `exits` needs no further shuffle."""
-        return walkers.repartition(self._n_buckets, *EXIT)
+        return walkers.repartition(self._layout["n_buckets"], *EXIT)
 
     def n_pages(self, via_degree: str) -> str:
         """SQL for the number of pages that a via has in `members`."""
-        return _n_pages(via_degree, self.n_nodes, self._blocks_per_page)
+        return _n_pages(via_degree, self.n_nodes, self._layout["blocks_per_page"])
 
     def _describe(self, edges: DataFrame, measures: dict) -> None:
         self.edges, self.n_nodes, self.checksum = edges, measures["n_nodes"], measures["checksum"]
+        self._measures = measures
         self.nodes = edges.where("node_start = 0").selectExpr("node", "node_id", "node_total AS node_degree")
 
     def _open(self, folder: str, layout: dict) -> None:
-        spark = self.edges.sparkSession
-        self._n_buckets, self._blocks_per_page = layout["n_buckets"], layout["blocks_per_page"]
-        self.exits, self.members, self.targets = (
-            bucketed.read(spark, f"{folder}/{name}", layout[name]).hint(layout["join"])
-            for name in ("exits", "members", "targets")
-        )
+        self._folder, self._layout, self._lookups, self._lock = folder, layout, {}, Lock()
+        if "shards" in layout:
+            self.shards = self.edges.sparkSession.read.schema(PIECES).parquet(f"{folder}/shards")
+
+    def _lookup(self, name: str) -> DataFrame:
+        with self._lock:
+            if name not in self._lookups:
+                layout, path = self._layout, f"{self._folder}/{name}"
+                written = layout.get(name) or _write_lookup(name, self.edges, self._measures, layout, path)
+                self._lookups[name] = bucketed.read(self.edges.sparkSession, path, written).hint(layout["join"])
+            return self._lookups[name]
 
     def __enter__(self) -> Self:
         return self
@@ -127,7 +163,7 @@ def store_walk_index(graph: DataFrame, path: str, repeats: str = BOTH_HOPS) -> S
         with _place(graph, repeats) as placed:
             edges = _write_edges(placed.rows, f"{path}/{folder}")
         manifest = {"folder": folder, "repeats": repeats, "edges": edges.schema.toDDL(), **placed.measures}
-        manifest |= _write_lookups(edges, placed.measures, f"{path}/{folder}")
+        manifest |= _write_lookups(edges, placed.measures, f"{path}/{folder}", ["exits", "members", "targets"])
         with suppress(FileExistsError):
             files.write_marker(spark, f"{path}/{MANIFEST}", manifest)
         own_checksum = manifest["checksum"]
@@ -154,6 +190,8 @@ def _place(graph: DataFrame, repeats: str) -> Staged:
             placed,
             n_nodes="count_if(node_start = 0)",
             n_bytes="coalesce(sum(weight * (48 + octet_length(node) + octet_length(via))), 0)",
+            n_positions="coalesce(sum(length), 0)",
+            longest_list="coalesce(max(via_total), 0)",
             heaviest="coalesce(max(weight), 0)",
             checksum="string(coalesce(sum(cast(xxhash64(node, via) AS decimal(19, 0)) * weight), 0))",
         )
@@ -167,27 +205,61 @@ def _write_edges(placed: DataFrame, folder: str) -> DataFrame:
         return write_table(numbered.select(placed.columns), f"{folder}/edges")
 
 
-def _write_lookups(edges: DataFrame, measures: dict, folder: str) -> dict:
-    """Write the three tables, each bucketed by its first two columns, and return their layout."""
-    exits = skew.repeat_rows(edges, "weight", "copy", measures["heaviest"]).selectExpr(
-        "node_id", "node_start + copy AS exit", "via_id", "via", "via_total AS via_degree"
-    )
-    tables = {
-        "exits": exits,
-        "members": _member_pages(edges, _n_pages("via_total", measures["n_nodes"], BLOCKS_PER_PAGE)),
-        "targets": skew.repeat_rows(edges, "length", "copy", measures["heaviest"]).selectExpr(
-            "via_id", "via_start + copy AS pos", "node AS parent", "node_id AS parent_id", "node_total AS parent_degree"
-        ),
-    }
+def _write_lookups(edges: DataFrame, measures: dict, folder: str, names: list[str]) -> dict:
+    """Write these tables and, if the lists allow it, the shards. Returns their layout."""
     n_wanted = skew.task_count(edges, measures["n_bytes"], BYTES_PER_BUCKET)
     n_buckets = min(n_wanted, bucketed.most_buckets(edges.sparkSession))
+    # The keys are unique, so the buckets are even. If there are enough of them, each fits in a task's hash table.
+    join = "shuffle_hash" if n_buckets == n_wanted else "merge"
+    layout = {"n_buckets": n_buckets, "join": join, "blocks_per_page": BLOCKS_PER_PAGE}
 
     def write(name: str) -> tuple[str, dict]:
-        return name, bucketed.write(tables[name], tables[name].columns[:2], n_buckets, f"{folder}/{name}")
+        if name == "shards":
+            return name, _write_shards(edges, measures, f"{folder}/{name}")
+        return name, _write_lookup(name, edges, measures, layout, f"{folder}/{name}")
 
-    # The keys are unique, so the buckets are even. If there are enough of them, each fits in a task's hash table.
-    layout = {"n_buckets": n_buckets, "join": "shuffle_hash" if n_buckets == n_wanted else "merge"}
-    return layout | {"blocks_per_page": BLOCKS_PER_PAGE} | dict(run_side_by_side(edges.sparkSession, write, tables))
+    wanted = [*names, "shards"] if measures["longest_list"] <= LONGEST_LIST else names
+    return layout | dict(run_side_by_side(edges.sparkSession, write, wanted))
+
+
+def _write_lookup(name: str, edges: DataFrame, measures: dict, layout: dict, path: str) -> dict:
+    """Write `exits`, `members` or `targets`, bucketed by its first two columns."""
+    if name == "exits":
+        rows = skew.repeat_rows(edges, "weight", "copy", measures["heaviest"]).selectExpr(
+            "node_id", "node_start + copy AS exit", "via_id", "via", "via_total AS via_degree"
+        )
+    elif name == "members":
+        rows = _member_pages(edges, _n_pages("via_total", measures["n_nodes"], layout["blocks_per_page"]))
+    else:
+        rows = skew.repeat_rows(edges, "length", "copy", measures["heaviest"]).selectExpr(
+            "via_id", "via_start + copy AS pos", "node AS parent", "node_id AS parent_id", "node_total AS parent_degree"
+        )
+    return bucketed.write(rows, rows.columns[:2], layout["n_buckets"], path)
+
+
+def _write_shards(edges: DataFrame, measures: dict, path: str) -> dict:
+    """Hash the lists into shards. A hub's list is copied to several, its *lanes*, which share its walkers."""
+    n_shards = skew.task_count(edges, measures["n_bytes"], BYTES_PER_SHARD)
+    # Lanes follow the size of the cluster and not that of the graph, so the copies grow no faster than the edges.
+    n_shares = 4 * edges.sparkSession.sparkContext.defaultParallelism
+    layout = {"n_shards": n_shards, "lane_length": max(math.ceil(measures["n_positions"] / n_shares), skew.LEAST_SHARE)}
+    (
+        edges.selectExpr("*", f"explode(sequence(0L, {_n_lanes('via_total', layout)} - 1)) AS lane")
+        .selectExpr(_shard_of("lane", layout), "via_id", "node_id", "node", "node_total", "length")
+        .repartitionById(n_shards, "shard")
+        .sortWithinPartitions("via_id", "node_id")
+        .mapInArrow(pack_pieces, PIECES)
+        .write.parquet(path)
+    )
+    return layout
+
+
+def _n_lanes(via_degree: str, layout: dict) -> str:
+    return f"least(ceil({via_degree} / {layout['lane_length']}), {layout['n_shards']})"
+
+
+def _shard_of(lane: str, layout: dict) -> str:
+    return f"int(pmod(hash(via_id) + {lane}, {layout['n_shards']})) AS shard"
 
 
 def _member_pages(edges: DataFrame, n_pages: str) -> DataFrame:
