@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kinwalk.operators import forest, root_groups, skew, walk_index, wide_nodes
+from kinwalk.operators import forest, root_groups, skew, walk_index, wide_nodes, wide_scan
 from kinwalk.session import build_session
 from kinwalk.sources import keyed_table, scratch
 
@@ -77,6 +77,7 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(root_groups, "WIDEST_ROOT", 12)
     monkeypatch.setattr(root_groups, "MEETINGS_PER_BUCKET", 100)
     monkeypatch.setattr(root_groups, "LEAVES_COPIED_AT_ONCE", 20)
+    monkeypatch.setattr(wide_scan, "MEETINGS_PER_SOURCE", 0)
     monkeypatch.setattr(wide_nodes, "NARROW_NODE", 4)
     monkeypatch.setattr(wide_nodes, "SOURCES_PER_TILE", 12)
     monkeypatch.setattr(wide_nodes, "TARGETS_PER_TILE", 16)
