@@ -5,7 +5,8 @@ Only connectivity is wanted, so a group of copies is never expanded into its pai
 1. Documents with the same words are linked at once, and one of them stands for all.
 2. Each document is compared with the first document of each of its buckets. That joins most of a group.
 3. Where a bucket still holds several groups, the members outside its largest group are compared with
-   all the others.
+   all the others. Buckets with the same first document and largest group share their tiles, so a large
+   group travels a few times and not once per band.
 4. Where those members are many, as with pages that share a template, an exact filter on their rarest shingles
    picks the pairs instead. Every pair that shares a bucket is thus connected, examined or proved too far apart.
 
@@ -179,7 +180,7 @@ def _tiles_around_pivots(spokes: DataFrame, n_tasks: int) -> DataFrame:
         "doc_id AS label",
         "doc_id <> pivot AS asks",
         "doc_id = pivot AS central",
-        "-1L AS band",
+        "array(-1L) AS bands",
     )
 
 
@@ -190,7 +191,7 @@ def _remaining_tiles(
     labelled = stage(
         members.where("doc_id <> pivot AND n_members > 2")
         .join(leaders.toDF("doc_id", "leader"), "doc_id", "left")
-        .selectExpr("bucket", "doc_id", "n_shingles", "coalesce(leader, doc_id) AS label")
+        .selectExpr("bucket", "pivot", "doc_id", "n_shingles", "coalesce(leader, doc_id) AS label")
     )
     crowded = f"n_outsiders > {FEW_OUTSIDERS}"
     grids = Staged(_grids(labelled).coalesce(n_tasks), n_pairs=f"sum(if({crowded}, 1D * n_outsiders * n_members, 0))")
@@ -201,8 +202,8 @@ def _remaining_tiles(
             ends = "inline(array(struct(a, size_a), struct(b AS a, size_b AS size_a))) AS (doc_id, n_shingles)"
             spokes = stage(join.candidates().selectExpr("a AS pivot", ends).distinct())
             sparse = grids.rows.where(f"NOT {crowded}")
-            return [_tiles_across_groups(labelled, sparse), _tiles_around_pivots(spokes, n_tasks)]
-    return [_tiles_across_groups(labelled, grids.rows)]
+            return [_tiles_across_groups(labelled, sparse, n_tasks), _tiles_around_pivots(spokes, n_tasks)]
+    return [_tiles_across_groups(labelled, grids.rows, n_tasks)]
 
 
 def _shingle_rows(texts: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
@@ -220,37 +221,46 @@ def _shingle_rows(texts: DataFrame, likeness: Likeness, n_tasks: int) -> DataFra
 
 
 def _grids(labelled: DataFrame) -> DataFrame:
-    """For each bucket of several groups: the heaviest one, and the grid of tiles that sets the others against all."""
+    """For each bucket of several groups: the heaviest one, and how many of its members are outside that."""
     return (
         labelled.groupBy("bucket", "label")
         .agg(F.expr(f"sum({_WEIGHT}) AS weight"), F.expr("count(1) AS n"))
         .groupBy("bucket")
         .agg(
             F.expr("max(struct(weight, label, n)).label AS heaviest"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {TILE_WEIGHT}) AS n_down"),
-            F.expr(f"ceil(sum(weight) / {TILE_WEIGHT}) AS n_across"),
             F.expr("sum(n) - max(struct(weight, label, n)).n AS n_outsiders"),
             F.expr("sum(n) AS n_members"),
         )
-        .where("n_down > 0")
+        .where("n_outsiders > 0")
     )
 
 
-def _tiles_across_groups(labelled: DataFrame, grids: DataFrame) -> DataFrame:
-    """In each bucket of `grids`, the documents outside its heaviest group so far against all but the pivot."""
+def _tiles_across_groups(labelled: DataFrame, grids: DataFrame, n_tasks: int) -> DataFrame:
+    """In each bucket of `grids`, the documents outside its heaviest group so far against all but the pivot.
+
+    Buckets with the same pivot and heaviest group hold mostly the same documents. They form a *family* with one grid
+    of tiles, in which a document lists the `bands` of its buckets.
+    """
+    family, central = F.expr("concat_ws(' ', pivot, heaviest) AS family"), F.expr("label = heaviest AS central")
+    members = stage(
+        join_totals(labelled, grids, "bucket", "doc_id")
+        .groupBy(family, "doc_id", "n_shingles", "label", central)
+        .agg(F.expr(f"collect_set(bucket & {(1 << _BAND_BITS) - 1}) AS bands"))
+        .coalesce(n_tasks)
+    )
+    families = members.groupBy("family").agg(
+        F.expr(f"ceil(sum(if(central, 0, {_WEIGHT})) / {TILE_WEIGHT}) AS n_down"),
+        F.expr(f"ceil(sum({_WEIGHT}) / {TILE_WEIGHT}) AS n_across"),
+        F.expr("count(1) AS n_members"),
+    )
     places = """concat(
         transform(sequence(0L, n_down - 1), down ->
             named_struct('down', down, 'across', pmod(xxhash64(doc_id), n_across), 'asks', false)),
-        transform(if(label = heaviest, array(), sequence(0L, n_across - 1)), across ->
+        transform(if(central, array(), sequence(0L, n_across - 1)), across ->
             named_struct('down', pmod(xxhash64(doc_id), n_down), 'across', across, 'asks', true)))"""
-    placed = join_totals(labelled, grids, "bucket", "doc_id")
+    placed = join_totals(members, families.coalesce(n_tasks), "family", "doc_id")
     return placed.selectExpr("*", f"inline({places})").selectExpr(
-        "concat_ws(' ', bucket, down, across) AS tile",
-        "doc_id",
-        "label",
-        "asks",
-        "label = heaviest AS central",
-        f"bucket & {(1 << _BAND_BITS) - 1} AS band",
+        "concat_ws(' ', family, down, across) AS tile", "doc_id", "label", "asks", "central", "bands"
     )
 
 
@@ -310,28 +320,33 @@ def _sketch(likeness: Likeness, batch: pa.RecordBatch) -> batches.Columns:
 def _screen(likeness: Likeness, batch: pa.RecordBatch, offsets: np.ndarray) -> batches.Columns:
     """Keep the rows of each tile that are in a plausible pair; those that ask list their partners."""
     registers = batches.bytes_of(batch["registers"])[0].view(REGISTER).reshape(batch.num_rows, -1)
-    asks, central, label, band, size = (
-        batch[name].to_numpy(zero_copy_only=False) for name in ("asks", "central", "label", "band", "n_shingles")
+    asks, central, label, size = (
+        batch[name].to_numpy(zero_copy_only=False) for name in ("asks", "central", "label", "n_shingles")
     )
     width, n_bands = likeness.band_width, likeness.n_bands
     least = likeness.sketch.least_estimate(likeness.threshold)
 
-    def plausible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    def plausible(a: np.ndarray, b: np.ndarray, band: np.ndarray) -> np.ndarray:
         # A pair is taken up once: from one of its two sides, and in the first band that it shares.
         once = central[b] | (label[b] < label[a])
-        a, b = a[once], b[once]
+        a, b, band = a[once], b[once], band[once]
         shared = (registers[a] == registers[b])[:, : n_bands * width].reshape(-1, n_bands, width).all(axis=2)
-        once = (band[a] < 0) | (shared.argmax(axis=1) == band[a])
+        once = (band < 0) | (shared.argmax(axis=1) == band)
         a, b = a[once], b[once]
         return np.stack([a, b])[:, likeness.sketch.jaccard(registers[a], registers[b], size[a], size[b]) >= least]
 
-    asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
-    tile, bounds = batches.owners_of(offsets)[asking], np.searchsorted(asked, offsets)
-    firsts, counts = bounds[tile], np.diff(bounds)[tile]
+    # A row has an entry for each of its bands, and meets only the entries of the same tile and band.
+    row, band = pc.list_parent_indices(batch["bands"]).to_numpy(), batch["bands"].flatten().to_numpy()
+    bucket = batches.owners_of(offsets)[row].astype(np.int64) * (n_bands + 1) + band
+    asking, asked = np.flatnonzero(asks[row]), np.flatnonzero(~asks[row])
+    asked = asked[np.argsort(bucket[asked], kind="stable")]
+    firsts = np.searchsorted(bucket[asked], bucket[asking])
+    counts = np.searchsorted(bucket[asked], bucket[asking], "right") - firsts
     found = [np.empty((2, 0), np.int64)]
     for block in batches.blocks_of(counts, _PAIRS_AT_ONCE):
         a, b = batches.ranges(firsts[block], counts[block])
-        found.append(plausible(asking[block][a], asked[b]))
+        entries = asking[block][a]
+        found.append(plausible(row[entries], row[asked[b]], band[entries]))
     a, b = np.concatenate(found, axis=1)
 
     rows = batches.distinct(np.concatenate([a, b]))

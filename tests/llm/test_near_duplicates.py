@@ -117,6 +117,21 @@ def test_pages_of_one_template_are_grouped_without_comparing_them_all(spark, mon
     assert len(counts) == 1 and counts[0] < len(pages)
 
 
+def test_a_large_group_is_not_copied_for_each_band_that_holds_an_outsider(spark, monkeypatch):
+    counts, remaining_tiles = [], near_duplicates._remaining_tiles
+
+    def counted(*arguments):
+        parts = remaining_tiles(*arguments)
+        counts.extend(part.count() for part in parts)
+        return parts
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    # The last twelve stay just below the threshold, and between them share most of the group's buckets.
+    rows = [(at, edited(prose("group", 200, 10**6), 1 if at < 300 else 13, at)) for at in range(312)]
+    assert_rows(near_duplicate_groups(documents(spark, rows), Likeness(2)), brute_force(rows, 2))
+    assert 0 < sum(counts) < 4 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, edited(text, 1, 1)), (3, text), (8, text), (4, prose(2, 200)), *ODD_ROWS]
