@@ -11,6 +11,7 @@ Only connectivity is wanted, so a group of copies is never expanded into its pai
    picks the pairs instead. Every pair that shares a bucket is thus connected, examined or proved too far apart.
 
 Steps 2 to 4 run in tiles of bounded size, twice each: on sketches, and then on the texts of plausible pairs.
+A document may have several texts. Each is named by its hash, `version`, so that a place in a tile fetches just one.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ _PAIRS_AT_ONCE = 16_384
 _DOCUMENTS_PER_TASK = 5_000
 # The low bits of a bucket's number hold its band.
 _BAND_BITS = 10
+_TEXT = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -109,19 +111,24 @@ def drop_near_duplicates(
 
 
 def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    schema = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
+    schema = "doc_id bigint, version bigint, n_shingles bigint, digest binary, registers binary"
+    texts = texts.withColumn("version", F.xxhash64("text"))
     sketched = Staged(batches.map_slices(texts, partial(_sketch, likeness), schema))
     # More tasks than this would spend their time on starting workers and writing tiny files.
     n_tasks = task_count(texts, sketched.count, _DOCUMENTS_PER_TASK)
     linkable = sketched.rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = stage(
         linkable.groupBy("digest", "n_shingles", "registers")
-        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(1) AS n_members"))
+        .agg(
+            F.expr("min(doc_id) AS doc_id"),
+            F.expr("min_by(version, doc_id) AS version"),
+            F.expr("count(1) AS n_members"),
+        )
         .coalesce(n_tasks)
     )
     copied = originals.where("n_members > 1").selectExpr("digest", "doc_id AS a", "n_members")
     copies = join_totals(linkable.selectExpr("digest", "doc_id AS b"), copied, "digest", "b").select("a", "b")
-    near = _near_links(originals.select("doc_id", "n_shingles", "registers"), texts, likeness, n_tasks)
+    near = _near_links(originals.select(*_TEXT, "n_shingles", "registers"), texts, likeness, n_tasks)
 
     leaders = connected_components(copies.union(near)).toDF("doc_id", "leader")
     firsts = leaders.groupBy("leader").agg(F.expr("min(doc_id) AS first_id"), F.expr("count(1) AS n_members"))
@@ -135,16 +142,16 @@ def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _near_links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
     """Confirmed links `(a, b)`, enough of them to connect what all confirmed candidate pairs would."""
     members = _shared_buckets(sketches, likeness, n_tasks)
-    spokes = Staged(members.select("pivot", "doc_id", "n_shingles").distinct().coalesce(n_tasks))
-    suspects = spokes.lookup().select("doc_id")
-    sketches = Staged(sketches.join(suspects, "doc_id", "left_semi")).lookup()
-    texts = stage(texts.join(suspects, "doc_id", "left_semi").distinct().coalesce(n_tasks))
+    spokes = Staged(members.select("pivot", *_TEXT, "n_shingles").distinct().coalesce(n_tasks))
+    suspects = spokes.lookup().select(_TEXT)
+    sketches = Staged(sketches.join(suspects, _TEXT, "left_semi")).lookup()
+    texts = stage(texts.join(suspects, _TEXT, "left_semi").distinct().coalesce(n_tasks))
 
     def confirm(tiles: DataFrame) -> DataFrame:
-        schema = "tile string, doc_id bigint, label bigint, partners array<bigint>"
-        with_sketches = tiles.join(sketches, "doc_id")
+        schema = "tile string, doc_id bigint, version bigint, label bigint, partners array<bigint>"
+        with_sketches = tiles.join(sketches, _TEXT)
         plausible = batches.map_groups(with_sketches, "tile", partial(_screen, likeness), schema, n_tasks)
-        with_texts = plausible.join(texts, "doc_id").withColumn("text", F.expr("binary(text)"))
+        with_texts = plausible.join(texts, _TEXT).withColumn("text", F.expr("binary(text)"))
         return batches.map_groups(with_texts, "tile", partial(_verify, likeness), "a bigint, b bigint", n_tasks)
 
     stars = stage(confirm(_tiles_around_pivots(spokes.rows, n_tasks)))
@@ -153,11 +160,11 @@ def _near_links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, n_tas
 
 
 def _shared_buckets(sketches: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
-    """`(bucket, doc_id, n_shingles, pivot, n_members)` for the buckets of several ids; `pivot` is the first."""
+    """`(bucket, doc_id, version, n_shingles, pivot, n_members)` for buckets of several ids; `pivot` is the first."""
     n_bytes = likeness.band_width * REGISTER.itemsize
     entries = sketches.selectExpr("*", f"explode(sequence(0, {likeness.n_bands - 1})) AS band").selectExpr(
         f"shiftleft(xxhash64(substring(registers, band * {n_bytes} + 1, {n_bytes})), {_BAND_BITS}) | band AS bucket",
-        "doc_id",
+        *_TEXT,
         "n_shingles",
     )
     buckets = entries.groupBy("bucket").agg(
@@ -176,7 +183,7 @@ def _tiles_around_pivots(spokes: DataFrame, n_tasks: int) -> DataFrame:
     placed = join_totals(spokes, grids.coalesce(n_tasks), "pivot", "doc_id").selectExpr("*", down)
     return placed.selectExpr(
         "concat_ws(' ', pivot, down) AS tile",
-        "doc_id",
+        *_TEXT,
         "doc_id AS label",
         "doc_id <> pivot AS asks",
         "doc_id = pivot AS central",
@@ -191,15 +198,15 @@ def _remaining_tiles(
     labelled = stage(
         members.where("doc_id <> pivot AND n_members > 2")
         .join(leaders.toDF("doc_id", "leader"), "doc_id", "left")
-        .selectExpr("bucket", "pivot", "doc_id", "n_shingles", "coalesce(leader, doc_id) AS label")
+        .selectExpr("bucket", "pivot", *_TEXT, "n_shingles", "coalesce(leader, doc_id) AS label")
     )
     crowded = f"n_outsiders > {FEW_OUTSIDERS}"
     grids = Staged(_grids(labelled).coalesce(n_tasks), n_pairs=f"sum(if({crowded}, 1D * n_outsiders * n_members, 0))")
     if grids.measures["n_pairs"]:
-        crowd = join_totals(labelled, grids.rows.where(crowded), "bucket", "doc_id").select("doc_id", "label")
-        join = PrefixJoin(_shingle_rows(texts.join(crowd.distinct(), "doc_id"), likeness, n_tasks), likeness.threshold)
+        crowd = join_totals(labelled, grids.rows.where(crowded), "bucket", "doc_id").select(*_TEXT, "label")
+        join = PrefixJoin(_shingle_rows(texts.join(crowd.distinct(), _TEXT), likeness, n_tasks), likeness.threshold)
         if join.n_rows < grids.measures["n_pairs"]:
-            ends = "inline(array(struct(a, size_a), struct(b AS a, size_b AS size_a))) AS (doc_id, n_shingles)"
+            ends = "stack(2, a, version_a, size_a, b, version_b, size_b) AS (doc_id, version, n_shingles)"
             spokes = stage(join.candidates().selectExpr("a AS pivot", ends).distinct())
             sparse = grids.rows.where(f"NOT {crowded}")
             return [_tiles_across_groups(labelled, sparse, n_tasks), _tiles_around_pivots(spokes, n_tasks)]
@@ -207,14 +214,14 @@ def _remaining_tiles(
 
 
 def _shingle_rows(texts: DataFrame, likeness: Likeness, n_tasks: int) -> DataFrame:
-    """The sets of `texts(doc_id, text, label)` in the form that `PrefixJoin` takes."""
+    """The sets of `texts(doc_id, version, text, label)` in the form that `PrefixJoin` takes."""
 
     def listed(batch: pa.RecordBatch) -> batches.Columns:
         shingles, offsets = _hashed_sets(batches.split_words(batch["text"], batches.SPACES), likeness.shingle_words)
         lists = batches.lists_of(offsets, shingles.view(np.int64))
         return batch["doc_id"], batch["version"], batch["label"], np.diff(offsets), lists
 
-    versions = texts.repartition(n_tasks, "doc_id").withColumn("version", F.xxhash64("text"))
+    versions = texts.repartition(n_tasks, *_TEXT)
     schema = "doc_id bigint, version bigint, label bigint, size bigint, shingles array<bigint>"
     sets = stage(batches.map_slices(versions, listed, schema))
     return sets.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS element")
@@ -244,7 +251,7 @@ def _tiles_across_groups(labelled: DataFrame, grids: DataFrame, n_tasks: int) ->
     family, central = F.expr("concat_ws(' ', pivot, heaviest) AS family"), F.expr("label = heaviest AS central")
     members = stage(
         join_totals(labelled, grids, "bucket", "doc_id")
-        .groupBy(family, "doc_id", "n_shingles", "label", central)
+        .groupBy(family, *_TEXT, "n_shingles", "label", central)
         .agg(F.expr(f"collect_set(bucket & {(1 << _BAND_BITS) - 1}) AS bands"))
         .coalesce(n_tasks)
     )
@@ -260,7 +267,7 @@ def _tiles_across_groups(labelled: DataFrame, grids: DataFrame, n_tasks: int) ->
             named_struct('down', pmod(xxhash64(doc_id), n_down), 'across', across, 'asks', true)))"""
     placed = join_totals(members, families.coalesce(n_tasks), "family", "doc_id")
     return placed.selectExpr("*", f"inline({places})").selectExpr(
-        "concat_ws(' ', family, down, across) AS tile", "doc_id", "label", "asks", "central", "bands"
+        "concat_ws(' ', family, down, across) AS tile", *_TEXT, "label", "asks", "central", "bands"
     )
 
 
@@ -314,7 +321,7 @@ def _sketch(likeness: Likeness, batch: pa.RecordBatch) -> batches.Columns:
     registers = likeness.sketch.registers(shingles, batches.owners_of(offsets), batch.num_rows)
     spelled = pc.binary_join(batches.lists_of(words.offsets, words.values), " ").cast(pa.binary())
     digests = [hashlib.sha256(text).digest()[:16] for text in spelled.to_pylist()]
-    return batch["doc_id"], np.diff(offsets), digests, [row.tobytes() for row in registers]
+    return batch["doc_id"], batch["version"], np.diff(offsets), digests, [row.tobytes() for row in registers]
 
 
 def _screen(likeness: Likeness, batch: pa.RecordBatch, offsets: np.ndarray) -> batches.Columns:
@@ -351,7 +358,7 @@ def _screen(likeness: Likeness, batch: pa.RecordBatch, offsets: np.ndarray) -> b
 
     rows = batches.distinct(np.concatenate([a, b]))
     partners = batches.lists_of(np.append(np.searchsorted(a, rows), len(a)), batch["doc_id"].take(b))
-    return *(batch[name].take(rows) for name in ("tile", "doc_id", "label")), partners
+    return *(batch[name].take(rows) for name in ("tile", *_TEXT, "label")), partners
 
 
 def _verify(likeness: Likeness, batch: pa.RecordBatch, offsets: np.ndarray) -> batches.Columns:

@@ -44,7 +44,7 @@ class PrefixJoin:
         self.n_rows = self._pairing.n_pairs
 
     def candidates(self) -> DataFrame:
-        """`(a, size_a, b, size_b)`: the ids and sizes of the smaller and the larger set."""
+        """`(a, version_a, size_a, b, version_b, size_b)`: the names and sizes of the smaller and the larger set."""
         in_reach = self._in_prefix("least(n_after_a, n_after)", "size_a + size")
         return (
             self._pairing.rows()
@@ -52,7 +52,7 @@ class PrefixJoin:
             .groupBy("a", "version_a", "size_a", "doc_id", "version", "size")
             .agg(F.expr("count(1) AS n_matches"))
             .where(f"n_matches >= {MATCHES} OR {self._enough('n_matches', 'size_a + size')}")
-            .selectExpr("a", "size_a", "doc_id AS b", "size AS size_b")
+            .selectExpr("a", "version_a", "size_a", "doc_id AS b", "version AS version_b", "size AS size_b")
         )
 
     def _enough(self, n_common: str, both_sizes: str) -> str:

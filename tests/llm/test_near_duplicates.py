@@ -132,6 +132,19 @@ def test_a_large_group_is_not_copied_for_each_band_that_holds_an_outsider(spark,
     assert 0 < sum(counts) < 4 * len(rows)
 
 
+def test_the_texts_of_one_id_do_not_multiply_each_other(spark, monkeypatch):
+    counts, map_groups = [], near_duplicates.batches.map_groups
+
+    def counted(tiles, *arguments):
+        counts.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates.batches, "map_groups", counted)
+    rows = [(at, f"{prose(version, 300, 10**6)} end{at}") for at in range(2) for version in range(6)]
+    assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows, 5))
+    assert max(counts) == len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, edited(text, 1, 1)), (3, text), (8, text), (4, prose(2, 200)), *ODD_ROWS]
