@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from kinwalk.operators import forest as forests
 from kinwalk.operators.forest import Forest
+from kinwalk.operators.walk import root_visits
 from tests import brute_force
 from tests.brute_force import LINKS
+from tests.compare import assert_rows, rows_of
 
 WALKED = [*brute_force.links_of(brute_force.walk(brute_force.skewed_graph(14), 3, 3)), (0, 2, "stray", "far")]
 
@@ -18,3 +20,11 @@ def test_narrowing_keeps_only_the_links_above_the_chosen_leaves(spark, monkeypat
     narrowed = forest.only(chosen)
     assert sorted(narrowed.paths.collect()) == sorted(expected)
     assert narrowed.links.count() == sum(len(row.path) for row in expected) > 0
+
+
+def test_the_visits_of_roots_are_found_without_a_path_from_every_link(spark, monkeypatch):
+    forest = Forest(spark.createDataFrame(WALKED, LINKS), 3, 3)
+    expected = rows_of(root_visits(forest))
+    monkeypatch.setattr(forests, "DOUBLING_BYTES", -1)
+    monkeypatch.delattr(Forest, "climb")
+    assert_rows(root_visits(forest), expected)

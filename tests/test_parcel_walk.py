@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from kinwalk.operators import parcel_walk, skew, steps, walk_index
-from kinwalk.operators.walk import WalkSettings, grow_forest, stack, walk_levels
+from kinwalk.operators.forest import Forest
+from kinwalk.operators.walk import WalkSettings, arrivals_of, grow_forest, root_visits, stack, walk_levels
 from kinwalk.operators.walk_index import FIRST_HOP, WalkIndex
 from tests import brute_force
-from tests.brute_force import GRAPH
+from tests.brute_force import GRAPH, LINKS
 from tests.compare import assert_rows, rows_of
 
 EDGES = brute_force.skewed_graph(12) + [("音乐", "hub"), ("", "hub"), ("", "")] * 2
@@ -43,3 +44,13 @@ def test_walkers_in_parcels_halt_where_those_in_rows_do(spark, monkeypatch):
     monkeypatch.setattr(walk_index, "BROADCAST_BYTES", 0)
     assert sorted(walked(), key=repr) == sorted(as_rows, key=repr)
     assert {tree for tree, depth, *_ in as_rows if depth > 1} == {0, 1, 2}
+
+
+def test_a_resumed_walk_goes_on_in_parcels(spark, monkeypatch, staged):
+    monkeypatch.setattr(walk_index, "BROADCAST_BYTES", 0)
+    expected = brute_force.walk(EDGES, 5, 3)
+    links = spark.createDataFrame(brute_force.links_of(expected), LINKS).where("depth <= 2")
+    with WalkIndex(spark.createDataFrame(EDGES, GRAPH)) as index:
+        walkers = arrivals_of(root_visits(Forest(links, 5, 2)).where("depth = 2"), index)
+        assert_rows(stack(walk_levels(walkers, index, 42, range(3, 4))), [step for step in expected if step[1] == 3])
+    assert not [table for table in staged if "history" in table.rows.columns]
