@@ -13,6 +13,7 @@ ship_with_tasks(__name__)
 
 # The columns that follow `src`. `n_met` counts the partners before the cut to the best k.
 PARTNER_COLUMNS = "n_met bigint, partners array<struct<dst string, weight {}, score double, trees_met int>>"
+DEPTHS_COLUMN = "depths array<array<int>>"
 
 
 def weight_column(weights: np.ndarray) -> pa.Array:
@@ -23,12 +24,21 @@ def weight_column(weights: np.ndarray) -> pa.Array:
 class BucketScorer:
     """Gives each source of a bucket its `k` best partners in rank order, or all of them for None.
 
-    `credits[depth, height]` is what a meeting is worth, and a score is a weight over `divisor`.
+    `credits[depth, height]` is what a meeting is worth, and a score is a weight over `divisor`. `with_depths` adds
+    a column that lists, for each partner, the depths of its meetings with the source.
     """
 
-    def __init__(self, credits: np.ndarray, divisor: float, with_self: bool, k: int | None, min_weight: int):
+    def __init__(
+        self,
+        credits: np.ndarray,
+        divisor: float,
+        with_self: bool,
+        k: int | None,
+        min_weight: int,
+        with_depths: bool = False,
+    ):
         self._credits, self._divisor, self._with_self = credits, divisor, with_self
-        self._k, self._min_weight = k, min_weight
+        self._k, self._min_weight, self._with_depths = k, min_weight, with_depths
 
     def score_leaves(self, rows: pa.Table) -> pa.Table:
         """The sources are the leaves whose entry in `buckets` names this bucket."""
@@ -51,7 +61,7 @@ class BucketScorer:
         return self._score(roots, places, owners.indices.to_numpy().astype(np.int64), owners.dictionary)
 
     def _score(self, roots: _Roots, places: np.ndarray, owners: np.ndarray, owner_names: pa.Array) -> pa.Table:
-        src, dst, weights, trees_met = self._add_up(roots, places, owners)
+        src, dst, weights, trees_met, starts, kinds = self._add_up(roots, places, owners)
         sources = np.unique(owners)
         firsts = np.searchsorted(src, sources)
         n_met = np.diff(firsts, append=len(src))
@@ -69,10 +79,19 @@ class BucketScorer:
             ["dst", "weight", "score", "trees_met"],
         )
         lists = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), partners)
-        return pa.table({"src": owner_names.take(sources), "n_met": n_met, "partners": lists})
+        columns = {"src": owner_names.take(sources), "n_met": n_met, "partners": lists}
+        if self._with_depths:
+            pair, meeting = _runs(trees_met[chosen])
+            depths = (kinds[starts[chosen][pair] + meeting] // len(self._credits)).astype(np.int32)
+            by_pair = pa.ListArray.from_arrays(np.append(0, trees_met[chosen].cumsum()).astype(np.int32), depths)
+            columns["depths"] = pa.ListArray.from_arrays(lists.offsets, by_pair)
+        return pa.table(columns)
 
     def _add_up(self, roots: _Roots, places: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Source, partner, weight and number of meetings of each pair, in order of the two ids."""
+        """Source, partner, weight and number of meetings of each pair, in order of the two ids.
+
+        Then where each pair's meetings start, and the cell of `credits` of every meeting.
+        """
         # A meeting is packed into one number, (source, partner, depth, height), so one sort groups
         # the pairs. A meeting at depth 0 sorts first, and marks a source's own leaf as no partner.
         n_names, n_kinds, n_heights = len(roots.names), self._credits.size, len(self._credits)
@@ -90,7 +109,7 @@ class BucketScorer:
         weights = np.add.reduceat(self._credits.ravel()[kinds], starts)
         n_meetings = np.diff(starts, append=len(pairs)).astype(np.int32)
         kept = (kinds[starts] >= n_heights) & (weights >= self._min_weight)
-        return *np.divmod(pairs[starts[kept]], n_names), weights[kept], n_meetings[kept]
+        return *np.divmod(pairs[starts[kept]], n_names), weights[kept], n_meetings[kept], starts[kept], kinds
 
 
 class _Roots:

@@ -39,15 +39,28 @@ def explain_neighbors(forest: Forest, sets: DataFrame, k: int = 10) -> DataFrame
 def score_standard_errors(forest: Forest, k: int = 10) -> DataFrame:
     """The top-k rows with `std_error`, the standard error of the score over trees (null for one)."""
     weights, n = weights_for(forest), forest.n_trees
-    listed = stage(top_k_similar(forest, k).drop("weight"))
-    values = meetings_of_pairs(forest, listed).selectExpr(
-        *listed.columns, f"{weights.raw(weights.credit('depth', 'height'))} AS value"
-    )
+    listed, meetings = _listed_meetings(forest, k)
+    credit = weights.lookup(weights.by_depth, "depth - 1")
+    values = meetings.selectExpr(*listed.columns, f"{weights.raw(credit)} AS value")
     all_agree = f"count(1) = {n} AND min(value) = max(value)"
     spread = f"if({all_agree}, 0D, sum(value * value) - {n} * score * score)"
     return values.groupBy(*listed.columns).agg(F.expr(f"sqrt(try_divide({spread}, {n * (n - 1)})) AS std_error"))
 
 
+def _listed_meetings(forest: Forest, k: int) -> tuple[DataFrame, DataFrame]:
+    """The top-k rows, and each again with the `depth` of every meeting of its pair.
+
+    The ranking has seen most of these meetings. Only for the other pairs are paths fetched and compared.
+    """
+    ranked = Staged(top_k_similar(forest, k, with_depths=True).drop("weight"), n_unseen="count_if(depths IS NULL)")
+    listed = ranked.rows.drop("depths")
+    meetings = ranked.rows.selectExpr(*listed.columns, "explode(depths) AS depth")
+    if ranked.measures["n_unseen"]:
+        compared = meetings_of_pairs(forest, ranked.rows.where("depths IS NULL").drop("depths"))
+        meetings = meetings.union(compared.select(meetings.columns))
+    return listed, meetings
+
+
 def list_stability(forest: Forest, k: int = 10) -> DataFrame:
     """Per leaf, how its lists from the even and the odd trees compare.
 

@@ -25,6 +25,7 @@ def top_k_similar(
     targets: DataFrame | None = None,
     tolerance: float = 0.0,
     keep_empty: bool = False,
+    with_depths: bool = False,
 ) -> DataFrame:
     """`(src, rank, dst, score, weight)`: the `k` best leaves that each leaf meets.
 
@@ -34,11 +35,16 @@ def top_k_similar(
 
     With a `tolerance`, each entry may fall short of the exact list's by that share, which ends the search
     below wide roots sooner (see `WideSearch`). Narrow roots are scanned whole, and listed scores are true, either way.
+
+    `with_depths` adds `depths`, with an entry for each tree in which the pair meets. It is null where the source
+    did not scan its roots, and so never saw single meetings.
     """
-    ranked = best_partners(forest, k, scoring, sources, targets, tolerance)
+    ranked = best_partners(forest, k, scoring, sources, targets, tolerance, with_depths)
     unnest = "posexplode_outer" if keep_empty else "posexplode"
-    return ranked.selectExpr("src", f"{unnest}(partners) AS (before, partner)").selectExpr(
-        "src", "before + 1 AS rank", "partner.dst", "partner.score", "partner.weight"
+    depths = "get(depths, before)" if "depths" in ranked.columns else "cast(NULL AS array<int>)"
+    further = [f"{depths} AS depths"] * with_depths
+    return ranked.selectExpr("*", f"{unnest}(partners) AS (before, partner)").selectExpr(
+        "src", "before + 1 AS rank", "partner.dst", "partner.score", "partner.weight", *further
     )
 
 
@@ -61,6 +67,7 @@ def best_partners(
     sources: DataFrame | None = None,
     targets: DataFrame | None = None,
     tolerance: float = 0.0,
+    with_depths: bool = False,
 ) -> DataFrame:
     """One row `(src, n_met, partners)` per leaf, with its ranked `(dst, weight, score)` entries.
 
@@ -76,7 +83,7 @@ def best_partners(
         return lists.selectExpr("src", "bigint(NULL) AS n_met", "partners")
     forest = forest.around(sources)
     groups = RootGroups(forest, sources, targets)
-    ranked = groups.partners(weights, k)
+    ranked = groups.partners(weights, k, with_depths=with_depths)
     if groups.crowded is None:
         return ranked
     others = None if tolerance else scan_partners(forest, weights, k, groups, targets)

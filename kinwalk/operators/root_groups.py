@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions import parcels
-from kinwalk.functions.leaf_runs import PARTNER_COLUMNS, BucketScorer
+from kinwalk.functions.leaf_runs import DEPTHS_COLUMN, PARTNER_COLUMNS, BucketScorer
 from kinwalk.functions.parcel_paths import copy_roots
 from kinwalk.functions.paths import shared_prefix
 from kinwalk.functions.weights import CAPACITY, Weights
@@ -68,21 +68,26 @@ class RootGroups:
         self._n_meetings, self._max_depth = n_meetings or 0, forest.max_depth
         self._widest, self._n_members = min(widest or 0, WIDEST_ROOT), n_members or 0
 
-    def partners(self, weights: Weights, k: int | None = None, min_weight: int = 0) -> DataFrame:
+    def partners(
+        self, weights: Weights, k: int | None = None, min_weight: int = 0, with_depths: bool = False
+    ) -> DataFrame:
         """One row per source: `src`, `n_met` and its `partners`, each `(dst, weight, score, trees_met)`.
 
         With `k`, these are the best `k` by weight and then id; without, all of `min_weight` or more.
+        `with_depths` adds the `depths` of the meetings with each partner.
         Spark underestimates the size of this result, so stage it or ask for a merge before a join.
         """
         n_tasks, n_buckets = self._layout(self._n_meetings)
-        bucket, scorer = f"if(is_source, pmod(hash(leaf), {n_buckets}), -1)", self._scorer(weights, k, min_weight)
+        bucket = f"if(is_source, pmod(hash(leaf), {n_buckets}), -1)"
+        scorer, further = self._scorer(weights, k, min_weight, with_depths), [DEPTHS_COLUMN] * with_depths
         if self._n_members > skew.GROUP_LIMIT:
-            return _score_buckets(self._copies_in_parcels(bucket), n_tasks, scorer.score_parcels, "string", weights)
+            copies = self._copies_in_parcels(bucket)
+            return _score_buckets(copies, n_tasks, scorer.score_parcels, "string", weights, *further)
         roots = self._packed(bucket).selectExpr("*", "array_remove(array_distinct(buckets), -1) AS wanted_in")
         if self._widest * min(self._widest, n_buckets) > LEAVES_COPIED_AT_ONCE:
             roots = share_copying(roots, n_tasks)
         copies = roots.selectExpr("* EXCEPT (root, tree, wanted_in)", "explode(wanted_in) AS bucket")
-        return _score_buckets(copies, n_tasks, scorer.score_leaves, "string", weights)
+        return _score_buckets(copies, n_tasks, scorer.score_leaves, "string", weights, *further)
 
     def bag_partners(self, bags: DataFrame, weights: Weights, k: int) -> tuple[DataFrame, DataFrame | None]:
         """Like `partners` for owners of several leaves, given as distinct rows `(owner, leaf)`.
@@ -155,10 +160,11 @@ class RootGroups:
             .selectExpr("int(address) AS bucket", "parcel")
         )
 
-    def _scorer(self, weights: Weights, k: int | None, min_weight: int) -> BucketScorer:
+    def _scorer(self, weights: Weights, k: int | None, min_weight: int, with_depths: bool = False) -> BucketScorer:
         depths = range(self._max_depth + 1)
         credits = [[weights.value(depth, height) if depth else 0 for height in depths] for depth in depths]
-        return BucketScorer(weights.array(credits), weights.divisor, weights.scoring.pairs_with_self, k, min_weight)
+        with_self = weights.scoring.pairs_with_self
+        return BucketScorer(weights.array(credits), weights.divisor, with_self, k, min_weight, with_depths)
 
 
 def share_copying(roots: DataFrame, n_tasks: int) -> DataFrame:
@@ -172,8 +178,10 @@ def share_copying(roots: DataFrame, n_tasks: int) -> DataFrame:
     )
 
 
-def _score_buckets(roots: DataFrame, n_tasks: int, score: Callable, source_type: str, weights: Weights) -> DataFrame:
-    schema = f"src {source_type}, {PARTNER_COLUMNS.format(weights.sql_type)}"
+def _score_buckets(
+    roots: DataFrame, n_tasks: int, score: Callable, source_type: str, weights: Weights, *further_columns: str
+) -> DataFrame:
+    schema = ", ".join([f"src {source_type}", PARTNER_COLUMNS.format(weights.sql_type), *further_columns])
     return roots.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(lambda rows: score(rows), schema)
 
 
