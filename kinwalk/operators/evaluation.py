@@ -21,9 +21,8 @@ from kinwalk.sources.scratch import Staged, stage
 
 def explain_neighbors(forest: Forest, sets: DataFrame, k: int = 10) -> DataFrame:
     """The evidence for each listed pair: `trees_met`, `min_depth` and today's `shared_tags`."""
-    listed = stage(top_k_similar(forest, k).select("src", "rank", "dst"))
+    listed, meetings = (rows.drop("score") for rows in _listed_meetings(forest, k))
     sets = stage(sets)
-    meetings = meetings_of_pairs(forest, listed).select(*listed.columns, "depth")
     tags = shared_tags(with_set_sizes(listed, sets), sets).select(*listed.columns, "tag")
     return (
         meetings.unionByName(tags, allowMissingColumns=True)

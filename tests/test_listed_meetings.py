@@ -28,3 +28,8 @@ def assert_needs_no_paths(monkeypatch, measure) -> None:
 
 def test_standard_errors_need_no_paths(forest, monkeypatch):
     assert_needs_no_paths(monkeypatch, lambda: evaluation.score_standard_errors(forest, 3))
+
+
+def test_explanations_need_no_paths(spark, forest, monkeypatch):
+    sets = spark.createDataFrame(brute_force.skewed_graph(15), "album string, tag string").distinct()
+    assert_needs_no_paths(monkeypatch, lambda: evaluation.explain_neighbors(forest, sets, 3))
