@@ -6,7 +6,7 @@ import pytest
 
 from kinwalk.operators import parcel_walk, skew, steps, walk_index
 from kinwalk.operators.forest import Forest
-from kinwalk.operators.walk import WalkSettings, arrivals_of, grow_forest, root_visits, stack, walk_levels
+from kinwalk.operators.walk import WalkSettings, arrivals_of, follow, grow_forest, root_visits, stack, walk_levels
 from kinwalk.operators.walk_index import FIRST_HOP, WalkIndex
 from tests import brute_force
 from tests.brute_force import GRAPH, LINKS
@@ -54,3 +54,17 @@ def test_a_resumed_walk_goes_on_in_parcels(spark, monkeypatch, staged):
         walkers = arrivals_of(root_visits(Forest(links, 5, 2)).where("depth = 2"), index)
         assert_rows(stack(walk_levels(walkers, index, 42, range(3, 4))), [step for step in expected if step[1] == 3])
     assert not [table for table in staged if "history" in table.rows.columns]
+
+
+@pytest.mark.parametrize("fit_in_parcels", [True, False])
+def test_only_the_steps_of_followed_walkers_are_recorded(spark, monkeypatch, staged, fit_in_parcels):
+    monkeypatch.setattr(walk_index, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(parcel_walk, "ARRAYS_AT_ONCE", int(fit_in_parcels))
+    followed = spark.createDataFrame([("",), ("音乐",)], "node string")
+    with WalkIndex(spark.createDataFrame(EDGES, GRAPH)) as index:
+        forest = follow(index.nodes, followed, index, 42, range(2, 6), 3)
+    n_recorded = sum(table.count for table in staged if "child" in table.rows.columns)
+    paths = brute_force.paths(brute_force.links_of(brute_force.walk(EDGES, 6, 3)))
+    expected = [(tree, leaf, paths[tree, leaf][1:]) for tree in range(2, 6) for leaf in ("", "音乐")]
+    assert_rows(forest.paths, expected)
+    assert (n_recorded <= 3 * len(expected)) == fit_in_parcels
