@@ -8,7 +8,7 @@ from kinwalk.operators.graph import orient
 from kinwalk.operators.walk import WalkSettings, advance_roots, build_forest
 from kinwalk.operators.walk_index import BOTH_HOPS, FIRST_HOP
 from kinwalk.queries import inputs
-from kinwalk.sources.forest_store import save_forest
+from kinwalk.sources.forest_store import StepWriter, save_forest
 from kinwalk.sources.scratch import new_folder
 
 # Not a seed that forests are built with, so a further step is independent of the stored ones.
@@ -43,6 +43,7 @@ def tag_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_and_store(edges: DataFrame, side: str, settings: WalkSettings, repeats: str) -> DataFrame:
-    forest = build_forest(orient(edges, side), settings, repeats)
     store = new_folder(edges.sparkSession, "forest")
-    return save_forest(forest, store, side, seed=settings.seed, repeats=repeats).steps
+    writer = StepWriter(store)
+    forest = build_forest(orient(edges, side), settings, repeats, writer)
+    return save_forest(forest, store, side, writer, seed=settings.seed, repeats=repeats).steps

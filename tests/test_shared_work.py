@@ -7,6 +7,7 @@ import pytest
 from kinwalk.operators import forest as forests
 from kinwalk.operators import walk
 from kinwalk.operators.forest import Forest
+from kinwalk.plans.similarity_job import run_to_tables
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
@@ -24,3 +25,10 @@ def test_a_walked_forest_is_sized_without_a_search_for_its_roots(forest, monkeyp
     expected = rows_of(forests.forest_sizes(forest.links))
     monkeypatch.delattr(forests, "tree_nodes")
     assert_rows(forests.forest_sizes(forest.links, walk.walked_roots(forest)), expected)
+
+
+def test_the_steps_of_a_release_are_written_once(spark, tmp_path, staged):
+    edges = spark.createDataFrame(EDGES, brute_force.EDGES)
+    released = run_to_tables(edges, str(tmp_path / "release"), "album", walk.WalkSettings(3, 3))
+    assert_rows(released.forest.steps, STEPS)
+    assert not [table for table in staged if table.rows.columns == released.forest.steps.columns]
