@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kinwalk.operators import forest as forests
-from kinwalk.operators import walk
+from kinwalk.operators import neighbors, walk
 from kinwalk.operators.forest import Forest
 from kinwalk.plans.similarity_job import run_to_tables
 from tests import brute_force
@@ -13,6 +13,7 @@ from tests.compare import assert_rows, rows_of
 
 EDGES = brute_force.skewed_graph(5, n_vias=30, n_edges=90)
 STEPS = brute_force.walk(EDGES, 3, 3)
+LISTS = brute_force.top_k(brute_force.scores(brute_force.links_of(STEPS)), 4)
 
 
 @pytest.fixture
@@ -32,3 +33,14 @@ def test_the_steps_of_a_release_are_written_once(spark, tmp_path, staged):
     released = run_to_tables(edges, str(tmp_path / "release"), "album", walk.WalkSettings(3, 3))
     assert_rows(released.forest.steps, STEPS)
     assert not [table for table in staged if table.rows.columns == released.forest.steps.columns]
+
+
+@pytest.mark.parametrize("share", [0.3, 0.8])
+def test_many_sources_of_a_large_forest_share_one_tracing(spark, forest, monkeypatch, staged, share):
+    monkeypatch.setattr(forests, "DOUBLING_BYTES", -1)
+    leaves = sorted({node for node, _ in EDGES})
+    asked = leaves[: int(share * len(leaves))]
+    sources = spark.createDataFrame([(node,) for node in [*asked, asked[0], None, "no leaf"]], "node string")
+    found = neighbors.top_k_similar(forest, 4, sources=sources).drop("weight")
+    assert_rows(found, brute_force.ranked_rows({src: LISTS[src] for src in asked if src in LISTS}))
+    assert sum("path" in table.rows.columns for table in staged) == 1
