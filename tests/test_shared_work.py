@@ -7,6 +7,7 @@ import pytest
 from kinwalk.operators import forest as forests
 from kinwalk.operators import neighbors, walk
 from kinwalk.operators.forest import Forest
+from kinwalk.plans.resumable import export_lists
 from kinwalk.plans.similarity_job import run_to_tables
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -44,3 +45,13 @@ def test_many_sources_of_a_large_forest_share_one_tracing(spark, forest, monkeyp
     found = neighbors.top_k_similar(forest, 4, sources=sources).drop("weight")
     assert_rows(found, brute_force.ranked_rows({src: LISTS[src] for src in asked if src in LISTS}))
     assert sum("path" in table.rows.columns for table in staged) == 1
+
+
+def test_a_kept_ranking_serves_both_text_lists_and_rows(spark, forest, tmp_path, monkeypatch):
+    neighbors.keep_ranking(forest, 4)
+    shorter = {src: partners[:2] for src, partners in LISTS.items()}
+    assert_rows(neighbors.top_k_similar(forest, 2).drop("weight"), brute_force.ranked_rows(shorter))
+    monkeypatch.delattr(neighbors, "RootGroups")
+    assert export_lists(forest, str(tmp_path / "lists"), 4, n_shards=1)
+    assert spark.read.text(str(tmp_path / "lists")).count() == len({node for node, _ in EDGES})
+    assert_rows(neighbors.top_k_similar(forest, 4).drop("weight"), brute_force.ranked_rows(LISTS))
