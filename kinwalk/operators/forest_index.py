@@ -185,13 +185,17 @@ def _write_tables(forest: Forest, path: str) -> dict[str, dict]:
 
 
 def _numbered(forest: Forest) -> DataFrame:
-    """Number the leaves of each root by their paths, read from the root down. No root is sorted in one task."""
+    """Number the leaves of each root by their paths, read from the root down. No wide root is sorted in one task."""
     paths = forest.paths if forest.is_traced else Forest(forest.steps, forest.n_trees, forest.max_depth).paths
     rooted = paths.selectExpr("*", *_ROOT_OF_PATH).selectExpr(
-        "*", f"struct({', '.join(reversed(ROOT))}) AS top", "array_append(reverse(path), leaf) AS way_down"
+        f"struct({', '.join(reversed(ROOT))}) AS top", "array_append(reverse(path), leaf) AS way_down"
     )
-    placed = skew.running_total(rooted, "top", "way_down", "1L", paths.count())
-    return placed.selectExpr(*ROOT, "leaf", "path", "top_start AS pos", "top_total AS root_size")
+    if (n_paths := paths.count()) <= skew.GROUP_LIMIT:
+        placed = skew.running_total(rooted, "top", "way_down", "1L", n_paths)
+    else:
+        placed = skew.counted_running_total(rooted, "top", "way_down", "1L")
+    ways = ("element_at(way_down, -1) AS leaf", "reverse(slice(way_down, 1, root_depth)) AS path")
+    return placed.select("*", "top.*").selectExpr(*ROOT, *ways, "top_start AS pos", "top_total AS root_size")
 
 
 def _is_in(column: str, ids: Iterable[str]) -> str:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from kinwalk.operators import forest as forests
-from kinwalk.operators import neighbors, walk
+from kinwalk.operators import neighbors, skew, walk
 from kinwalk.operators.forest import Forest
+from kinwalk.operators.forest_index import index_forest
 from kinwalk.plans.resumable import export_lists
 from kinwalk.plans.similarity_job import run_to_tables
 from tests import brute_force
@@ -55,3 +56,11 @@ def test_a_kept_ranking_serves_both_text_lists_and_rows(spark, forest, tmp_path,
     assert export_lists(forest, str(tmp_path / "lists"), 4, n_shards=1)
     assert spark.read.text(str(tmp_path / "lists")).count() == len({node for node, _ in EDGES})
     assert_rows(neighbors.top_k_similar(forest, 4).drop("weight"), brute_force.ranked_rows(LISTS))
+
+
+def test_many_narrow_roots_are_indexed_without_a_pass_for_ranges(forest, tmp_path, monkeypatch, staged):
+    paths = brute_force.paths(brute_force.links_of(STEPS))
+    monkeypatch.setattr(skew, "GROUP_LIMIT", len(paths) - 1)
+    indexed = index_forest(forest, str(tmp_path / "index"))
+    assert_rows(indexed.paths, [(tree, leaf, path[1:]) for (tree, leaf), path in paths.items()])
+    assert not [table for table in staged if "slice" in table.rows.columns]
