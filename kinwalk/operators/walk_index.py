@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import uuid
 from contextlib import ExitStack, suppress
-from threading import Lock
+from threading import RLock
 from typing import Self
 
 from pyspark import Broadcast
@@ -26,6 +26,7 @@ from kinwalk.functions.list_shards import PIECES, pack_pieces
 from kinwalk.functions.packed_lists import PackedLists
 from kinwalk.operators import skew
 from kinwalk.operators.graph import degrees
+from kinwalk.operators.shard_tables import DealtEdges, highest_degree_at_most
 from kinwalk.session import run_side_by_side
 from kinwalk.sources import bucketed, files
 from kinwalk.sources.scratch import Scratch, Staged, scratch_scope, stage
@@ -37,6 +38,7 @@ FIRST_HOP = "first_hop"
 
 EXIT = ["node_id", "exit"]
 MANIFEST = "walk-index.json"
+_EDGE_BYTES = "48 + octet_length(node) + octet_length(via)"
 
 # A temporary index of at most this measured size is broadcast instead of bucketed.
 BROADCAST_BYTES = 32 << 20
@@ -46,6 +48,10 @@ BLOCKS_PER_PAGE = 512
 BYTES_PER_SHARD = 16 << 20
 # A graph in which a via has more positions than this gets no shards.
 LONGEST_LIST = 4_000_000
+# A graph from files of more than this size is likely to need shards, and is sorted straight into them if it does.
+LARGE_INPUT_BYTES = 8 << 20
+# Its shards are larger, since each step makes a parcel for every pair of them.
+BYTES_PER_SORTED_SHARD = 48 << 20
 
 
 class WalkIndex:
@@ -61,7 +67,8 @@ class WalkIndex:
     - `shards`: the vias' lists (see `functions.list_shards`), or None if one of them is too long
     - `node_shards`: likewise the nodes' lists, or None if a list of either side is too long
 
-    A small graph has `packed` lists in place of the last five. The three bucketed tables are written when first used.
+    A small graph has `packed` lists in place of the last five. The three bucketed tables are written when first used,
+    and so are the `edges` of a graph that was sorted straight into shards (see `shard_tables`).
     Use the index in a `with` block, which frees it at its end. Only `lasting_degrees` can be read after that.
     """
 
@@ -72,9 +79,11 @@ class WalkIndex:
 
     def __init__(self, graph: DataFrame, repeats: str = BOTH_HOPS):
         spark, self._held = graph.sparkSession, ExitStack()
+        self.lasting_degrees = degrees(graph)
+        if files.hold_more_than(spark, graph.inputFiles(), LARGE_INPUT_BYTES) and self._sort(graph, repeats):
+            return
         placed = self._held.enter_context(_place(graph, repeats))
         self._describe(placed.rows, placed.measures)
-        self.lasting_degrees = degrees(graph)
         if placed.measures["n_bytes"] <= BROADCAST_BYTES:
             self.packed = spark.sparkContext.broadcast(tuple(PackedLists.of(placed.rows.toArrow())))
             self._held.callback(self.packed.destroy)
@@ -85,6 +94,14 @@ class WalkIndex:
             self._describe(edges, placed.measures)
             self._open(folder, _write_lookups(edges, placed.measures, folder, []))
 
+    @property
+    def edges(self) -> DataFrame:
+        if self._edges is None:
+            with self._lock:
+                if self._edges is None:
+                    self._edges = write_table(self._dealt.rows(), f"{self._folder}/edges")
+        return self._edges
+
     @property
     def degrees(self) -> DataFrame:
         return self.nodes.selectExpr("node", "node_degree AS degree")
@@ -120,13 +137,42 @@ class WalkIndex:
         """SQL for the number of pages that a via has in `members`."""
         return _n_pages(via_degree, self.n_nodes, self._layout["blocks_per_page"])
 
+    def _sort(self, graph: DataFrame, repeats: str) -> bool:
+        """Sort the edges straight into shards. Returns False for a small graph, or one whose lists may not fit."""
+        _check_rule(repeats)
+        graph = graph.select("node", "via")
+        if any(kind != "string" for _, kind in graph.dtypes):
+            return False
+        with Staged(
+            graph,
+            n_bytes=f"coalesce(sum({_EDGE_BYTES}), 0)",
+            n_unnamed="count_if(node IS NULL OR via IS NULL)",
+            checksum="string(sum(cast(xxhash64(node, via) AS decimal(28, 0))))",
+        ) as stored:
+            measures = stored.measures
+            if measures["n_bytes"] <= BROADCAST_BYTES or measures["n_unnamed"]:
+                return False
+            bounds = (highest_degree_at_most(stored.rows, end) for end in graph.columns)
+            if stored.count > LONGEST_LIST and any(bound > LONGEST_LIST for bound in bounds):
+                return False
+            shards = _shard_layout(graph, measures | {"n_positions": stored.count}, BYTES_PER_SORTED_SHARD)
+            self._dealt = DealtEdges(stored.rows, **shards, repeats_weight_both_hops=repeats == BOTH_HOPS)
+        self._held.callback(self._dealt.discard)
+        self.nodes, self.n_nodes, self.checksum = self._dealt.nodes.rows, self._dealt.nodes.count, measures["checksum"]
+        self._edges, self._measures = None, {"n_nodes": self.n_nodes, "heaviest": None}
+        folder = self._held.enter_context(Scratch(graph.sparkSession, "walk-index")).path
+        pieces = {"shards": self._dealt.via_pieces(), "node_shards": self._dealt.node_pieces()}
+        run_side_by_side(graph.sparkSession, lambda name: pieces[name].write.parquet(f"{folder}/{name}"), pieces)
+        self._open(folder, _bucket_layout(graph, measures) | dict.fromkeys(pieces, shards | {"by_id": True}))
+        return True
+
     def _describe(self, edges: DataFrame, measures: dict) -> None:
-        self.edges, self.n_nodes, self.checksum = edges, measures["n_nodes"], measures["checksum"]
+        self._edges, self.n_nodes, self.checksum = edges, measures["n_nodes"], measures["checksum"]
         self._measures = measures
         self.nodes = edges.where("node_start = 0").selectExpr("node", "node_id", "node_total AS node_degree")
 
     def _open(self, folder: str, layout: dict) -> None:
-        self._folder, self._layout, self._lookups, self._lock = folder, layout, {}, Lock()
+        self._folder, self._layout, self._lookups, self._lock = folder, layout, {}, RLock()
         if "shards" in layout:
             self.shards = self.edges.sparkSession.read.schema(PIECES).parquet(f"{folder}/shards")
         if "node_shards" in layout:
@@ -181,10 +227,14 @@ def store_walk_index(graph: DataFrame, path: str, repeats: str = BOTH_HOPS) -> S
     return index
 
 
-def _place(graph: DataFrame, repeats: str) -> Staged:
-    """Give each distinct edge its `weight` positions in the list of its node, and `length` in that of its via."""
+def _check_rule(repeats: str) -> None:
     if repeats not in (BOTH_HOPS, FIRST_HOP):
         raise ValueError(f"repeats must be {BOTH_HOPS!r} or {FIRST_HOP!r}, not {repeats!r}")
+
+
+def _place(graph: DataFrame, repeats: str) -> Staged:
+    """Give each distinct edge its `weight` positions in the list of its node, and `length` in that of its via."""
+    _check_rule(repeats)
     with scratch_scope() as keep:
         pairs = Staged(graph.groupBy("node", "via").agg(F.expr("count(1) AS weight")))
         placed = pairs.rows.selectExpr("*", f"{'weight' if repeats == BOTH_HOPS else '1L'} AS length")
@@ -197,7 +247,7 @@ def _place(graph: DataFrame, repeats: str) -> Staged:
         return keep(
             placed,
             n_nodes="count_if(node_start = 0)",
-            n_bytes="coalesce(sum(weight * (48 + octet_length(node) + octet_length(via))), 0)",
+            n_bytes=f"coalesce(sum(weight * ({_EDGE_BYTES})), 0)",
             n_positions="coalesce(sum(length), 0)",
             longest_list="coalesce(max(via_total), 0)",
             highest_degree="coalesce(max(node_total), 0)",
@@ -214,13 +264,17 @@ def _write_edges(placed: DataFrame, folder: str) -> DataFrame:
         return write_table(numbered.select(placed.columns), f"{folder}/edges")
 
 
-def _write_lookups(edges: DataFrame, measures: dict, folder: str, names: list[str]) -> dict:
-    """Write these tables and, if the lists allow it, the shards. Returns their layout."""
+def _bucket_layout(edges: DataFrame, measures: dict) -> dict:
     n_wanted = skew.task_count(edges, measures["n_bytes"], BYTES_PER_BUCKET)
     n_buckets = min(n_wanted, bucketed.most_buckets(edges.sparkSession))
     # The keys are unique, so the buckets are even. If there are enough of them, each fits in a task's hash table.
     join = "shuffle_hash" if n_buckets == n_wanted else "merge"
-    layout = {"n_buckets": n_buckets, "join": join, "blocks_per_page": BLOCKS_PER_PAGE}
+    return {"n_buckets": n_buckets, "join": join, "blocks_per_page": BLOCKS_PER_PAGE}
+
+
+def _write_lookups(edges: DataFrame, measures: dict, folder: str, names: list[str]) -> dict:
+    """Write these tables and, if the lists allow it, the shards. Returns their layout."""
+    layout = _bucket_layout(edges, measures)
 
     def write(name: str) -> tuple[str, dict]:
         if name == "shards":
@@ -252,7 +306,7 @@ def _write_lookup(name: str, edges: DataFrame, measures: dict, layout: dict, pat
 
 def _write_shards(edges: DataFrame, measures: dict, path: str) -> dict:
     """Hash the lists into shards. A hub's list is copied to several, its *lanes*, which share its walkers."""
-    layout = _shard_layout(edges, measures)
+    layout = _shard_layout(edges, measures, BYTES_PER_SHARD)
     lanes = edges.selectExpr("*", f"explode(sequence(0L, {_n_lanes('via_total', layout)} - 1)) AS lane")
     entries = lanes.selectExpr(_shard_of("lane", layout), "via_id", "via", "node_id", "node", "node_total", "length")
     return _write_pieces(entries, ["via_id", "node_id"], layout, path)
@@ -260,7 +314,7 @@ def _write_shards(edges: DataFrame, measures: dict, path: str) -> dict:
 
 def _write_node_shards(edges: DataFrame, measures: dict, path: str) -> dict:
     """Deal the nodes' lists out by id. An entry says where the lanes of its via are."""
-    layout = _shard_layout(edges, measures)
+    layout = _shard_layout(edges, measures, BYTES_PER_SHARD)
     entries = edges.selectExpr("*", _shard_of("0", layout)).selectExpr(
         f"int(node_id % {layout['n_shards']}) AS shard",
         "node_id",
@@ -274,8 +328,8 @@ def _write_node_shards(edges: DataFrame, measures: dict, path: str) -> dict:
     return _write_pieces(entries, ["node_id", "node_start"], layout, path)
 
 
-def _shard_layout(edges: DataFrame, measures: dict) -> dict:
-    n_shards = skew.task_count(edges, measures["n_bytes"], BYTES_PER_SHARD)
+def _shard_layout(edges: DataFrame, measures: dict, bytes_per_shard: int) -> dict:
+    n_shards = skew.task_count(edges, measures["n_bytes"], bytes_per_shard)
     # Lanes follow the size of the cluster and not that of the graph, so the copies grow no faster than the edges.
     n_shares = 4 * edges.sparkSession.sparkContext.defaultParallelism
     return {"n_shards": n_shards, "lane_length": max(math.ceil(measures["n_positions"] / n_shares), skew.LEAST_SHARE)}
@@ -292,7 +346,8 @@ def _n_lanes(via_degree: str, layout: dict) -> str:
 
 
 def _shard_of(lane: str, layout: dict) -> str:
-    return f"int(pmod(hash(via_id) + {lane}, {layout['n_shards']})) AS shard"
+    first = "via_id" if layout.get("by_id") else "hash(via_id)"
+    return f"int(pmod({first} + {lane}, {layout['n_shards']})) AS shard"
 
 
 def _member_pages(edges: DataFrame, n_pages: str) -> DataFrame:
