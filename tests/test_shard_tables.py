@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from kinwalk.operators import parcel_walk, skew, walk_index
+from kinwalk.operators import parcel_walk, skew, steps, walk_index
 from kinwalk.operators.walk import WalkSettings, grow_forest
 from kinwalk.operators.walk_index import BOTH_HOPS, FIRST_HOP, WalkIndex
+from kinwalk.session import session_settings
 from kinwalk.sources.tables import checksum
 from tests import brute_force
 from tests.brute_force import GRAPH
 from tests.compare import assert_rows
+from tests.effort import FIXED_PLANS, ways_to_leaves
 from tests.test_repair import NEW_EDGES, OLD_EDGES, OLD_STEPS, repaired
 
 EDGES = brute_force.skewed_graph(21) + [("音乐", "hub"), ("", "hub"), ("", "")] * 2
@@ -44,3 +46,13 @@ def test_a_list_too_long_for_a_task_is_not_sorted_in_one(spark, monkeypatch, sta
     with WalkIndex(spark.createDataFrame(EDGES, GRAPH)) as index:
         assert index.shards is None
     assert not [table for table in staged if "parcel" in table.rows.columns]
+
+
+def test_a_step_shuffles_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(parcel_walk.ParcelWalk, "stored", staticmethod(lambda landings: landings))
+    with WalkIndex(spark.createDataFrame(EDGES, GRAPH)) as index, session_settings(spark, FIXED_PLANS):
+        in_parcels = parcel_walk.ParcelWalk(index, 42)
+        landings = in_parcels.step(in_parcels.pack(steps.seed_walkers(index.nodes, range(2))), 1)
+        plan = landings._jdf.queryExecution().executedPlan()
+    ways = [way for scan, way in ways_to_leaves(plan) if "entries" in scan.schema().toDDL()]
+    assert [next(name for name in way if "Arrow" in name or "Exchange" in name) for way in ways] == ["MapInArrow"] * 2
