@@ -82,6 +82,31 @@ class BlockGrid:
                 if block.any():
                     yield _row(i, j, block)
 
+    def finish_and_move(
+        self, factors: Iterator[pa.RecordBatch], product: Product, decay: float, n_down: int
+    ) -> Iterator[pa.RecordBatch]:
+        """The first `n_down` block rows of `A * S`, where S is the similarity matrix that comes of `A * B^T`.
+
+        The factors are those of `sum_products`. A is one strip high, so a task has a whole column of blocks of S.
+        """
+        rows = (row for batch in factors for row in zip(*batch.columns))
+        for j, turns in groupby(rows, key=lambda row: row[1].as_py()):
+            strips, column = {}, np.zeros((product.n_down * self.side, self.side))
+            for *_, turn, _, cells in turns:
+                k, is_block = divmod(turn.as_py(), 2)
+                if not is_block:
+                    strips[k] = cells
+                elif k in strips:
+                    used_rows, values = self._strip(strips[k], len(column))
+                    column[used_rows] += values @ self._block(cells).T
+            column *= decay
+            blocks, moved = np.split(column, product.n_down), np.zeros((n_down * self.side, self.side))
+            np.fill_diagonal(blocks[j], 1.0)
+            for k in filter(lambda k: k < len(blocks), strips):
+                used_rows, values = self._strip(strips[k], len(moved))
+                moved[used_rows] += values @ blocks[k]
+            yield from (_row(i, j, block) for i, block in enumerate(np.split(moved, n_down)) if block.any())
+
     def read_cells(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """`(row, col, value)` for the crossings of each block's wanted `rows` and `cols`."""
         for batch in blocks:

@@ -12,6 +12,8 @@ numbered by distance, so each step computes a smaller corner of S, and of that o
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -21,10 +23,13 @@ from kinwalk.functions.blocks import BLOCK_SCHEMA, BlockGrid, Product
 from kinwalk.operators.connectivity import within_reach
 from kinwalk.operators.cooccurrence import step_probabilities
 from kinwalk.operators.skew import number_rows, task_count
-from kinwalk.sources.scratch import Staged, stage
+from kinwalk.sources.scratch import Staged
 
 BLOCK_SIDE = 512
 BLOCKS_PER_STRIP = 32
+# A task may keep strips of this size for a second product, which spares a shuffle of both matrices in each step.
+HELD_STRIP_BYTES = 192 << 20
+STEPS_AT_ONCE = 10
 
 
 def recursive_similarity(hops: DataFrame, popular: DataFrame, decay: float = 0.8, n_steps: int = 10) -> DataFrame:
@@ -35,15 +40,17 @@ def recursive_similarity(hops: DataFrame, popular: DataFrame, decay: float = 0.8
     side = math.ceil(max(numbers.count, 1) / task_count(hops, numbers.count, BLOCK_SIDE))
     grid = BlockGrid(numbers.count, side, BLOCKS_PER_STRIP)
     as_src, as_dst = (numbers.rows.select("node", "number").toDF(*end) for end in (("src", "row"), ("dst", "col")))
-    entries = step_probabilities(hops, numbers.rows).join(as_src, "src").join(as_dst, "dst")
-    moves = stage(_to_strips(entries.selectExpr("row", "col", "probability AS value"), grid))
+    near = hops.join(numbers.lookup(), "node").selectExpr("number AS node", "via", "to_via", "to_node")
+    entries = step_probabilities(near).toDF("row", "col", "value")
+    moves = Staged(_to_strips(entries, grid), n_bytes="coalesce(sum(length(cells)), 0)")
 
     n_blocks = [grid.blocks_for(numbers.measures[size]) for size in reversed(sizes)]
     similarity = Staged(hops.sparkSession.range(grid.n_blocks).mapInArrow(grid.identity, BLOCK_SCHEMA))
-    for before, after in pairwise(n_blocks):
-        moved = _times_transposed(moves, _both_triangles(similarity.rows), grid, Product(after, before))
-        moved = moved.selectExpr("*", "false AS flipped")
-        previous, similarity = similarity, Staged(_times_transposed(moves, moved, grid, Product(after, after, decay)))
+    fits = grid.n_blocks <= BLOCKS_PER_STRIP and moves.measures["n_bytes"] <= HELD_STRIP_BYTES
+    steps_at_once = STEPS_AT_ONCE if fits else 1
+    for done in range(0, n_steps, steps_at_once):
+        corners = n_blocks[done : done + steps_at_once + 1]
+        previous, similarity = similarity, Staged(_advance(similarity.rows, moves.rows, grid, corners, decay))
         previous.discard()
 
     wanted = (
@@ -67,6 +74,16 @@ def recursive_similarity(hops: DataFrame, popular: DataFrame, decay: float = 0.8
     )
 
 
+def _advance(similarity: DataFrame, moves: DataFrame, grid: BlockGrid, corners: list[int], decay: float) -> DataFrame:
+    """Take S through corners of these numbers of blocks. For more than one step, P must be one strip high."""
+    moved = _times_transposed(moves, _both_triangles(similarity), grid, Product(corners[1], corners[0]))
+    for now, after in pairwise(corners[1:]):
+        twice = partial(grid.finish_and_move, decay=decay, n_down=after)
+        moved = _times_transposed(moves, moved.selectExpr("*", "false AS flipped"), grid, Product(now, now), twice)
+    last = Product(corners[-1], corners[-1], decay)
+    return _times_transposed(moves, moved.selectExpr("*", "false AS flipped"), grid, last)
+
+
 def _to_strips(entries: DataFrame, grid: BlockGrid) -> DataFrame:
     placed = entries.selectExpr("*", f"int(row DIV {grid.strip_height}) AS i", f"int(col DIV {grid.side}) AS j")
     return placed.groupBy("i", "j").applyInArrow(lambda strip: grid.pack_strip(strip), BLOCK_SCHEMA)
@@ -78,7 +95,9 @@ def _both_triangles(upper: DataFrame) -> DataFrame:
     return both.where("i <> j OR NOT flipped")
 
 
-def _times_transposed(left: DataFrame, right: DataFrame, grid: BlockGrid, product: Product) -> DataFrame:
+def _times_transposed(
+    left: DataFrame, right: DataFrame, grid: BlockGrid, product: Product, multiply: Callable | None = None
+) -> DataFrame:
     """The blocks that `product` wants of `left * right^T`, from strips and blocks. All-zero ones have no row."""
     n_strips = math.ceil(product.n_down / grid.blocks_per_strip)
     # Each factor is copied straight to the products that need it, which takes a single shuffle.
@@ -90,5 +109,5 @@ def _times_transposed(left: DataFrame, right: DataFrame, grid: BlockGrid, produc
     return (
         factors.repartitionById(n_strips * product.n_across, F.expr(f"i * {product.n_across} + j"))
         .sortWithinPartitions("i", "j", "turn")
-        .mapInArrow(lambda batches: grid.sum_products(batches, product), BLOCK_SCHEMA)
+        .mapInArrow(partial(multiply or grid.sum_products, product=product), BLOCK_SCHEMA)
     )
