@@ -189,6 +189,12 @@ class Forest:
             narrowed._paths = self._paths.where(wanted)
         return narrowed
 
+    def with_leaves_renamed(self, names: DataFrame) -> Forest:
+        """The forest whose `paths` start at the new names in `names(leaf, name)`. Its links keep the old ones."""
+        renamed = Forest(self.steps, self.n_trees, self.max_depth)
+        renamed._paths = stage(self.paths.join(names, "leaf").selectExpr("tree", "name AS leaf", "path"))
+        return renamed
+
     def up_to_depth(self, max_depth: int) -> Forest:
         """The forest of the same walks, stopped after `max_depth` steps."""
         narrowed = Forest(self.steps.where(f"depth <= {max_depth}"), self.n_trees, min(max_depth, self.max_depth))

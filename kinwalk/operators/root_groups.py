@@ -70,6 +70,11 @@ class RootGroups:
         self._n_meetings, self._max_depth = n_meetings or 0, forest.max_depth
         self._widest, self._n_members = min(widest or 0, WIDEST_ROOT), n_members or 0
 
+    @property
+    def mean_width(self) -> float:
+        """The number of leaves that a path meets on average, its own included, below the roots that can be packed."""
+        return self._n_meetings / max(self._n_members, 1)
+
     def partners(
         self, weights: Weights, k: int | None = None, min_weight: int = 0, with_depths: bool = False
     ) -> DataFrame:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinwalk.functions.list_sums import PACKED_LISTS, best_of_lists, list_entries, pack_lists
+from kinwalk.functions.weights import CAPACITY
 from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths
 from kinwalk.operators.neighbors import neighbor_lists, top_k_similar
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
-from kinwalk.operators.skew import Pairing, join_totals, splittable, top_n
+from kinwalk.operators.skew import Pairing, join_totals, number_rows, splittable, spread, top_n
 from kinwalk.sources.scratch import Staged, stage
 
 DEFAULT_LIST_SIZE = 50
 LONG_LIST = 256
+# While roots are no wider than this on average, all scores of all leaves take little more room than their paths.
+NARROW_ROOTS = 64
+ENTRIES_PER_LISTENER = 1_000_000
 
 _BRANCH = ["tree", "depth", "child"]
 
@@ -81,13 +88,59 @@ def recommend(forest: Forest, taggings: DataFrame, k: int = 10) -> DataFrame:
         .join(splittable(forest.leaves, "node").toDF("leaf"), "leaf", "left_semi")
         .distinct()
     )
-    scored, heavy = RootGroups(forest).bag_partners(history, weights, k)
+    groups = RootGroups(forest)
+    if groups.crowded is None and groups.mean_width <= NARROW_ROOTS and weights.sql_type == "bigint":
+        ranked = _recommend_from_lists(forest, history, k)
+    else:
+        ranked = _recommend_from_roots(forest, groups, history, k)
+    return ranked.selectExpr("owner AS listener_id", "rank", "dst AS album", f"{weights.score('weight')} AS affinity")
+
+
+def _recommend_from_lists(forest: Forest, history: DataFrame, k: int) -> DataFrame:
+    """Score each leaf once, over all trees, and add up the lists of a listener's albums.
+
+    A listener with one album needs only the head of its list. The sums of one whose lists may be too much for a
+    task are spread by album.
+    """
+    weights, numbers = weights_for(forest), Staged(number_rows(forest.leaves.toDF("leaf"), "leaf", "number"))
+    digits = numbers.lookup().selectExpr("leaf", f"lpad(number, {len(str(numbers.count))}, '0') AS name")
+    totals = RootGroups(forest.with_leaves_renamed(digits)).partners(weights, k=numbers.count)
+    totals = totals.selectExpr("bigint(src)", "cast(partners.dst AS array<bigint>)", "partners.weight")
+    packed = totals.toDF("number", "partners", "weights").mapInArrow(partial(pack_lists, k=k), PACKED_LISTS)
+    lists = Staged(packed.where("n_met > 0"), longest="coalesce(max(n_met), 1)")
+
+    most_albums = min(ENTRIES_PER_LISTENER // lists.measures["longest"], CAPACITY["bigint"] // max(weights.highest, 1))
+    counted = join_totals(history, history.groupBy("owner").agg(F.expr("count(1) AS n_members")), "owner", "leaf")
+    asks = Staged(counted.join(numbers.lookup(), "leaf").drop("leaf"), n_long=f"count_if(n_members > {most_albums})")
+    needed = (f"if(n_members = 1, least(n_met, {k}), n_met) AS n_met", "if(n_members = 1, best, met) AS met")
+    short = asks.rows.where(f"n_members <= {most_albums}").join(lists.rows.hint("merge"), "number")
+    entry = f"owner {dict(history.dtypes)['owner']}, dst bigint, weight bigint"
+    ranked = (
+        spread(short.selectExpr("owner", "number", *needed), "owner")
+        .sortWithinPartitions("owner")
+        .mapInArrow(partial(best_of_lists, k=k), f"{entry}, rank int")
+    )
+    if asks.measures["n_long"]:
+        long = Staged(asks.rows.where(f"n_members > {most_albums}").select("owner", "number")).lookup()
+        affinities = (
+            lists.rows.drop("best")
+            .join(long, "number")
+            .mapInArrow(list_entries, entry)
+            .groupBy("owner", "dst")
+            .agg(F.expr("sum(cast(weight AS decimal(38, 0))) AS weight"))
+            .join(long.toDF("owner", "dst"), ["owner", "dst"], "left_anti")
+        )
+        ranked = ranked.unionByName(top_n(affinities, ["owner"], "weight DESC, dst", k))
+    return ranked.join(numbers.lookup(), F.expr("dst = number")).selectExpr("owner", "leaf AS dst", "weight", "rank")
+
+
+def _recommend_from_roots(forest: Forest, groups: RootGroups, history: DataFrame, k: int) -> DataFrame:
+    """Send the roots of their albums to the listeners, so that no pair of leaves is stored."""
+    scored, heavy = groups.bag_partners(history, weights_for(forest), k)
     ranked = scored.selectExpr("src", "posexplode(partners) AS (before, partner)").selectExpr(
         "src AS owner", "partner.dst", "partner.weight", "before + 1 AS rank"
     )
-    if heavy is not None:
-        ranked = ranked.unionByName(_recommend_in_tiles(forest, heavy, k))
-    return ranked.selectExpr("owner AS listener_id", "rank", "dst AS album", f"{weights.score('weight')} AS affinity")
+    return ranked if heavy is None else ranked.unionByName(_recommend_in_tiles(forest, heavy, k))
 
 
 def _recommend_in_tiles(forest: Forest, history: DataFrame, k: int) -> DataFrame:
