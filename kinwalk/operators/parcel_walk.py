@@ -16,6 +16,7 @@ from kinwalk.functions import parcels
 from kinwalk.functions.parcel_hops import LANDINGS, Hops, unpack_arrivals
 from kinwalk.operators import skew
 from kinwalk.operators.walk_index import WalkIndex
+from kinwalk.session import run_side_by_side
 from kinwalk.sources.scratch import Staged
 
 # The histories that a task merges at once hold no more visits than this many of the longest arrays.
@@ -50,6 +51,19 @@ class ParcelWalk:
         at_nodes = self._beside(packed, self._index.node_shards)
         return self.land(at_nodes.mapInArrow(partial(self._hops.to_vias, depth=depth), parcels.PARCELS), depth)
 
+    def step_from_any_depth(self, arrivals: DataFrame) -> DataFrame | None:
+        """The steps of arrivals that each have their own `depth`, or None if histories are too long for parcels."""
+        walkers = arrivals.select("tree", "node_id", "history", "depth")
+        packed = self.stored(walkers.mapInArrow(self._hops.pack_levels, f"{LANDINGS}, depth int"))
+        if not packed.count or not self.can_merge(packed):
+            return None
+
+        def steps_into(depth: int) -> DataFrame:
+            return self.recorded_steps(self.step(packed.rows.where(f"depth = {depth}"), depth).rows, depth)
+
+        depths = packed.rows.selectExpr("collect_set(depth)").first()[0]
+        return reduce(DataFrame.union, run_side_by_side(arrivals.sparkSession, steps_into, depths))
+
     def land(self, leaving: DataFrame, depth: int) -> Staged:
         """The second hop, for parcels of walkers that have drawn their vias."""
         at_vias = self._beside(leaving, self._index.shards)

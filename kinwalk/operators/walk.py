@@ -22,7 +22,7 @@ from kinwalk.operators.forest import TREE_NODE, Forest, ancestries
 from kinwalk.operators.parcel_walk import ParcelWalk
 from kinwalk.operators.walk_index import BOTH_HOPS, WalkIndex
 from kinwalk.session import run_side_by_side
-from kinwalk.sources.scratch import Staged, stage
+from kinwalk.sources.scratch import Staged, distil, stage
 
 # Writes the steps of one depth, and returns them as read back.
 Store = Callable[[DataFrame], DataFrame]
@@ -217,9 +217,15 @@ def advance_roots(forest: Forest, graph: DataFrame, seed: int) -> DataFrame:
     """
     visits = stage(root_visits(forest))
     with WalkIndex(graph) as index:
-        longest = index.n_nodes * (forest.max_depth + 1)
-        step = steps.avoiding_step if index.shards is None else steps.sharded_step
-        moves = step(arrivals_of(visits, index), index, seed, longest)
-        taken = stage(steps.recorded_steps(moves))
+        taken = distil(lambda: _further_steps(arrivals_of(visits, index), index, seed, forest.max_depth))
     taken = taken.selectExpr("tree", "depth - 1 AS depth", "child AS node", "via", "parent AS target")
     return visits.where("is_root").select(*TREE_NODE).join(taken, TREE_NODE, "left")
+
+
+def _further_steps(arrivals: DataFrame, index: WalkIndex, seed: int, max_depth: int) -> DataFrame:
+    """One step of walkers at depths up to `max_depth`: in parcels where the graph and their histories allow."""
+    taken = None if index.node_shards is None else ParcelWalk(index, seed).step_from_any_depth(arrivals)
+    if taken is not None:
+        return taken
+    step = steps.avoiding_step if index.shards is None else steps.sharded_step
+    return steps.recorded_steps(step(arrivals, index, seed, index.n_nodes * (max_depth + 1)))
