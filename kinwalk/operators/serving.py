@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions.list_sums import PACKED_LISTS, best_of_lists, list_entries, pack_lists
-from kinwalk.functions.weights import CAPACITY
+from kinwalk.functions.weights import CAPACITY, Scoring
 from kinwalk.operators.forest import TREE_NODE, Forest, ancestor_paths
-from kinwalk.operators.neighbors import neighbor_lists, top_k_similar
+from kinwalk.operators.neighbors import best_partners, neighbor_lists, top_k_similar
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import weights_for
 from kinwalk.operators.skew import Pairing, join_totals, number_rows, splittable, spread, top_n
-from kinwalk.sources.scratch import Staged, stage
+from kinwalk.sources.scratch import Staged, stage, stage_for_good
 
 DEFAULT_LIST_SIZE = 50
 LONG_LIST = 256
+# Requests for this share of the leaves reach nearly all roots, and so cost about as much as ranking every leaf.
+MANY_LEAVES = 0.2
 # While roots are no wider than this on average, all scores of all leaves take little more room than their paths.
 NARROW_ROOTS = 64
 ENTRIES_PER_LISTENER = 1_000_000
@@ -25,12 +27,21 @@ ENTRIES_PER_LISTENER = 1_000_000
 _BRANCH = ["tree", "depth", "child"]
 
 
-def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
+def rank_ahead(forest: Forest, requests: DataFrame) -> None:
+    """If these requests ask about many leaves of a large forest, keep the lists of all, for them and later ones."""
+    if (LONG_LIST, Scoring()) in forest.rankings or not forest.is_large:
+        return
+    if forest.share_of_leaves(requests.select("album").distinct()) > MANY_LEAVES:
+        forest.rankings[LONG_LIST, Scoring()] = stage_for_good(best_partners(forest, LONG_LIST))
+
+
+def answer_requests(forest: Forest, requests: DataFrame, with_scores: bool = True) -> DataFrame:
     """Answer each row `(request_id, album, list_size)` with `(request_id, status, neighbors, scores)`.
 
     `status` is "invalid" without an album or for a size below 1, "unknown" if the album is not a
     leaf, and otherwise "ok". Only the albums asked about are scored, each once however often it is
-    asked about. Very long lists are made separately, so that they do not slow down the rest.
+    asked about. Very long lists are made separately, so that they do not slow down the rest. Without `with_scores`,
+    the last column is left out.
     """
     question = f"struct(album, coalesce(list_size, {DEFAULT_LIST_SIZE}) AS size) AS question"
     asked = requests.selectExpr("request_id", question)
@@ -42,6 +53,8 @@ def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
     usual, long = questions.measures["usual"] or 1, questions.measures["long"]
     wanted = questions.rows.where("size >= 1").groupBy(F.expr("album AS node")).agg(F.expr("max(size) AS size"))
     forest = forest if forest.is_traced else forest.around(wanted)
+    if (LONG_LIST, Scoring()) in forest.rankings:
+        usual = LONG_LIST
     lists = neighbor_lists(forest, usual, sources=wanted.where(f"size <= {usual}"))
     if long:
         lists = lists.union(neighbor_lists(forest, long, sources=wanted.where(f"size > {usual}")))
@@ -52,7 +65,7 @@ def answer_requests(forest: Forest, requests: DataFrame) -> DataFrame:
         "n_members",
         f"{status} AS status",
         f"coalesce(slice(neighbors, 1, {length}), array()) AS neighbors",
-        f"coalesce(slice(scores, 1, {length}), array()) AS scores",
+        *[f"coalesce(slice(scores, 1, {length}), array()) AS scores"] * with_scores,
     )
     return join_totals(asked, answers, "question", "request_id").drop("question", "n_members")
 

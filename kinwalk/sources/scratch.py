@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import Context, ContextVar, copy_context
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -97,6 +97,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return Staged(rows).rows
 
 
+def stage_for_good(rows: DataFrame) -> DataFrame:
+    """Like `stage`, for rows that outlast every open `scratch_scope`. They are removed when the application ends."""
+    return Context().run(stage, rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Callable[..., Staged]]:
     """Discard on exit all that was staged inside. Yields a stand-in for `Staged` whose rows outlast the scope."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kinwalk.operators.forest import Forest
-from kinwalk.operators.serving import answer_requests
+from kinwalk.operators.serving import answer_requests, rank_ahead
 from kinwalk.sources.merge_table import MergeTable
 from kinwalk.streaming.job import StreamJob
 
@@ -13,7 +13,8 @@ from kinwalk.streaming.job import StreamJob
 class RequestAnswers(StreamJob):
     """Appends one `(request_id, status, neighbors)` per request, however late or often it comes.
 
-    Give it an indexed forest, and a batch reads only the roots of the albums that it asks about.
+    Give it an indexed forest, and a batch reads only the roots of the albums that it asks about. The first batch
+    that asks about much of a large forest ranks all of it, and later ones look their lists up.
     """
 
     def __init__(self, requests: DataFrame, path: str, forest: Forest):
@@ -26,7 +27,8 @@ class RequestAnswers(StreamJob):
         return source.select("request_id", "album", "list_size").dropDuplicates(["request_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.answers.upsert(number, answer_requests(self._forest, batch).drop("scores"))
+        rank_ahead(self._forest, batch)
+        self.answers.upsert(number, answer_requests(self._forest, batch, with_scores=False))
 
     def result(self) -> DataFrame:
         return self.answers.read()
