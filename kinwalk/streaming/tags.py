@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwalk.functions.times import utc_day
+from kinwalk.operators.cooccurrence import pair_sums
 from kinwalk.operators.graph import complete_edges
-from kinwalk.operators.skew import Pairing, top_n
+from kinwalk.operators.skew import top_n
 from kinwalk.sources.merge_table import MergeTable, summing
-from kinwalk.sources.scratch import stage
 from kinwalk.streaming.job import StreamJob
 
 # Saved state depends on this number.
@@ -60,23 +60,28 @@ class TagCooccurrence(StreamJob):
     def __init__(self, taggings: DataFrame, path: str):
         super().__init__(taggings, path)
         schema = "tag_a string, tag_b string, n_albums bigint"
-        self.counts = MergeTable(self.spark, f"{path}/counts", schema, summing("n_albums"))
+        self.counts = MergeTable(
+            self.spark, f"{path}/counts", schema, summing("n_albums"), fan_in=4, merged_batches=True
+        )
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """`(album, tag, is_new)`: each edge when it is first seen, and also all edges of the albums in a batch."""
         edges = complete_edges(source).select("album", "tag")
-        # An event visits all shards of its album, because only those that are updated come out.
-        visits = edges.selectExpr("*", f"explode(sequence(0, {TAG_SHARDS - 1})) AS shard")
+        # An event visits all shards of its album, because only those that are updated come out. The events of an
+        # album are brought together first, so that its visits leave the task as one set for each shard.
+        visits = edges.repartition("album").selectExpr("*", f"explode(sequence(0, {TAG_SHARDS - 1})) AS shard")
         own_tags = F.expr(f"collect_set(if(pmod(hash(tag), {TAG_SHARDS}) = shard, tag, NULL)) AS tags")
         carried = visits.groupBy("album", "shard").agg(own_tags).selectExpr("album", "explode(tags)", "false")
         return edges.dropDuplicates().selectExpr("*", "true AS is_new").union(carried)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        edges = stage(batch.groupBy("album", "tag").agg(F.expr("bool_or(is_new) AS is_new")))
-        new = edges.where("is_new").drop("is_new")
-        pairs = Pairing(new, edges.selectExpr("album", "tag AS other", "is_new"), ["album"], ("tag", "other")).rows()
-        counts = pairs.where("NOT is_new OR tag < other").selectExpr(
-            "least(tag, other) AS tag_a", "greatest(tag, other) AS tag_b", "1L AS n_albums"
+        # In halves: a new tag counts 2 with an old one. It has two rows, so two new tags count 2 - 1 from each side.
+        factors = ("if(is_new, 1L, NULL) AS as_src", "if(is_new, -1L, 2L) AS as_dst")
+        counts = (
+            pair_sums(batch.selectExpr("album AS group", "tag AS member", *factors))
+            .where("src <> dst")
+            .groupBy(F.expr("least(src, dst) AS tag_a"), F.expr("greatest(src, dst) AS tag_b"))
+            .agg(F.expr("sum(total) DIV 2 AS n_albums"))
         )
         self.counts.upsert(number, counts)
 

@@ -112,3 +112,22 @@ def test_a_batch_gets_only_the_tags_of_its_own_albums(spark, run_with_a_crash, m
     job = run_with_a_crash(TagCooccurrence, spark.createDataFrame(edges, "delivery int, album string, tag string"))
     assert handed[1] == handed[2] == [*(("7", tag, False) for tag in "uvwxyz"), ("7", "z", True)]
     assert_rows(job.result(), [(a, b, 1 if b == "z" else 500) for a, b in combinations("uvwxyz", 2)])
+
+
+def test_small_albums_are_paired_without_a_join(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("kinwalk.operators.skew.Pairing.rows")
+    edges = [("1", tag, False) for tag in "wxyz"] + [("1", "y", True), ("1", "z", True), ("2", "w", False)]
+    batch = spark.createDataFrame(edges, "album string, tag string, is_new boolean")
+    job = TagCooccurrence(batch, str(tmp_path))
+    job.store(batch, 0)
+    assert_rows(job.result(), [(a, b, 1) for a, b in combinations("wxyz", 2) if b in "yz"])
+
+
+def test_a_table_with_a_higher_fan_in_rewrites_its_folders_later(spark, tmp_path):
+    batch = spark.createDataFrame([("x", "y", 1)], "tag_a string, tag_b string, n_albums bigint")
+    counts, n_rewritten = TagCooccurrence(batch, str(tmp_path)).counts, []
+    for number in range(5):
+        counts.upsert(number, batch)
+        n_rewritten.append(len(counts.unused_folders()))
+    assert n_rewritten == [0, 0, 0, 3, 0]
+    assert_rows(counts.read(), [("x", "y", 5)])
