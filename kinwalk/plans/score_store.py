@@ -26,7 +26,7 @@ class ScoreTable:
         self._max_depth = max_depth
         self._weights = Weights(Scoring(decay), self.MOST_TREES, max_depth)
         schema = f"src string, dst string, trees_met int, weight {self._weights.sql_type}"
-        self._table = MergeTable(spark, path, schema, _add_up)
+        self._table = MergeTable(spark, path, schema, _add_up, fan_in=4, merged_batches=True)
 
     def trees(self) -> set[int]:
         """The trees counted so far."""
@@ -90,9 +90,9 @@ class ListTable:
 
 
 def _add_up(credits: DataFrame) -> DataFrame:
-    return credits.groupBy("src", "dst").agg(
-        F.expr("int(sum(trees_met)) AS trees_met"), F.expr("sum(weight) AS weight")
-    )
+    """No batch has a pair twice, so nothing is summed before the shuffle. The pairs of a source travel together."""
+    pairs = credits.repartition("src").groupBy("src", "dst")
+    return pairs.agg(F.expr("int(sum(trees_met)) AS trees_met"), F.expr("sum(weight) AS weight"))
 
 
 def _latest_revision(lists: DataFrame) -> DataFrame:

@@ -91,3 +91,11 @@ def test_new_albums_join_stored_paths_and_leave_old_scores_alone(spark):
     found = upkeep.neighbors_of_new_albums(old_forest(spark), spark.createDataFrame(edges, EDGES))
     assert len(expected) == 20
     assert_rows(found, [*expected, ("stranger", None, None, None)])
+
+
+def test_a_second_batch_of_trees_does_not_rewrite_the_first(spark, tmp_path):
+    forest, table = old_forest(spark).traced(), ScoreTable(spark, str(tmp_path), max_depth=3)
+    for tree in (0, 1):
+        table.add_trees(forest, [tree])
+    n_pairs = table.read().selectExpr("sum(trees_met)").first()[0]
+    assert spark.read.parquet(f"{tmp_path}/data/*").count() == n_pairs > 0
