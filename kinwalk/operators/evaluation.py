@@ -14,25 +14,21 @@ from kinwalk.operators.forest import Forest
 from kinwalk.operators.neighbors import best_partners, neighbor_lists, top_k_similar
 from kinwalk.operators.root_groups import RootGroups
 from kinwalk.operators.scores import count_pairs, meetings_of_pairs, weights_for
-from kinwalk.operators.tag_sets import shared_tags, with_set_sizes
+from kinwalk.operators.tag_sets import with_shared_tags
 from kinwalk.session import run_side_by_side
 from kinwalk.sources.scratch import Staged, stage
 
 
 def explain_neighbors(forest: Forest, sets: DataFrame, k: int = 10) -> DataFrame:
     """The evidence for each listed pair: `trees_met`, `min_depth` and today's `shared_tags`."""
-    listed, meetings = (rows.drop("score") for rows in _listed_meetings(forest, k))
-    sets = stage(sets)
-    tags = shared_tags(with_set_sizes(listed, sets), sets).select(*listed.columns, "tag")
-    return (
-        meetings.unionByName(tags, allowMissingColumns=True)
-        .groupBy(*listed.columns)
-        .agg(
-            F.expr("int(count(depth)) AS trees_met"),
-            F.expr("min(depth) AS min_depth"),
-            F.expr("sort_array(collect_list(tag)) AS shared_tags"),
-        )
-    )
+    ranked = _ranked_with_depths(forest, k)
+    pair = ["src", "rank", "dst"]
+    evidence = ("size(depths) AS trees_met", "array_min(depths) AS min_depth")
+    listed = ranked.rows.where("depths IS NOT NULL").selectExpr(*pair, *evidence)
+    if ranked.measures["n_unseen"]:
+        compared = meetings_of_pairs(forest, ranked.rows.where("depths IS NULL").select(pair))
+        listed = stage(listed.union(compared.groupBy(pair).agg(F.expr("int(count(1))"), F.min("depth"))))
+    return with_shared_tags(listed, stage(sets))
 
 
 def score_standard_errors(forest: Forest, k: int = 10) -> DataFrame:
@@ -46,12 +42,16 @@ def score_standard_errors(forest: Forest, k: int = 10) -> DataFrame:
     return values.groupBy(*listed.columns).agg(F.expr(f"sqrt(try_divide({spread}, {n * (n - 1)})) AS std_error"))
 
 
+def _ranked_with_depths(forest: Forest, k: int) -> Staged:
+    return Staged(top_k_similar(forest, k, with_depths=True).drop("weight"), n_unseen="count_if(depths IS NULL)")
+
+
 def _listed_meetings(forest: Forest, k: int) -> tuple[DataFrame, DataFrame]:
     """The top-k rows, and each again with the `depth` of every meeting of its pair.
 
     The ranking has seen most of these meetings. Only for the other pairs are paths fetched and compared.
     """
-    ranked = Staged(top_k_similar(forest, k, with_depths=True).drop("weight"), n_unseen="count_if(depths IS NULL)")
+    ranked = _ranked_with_depths(forest, k)
     listed = ranked.rows.drop("depths")
     meetings = ranked.rows.selectExpr(*listed.columns, "explode(depths) AS depth")
     if ranked.measures["n_unseen"]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kinwalk.operators import evaluation, root_groups
+from kinwalk.operators import evaluation, root_groups, skew, tag_sets
 from kinwalk.operators.forest import Forest
 from tests import brute_force
 from tests.brute_force import LINKS
@@ -33,3 +33,16 @@ def test_standard_errors_need_no_paths(forest, monkeypatch):
 def test_explanations_need_no_paths(spark, forest, monkeypatch):
     sets = spark.createDataFrame(brute_force.skewed_graph(15), "album string, tag string").distinct()
     assert_needs_no_paths(monkeypatch, lambda: evaluation.explain_neighbors(forest, sets, 3))
+
+
+@pytest.mark.parametrize("has_large_sets", [False, True])
+def test_only_large_sets_are_compared_tag_by_tag(spark, monkeypatch, has_large_sets):
+    if has_large_sets:
+        monkeypatch.setattr(skew, "TILE_SIDE", 3)
+    else:
+        monkeypatch.delattr(tag_sets, "shared_tags")
+    tags = {"a": "zyxw", "b": "zx", "c": "x音z", "d": "klmn", "untagged": ""}
+    sets = spark.createDataFrame([(album, tag) for album in tags for tag in tags[album]], brute_force.EDGES)
+    pairs = [(src, dst) for src in tags for dst in tags]
+    found = tag_sets.with_shared_tags(spark.createDataFrame(pairs, "src string, dst string"), sets)
+    assert_rows(found, [(src, dst, sorted(set(tags[src]) & set(tags[dst]))) for src, dst in pairs])
