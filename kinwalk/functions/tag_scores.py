@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from kinwalk.functions.shipping import ship_with_tasks
 from kinwalk.functions.signature_tiles import CELLS_AT_ONCE, best_cells
@@ -15,23 +16,32 @@ ship_with_tasks(__name__)
 UNIT = 10**9
 
 
-def best_missing_tags(albums: pa.Table, model: pa.Table, shape: tuple[int, int], n_albums: int, k: int) -> pa.Table:
-    """`(album, number, score)`: each album's `k` best columns of a block, but for its `own` tags."""
-    matrix, width = np.zeros(shape, np.int64), shape[1]
-    rows = model["src"].to_numpy().repeat(pc.list_value_length(model["col"]).to_numpy())
-    matrix[rows, pc.list_flatten(model["col"]).to_numpy()] = pc.list_flatten(model["value"]).to_numpy()
-    popularity = np.where(matrix[-1] > 0, matrix[-1] / n_albums, -1)
-
-    found, n_at_once = [(np.arange(0), np.arange(0), np.zeros(0))], max(CELLS_AT_ONCE // width, 1)
-    for first in range(0, len(albums), n_at_once):
-        lists, offset = albums["own"][first : first + n_at_once], albums["block"][0].as_py() * width
-        own, lengths = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
-        sums, starts = np.zeros((len(lists), width), np.int64), lengths.cumsum() - lengths
-        for place in range(lengths.max()):
-            sums[lengths > place] += matrix[own[starts[lengths > place] + place]]
-        scores, in_block = sums / UNIT + popularity, (offset <= own) & (own < offset + width)
-        scores[np.arange(len(lists)).repeat(lengths)[in_block], own[in_block] - offset] = -1
-        rows, columns, best = best_cells(scores, k, least=0)
-        found.append((first + rows, offset + columns, best))
-    rows, numbers, best = map(np.concatenate, zip(*found))
-    return pa.table({"album": albums["album"].take(rows), "number": numbers, "score": best})
+def best_missing_tags(
+    batches: Iterable[pa.RecordBatch], shape: tuple[int, int], n_albums: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """`(album, number, score)`: each album's `k` best columns of a block, but for its `own` tags.
+
+    The block's rows `(src, col, value)` come first and are held. The albums that follow are streamed.
+    """
+    matrix, n_at_once = np.zeros(shape, np.int64), max(CELLS_AT_ONCE // shape[1], 1)
+    for batch in batches:
+        n_model_rows = batch["own"].null_count
+        model, albums = batch[:n_model_rows], batch[n_model_rows:]
+        if n_model_rows:
+            rows = model["src"].to_numpy().repeat(model["col"].value_lengths().to_numpy())
+            matrix[rows, model["col"].flatten().to_numpy()] = model["value"].flatten().to_numpy()
+        for first in range(0, len(albums), n_at_once):
+            yield _best_columns(albums[first : first + n_at_once], matrix, n_albums, k)
+
+
+def _best_columns(albums: pa.RecordBatch, matrix: np.ndarray, n_albums: int, k: int) -> pa.RecordBatch:
+    width = matrix.shape[1]
+    popularity, offset = np.where(matrix[-1] > 0, matrix[-1] / n_albums, -1), albums["block"][0].as_py() * width
+    own, lengths = albums["own"].flatten().to_numpy(), albums["own"].value_lengths().to_numpy()
+    sums, starts = np.zeros((len(albums), width), np.int64), lengths.cumsum() - lengths
+    for place in range(lengths.max()):
+        sums[lengths > place] += matrix[own[starts[lengths > place] + place]]
+    scores, in_block = sums / UNIT + popularity, (offset <= own) & (own < offset + width)
+    scores[np.arange(len(albums)).repeat(lengths)[in_block], own[in_block] - offset] = -1
+    rows, columns, best = best_cells(scores, k, least=0)
+    return pa.record_batch({"album": albums["album"].take(rows), "number": offset + columns, "score": best})

@@ -8,6 +8,7 @@ popularity. That is a matrix product, done in tiles of some albums and a bounded
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +52,12 @@ def predict_next_tags(sets: DataFrame, k: int = 10, shrinkage: int = 5) -> DataF
     asked = albums.rows.selectExpr(
         "*", f"pmod(hash(album), {n_bands}) AS band", f"explode(sequence(0, {n_blocks - 1})) AS block"
     ).selectExpr(tile, "block", "album", "own")
-    asked, model = (side.repartitionById(n_bands * n_blocks, "tile").groupBy("tile") for side in (asked, model))
-    best = asked.cogroup(model).applyInArrow(
-        lambda asked, model: best_missing_tags(asked, model, (n_tags + 1, width), n_albums, k),
-        "album string, number bigint, score double",
+    score = partial(best_missing_tags, shape=(n_tags + 1, width), n_albums=n_albums, k=k)
+    best = (
+        asked.unionByName(model, allowMissingColumns=True)
+        .repartitionById(n_bands * n_blocks, "tile")
+        .sortWithinPartitions(F.isnull("src"))
+        .mapInArrow(score, "album string, number bigint, score double")
     )
     ranked = top_n(best, ["album"], "score DESC, number", k)
     return ranked.join(tags.lookup(), "number").select("album", "rank", "tag", "score")
