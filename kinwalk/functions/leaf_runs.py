@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kinwalk.functions import parcels
+from kinwalk.functions.group_sums import spans
 from kinwalk.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,6 +62,15 @@ class BucketScorer:
         return self._score(roots, places, owners.indices.to_numpy().astype(np.int64), owners.dictionary)
 
     def _score(self, roots: _Roots, places: np.ndarray, owners: np.ndarray, owner_names: pa.Array) -> pa.Table:
+        """Rank a few sources at a time, as their meetings take far more room than the roots."""
+        order = np.argsort(owners, kind="stable")
+        places, owners = places[order], owners[order]
+        bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
+        loads = np.add.reduceat(roots.sizes[roots.root_of[places]], bounds[:-1])
+        shares = [slice(bounds[first], bounds[last]) for first, last in spans(loads)] or [slice(None)]
+        return pa.concat_tables(self._rank(roots, places[some], owners[some], owner_names) for some in shares)
+
+    def _rank(self, roots: _Roots, places: np.ndarray, owners: np.ndarray, owner_names: pa.Array) -> pa.Table:
         src, dst, weights, trees_met, starts, kinds = self._add_up(roots, places, owners)
         sources = np.unique(owners)
         firsts = np.searchsorted(src, sources)
