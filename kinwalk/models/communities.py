@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwalk.operators.cooccurrence import shared_album_counts
-from kinwalk.operators.skew import join_totals, splittable
+from kinwalk.operators.cooccurrence import pair_sums
+from kinwalk.operators.skew import join_totals, number_rows, splittable
 from kinwalk.operators.tag_sets import tag_sizes
 from kinwalk.sources.scratch import Staged, distil, stage
 
@@ -33,55 +33,66 @@ def tag_communities(sets: DataFrame, min_gain: float = 0.01, seed: int = 42) ->
 
 
 def _communities(sets: DataFrame, min_gain: float, seed: int) -> DataFrame:
-    pairs = Staged(shared_album_counts(sets).where("src <> dst").toDF("src", "dst", "weight"), total="sum(weight)")
-    links, total = pairs.rows, float(pairs.measures["total"] or 1)
-    members = tag_sizes(sets).selectExpr("*", "tag AS node")
+    # Every sweep shuffles the links, so they hold numbers in the order of the tags and not the tags themselves.
+    tags = Staged(number_rows(tag_sizes(sets), "tag", "node"))
+    carried = sets.join(tags.lookup(), "tag").selectExpr("album", "node", "1L", "1L")
+    shared = pair_sums(stage(carried.toDF("group", "member", "as_src", "as_dst"))).where("src <> dst")
+    pairs = Staged(_summed(shared.withColumnRenamed("total", "weight")), total="sum(weight)")
+    links, total, members = pairs.rows, float(pairs.measures["total"] or 1), tags.rows
     for level in count():
-        groups, gain = _move_nodes(links, total, min_gain, f"{seed}, {level}")
+        groups, gain = _move_nodes(links, tags.lookup().select("node", "tag"), total, min_gain, f"{seed}, {level}")
         members = members.join(groups, "node", "left").selectExpr("tag", "n_albums", "coalesce(own, node) AS node")
         if gain < min_gain:
             break
         for end in ("src", "dst"):
             links = links.join(groups.toDF(end, "own"), end).withColumn(end, F.col("own")).drop("own")
-        links = stage(links.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
+        links = stage(_summed(links))
 
     members = stage(members)
     names = members.groupBy("node").agg(F.expr("min(tag) AS community"), F.expr("count(1) AS n_members"))
     return join_totals(members, names, "node", "tag").select("tag", "n_albums", "community")
 
 
-def _move_nodes(links: DataFrame, total: float, min_gain: float, seed: str) -> tuple[DataFrame, float]:
+def _summed(links: DataFrame) -> DataFrame:
+    """One row per link. Rows in order compress well, here and in every later shuffle."""
+    summed = links.repartition("dst").groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+    return summed.sortWithinPartitions("dst", "src")
+
+
+def _move_nodes(links: DataFrame, tags: DataFrame, total: float, min_gain: float, seed: str) -> tuple[DataFrame, float]:
     """The best grouping `(node, own)` that the sweeps reach, and the modularity it adds to that of single nodes."""
     groups = links.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS strength")).selectExpr("*", "node AS own")
-    sweeps, scores = [], []
+    groups, sweeps, scores = Staged(groups.join(tags, "node")).lookup(), [], []
     while len(sweeps) <= MIN_SWEEPS or scores[-1] - scores[-2] >= min_gain:
         sweeps.append(Staged(_best_groups(groups, links, total), modularity="coalesce(sum(share), 0)"))
         scores.append(round(sweeps[-1].measures["modularity"], 9))
-        moves = f"pmod(xxhash64({seed}, {len(sweeps)}, node), 100) < {MOVING_PERCENT}"
-        groups = sweeps[-1].lookup().selectExpr("node", "strength", f"if({moves}, best, own) AS own")
+        moves = f"pmod(xxhash64({seed}, {len(sweeps)}, tag), 100) < {MOVING_PERCENT}"
+        groups = sweeps[-1].lookup().selectExpr("node", "tag", "strength", f"if({moves}, best, own) AS own")
     return sweeps[scores.index(max(scores))].lookup().select("node", "own"), max(scores) - scores[0]
 
 
 def _best_groups(groups: DataFrame, links: DataFrame, total: float) -> DataFrame:
     """Each node with its `best` group, and its `share` of the modularity before any move."""
-    members = groups.selectExpr("node", "own AS group")
+    volumes = groups.groupBy(F.expr("own AS group")).agg(
+        F.expr("sum(strength) AS volume"), F.expr("count(1) AS n_nodes")
+    )
+    members = groups.selectExpr("node", "own AS group").join(splittable(volumes, "group"), "group")
+    members = members.select("node", *volumes.columns)
+    # The ties bring their group's volume along, so one shuffle by node serves all that follows.
     ties = (
         links.join(members.withColumnRenamed("node", "dst"), "dst")
-        .selectExpr("src AS node", "group", "weight", "if(src = dst, 0, weight) AS pull")
+        .selectExpr("src AS node", *volumes.columns, "weight", "if(src = dst, 0, weight) AS pull")
         .union(members.selectExpr("*", "0L", "0L"))
-        .groupBy("node", "group")
+        .repartition("node")
+        .groupBy(members.columns)
         .agg(F.expr("sum(weight) AS weight"), F.expr("sum(pull) AS pull"))
     )
-    volumes = groups.groupBy(F.expr("own AS group")).agg(
-        F.expr("sum(strength) AS volume"), F.expr("count(1) AS n_nodes")
-    )
     gain = f"pull - strength / {total}D * (volume - if(group = own, strength, 0))"
     # Two single nodes that chose each other would only trade places, so one of them waits for the other.
     return (
-        ties.join(splittable(volumes, "group"), "group")
-        .join(groups, "node")
+        ties.join(groups, "node")
         .where("group <= own OR n_nodes > 1")
-        .groupBy("node", "strength", "own")
+        .groupBy("node", "tag", "strength", "own")
         .agg(
             F.expr(f"max_by(group, struct({gain}, group = own, group)) AS best"),
             F.expr(f"sum(if(group = own, weight - strength / {total}D * volume, 0)) / {total}D AS share"),

@@ -1,4 +1,4 @@
-"""Sums over pairs, and the recursion that is built on them."""
+"""Sums over pairs, and the measures that are built on them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from kinwalk.functions import group_sums, parcels
+from kinwalk.models.communities import tag_communities
 from kinwalk.operators import cooccurrence, recursive, skew
 from tests import brute_force
 from tests.brute_force import GRAPH
@@ -56,3 +57,11 @@ def test_the_recursion_stores_no_matrix_between_its_steps(spark, staged):
     popular = spark.createDataFrame(list(zip(names)), "node string")
     assert_rows(recursive.recursive_similarity(hops, popular, n_steps=3), expected)
     assert sum("cells" in table.rows.columns for table in staged) == 3
+
+
+def test_communities_are_found_on_numbered_links(spark, staged):
+    albums = ["abc", "abc", "xyz", "xyz", "cx", "音"]
+    sets = [(str(album), tag) for album, tags in enumerate(albums) for tag in tags]
+    found = tag_communities(spark.createDataFrame(sets, brute_force.EDGES))
+    assert_rows(found.drop("n_albums"), [(tag, tags[0]) for tags in ("abc", "xyz", "音") for tag in tags])
+    assert {dict(table.rows.dtypes)["src"] for table in staged if "src" in table.rows.columns} == {"bigint"}
